@@ -1,0 +1,63 @@
+"""Turn the flat index `(word, doc, tf)` into the sparse vectors that MLlib takes."""
+
+from __future__ import annotations
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from linemill.operators.skew import lookup_join
+from linemill.plans.materialize import Measured, materialize_as_table, measure
+
+_SPARSE = 0
+
+
+def learn_vocabulary(index: DataFrame, size: int, max_share: float = 0.5) -> Measured:
+    """`(word, feature, idf)` for the `size` most widespread words that can tell documents apart.
+
+    A word of one document links nothing, and a word in more than `max_share` of them says little.
+    Such words are only used if a small corpus has no others. `size` bounds every vector and model.
+    """
+    corpus_size = index.select("doc").distinct().count()
+    spread = index.groupBy("word").agg(F.count("*").alias("df"))
+
+    def numbered(candidates: DataFrame) -> Measured:
+        order = [F.desc("df"), "word"]
+        feature = F.row_number().over(Window.orderBy(*order)) - 1
+        idf = F.log(1 + corpus_size / F.col("df"))
+        chosen = candidates.orderBy(*order).limit(size)
+        return measure(chosen.select("word", feature.alias("feature"), idf.alias("idf")))
+
+    telling = numbered(spread.where(F.col("df").between(2, max_share * corpus_size)))
+    return telling if telling.rows else numbered(spread)
+
+
+def document_vectors(
+    index: DataFrame, vocabulary: Measured, weight: Column, unit_length: bool = False
+) -> DataFrame:
+    """`(doc, features)` for every document, with `weight` computed from `tf` and `idf`.
+
+    Documents with equal word counts get exactly equal vectors.
+    """
+    entry = F.when(F.col("feature").isNotNull(), F.struct("feature", weight.cast("double").alias("w")))
+    documents = (
+        lookup_join(index, vocabulary, ["word"], "left")
+        .groupBy("doc")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    )
+    values = F.col("entries.w")
+    if unit_length:
+        norm = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value))
+        # The generator keeps Spark from adding up the norm again for every element.
+        documents = documents.withColumn("norm", F.explode(F.array(norm)))
+        values = F.transform(values, lambda value: value / F.col("norm"))
+    # This struct is how Parquet stores an MLlib vector, so reading it back needs no Python step.
+    stored_vector = F.struct(
+        F.lit(_SPARSE).cast("tinyint").alias("type"),
+        F.lit(vocabulary.rows).alias("size"),
+        F.col("entries.feature").alias("indices"),
+        values.alias("values"),
+    )
+    schema = StructType().add("doc", "string").add("features", VectorUDT())
+    return materialize_as_table(documents.select("doc", stored_vector.alias("features")), schema)

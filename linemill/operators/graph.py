@@ -1,0 +1,212 @@
+"""Iterative algorithms on a directed graph, as joins and aggregations over numeric node ids.
+
+Every pass ends in a checkpoint, so plans stay short and a lost executor costs one pass at most.
+Messages to a hub are combined before the shuffle, and the edges leaving a hub are salted by
+`operators.skew`. Loops run until nothing changes; there is no cap on the length of a chain.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linemill.operators.skew import FactTable, lookup_join
+from linemill.plans.materialize import Measured, materialize, measure
+
+_ID_BITS = 56
+_PASSES_PER_TABLE = 5
+
+
+@dataclass(frozen=True)
+class Graph:
+    """`nodes` is `(id, name)` and `edges` is `(src, dst)`, without loops or repeats."""
+
+    nodes: Measured
+    edges: Measured
+
+
+def build_graph(names: DataFrame, links: DataFrame) -> Graph:
+    """The graph of the nodes in a one-column table and the distinct `(from, to)` names in `links`.
+
+    Links from a node to itself or with an unknown end are left out.
+    """
+    # Ids in hash order act as the random priorities that keep long chains to few passes.
+    shuffled = names.toDF("name").distinct().sortWithinPartitions(F.xxhash64("name"), "name")
+    nodes = measure(shuffled.select(F.monotonically_increasing_id().alias("id"), "name"))
+    by_name = nodes.select(F.col("name").alias("id"), F.col("id").alias("label"))
+    edges = _label_ends(links.toDF("src", "dst").where(F.col("src") != F.col("dst")), by_name)
+    return Graph(nodes, measure(edges.select("src_label", "dst_label").toDF("src", "dst")))
+
+
+def page_rank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """`(name, rank)`, adding up to 1. Nodes without edges out share their rank among all nodes."""
+    size = max(1, graph.nodes.rows)
+    ends = graph.nodes.frame.select("id", F.lit(0).alias("degree")).union(
+        graph.edges.frame.select("src", F.lit(1))
+    )
+    state = measure(
+        ends.groupBy("id").agg(F.sum("degree").alias("degree"), F.lit(0.0).alias("inflow"))
+    )
+    # A node's rank is its inflow plus an equal share of all rank that did not flow along an edge.
+    share = 1 / size
+    with FactTable(graph.edges.frame.withColumnRenamed("src", "id"), ["id"]) as edges:
+        for _ in range(iterations):
+            flow = damping * (F.col("inflow") + share) / F.col("degree")
+            flows = edges.join(state).select("dst", F.lit(0), flow)
+            state = measure(
+                state.frame.withColumn("inflow", F.lit(0.0))
+                .union(flows)
+                .groupBy("id")
+                .agg(F.sum("degree").alias("degree"), F.sum("inflow").alias("inflow")),
+                flowed=F.sum("inflow"),
+            )
+            share = (1 - (state.figures["flowed"] or 0)) / size
+    named = lookup_join(state.frame, graph.nodes, ["id"])
+    return named.select("name", (F.col("inflow") + share).alias("rank"))
+
+
+def connected_components(graph: Graph) -> DataFrame:
+    """`(name, component, size)` for every node, ignoring directions.
+
+    A component is called by its least name. Each pass merges every node into a randomly chosen
+    neighbour, so the graph shrinks geometrically however long its chains are (Bögeholz, Brand and
+    Todor, "In-database connected component analysis", 2020).
+    """
+    edges, merges = graph.edges, []
+    while edges.rows:
+        ends = F.array("src", "dst")
+        around = edges.frame.withColumn("id", F.explode(ends)).withColumn("near", F.explode(ends))
+        chosen = F.min_by("near", F.xxhash64(F.lit(len(merges)), "near"))
+        merges.append(measure(around.groupBy("id").agg(chosen.alias("label"))))
+        merged = _label_ends(edges.frame, merges[-1]).select(
+            F.least("src_label", "dst_label").alias("src"),
+            F.greatest("src_label", "dst_label").alias("dst"),
+        )
+        edges = _store(merged.where(F.col("src") != F.col("dst")).distinct(), len(merges))
+
+    merges.insert(0, graph.nodes.select("id", F.col("id").alias("label")))
+    final = merges.pop()
+    for earlier in reversed(merges):
+        onward = final.select(F.col("id").alias("label"), F.col("label").alias("onward"))
+        followed = lookup_join(earlier.frame, onward, ["label"], "left")
+        final = measure(followed.select("id", F.coalesce("onward", "label").alias("label")))
+    return _name_components(graph, final.frame)
+
+
+def cycle_groups(graph: Graph) -> DataFrame:
+    """`(name, component, size)` for the strongly connected components of two or more nodes.
+
+    Every node learns the best-ranked node among its ancestors and among its descendants. Where the
+    two agree it belongs to that node's component. Other cycles can only run between nodes that
+    learned the same two, so all other edges are dropped and the search repeats on the rest.
+    """
+    edges = graph.edges
+    found = [graph.nodes.frame.select("id", F.col("id").alias("label")).limit(0)]
+    while edges.rows:
+        best = _best_relatives(edges.frame)
+        settled = F.col("label.above") == F.col("label.below")
+        found.append(best.frame.where(settled).select("id", "label.above"))
+        undecided = (F.col("src_label") == F.col("dst_label")) & (
+            F.col("src_label.above") != F.col("src_label.below")
+        )
+        remaining = _label_ends(edges.frame, best).where(undecided).select("src", "dst")
+        edges = measure(remaining, as_table=True)
+    return _name_components(graph, reduce(DataFrame.union, found)).where(F.col("size") > 1)
+
+
+def distances_to(graph: Graph, targets: DataFrame) -> DataFrame:
+    """`(target, name, distance)`: the fewest edges from each other node that reaches a target.
+
+    `targets` is a one-column table of node names. All are searched together, one edge per pass.
+    """
+    starts = lookup_join(graph.nodes.frame, targets.toDF("name"), ["name"], "left_semi")
+    reached = measure(starts.select(F.col("name").alias("target"), "id", F.lit(0).alias("distance")))
+    frontier = reached
+    with FactTable(graph.edges.frame.withColumnRenamed("dst", "id"), ["id"]) as edges:
+        for distance in count(1):
+            if not frontier.rows:
+                break
+            onward = edges.join(frontier).select("target", "src", F.col("distance") + 1)
+            nearest = (
+                reached.frame.union(onward)
+                .groupBy("target", "id")
+                .agg(F.min("distance").alias("distance"))
+            )
+            known, reached = reached.rows, _store(nearest, distance)
+            frontier = reached.where(F.col("distance") == distance, rows=reached.rows - known)
+    others = reached.frame.where(F.col("distance") > 0)
+    return lookup_join(others, graph.nodes, ["id"]).select("target", "name", "distance")
+
+
+def _best_relatives(edges: DataFrame) -> Measured:
+    """`(id, label)`, where `label.above` and `label.below` rank its best ancestor and descendant.
+
+    A node is its own relative. Those without an edge in or out are on no cycle and are left out.
+    """
+    down, up = F.lit(True).alias("down"), F.lit(False).alias("down")
+    links = edges.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("src").alias("id"), down, F.col("dst").alias("to")),
+                F.struct(F.col("dst").alias("id"), up, F.col("src").alias("to")),
+            )
+        )
+    )
+    paths = (F.count_if("down") * F.count_if(~F.col("down")).cast("double")).alias("paths")
+    # The busiest nodes rank best: they are the likeliest to sit in large components.
+    tier = F.greatest(63 - F.floor(3 * F.log2("paths")), F.lit(0))
+    rank = F.shiftleft(tier, _ID_BITS) + F.col("id")
+    labels = measure(
+        links.groupBy("id")
+        .agg(paths)
+        .where(F.col("paths") > 0)
+        .select("id", F.explode(F.array(down, up)).alias("down"), rank.alias("label"))
+    )
+    for pass_no in count(1):
+        # A node also listens to the best relative it knows, which carries labels far in one pass.
+        relative = F.col("label").bitwiseAND(2**_ID_BITS - 1)
+        shortcuts = labels.frame.select(relative, "down", "id")
+        heard = lookup_join(links.union(shortcuts), labels, ["id", "down"])
+        best = (
+            labels.frame.withColumn("before", F.col("label"))
+            .union(heard.select("to", "down", "label", F.lit(None)))
+            .groupBy("id", "down")
+            .agg(F.min("label").alias("label"), F.min("before").alias("before"))
+            .where(F.col("before").isNotNull())
+        )
+        stored = _store(best, pass_no, improved=F.count_if(F.col("label") < F.col("before")))
+        labels = stored.select("id", "down", "label")
+        if not stored.figures["improved"]:
+            break
+    above = F.min(F.when(F.col("down"), F.col("label"))).alias("above")
+    below = F.min(F.when(~F.col("down"), F.col("label"))).alias("below")
+    return measure(labels.frame.groupBy("id").agg(F.struct(above, below).alias("label")))
+
+
+def _label_ends(edges: DataFrame, labels: Measured) -> DataFrame:
+    """Add `src_label` and `dst_label` from `(id, label)`; drop edges with an unlabelled end."""
+    for end in ("dst", "src"):
+        lookup = labels.select(F.col("id").alias(end), F.col("label").alias(f"{end}_label"))
+        edges = lookup_join(edges, lookup, [end])
+    return edges
+
+
+def _name_components(graph: Graph, labels: DataFrame) -> DataFrame:
+    members = materialize(lookup_join(labels, graph.nodes, ["id"]))
+    components = members.groupBy("label").agg(
+        F.min("name").alias("component"), F.count("*").alias("size")
+    )
+    return lookup_join(members, components, ["label"]).select("name", "component", "size")
+
+
+def _store(df: DataFrame, pass_no: int, **figures: Column) -> Measured:
+    """End a pass of a loop that joins its state to itself.
+
+    A checkpoint inherits the size estimate of its plan, which every such join squares, until the
+    arithmetic stalls the planner. Writing a table now and then resets the estimate.
+    """
+    return measure(df, as_table=pass_no % _PASSES_PER_TABLE == 0, **figures)
