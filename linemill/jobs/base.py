@@ -10,18 +10,22 @@ from dataclasses import dataclass, field
 from itertools import combinations
 from typing import Any, ParamSpec
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linemill.errors import BadInputError, OutputConflictError
 from linemill.operators.records import ParsedLines
 from linemill.sources.filesystem import overlap
+from linemill.sources.inputs import open_lines
 from linemill.sources.outputs import write_table
 from linemill.sources.schemas import PLACE
+from linemill.sources.text import read_located_lines
 
 P = ParamSpec("P")
 
 REJECTED_LINES = "file_path string, byte_offset bigint, line string, reason string"
 
+_MAX_LISTED_FILES = 10_000
+
 
 @dataclass(frozen=True)
 class JobResult:
@@ -69,11 +73,24 @@ def quarantine(rejected: DataFrame, path: str, strict: bool = False) -> int:
     return rows
 
 
-def quarantine_lines(parsed: ParsedLines, path: str, strict: bool = False) -> dict[str, int]:
-    """Quarantine bad lines with their place and reason, counting all lines in the same scan."""
-    counts = Observation()
-    quarantine(parsed.counted(counts).rejected().select(*PLACE, "line", "reason"), path, strict)
-    return counts.get
+def read_records(
+    spark: SparkSession,
+    input_path: str,
+    parse: Callable[[DataFrame], ParsedLines],
+    quarantine_path: str,
+    strict: bool = False,
+    keep_place: bool = False,
+) -> tuple[DataFrame, dict[str, int]]:
+    """Parse an input and quarantine its bad lines; return its records and its line counts."""
+    lines = open_lines(spark, input_path, located=keep_place)
+    records, rejected, counts = parse(lines).sift(keep=PLACE if keep_place else ())
+    if "byte_offset" not in lines.columns:
+        # Offsets in raw text cost a shuffle, so only the files with bad lines are read for them.
+        dirty = rejected.select("file_path").distinct().take(_MAX_LISTED_FILES + 1)
+        only = [file.file_path for file in dirty] if len(dirty) <= _MAX_LISTED_FILES else None
+        rejected = parse(read_located_lines(spark, input_path, only)).rejected()
+    quarantine(rejected.select(*PLACE, "line", "reason"), quarantine_path, strict)
+    return records, counts
 
 
 def _require_apart(spark: SparkSession, paths: dict[str, str]) -> None:

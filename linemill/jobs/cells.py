@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.errors import LinemillError
 from linemill.functions.numbers import parse_int
 from linemill.functions.text import has_line_break, key_value_line
 from linemill.jobs.base import JobResult, job, quarantine
@@ -78,10 +77,9 @@ def value_history(cells: DataFrame) -> DataFrame:
     ranked = over_groups(
         cells, hot, newest_first, {"depth": row_position(), "older": next_row("value")}
     )
-    starts = ranked.where(F.col("older").isNull() | ~F.col("value").eqNullSafe(F.col("older.value")))
-    periods = over_groups(
-        starts.drop("older"), hot, newest_first, {"newer": previous_row("version", "depth")}
-    )
+    continues = F.col("older").isNotNull() & F.col("value").eqNullSafe(F.col("older.value"))
+    starts = ranked.where(~continues).drop("older")
+    periods = over_groups(starts, hot, newest_first, {"newer": previous_row("version", "depth")})
     return periods.select(
         *CELL,
         F.col("version").alias("valid_from"),
@@ -107,14 +105,6 @@ def profile_columns(cells: DataFrame) -> DataFrame:
     )
 
 
-def existing_cell_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The versioned cell table that a job is to update."""
-    table = cell_table(spark, path)
-    if not table.exists():
-        raise LinemillError(f"no versioned cell table at {path}; make one with import_cells")
-    return table
-
-
 @job
 def import_cells(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
     """Copy cells into a versioned table that other jobs can update, replacing what it held."""
@@ -134,7 +124,7 @@ def merge_cell_edits(
     strict: bool = False,
 ) -> JobResult:
     """Apply puts and deletes to a versioned cell table in one step, writing only what changes."""
-    table = existing_cell_table(spark, output_path)
+    table = VersionedTable.open(spark, output_path)
     valid, invalid = split_edits(read_table(spark, edits_path, schemas.CELL_EDITS))
     rejected = quarantine(invalid, quarantine_path, strict)
     puts, removed = resolve_edits(table.read(), valid)
@@ -147,7 +137,7 @@ def trim_cell_versions(spark: SparkSession, output_path: str, *, keep: int = 3)
     """Replace a versioned cell table, in one step, by the newest versions of each of its cells."""
     if keep < 1:
         raise ValueError("at least one version of each cell must be kept")
-    table = existing_cell_table(spark, output_path)
+    table = VersionedTable.open(spark, output_path)
     written = table.replace(newest_versions(table.read(), keep))
     return JobResult(table.read(), {"rows_written": written})
 

@@ -105,7 +105,7 @@ def circular_dependencies(classes: graph.Graph) -> DataFrame:
 
 
 def change_impact(classes: graph.Graph, top: int = 5) -> DataFrame:
-    """`(changed_class, class_name, distance)`: who depends on the most used classes, how closely."""
+    """`(changed_class, class_name, distance)`: all that depends on the most used classes."""
     users = classes.edges.frame.groupBy(F.col("dst").alias("id")).count()
     named = lookup_join(users, classes.nodes, ["id"])
     most_used = named.orderBy(F.desc("count"), "name").limit(top).select("name")

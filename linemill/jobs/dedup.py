@@ -52,12 +52,12 @@ def folder_overlap(lines: DataFrame) -> DataFrame:
     """`(folder_a, folder_b, shared, only_a, only_b)` for every two folders that share a line.
 
     Lines are first counted by the set of folders that hold them, so pairs are formed once per
-    distinct set and not once per line. A set of n folders implies n(n-1)/2 rows of the result, which
-    keeps it tiny beside them.
+    distinct set and not once per line. A set of n folders implies n(n-1)/2 rows of the result,
+    which keeps it tiny beside them.
     """
     folders = F.sort_array(F.collect_set(parent_folder("file_path")))
-    readable = lines.where(F.col("line").isNotNull())
-    sets = materialize(readable.groupBy("line").agg(folders.alias("items")).groupBy("items").count())
+    holders = lines.where(F.col("line").isNotNull()).groupBy("line").agg(folders.alias("items"))
+    sets = materialize(holders.groupBy("items").count())
     sizes = measure(
         sets.select(F.explode("items").alias("folder"), "count")
         .groupBy("folder")
@@ -79,7 +79,7 @@ def folder_overlap(lines: DataFrame) -> DataFrame:
 @job
 def deduplicate_lines(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
     """Write one sorted copy of each distinct line, as a key with an empty value: `line TAB`."""
-    distinct = materialize(distinct_lines(open_lines(spark, input_path)))
+    distinct = materialize(distinct_lines(open_lines(spark, input_path, spread=False)))
     written = write_key_values(sort_by_key(distinct, ["line"]), output_path, "line", F.lit(""))
     return JobResult(distinct, {"rows_written": written})
 
@@ -93,7 +93,7 @@ def deduplicate_deliveries(
     Months from that of the date `before` on are left for a later run.
     """
     store = VersionedTable(spark, output_path, SEEN_LINES)
-    pending = undelivered(open_lines(spark, input_path), store, before)
+    pending = undelivered(open_lines(spark, input_path, spread=False), store, before)
     appended = {}
     for month, lines in by_month(pending.select("line", MONTH).dropna().distinct()):
         appended[month] = store.append(lines.join(store.read(), "line", "left_anti"), month)
@@ -105,7 +105,7 @@ def summarise_history(
     spark: SparkSession, input_path: str, output_path: str, *, before: str | None = None
 ) -> JobResult:
     """Store a Bloom filter of the lines that arrived before a time. It holds none of their text."""
-    history = open_lines(spark, input_path).where(F.col("line").isNotNull())
+    history = open_lines(spark, input_path, spread=False).where(F.col("line").isNotNull())
     if before:
         history = history.where(F.col("arrived_at") < local_time(before))
     written = write_table(build_bloom_filter(history, "line"), output_path)
@@ -125,7 +125,7 @@ def screen_lines(
 
     Only the summary stored by `summarise_history` is consulted, not the history itself.
     """
-    lines = open_lines(spark, input_path)
+    lines = open_lines(spark, input_path, spread=False)
     if since:
         lines = lines.where(F.col("arrived_at") >= local_time(since))
     summary = read_table(spark, summary_path, BLOOM_FILTER)

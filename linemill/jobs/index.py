@@ -13,11 +13,12 @@ from linemill.functions.numbers import quotient
 from linemill.functions.text import number_of_words, words
 from linemill.jobs.base import JobResult, job
 from linemill.jobs.text_files import documents, latest_updates
+from linemill.operators.ordering import sort_by_key
 from linemill.operators.tokens import term_frequency
 from linemill.operators.windows import concatenate_groups, over_groups, row_position, running_total
 from linemill.plans.materialize import materialize
 from linemill.sources import schemas
-from linemill.sources.inputs import open_lines, read_table, use_all_cores
+from linemill.sources.inputs import open_lines, read_table
 from linemill.sources.outputs import write_key_values, write_table
 from linemill.sources.text import read_key_values
 from linemill.sources.versioned import VersionedTable
@@ -31,11 +32,11 @@ WORD_POSITIONS = "word string, doc string, position bigint"
 
 def index_documents(lines: DataFrame) -> DataFrame:
     """The flat index `(word, doc, tf)` of lines that carry their `file_path`."""
-    return term_frequency(documents(use_all_cores(lines)))
+    return term_frequency(documents(lines))
 
 
 def posting_lists(index: DataFrame) -> DataFrame:
-    """`(word, postings)` sorted by word, with each word's whole list in one row.
+    """`(word, postings)`, with each word's whole list in one row.
 
     Use `posting_blocks` for a corpus in which one list could approach 2 GB.
     """
@@ -108,7 +109,7 @@ class StoredIndex:
     def build_if_missing(self, text_path: str) -> None:
         """Index the text at this path, unless there is an index already."""
         if not self.table.exists():
-            lines = use_all_cores(open_lines(self.table.spark, text_path))
+            lines = open_lines(self.table.spark, text_path)
             self.table.replace(term_frequency(lines, doc="file_path"))
 
     def apply(self, updates: DataFrame, label: str) -> int:
@@ -140,9 +141,7 @@ class StoredIndex:
 @job
 def build_index(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
     """Write the inverted index as `word TAB postings` lines sorted by word."""
-    lists = materialize(posting_lists(index_documents(open_lines(spark, input_path))))
-    written = write_key_values(lists, output_path, "word", "postings")
-    return JobResult(lists, {"rows_written": written})
+    return _write_posting_lists(index_documents(open_lines(spark, input_path)), output_path)
 
 
 @job
@@ -177,9 +176,9 @@ def export_and_reload_index(spark: SparkSession, input_path: str, output_path: s
     Documents whose names hold a semicolon, tab or line break would be ambiguous and are left out.
     """
     index = index_documents(open_lines(spark, input_path)).where(~F.col("doc").rlike("[;\t\n\r]"))
-    written = write_key_values(posting_lists(index), output_path, "word", "postings")
+    report = _write_posting_lists(index, output_path).report
     reloaded = parse_posting_lists(read_key_values(spark, output_path).toDF("word", "postings"))
-    return JobResult(summarise_documents(reloaded), {"rows_written": written})
+    return JobResult(summarise_documents(reloaded), report)
 
 
 @job
@@ -196,5 +195,11 @@ def update_index(
     return JobResult(index.read(), {"rows_written": written})
 
 
+def _write_posting_lists(index: DataFrame, path: str) -> JobResult:
+    lists = materialize(posting_lists(index))
+    written = write_key_values(sort_by_key(lists, ["word"]), path, "word", "postings")
+    return JobResult(lists, {"rows_written": written})
+
+
 def _posting() -> Column:
     return F.concat("doc", F.lit(":"), F.col("tf").cast("string"), F.lit(";"))

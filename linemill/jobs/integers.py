@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.dates import local_time
-from linemill.jobs.base import JobResult, job, quarantine_lines
+from linemill.jobs.base import JobResult, job, read_records
 from linemill.operators.ordering import global_position
-from linemill.operators.records import parse_integers
+from linemill.operators.records import RECORD_ID, parse_integers
 from linemill.operators.windows import exact_quantiles, next_row, over_groups
+from linemill.plans.materialize import materialize
 from linemill.sources.inputs import open_lines
 from linemill.sources.outputs import ERROR_IF_EXISTS, write_key_values
 from linemill.sources.schemas import PLACE
@@ -65,8 +66,12 @@ def merge_numbered(numbered: DataFrame, values: DataFrame) -> DataFrame:
     Among equal values the old ones come first, in their old order.
     """
     old = numbered.select("value", F.col("position").alias("old_position"))
-    both = old.unionByName(values, allowMissingColumns=True)
-    merged = global_position(both, ["value", F.asc_nulls_last("old_position")], spread_by=PLACE)
+    new = materialize(values.select("value", F.monotonically_increasing_id().alias(RECORD_ID)))
+    merged = global_position(
+        old.unionByName(new, allowMissingColumns=True),
+        order=["value", F.asc_nulls_last("old_position")],
+        spread_by=[RECORD_ID],
+    )
     return merged.select("value", "position", "old_position")
 
 
@@ -87,9 +92,8 @@ def sort_integers(
     strict: bool = False,
 ) -> JobResult:
     """Write all integers in ascending order as `value TAB position` lines, numbered from 1."""
-    lines = open_lines(spark, input_path, located=True)
-    counts = quarantine_lines(parse_integers(lines), quarantine_path, strict)
-    numbered = global_position(integer_values(lines), ["value"], spread_by=PLACE)
+    values, counts = read_records(spark, input_path, parse_integers, quarantine_path, strict)
+    numbered = global_position(values, ["value"], spread_by=[RECORD_ID])
     written = write_key_values(numbered, output_path, "value", "position")
     return JobResult(numbered, {**counts, "rows_written": written})
 
@@ -109,12 +113,12 @@ def merge_sorted_integers(
     Each merge is written as `value TAB position` text to a new subfolder of the output path, which
     replaces the previous one when it is complete; the report names it. A `run_id` is merged once.
     """
-    lines = open_lines(spark, input_path, located=True)
+    lines = open_lines(spark, input_path)
     if since:
         lines = lines.where(F.col("arrived_at") >= local_time(since))
     if before:
         lines = lines.where(F.col("arrived_at") < local_time(before))
-    values = integer_values(lines)
+    values = parse_integers(lines).accepted()
     outputs = CommitLog(spark, output_path)
     if previous := outputs.live(before=run_id):
         numbered = read_numbered(spark, previous[-1].path)

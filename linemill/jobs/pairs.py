@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.text import key_value_line
-from linemill.jobs.base import JobResult, job, quarantine_lines
+from linemill.jobs.base import JobResult, job, read_records
 from linemill.operators.aggregates import top_per_group
 from linemill.operators.ordering import secondary_sort, sectioned_report
-from linemill.operators.records import parse_first_pairs, parse_last_pairs
+from linemill.operators.records import RECORD_ID, parse_first_pairs, parse_last_pairs
 from linemill.operators.windows import over_groups, row_position
-from linemill.sources.inputs import open_lines
+from linemill.plans.materialize import materialize
 from linemill.sources.outputs import write_key_values, write_lines
 from linemill.sources.schemas import PLACE
 
@@ -33,8 +33,9 @@ def last_pairs(lines: DataFrame) -> DataFrame:
 
 def number_within_keys(pairs: DataFrame) -> DataFrame:
     """`(first, position, second)`: each key's values numbered from 1 in ascending order."""
+    stored = materialize(pairs.select(*PAIR, F.monotonically_increasing_id().alias(RECORD_ID)))
     numbering = {"position": row_position()}
-    numbered = over_groups(pairs, ["first"], ["second"], numbering, spread_by=PLACE)
+    numbered = over_groups(stored, ["first"], ["second"], numbering, spread_by=[RECORD_ID])
     return numbered.select("first", "position", "second")
 
 
@@ -65,9 +66,8 @@ def sort_pairs_as_text(
     strict: bool = False,
 ) -> JobResult:
     """Write each line's last pair as `first TAB second`, by first and then by second as text."""
-    lines = open_lines(spark, input_path, located=True)
-    counts = quarantine_lines(parse_last_pairs(lines), quarantine_path, strict)
-    ordered = secondary_sort(last_pairs(lines), *PAIR, as_text=True, spread_by=PLACE)
+    pairs, counts = read_records(spark, input_path, parse_last_pairs, quarantine_path, strict)
+    ordered = secondary_sort(pairs, *PAIR, as_text=True, spread_by=[RECORD_ID])
     written = write_key_values(ordered, output_path, *PAIR)
     return JobResult(ordered.select("position", *PAIR), {**counts, "rows_written": written})
 
@@ -86,13 +86,12 @@ def report_pairs(
 
     With `by_first` there is one separator per distinct first number instead.
     """
-    lines = open_lines(spark, input_path, located=True)
-    counts = quarantine_lines(parse_first_pairs(lines), quarantine_path, strict)
+    pairs, counts = read_records(spark, input_path, parse_first_pairs, quarantine_path, strict)
     report = sectioned_report(
-        first_pairs(lines),
+        pairs,
         order_by=PAIR,
         line=key_value_line(*PAIR),
         section_by=["first"] if by_first else PAIR,
-        spread_by=PLACE,
+        spread_by=[RECORD_ID],
     )
     return JobResult(report, {**counts, "rows_written": write_lines(report, output_path)})

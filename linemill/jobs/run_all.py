@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from linemill.errors import JobsFailedError
 from linemill.jobs import code, dedup, index, integers, pairs, scores, students, words
@@ -25,6 +26,7 @@ LEDGER = (
     "job string, status string, attempts int, input_rows bigint, "
     "rejected_rows bigint, output_rows bigint, error string"
 )
+PENDING = "pending"
 SUCCEEDED = "succeeded"
 FAILED = "failed"
 
@@ -76,13 +78,20 @@ def run_all(
     the others; `JobsFailedError` is raised at the end. Returns the ledger.
     """
     ledger = VersionedTable(spark, f"{output_path}/ledger/{run_id}", LEDGER, key=["job"])
-    recorded = {entry.job: entry for entry in ledger.read().collect()}
+    recorded = ledger.read().collect()
+    succeeded = {entry.job for entry in recorded if entry.status == SUCCEEDED}
+    attempts = Counter({entry.job: entry.attempts for entry in recorded})
 
     def finished(step: Step) -> bool:
-        succeeded = step.name in recorded and recorded[step.name].status == SUCCEEDED
-        return succeeded and _is_published(spark, f"{output_path}/{step.writes}")
+        return step.name in succeeded and _is_published(spark, f"{output_path}/{step.writes}")
+
+    def record(*entries: dict[str, Any]) -> None:
+        rows = [{**entry, "attempts": attempts[entry["job"]] + 1} for entry in entries]
+        ledger.upsert(spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1))
 
     pending = [step for step in STEPS if not finished(step)]
+    if pending:
+        record(*({"job": step.name, "status": PENDING} for step in pending))
     failed = []
     with ThreadPoolExecutor(concurrency) as pool:
         arguments = (spark, input_path, output_path, strict)
@@ -92,9 +101,7 @@ def run_all(
         ]
         for outcome in as_completed(running):
             entry = outcome.result()
-            earlier = recorded.get(entry["job"])
-            entry["attempts"] = earlier.attempts + 1 if earlier else 1
-            ledger.upsert(spark.range(1).select(*(F.lit(v).alias(k) for k, v in entry.items())))
+            record(entry)
             if entry["status"] == FAILED:
                 failed.append(entry["job"])
     if failed:
@@ -128,8 +135,9 @@ def _attempt(
 def _input_rows(spark: SparkSession, step: Step, source: str, report: dict[str, Any]) -> int:
     if "good_lines" in report:
         return report["good_lines"] + report["skipped_lines"] + report["bad_lines"]
-    open_input = open_cells if step.reads == "student_cells" else open_lines
-    return open_input(spark, source).count()
+    if step.reads == "student_cells":
+        return open_cells(spark, source).count()
+    return open_lines(spark, source, spread=False).count()
 
 
 def _is_published(spark: SparkSession, path: str) -> bool:

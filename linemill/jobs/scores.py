@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from linemill.functions.numbers import integer_mean
 from linemill.functions.paths import stem
-from linemill.jobs.base import JobResult, job, quarantine_lines
+from linemill.jobs.base import JobResult, job, read_records
 from linemill.operators.aggregates import group_average, top_per_group
 from linemill.operators.ordering import global_position, sort_by_key
 from linemill.operators.records import parse_scores
 from linemill.operators.skew import lookup_join
 from linemill.operators.windows import exact_quantiles
 from linemill.plans.materialize import materialize
-from linemill.sources.inputs import open_lines, read_table
+from linemill.sources.inputs import read_table
 from linemill.sources.outputs import write_key_values, write_table
 from linemill.sources.schemas import PLACE
 
@@ -26,8 +26,7 @@ SCORES = "file_path string, byte_offset bigint, pair_no int, subject string, nam
 
 def score_table(lines: DataFrame) -> DataFrame:
     """One row per score on a good line, with its place and subject, in the shape of `SCORES`."""
-    sheets = lines.withColumn("subject", stem("file_path", ".txt"))
-    return parse_scores(sheets).accepted().select(*PLACE, "pair_no", "subject", "name", "score")
+    return _with_subject(parse_scores(lines).accepted())
 
 
 def leaderboard(scores: DataFrame) -> DataFrame:
@@ -41,7 +40,8 @@ def leaderboard(scores: DataFrame) -> DataFrame:
 def summarise_subjects(scores: DataFrame) -> DataFrame:
     """Counts, extremes, mean and exact lower median per subject, and over all as subject `*`."""
     scopes = F.stack(F.lit(2), F.lit("subject"), "subject", F.lit("total"), F.lit("*"))
-    scoped = scores.select(scopes.alias("scope", "subject"), "name", "score")
+    stored = materialize(scores.select("subject", "name", "score"))
+    scoped = stored.select(scopes.alias("scope", "subject"), "name", "score")
     group = ["scope", "subject"]
     figures = scoped.groupBy(*group).agg(
         F.count("*").alias("scores"),
@@ -75,9 +75,8 @@ def average_scores(
     strict: bool = False,
 ) -> JobResult:
     """Write each name's integer mean score as `name TAB average` lines sorted by name."""
-    parsed = parse_scores(open_lines(spark, input_path, located=True))
-    counts = quarantine_lines(parsed, quarantine_path, strict)
-    averages = materialize(group_average(parsed.accepted(), ["name"], "score"))
+    scores, counts = read_records(spark, input_path, parse_scores, quarantine_path, strict)
+    averages = materialize(group_average(scores, ["name"], "score"))
     written = write_key_values(sort_by_key(averages, ["name"]), output_path, "name", "average")
     return JobResult(averages, {**counts, "rows_written": written})
 
@@ -92,7 +91,13 @@ def load_scores(
     strict: bool = False,
 ) -> JobResult:
     """Write score sheets as a typed table that records where each score came from."""
-    lines = open_lines(spark, input_path, located=True)
-    counts = quarantine_lines(parse_scores(lines), quarantine_path, strict)
-    written = write_table(score_table(lines), output_path)
+    scores, counts = read_records(
+        spark, input_path, parse_scores, quarantine_path, strict, keep_place=True
+    )
+    written = write_table(_with_subject(scores), output_path)
     return JobResult(read_table(spark, output_path, SCORES), {**counts, "rows_written": written})
+
+
+def _with_subject(scores: DataFrame) -> DataFrame:
+    subject = stem("file_path", ".txt").alias("subject")
+    return scores.select(*PLACE, "pair_no", subject, "name", "score")

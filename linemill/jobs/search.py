@@ -10,6 +10,7 @@ from linemill.jobs.text_files import documents
 from linemill.operators.aggregates import top_per_group
 from linemill.operators.pairs import pairs_within
 from linemill.operators.skew import lookup_join
+from linemill.operators.tokens import tokenize_in_context
 from linemill.plans.materialize import Measured, materialize, measure
 
 # The usual BM25 constants: how fast repeats saturate, and how much document length counts.
@@ -73,12 +74,8 @@ def match_phrases(lines: DataFrame, searches: DataFrame) -> DataFrame:
         .withColumn("word", F.get("phrase", 0)),
         longest=F.max(F.array_size("phrase")),
     )
-    # The first generator keeps Spark from splitting the line again for each of its uses.
-    tokens = documents(lines).select("doc", F.explode(F.array(words("line"))).alias("tokens"))
-    ahead = F.slice("tokens", F.col("index") + 1, phrases.figures["longest"] or 1)
-    starts = tokens.select("*", F.posexplode("tokens").alias("index", "word")).select(
-        "doc", "word", ahead.alias("ahead")
-    )
+    ahead = F.slice("words", F.col("index") + 1, phrases.figures["longest"] or 1)
+    starts = tokenize_in_context(documents(lines)).withColumn("ahead", ahead).drop("words")
     return (
         lookup_join(starts, phrases, ["word"])
         .where(F.slice("ahead", 1, F.array_size("phrase")) == F.col("phrase"))

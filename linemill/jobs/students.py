@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from linemill.functions.numbers import exact_sum, integer_mean, parse_int, quotient
 from linemill.jobs.base import JobResult, job, quarantine
-from linemill.jobs.cells import existing_cell_table
 from linemill.operators.aggregates import group_average, table_average
 from linemill.operators.cells import (
     has_qualifier,
@@ -25,7 +24,7 @@ from linemill.operators.skew import lookup_join
 from linemill.plans.materialize import materialize
 from linemill.sources.inputs import open_cells, open_lines, read_table
 from linemill.sources.outputs import write_table
-from linemill.sources.versioned import cell_table
+from linemill.sources.versioned import VersionedTable, cell_table
 
 # Where a student's details are read from.
 INFO_FAMILY, NAME, AGE, CLASS = "info", "Name", "Age", "Class"
@@ -98,12 +97,17 @@ def scores_by_age(cells: DataFrame, scores: DataFrame) -> DataFrame:
 
     Both sides are reduced to one row per name before they are joined.
     """
-    bearers = students(cells).groupBy("name").agg(F.count("*").alias("n"), F.min("age").alias("age"))
+    sole_bearers = (
+        students(cells)
+        .groupBy("name")
+        .agg(F.count("*").alias("bearers"), F.min("age").alias("age"))
+        .where(F.col("bearers") == 1)
+    )
     totals = scores.groupBy("name").agg(
         F.count("*").alias("scores"), exact_sum("score").alias("total")
     )
     return (
-        totals.join(bearers.where(F.col("n") == 1), "name")
+        totals.join(sole_bearers, "name")
         .groupBy("age")
         .agg(
             F.count("*").alias("students"),
@@ -114,7 +118,7 @@ def scores_by_age(cells: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def reconcile_names(cells: DataFrame, scores: DataFrame) -> DataFrame:
-    """`(name, status, scores, row_keys)` for names that are `unknown`, `unscored` or `ambiguous`."""
+    """`(name, status, scores, row_keys)` for `unknown`, `unscored` and `ambiguous` names."""
     mentions = scores.select("name", F.lit(True).alias("is_score")).union(
         row_names(cells).select("name", F.lit(False))
     )
@@ -181,7 +185,7 @@ def store_mean_scores(
     A `run_id` adds its versions once. Returns `(row_key, version, value, updated)` for the current
     mean score of every row that has one.
     """
-    table = existing_cell_table(spark, output_path)
+    table = VersionedTable.open(spark, output_path)
     if not table.has(run_id):
         cells = table.read()
         scores = parse_scores(open_lines(spark, scores_path)).accepted()

@@ -54,6 +54,6 @@ def ingest_text(spark: SparkSession, input_path: str, output_path: str) -> JobRe
 @job
 def sort_text_lines(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
     """Write all lines as a table of `(position, line)`, in UTF-8 byte order with repeats kept."""
-    lines = open_lines(spark, input_path, located=True).select(*schemas.PLACE, "line")
+    lines = open_lines(spark, input_path, located=True, spread=False).drop("arrived_at")
     numbered = global_position(lines, ["line"], spread_by=schemas.PLACE).select("position", "line")
     return JobResult(numbered, {"rows_written": write_table(numbered, output_path)})

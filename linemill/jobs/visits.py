@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linemill.jobs.base import REJECTED_LINES, JobResult, job
 from linemill.jobs.deliveries import MONTH, by_month, undelivered
 from linemill.operators.records import parse_visits
+from linemill.operators.skew import lookup_join
 from linemill.sources.inputs import open_lines, read_table
 from linemill.sources.outputs import write_table
 from linemill.sources.schemas import PLACE
@@ -29,18 +30,15 @@ def visitors_by_day(visits: DataFrame) -> DataFrame:
     The week is the day and the six before it. Each visit counts towards the weeks that hold it and
     not the address's previous visit, so plain sums give distinct counts.
     """
-    gap = F.col("gap")
-    first_ahead = F.greatest(WEEK - F.coalesce(gap, F.lit(WEEK)), F.lit(0))
-    counted = _days_with_gaps(visits).withColumn(
-        "ahead", F.explode(F.array_union(F.array(F.lit(0)), F.sequence(first_ahead, F.lit(WEEK - 1))))
-    )
-    today = F.col("ahead") == 0
+    gap, ahead = F.col("gap"), F.col("ahead")
     return (
-        counted.groupBy(F.date_add("day", "ahead").alias("day"))
+        _days_with_gaps(visits)
+        .withColumn("ahead", F.explode(F.lit(list(range(WEEK)))))
+        .groupBy(F.date_add("day", ahead).alias("day"))
         .agg(
-            F.count_if(today).alias("visitors"),
-            F.count_if(today & gap.isNull()).alias("new_visitors"),
-            F.count_if(F.col("ahead") >= first_ahead).alias("week_visitors"),
+            F.count_if(ahead == 0).alias("visitors"),
+            F.count_if((ahead == 0) & gap.isNull()).alias("new_visitors"),
+            F.count_if(gap.isNull() | (gap + ahead >= WEEK)).alias("week_visitors"),
         )
         .where(F.col("visitors") > 0)
     )
@@ -72,6 +70,13 @@ def estimate_visitors(sketches: DataFrame) -> DataFrame:
     return sketches.select(periods, "sketch").groupBy("period").agg(visitors)
 
 
+def stored_days(table: VersionedTable, batch: DataFrame) -> DataFrame:
+    """A table's rows for the days that a batch touches, so that a merge shuffles only those."""
+    if not table.exists():
+        return table.read()
+    return lookup_join(table.read(), batch.select("day").distinct(), ["day"], "left_semi")
+
+
 @job
 def sketch_visitors(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
     """Store a small, mergeable sketch of each day's addresses, and estimate visitors from them."""
@@ -108,7 +113,7 @@ def load_visits(
     )
     upserted = {}
     for month, batch in by_month(monthly):
-        merged = batch.join(table.read(), list(VISIT_KEY), "left").select(
+        merged = batch.join(stored_days(table, batch), list(VISIT_KEY), "left").select(
             *VISIT_KEY,
             (F.col("new_hits") + F.coalesce("hits", F.lit(0))).alias("hits"),
             F.least("arrived_at", "first_arrived").alias("first_arrived"),

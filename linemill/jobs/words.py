@@ -12,11 +12,11 @@ from linemill.operators.ordering import sort_by_key
 from linemill.operators.pairs import frequent_pairs
 from linemill.operators.sketches import frequent_values
 from linemill.operators.skew import lookup_join
-from linemill.operators.tokens import tokenize, word_count
+from linemill.operators.tokens import tokenize, tokenize_in_context, word_count
 from linemill.operators.windows import group_total, over_groups, row_position, running_total
 from linemill.plans.materialize import materialize
 from linemill.sources import schemas
-from linemill.sources.inputs import open_lines, read_table, use_all_cores
+from linemill.sources.inputs import open_lines, read_table
 from linemill.sources.outputs import ERROR_IF_EXISTS, OVERWRITE, check_writable, write_key_values
 from linemill.sources.versioned import VersionedTable
 
@@ -51,11 +51,9 @@ def count_changes(lines: DataFrame, updates: DataFrame) -> DataFrame:
 
 def next_words(lines: DataFrame) -> DataFrame:
     """`(word, next_word, count, share)` for adjacent words; a word's shares add up to 1."""
-    # The first generator keeps Spark from splitting the line again for each of its uses.
-    tokens = lines.select(F.explode(F.array(words("line"))).alias("tokens"))
     pairs = materialize(
-        tokens.select("tokens", F.posexplode("tokens").alias("index", "word"))
-        .select("word", F.get("tokens", F.col("index") + 1).alias("next_word"))
+        tokenize_in_context(lines)
+        .select("word", F.get("words", F.col("index") + 1).alias("next_word"))
         .where(F.col("next_word").isNotNull())
         .groupBy("word", "next_word")
         .count()
@@ -109,7 +107,7 @@ def rank_vocabulary(
     ranking = VersionedTable(spark, f"{output_path}/ranking", WORD_RANKING)
     resumed = counts.has(run_id)
     if not resumed:
-        counts.replace(word_count(use_all_cores(open_lines(spark, input_path))), run_id)
+        counts.replace(word_count(open_lines(spark, input_path)), run_id)
     if not ranking.has(run_id):
         ranking.replace(rank_words(counts.written_by(run_id)), run_id)
     return JobResult(ranking.written_by(run_id), {"resumed": resumed})
@@ -127,7 +125,7 @@ def update_word_counts(
     lines = open_lines(spark, text_path)
     table = VersionedTable(spark, output_path, WORD_COUNTS, key=["word"])
     if not table.exists():
-        table.replace(word_count(use_all_cores(lines)))
+        table.replace(word_count(lines))
     changes = count_changes(lines, read_table(spark, updates_path, schemas.TEXT_UPDATES))
     old_count = F.coalesce("count", F.lit(0))
     changed = materialize(
@@ -143,6 +141,6 @@ def update_word_counts(
 
 def _write_counts(spark: SparkSession, input_path: str, output_path: str, mode: str) -> JobResult:
     check_writable(spark, output_path, mode)
-    counts = materialize(word_count(use_all_cores(open_lines(spark, input_path))))
+    counts = materialize(word_count(open_lines(spark, input_path)))
     written = write_key_values(sort_by_key(counts, ["word"]), output_path, "word", "count", mode)
     return JobResult(counts, {"rows_written": written})

@@ -58,10 +58,9 @@ class TopicClassifier:
             occurrences = F.sum(F.when(F.col("topic") == total.topic, F.col("tf")).otherwise(0))
             odds = (1 - SMOOTHING) * occurrences / total.words / overall + SMOOTHING
             evidence.append(F.floor(_SCALE * F.log(odds)))
-        return cls(
-            sizes.frame.select("topic", F.floor(_SCALE * F.log("documents")).alias("prior")),
-            labelled.groupBy("word").agg(F.array(*evidence).cast("array<bigint>").alias("evidence")),
-        )
+        prior = F.floor(_SCALE * F.log("documents")).alias("prior")
+        per_topic = F.array(*evidence).cast("array<bigint>").alias("evidence")
+        return cls(sizes.frame.select("topic", prior), labelled.groupBy("word").agg(per_topic))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TopicClassifier:
@@ -84,7 +83,7 @@ class TopicClassifier:
         candidates = []
         for number, (topic, prior) in enumerate(topics):
             evidence = F.coalesce(F.sum(F.col("tf") * F.get("evidence", number)), F.lit(0))
-            candidates.append(F.struct((evidence + prior).alias("score"), F.lit(topic).alias("topic")))
+            candidates.append(F.struct(evidence + prior, F.lit(topic).alias("topic")))
         best = F.array_max(F.array(*candidates))["topic"].alias("predicted_topic")
         return lookup_join(index, self.weights, ["word"], "left").groupBy("doc").agg(best)
 

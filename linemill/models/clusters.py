@@ -1,58 +1,127 @@
-"""Clusters of documents with similar vocabulary: k-means on unit-length TF-IDF vectors."""
+"""Clusters of documents with similar vocabulary.
+
+Two documents on one topic share few words, so k-means on their TF-IDF vectors mostly follows noise.
+The vectors are therefore first projected on their main directions (latent semantic analysis).
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.jobs.base import JobResult, job
 from linemill.jobs.index import index_documents
-from linemill.models.features import document_vectors, learn_vocabulary
-from linemill.operators.aggregates import top_per_group
-from linemill.operators.skew import lookup_join
-from linemill.plans.materialize import Measured, materialize
+from linemill.models.term_matrix import VOCABULARY_SIZE, SparseRows, TermMatrix
+from linemill.plans.materialize import materialize
 from linemill.sources.inputs import open_lines, read_table
 from linemill.sources.outputs import write_table
 
 ASSIGNMENTS = "doc string, cluster_no int"
-CLUSTERS = "cluster_no int, size bigint, words array<string>"
+CLUSTER_WORDS = "cluster_no int, words array<string>"
+
+# Subspace iteration converges in a few passes if it carries along some spare directions (Halko,
+# Martinsson and Tropp, "Finding structure with randomness", 2011).
+SUBSPACE_PASSES = 4
+SPARE_DIRECTIONS = 8
+
+TELLING_WORDS = 10
+
+
+def fit_clusters(
+    matrix: TermMatrix, clusters: int, seed: int
+) -> Callable[[SparseRows], np.ndarray]:
+    """Learn clusters. The returned function marks each row's cluster with a 1 among zeros."""
+    idf = matrix.idf
+    directions = _main_directions(matrix, clusters, seed)
+
+    def project(rows: SparseRows) -> np.ndarray:
+        points = rows.times(_unit_tf_idf(rows, idf), directions)
+        return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-12)
+
+    centres = _find_centres(materialize(matrix.map_rows(project)), clusters, seed)
+
+    def membership(rows: SparseRows) -> np.ndarray:
+        points = project(rows)
+        distances = [((points - centre) ** 2).sum(axis=1) for centre in centres]
+        return np.eye(clusters)[np.argmin(distances, axis=0)]
 
-VOCABULARY_SIZE = 2**14
-MAX_ITERATIONS = 20
+    return membership
 
 
-def assign_clusters(index: DataFrame, vocabulary: Measured, clusters: int, seed: int) -> DataFrame:
-    """`(doc, cluster_no)`. There are fewer clusters if there are fewer different documents."""
-    if not vocabulary.rows:
-        return index.select("doc", F.lit(0).alias("cluster_no"))
-    weight = (1 + F.log("tf")) * F.col("idf")
-    vectors = document_vectors(index, vocabulary, weight, unit_length=True)
-    model = KMeans(k=clusters, maxIter=MAX_ITERATIONS, seed=seed, predictionCol="cluster_no")
-    return model.fit(vectors).transform(vectors).select("doc", "cluster_no")
+def telling_words(words: list[str], counts: np.ndarray) -> list[list[str]]:
+    """For each column of word counts, the words that most set it apart from the whole."""
+    within = (counts + 1e-9) / (counts + 1e-9).sum(axis=0)
+    overall = counts.sum(axis=1, keepdims=True) / counts.sum()
+    best = np.argsort(-within * np.log(within / overall), axis=0, kind="stable")[:TELLING_WORDS]
+    return [[words[w] for w in best[:, c] if counts[w, c] > 0] for c in range(counts.shape[1])]
 
 
-def describe_clusters(
-    index: DataFrame, vocabulary: Measured, assignments: DataFrame, top: int = 10
-) -> DataFrame:
-    """`(cluster_no, size, words)`. A word is telling if it is rare, yet in many of the documents."""
-    members = lookup_join(lookup_join(index, vocabulary, ["word"]), assignments, ["doc"])
-    weights = members.groupBy("cluster_no", "word").agg(F.sum("idf").alias("weight"))
-    telling = top_per_group(weights, ["cluster_no"], [F.desc("weight"), "word"], top)
-    words = F.sort_array(F.collect_list(F.struct("position", "word")))["word"].alias("words")
-    sizes = assignments.groupBy("cluster_no").agg(F.count("*").alias("size"))
-    return sizes.join(telling.groupBy("cluster_no").agg(words), "cluster_no", "left")
+def find_clusters(
+    matrix: TermMatrix, clusters: int = 8, seed: int = 1
+) -> tuple[DataFrame, DataFrame]:
+    """Each document's cluster as `ASSIGNMENTS`, and each cluster's words as `CLUSTER_WORDS`.
+
+    Documents with equal word counts share a cluster.
+    """
+    spark = matrix.rows.sparkSession
+    if not matrix.words:
+        return spark.createDataFrame([], ASSIGNMENTS), spark.createDataFrame([], CLUSTER_WORDS)
+    membership = fit_clusters(matrix, clusters, seed)
+    cluster_no = (F.array_position("vector", 1.0) - 1).cast("int").alias("cluster_no")
+    counts = matrix.count_by(membership, clusters)
+    words = pa.table({"cluster_no": range(clusters), "words": telling_words(matrix.words, counts)})
+    assignments = matrix.map_rows(membership).select("doc", cluster_no)
+    return assignments, spark.createDataFrame(words, CLUSTER_WORDS)
 
 
 @job
 def cluster_documents(
-    spark: SparkSession, input_path: str, output_path: str, *, clusters: int = 8, seed: int = 1
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    *,
+    clusters: int = 8,
+    vocabulary_size: int = VOCABULARY_SIZE,
+    seed: int = 1,
 ) -> JobResult:
-    """Write each document's cluster to `assignments`, and each cluster's summary to `clusters`."""
-    index = materialize(index_documents(open_lines(spark, input_path)))
-    vocabulary = learn_vocabulary(index, VOCABULARY_SIZE)
-    write_table(assign_clusters(index, vocabulary, clusters, seed), f"{output_path}/assignments")
-    assignments = read_table(spark, f"{output_path}/assignments", ASSIGNMENTS)
-    write_table(describe_clusters(index, vocabulary, assignments), f"{output_path}/clusters")
-    described = sorted(read_table(spark, f"{output_path}/clusters", CLUSTERS).collect())
-    return JobResult(assignments, {"clusters": [cluster.asDict() for cluster in described]})
+    """Write each document's cluster, and report each cluster's size and most telling words."""
+    matrix = TermMatrix.from_index(index_documents(open_lines(spark, input_path)), vocabulary_size)
+    assignments, words = find_clusters(matrix, clusters, seed)
+    written = write_table(assignments, output_path)
+    stored = read_table(spark, output_path, ASSIGNMENTS)
+    sizes = stored.groupBy("cluster_no").agg(F.count("*").alias("size"))
+    described = [row.asDict() for row in sorted(sizes.join(words, "cluster_no").collect())]
+    return JobResult(stored, {"rows_written": written, "clusters": described})
+
+
+def _find_centres(points: DataFrame, clusters: int, seed: int) -> np.ndarray:
+    distinct = points.select("vector").distinct().take(clusters + 1)
+    if len(distinct) <= clusters:
+        return np.array(sorted(point.vector for point in distinct))
+    features = points.select(array_to_vector("vector").alias("features"))
+    return np.array(KMeans(k=clusters, tol=0.01, seed=seed).fit(features).clusterCenters())
+
+
+def _unit_tf_idf(rows: SparseRows, idf: np.ndarray) -> np.ndarray:
+    weights = (1 + np.log(rows.count)) * idf[rows.column]
+    return weights / np.sqrt(np.bincount(rows.row, weights**2))[rows.row]
+
+
+def _main_directions(matrix: TermMatrix, wanted: int, seed: int) -> np.ndarray:
+    """The leading right singular vectors of the TF-IDF matrix, one per column."""
+    idf = matrix.idf
+    basis = np.random.default_rng(seed).standard_normal((len(idf), wanted + SPARE_DIRECTIONS))
+
+    def there_and_back(rows: SparseRows) -> np.ndarray:
+        weights = _unit_tf_idf(rows, idf)
+        return rows.transposed_times(weights, rows.times(weights, basis))
+
+    for _ in range(SUBSPACE_PASSES):
+        basis = np.linalg.svd(matrix.add_up(there_and_back, basis.shape[1]), full_matrices=False)[0]
+    return basis[:, :wanted]

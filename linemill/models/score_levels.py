@@ -55,15 +55,15 @@ class ScoreModel:
             residual = F.sum(F.col("total") - F.col("count") * F.col(effect))
             return residual / (F.sum("count") + shrinkage)
 
+        level = [F.sum("count").alias("scores"), mean_less("offset").alias("level")]
+        offset = mean_less("level").alias("offset")
         subjects = measure(cells.select("subject", F.lit(0.0).alias("offset")).distinct())
         with FactTable(cells, ["subject"]) as by_subject, FactTable(cells, ["name"]) as by_name:
-            for _ in range(iterations):
-                levels = by_subject.join(subjects).groupBy("name")
-                names = measure(
-                    levels.agg(F.sum("count").alias("scores"), mean_less("offset").alias("level"))
-                )
-                offsets = by_name.join(names).groupBy("subject")
-                subjects = measure(offsets.agg(mean_less("level").alias("offset")))
+            for iteration in range(1, iterations + 1):
+                levels = by_subject.join(subjects).groupBy("name").agg(*level)
+                # Levels are stored once to learn their size, and again at the end.
+                names = measure(levels) if iteration in (1, iterations) else names.updated(levels)
+                subjects = measure(by_name.join(names).groupBy("subject").agg(offset))
         return cls(base, names.frame, subjects.frame)
 
     @classmethod
@@ -93,7 +93,8 @@ class ScoreModel:
 
 def adjust_for_subjects(scores: DataFrame, iterations: int = 10) -> DataFrame:
     """`(name, scores, adjusted)`: mean scores corrected for how hard each name's subjects were."""
-    return ScoreModel.fit(plausible(scores), iterations).names.withColumnRenamed("level", "adjusted")
+    model = ScoreModel.fit(plausible(scores), iterations)
+    return model.names.withColumnRenamed("level", "adjusted")
 
 
 @job

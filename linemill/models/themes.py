@@ -1,58 +1,56 @@
-"""The themes of a corpus, found by latent Dirichlet allocation on its term frequencies."""
+"""The themes of a corpus, by probabilistic latent semantic analysis (Hofmann, 1999).
+
+A theme is a distribution of words, and a document is a mixture of themes. Both are fitted by
+expectation-maximisation, one pass over all documents per iteration. It starts from the document
+clusters, because from a random start it would take dozens of passes.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.jobs.base import JobResult, job
 from linemill.jobs.index import index_documents
-from linemill.models.features import document_vectors, learn_vocabulary
-from linemill.operators.skew import lookup_join
-from linemill.plans.materialize import materialize
+from linemill.models.clusters import fit_clusters, telling_words
+from linemill.models.term_matrix import VOCABULARY_SIZE, SparseRows, TermMatrix
 from linemill.sources.inputs import open_lines, read_table
 from linemill.sources.outputs import write_table
 
-THEME_WORDS = "theme_no int, position int, word string, weight double"
+THEMES = "theme_no int, main_words string"
 MIXTURES = "doc string, theme_no int, share double"
 
-VOCABULARY_SIZE = 2**13
+# Steps that fit one document's mixture to the current themes.
+MIXTURE_STEPS = 10
 
-# Online training looks at a fresh random batch of about this many documents per iteration.
-DOCUMENTS_PER_ITERATION = 100_000
+# Added to every expected count, so that no word or theme ever becomes impossible.
+PSEUDO_COUNT = 0.01
 
 
 def discover_themes(
-    index: DataFrame, themes: int = 8, iterations: int = 15, top: int = 10, seed: int = 1
+    matrix: TermMatrix, themes: int = 8, iterations: int = 3, seed: int = 1
 ) -> tuple[DataFrame, DataFrame]:
-    """Each theme's `top` words as `THEME_WORDS`, and every document's shares as `MIXTURES`."""
-    spark = index.sparkSession
-    vocabulary = learn_vocabulary(index, VOCABULARY_SIZE)
-    if not vocabulary.rows:
-        return spark.createDataFrame([], THEME_WORDS), spark.createDataFrame([], MIXTURES)
-    vectors = document_vectors(index, vocabulary, F.col("tf"))
-    model = LDA(
-        k=themes,
-        maxIter=iterations,
-        optimizer="online",
-        subsamplingRate=min(1.0, DOCUMENTS_PER_ITERATION / vectors.count()),
-        learningOffset=1.0,
-        seed=seed,
-    ).fit(vectors)
-    terms = (
-        model.describeTopics(top)
-        .select("topic", "termWeights", F.posexplode("termIndices").alias("index", "feature"))
-        .withColumn("weight", F.get("termWeights", F.col("index")))
-    )
-    theme_words = lookup_join(terms, vocabulary, ["feature"]).select(
-        F.col("topic").alias("theme_no"), (F.col("index") + 1).alias("position"), "word", "weight"
-    )
-    found = F.posexplode(vector_to_array("topicDistribution")).alias("theme_no", "share")
-    # MLlib gives only zeros to a document without any word of the vocabulary.
-    share = F.when(F.col("share") > 0, F.col("share")).otherwise(1 / themes)
-    return theme_words, model.transform(vectors).select("doc", found).withColumn("share", share)
+    """Each theme's main words as `THEMES`, and each document's shares of them as `MIXTURES`."""
+    spark = matrix.rows.sparkSession
+    if not matrix.words:
+        return spark.createDataFrame([], THEMES), spark.createDataFrame([], MIXTURES)
+    membership = fit_clusters(matrix, themes, seed)
+    counts = matrix.count_by(membership, themes)
+
+    def expected_counts(rows: SparseRows) -> np.ndarray:
+        word_shares = _shares(counts, axis=0)
+        mixtures = _fit_mixtures(rows, word_shares)
+        return word_shares * rows.transposed_times(_surprise(rows, mixtures, word_shares), mixtures)
+
+    for _ in range(iterations):
+        counts = matrix.add_up(expected_counts, themes)
+    main_words = [" ".join(words) for words in telling_words(matrix.words, counts)]
+    described = pa.table({"theme_no": range(themes), "main_words": main_words})
+    mixtures = matrix.map_rows(lambda rows: _fit_mixtures(rows, _shares(counts, axis=0)))
+    shares = mixtures.select("doc", F.posexplode("vector").alias("theme_no", "share"))
+    return spark.createDataFrame(described, THEMES), shares
 
 
 @job
@@ -62,22 +60,37 @@ def model_themes(
     output_path: str,
     *,
     themes: int = 8,
-    iterations: int = 15,
+    iterations: int = 3,
+    vocabulary_size: int = VOCABULARY_SIZE,
     seed: int = 1,
 ) -> JobResult:
     """Write each theme's main words to `themes`, and each document's mixture to `mixtures`.
 
     Returns `(doc, theme_no, share, main_words)`; a document's shares add up to 1.
     """
-    index = materialize(index_documents(open_lines(spark, input_path)))
-    theme_words, mixtures = discover_themes(index, themes, iterations, seed=seed)
-    write_table(theme_words, f"{output_path}/themes")
+    matrix = TermMatrix.from_index(index_documents(open_lines(spark, input_path)), vocabulary_size)
+    described, mixtures = discover_themes(matrix, themes, iterations, seed)
+    write_table(described, f"{output_path}/themes")
     written = write_table(mixtures, f"{output_path}/mixtures")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
-    names = (
-        read_table(spark, f"{output_path}/themes", THEME_WORDS)
-        .groupBy("theme_no")
-        .agg(F.array_join(in_order, " ").alias("main_words"))
-    )
-    named = lookup_join(read_table(spark, f"{output_path}/mixtures", MIXTURES), names, ["theme_no"])
-    return JobResult(named.select("doc", "theme_no", "share", "main_words"), {"rows_written": written})
+    named = read_table(spark, f"{output_path}/mixtures", MIXTURES).join(described, "theme_no")
+    rows = named.select("doc", "theme_no", "share", "main_words")
+    return JobResult(rows, {"rows_written": written})
+
+
+def _shares(counts: np.ndarray, axis: int) -> np.ndarray:
+    smoothed = counts + PSEUDO_COUNT
+    return smoothed / smoothed.sum(axis=axis, keepdims=True)
+
+
+def _surprise(rows: SparseRows, mixtures: np.ndarray, word_shares: np.ndarray) -> np.ndarray:
+    """Each entry's count, divided by the probability that its document gives to its word."""
+    by_theme = zip(mixtures.T, word_shares.T)
+    return rows.count / sum(share[rows.row] * words[rows.column] for share, words in by_theme)
+
+
+def _fit_mixtures(rows: SparseRows, word_shares: np.ndarray) -> np.ndarray:
+    mixtures = np.ones((rows.height, word_shares.shape[1]))
+    for _ in range(MIXTURE_STEPS):
+        expected = mixtures * rows.times(_surprise(rows, mixtures, word_shares), word_shares)
+        mixtures = _shares(expected, axis=1)
+    return mixtures

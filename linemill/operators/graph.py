@@ -14,11 +14,14 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linemill.functions.numbers import exact_sum
 from linemill.operators.skew import FactTable, lookup_join
 from linemill.plans.materialize import Measured, materialize, measure
 
 _ID_BITS = 56
+_STEPS_PER_PASS = 2
 _PASSES_PER_TABLE = 5
+_PASSES_BEFORE_LEAPS = 16
 
 
 @dataclass(frozen=True)
@@ -45,26 +48,20 @@ def build_graph(names: DataFrame, links: DataFrame) -> Graph:
 def page_rank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """`(name, rank)`, adding up to 1. Nodes without edges out share their rank among all nodes."""
     size = max(1, graph.nodes.rows)
-    ends = graph.nodes.frame.select("id", F.lit(0).alias("degree")).union(
-        graph.edges.frame.select("src", F.lit(1))
-    )
-    state = measure(
-        ends.groupBy("id").agg(F.sum("degree").alias("degree"), F.lit(0.0).alias("inflow"))
+    sums = [F.sum("degree").alias("degree"), F.sum("inflow").alias("inflow")]
+    ends = graph.nodes.frame.selectExpr("id", "0 AS degree", "0D AS inflow").union(
+        graph.edges.frame.selectExpr("src", "1", "0D")
     )
+    state = measure(ends.groupBy("id").agg(*sums))
+    unreached, flowed = state.frame, F.coalesce(F.sum("inflow"), F.lit(0.0))
     # A node's rank is its inflow plus an equal share of all rank that did not flow along an edge.
     share = 1 / size
     with FactTable(graph.edges.frame.withColumnRenamed("src", "id"), ["id"]) as edges:
         for _ in range(iterations):
-            flow = damping * (F.col("inflow") + share) / F.col("degree")
-            flows = edges.join(state).select("dst", F.lit(0), flow)
-            state = measure(
-                state.frame.withColumn("inflow", F.lit(0.0))
-                .union(flows)
-                .groupBy("id")
-                .agg(F.sum("degree").alias("degree"), F.sum("inflow").alias("inflow")),
-                flowed=F.sum("inflow"),
-            )
-            share = (1 - (state.figures["flowed"] or 0)) / size
+            flow = f"{damping!r}D * (inflow + {share!r}D) / degree"
+            flows = unreached.union(edges.join(state).selectExpr("dst", "0", flow))
+            state = measure(flows.groupBy("id").agg(*sums), flowed=flowed)
+            share = (1 - state.figures["flowed"]) / size
     named = lookup_join(state.frame, graph.nodes, ["id"])
     return named.select("name", (F.col("inflow") + share).alias("rank"))
 
@@ -93,7 +90,7 @@ def connected_components(graph: Graph) -> DataFrame:
     for earlier in reversed(merges):
         onward = final.select(F.col("id").alias("label"), F.col("label").alias("onward"))
         followed = lookup_join(earlier.frame, onward, ["label"], "left")
-        final = measure(followed.select("id", F.coalesce("onward", "label").alias("label")))
+        final = earlier.updated(followed.select("id", F.coalesce("onward", "label").alias("label")))
     return _name_components(graph, final.frame)
 
 
@@ -121,25 +118,46 @@ def cycle_groups(graph: Graph) -> DataFrame:
 def distances_to(graph: Graph, targets: DataFrame) -> DataFrame:
     """`(target, name, distance)`: the fewest edges from each other node that reaches a target.
 
-    `targets` is a one-column table of node names. All are searched together, one edge per pass.
+    `targets` is a one-column table of node names. All are searched together, breadth first. If the
+    graph turns out to be deep, the search also takes leaps that double in length with every pass.
+    A leap is a real path, and the search ends only when no edge shortens a distance, so the result
+    stays exact.
     """
     starts = lookup_join(graph.nodes.frame, targets.toDF("name"), ["name"], "left_semi")
-    reached = measure(starts.select(F.col("name").alias("target"), "id", F.lit(0).alias("distance")))
-    frontier = reached
-    with FactTable(graph.edges.frame.withColumnRenamed("dst", "id"), ["id"]) as edges:
-        for distance in count(1):
+    frontier = reached = measure(starts.selectExpr("name AS target", "id", "0L AS distance"))
+    shortest = [F.min("distance").alias("distance"), F.min("before").alias("before")]
+    improved = ~F.col("distance").eqNullSafe(F.col("before"))
+    steps = graph.edges.frame.selectExpr("src", "dst AS id", "1L AS length")
+    offer = ["target", "src", "distance + length", "NULL"]
+    leaps = None
+    with FactTable(steps, ["id"]) as edges:
+        for pass_no in count(1):
             if not frontier.rows:
                 break
-            onward = edges.join(frontier).select("target", "src", F.col("distance") + 1)
-            nearest = (
-                reached.frame.union(onward)
-                .groupBy("target", "id")
-                .agg(F.min("distance").alias("distance"))
-            )
-            known, reached = reached.rows, _store(nearest, distance)
-            frontier = reached.where(F.col("distance") == distance, rows=reached.rows - known)
+            known = reached.frame.selectExpr("target", "id", "distance", "distance AS before")
+            offers = known.union(edges.join(frontier).selectExpr(offer))
+            if pass_no > _PASSES_BEFORE_LEAPS:
+                leaps = _double(leaps if leaps and leaps.rows else _one_step(steps), graph, pass_no)
+                offers = offers.union(lookup_join(leaps.frame, reached, ["id"]).selectExpr(offer))
+            nearest = offers.groupBy("target", "id").agg(*shortest)
+            reached = _store(nearest, pass_no, improved=F.count_if(improved))
+            frontier = reached.where(improved, rows=reached.figures["improved"])
     others = reached.frame.where(F.col("distance") > 0)
-    return lookup_join(others, graph.nodes, ["id"]).select("target", "name", "distance")
+    named = lookup_join(others, graph.nodes, ["id"])
+    return named.select("target", "name", F.col("distance").cast("int"))
+
+
+def _one_step(steps: DataFrame) -> Measured:
+    """One `(src, id, length)` for each node that has an edge out."""
+    return measure(steps.groupBy("src", "length").agg(F.min("id").alias("id")))
+
+
+def _double(leaps: Measured, graph: Graph, pass_no: int) -> Measured:
+    """Follow each leap by the one from its end, unless that is too long for a shortest path."""
+    onward = leaps.select(F.col("src").alias("id"), F.col("id").alias("end"))
+    useful = leaps.frame.where(F.col("length") < graph.nodes.rows / 2)
+    doubled = lookup_join(useful, onward, ["id"])
+    return _store(doubled.selectExpr("src", "end AS id", "2 * length AS length"), pass_no)
 
 
 def _best_relatives(edges: DataFrame) -> Measured:
@@ -160,27 +178,28 @@ def _best_relatives(edges: DataFrame) -> Measured:
     # The busiest nodes rank best: they are the likeliest to sit in large components.
     tier = F.greatest(63 - F.floor(3 * F.log2("paths")), F.lit(0))
     rank = F.shiftleft(tier, _ID_BITS) + F.col("id")
+    least, total = F.min("label").alias("label"), exact_sum("label")
     labels = measure(
         links.groupBy("id")
         .agg(paths)
         .where(F.col("paths") > 0)
-        .select("id", F.explode(F.array(down, up)).alias("down"), rank.alias("label"))
+        .select("id", F.explode(F.array(down, up)).alias("down"), rank.alias("label")),
+        total=total,
     )
+    listeners = labels.select(F.col("id").alias("to"))
+    links = measure(lookup_join(links, listeners, ["to"], "left_semi").select(links.columns)).frame
+    relative = F.col("label").bitwiseAND(2**_ID_BITS - 1)
     for pass_no in count(1):
-        # A node also listens to the best relative it knows, which carries labels far in one pass.
-        relative = F.col("label").bitwiseAND(2**_ID_BITS - 1)
-        shortcuts = labels.frame.select(relative, "down", "id")
-        heard = lookup_join(links.union(shortcuts), labels, ["id", "down"])
-        best = (
-            labels.frame.withColumn("before", F.col("label"))
-            .union(heard.select("to", "down", "label", F.lit(None)))
-            .groupBy("id", "down")
-            .agg(F.min("label").alias("label"), F.min("before").alias("before"))
-            .where(F.col("before").isNotNull())
-        )
-        stored = _store(best, pass_no, improved=F.count_if(F.col("label") < F.col("before")))
-        labels = stored.select("id", "down", "label")
-        if not stored.figures["improved"]:
+        total_before = labels.figures["total"]
+        # A node listens to itself, and to the best relative it knows, which carries labels far.
+        shortcuts = labels.frame.select(F.explode(F.array("id", relative)), "down", "id")
+        channels = FactTable(links.union(shortcuts), ["id", "down"])
+        for _ in range(_STEPS_PER_PASS):
+            heard = channels.join(labels).groupBy("to", "down").agg(least)
+            labels = labels.updated(heard.withColumnRenamed("to", "id"))
+        labels = _store(labels.frame, pass_no, total=total)
+        # Labels only ever fall, so an unchanged sum means that none did.
+        if labels.figures["total"] == total_before:
             break
     above = F.min(F.when(F.col("down"), F.col("label"))).alias("above")
     below = F.min(F.when(~F.col("down"), F.col("label"))).alias("below")

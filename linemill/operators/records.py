@@ -6,14 +6,18 @@ nothing on it. A bad line is set aside whole, with a reason; none of its records
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linemill.functions.dates import parse_day
 from linemill.functions.numbers import parse_int
 from linemill.functions.text import words
+from linemill.plans.materialize import materialize_as_table
+
+RECORD_ID = "record_id"
 
 ODD_TOKENS = "odd_tokens"
 BAD_INTEGER = "bad_integer"
@@ -46,15 +50,34 @@ class ParsedLines:
         reason = F.explode(F.array(self.reason)).alias("reason")
         return self.frame.select(*self.columns, reason).where(F.col("reason").isNotNull())
 
-    def counted(self, counts: Observation) -> ParsedLines:
-        """The same, but the next scan leaves the numbers of good, skipped and bad lines."""
-        frame = self.frame.observe(
+    def sift(self, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+        """The records, the rejected lines, and the numbers of good, skipped and bad lines.
+
+        The input is scanned and parsed once, and the outcome is stored as a compact typed table.
+        Records come with a unique `RECORD_ID` and with the input's columns in `keep`.
+        """
+        bad, written = self.reason.isNotNull(), self.records.isNotNull()
+        counts = Observation()
+        counted = self.frame.observe(
             counts,
-            F.count_if(self.reason.isNull() & self.records.isNotNull()).alias("good_lines"),
-            F.count_if(self.reason.isNull() & self.records.isNull()).alias("skipped_lines"),
-            F.count(self.reason).alias("bad_lines"),
+            F.count_if(~bad & written).alias("good_lines"),
+            F.count_if(~bad & ~written).alias("skipped_lines"),
+            F.count_if(bad).alias("bad_lines"),
+        )
+        context = (
+            F.col(name) if name in keep else F.when(bad, F.col(name)).alias(name)
+            for name in self.columns
+        )
+        fields = F.inline_outer(F.when(~bad, self.records))
+        outcomes = materialize_as_table(
+            counted.where(bad | written)
+            .select(*context, self.reason.alias("reason"), fields)
+            .withColumn(RECORD_ID, F.monotonically_increasing_id())
         )
-        return replace(self, frame=frame)
+        unwanted = ["reason", *(name for name in self.columns if name not in keep)]
+        accepted = outcomes.where(F.col("reason").isNull()).drop(*unwanted)
+        rejected = outcomes.where(F.col("reason").isNotNull()).select(*self.columns, "reason")
+        return accepted, rejected, counts.get
 
 
 def parse_scores(lines: DataFrame) -> ParsedLines:

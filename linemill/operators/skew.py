@@ -14,6 +14,7 @@ from linemill.plans.materialize import Measured, measure
 _KEY_ROWS = "_key_rows"
 _SALT = "_salt"
 _MIN_TRACKED_KEYS = 10_000
+_SAMPLED_ROWS_PER_HOT_KEY = 1000
 
 
 class HotKeys:
@@ -21,7 +22,9 @@ class HotKeys:
 
     Only the heaviest are tracked, at least as many as there are shuffle partitions. That bounds
     what is broadcast, and any other key holds at most one partition's fair share of the rows.
-    Finding them reads the table once.
+
+    Finding them reads the table once and counts a sample of it. They only decide which way a row
+    takes, never what comes of it, so a key near the limit may fall on either side.
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str]) -> None:
@@ -29,9 +32,12 @@ class HotKeys:
         self.keys = list(keys)
         self._rows_per_task = hot_key_rows(spark)
         self._tasks = shuffle_partitions(spark)
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / self._rows_per_task)
         self._heaviest = measure(
-            df.groupBy(*keys)
-            .agg(F.count("*").alias(_KEY_ROWS))
+            df.select(*keys)
+            .sample(fraction, seed=0)
+            .groupBy(*keys)
+            .agg((F.count("*") / fraction).alias(_KEY_ROWS))
             .where(F.col(_KEY_ROWS) > self._rows_per_task)
             .orderBy(F.desc(_KEY_ROWS))
             .limit(max(_MIN_TRACKED_KEYS, self._tasks))

@@ -13,6 +13,17 @@ def tokenize(df: DataFrame, text: str = "line") -> DataFrame:
     return df.select(*_other_columns(df, text), F.explode(words(text)).alias("word"))
 
 
+def tokenize_in_context(df: DataFrame, text: str = "line") -> DataFrame:
+    """Like `tokenize`, but each `word` also has its text's array of `words` and its `index` there.
+
+    Take what is needed from the array before the next shuffle, which would copy it for every word.
+    """
+    split = df.select(*_other_columns(df, text), words(text).alias("words"))
+    # For a plain generator Spark would infer a filter on the array, and split the text twice more.
+    found = split.select("*", F.posexplode_outer("words").alias("index", "word"))
+    return found.where(F.col("word").isNotNull())
+
+
 def split_words(df: DataFrame, text: str = "line", delimiter: str = r"\W") -> DataFrame:
     """Replace `text` by `word`, one row per non-empty piece between matches of `delimiter`.
 

@@ -11,7 +11,10 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, Strin
 
 from linemill.plans.workspace import scratch_path, shared_folder
 
-_BYTES_PER_FIELD = 8
+_FIELD_BYTES = "8L"
+
+# As in Spark's own coalescing of shuffles, less than this is not worth a second task.
+_SMALLEST_SPLIT = 2**20
 
 
 @dataclass(frozen=True)
@@ -27,6 +30,10 @@ class Measured:
         """Pick or rename columns. The size stays as an upper bound."""
         return replace(self, frame=self.frame.select(*columns))
 
+    def updated(self, frame: DataFrame) -> Measured:
+        """A lazy frame with the same keys and columns as this one, and so of the same size."""
+        return Measured(frame, self.rows, self.size_in_bytes)
+
     def where(self, condition: Column, rows: int) -> Measured:
         """Keep the rows that meet `condition`, known to be `rows` many and of average size."""
         size = self.size_in_bytes * rows // max(1, self.rows)
@@ -39,14 +46,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_as_table(df: DataFrame, schema: StructType | None = None) -> DataFrame:
-    """Write `df` as Parquet and read it back, optionally under another view of the same layout.
+def materialize_as_table(df: DataFrame) -> DataFrame:
+    """Write `df` as Parquet and read it back. The order of the rows is not kept.
 
-    Unlike a checkpoint, which inherits the optimiser's size estimate, the table has a true size.
+    Unlike a checkpoint, a table can be read by column and tells the optimiser its true size.
     """
     path = scratch_path(df.sparkSession, "table")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(schema or df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def measure(df: DataFrame, *, as_table: bool = False, **figures: Column) -> Measured:
@@ -54,32 +61,32 @@ def measure(df: DataFrame, *, as_table: bool = False, **figures: Column) -> Meas
     observation = Observation()
     observed = df.observe(
         observation,
-        F.count("*").alias("_rows"),
-        F.sum(_row_bytes(df.schema)).alias("_bytes"),
+        F.expr("count(*) AS _rows"),
+        F.expr(f"coalesce(sum({_row_bytes(df.schema)}), 0) AS _bytes"),
         *(figure.alias(name) for name, figure in figures.items()),
     )
     frame = materialize_as_table(observed) if as_table else materialize(observed)
     taken = dict(observation.get)
-    return Measured(frame, taken.pop("_rows"), taken.pop("_bytes") or 0, taken)
+    rows, size = taken.pop("_rows"), taken.pop("_bytes")
+    return Measured(frame.coalesce(1) if size < _SMALLEST_SPLIT else frame, rows, size, taken)
 
 
-def _row_bytes(schema: StructType) -> Column:
-    """About how much memory a row takes, uncompressed."""
-    header = F.lit(_BYTES_PER_FIELD).cast("bigint")
-    return header + sum(_bytes(F.col(column.name), column.dataType) for column in schema)
+def _row_bytes(schema: StructType) -> str:
+    """SQL for about how much memory a row takes, uncompressed."""
+    fields = (_value_bytes(f"`{column.name}`", column.dataType) for column in schema)
+    return " + ".join([_FIELD_BYTES, *fields])
 
 
-def _bytes(value: Column, kind: DataType) -> Column | int:
+def _value_bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
-        content = sum(_bytes(value[part.name], part.dataType) for part in kind)
+        content = [_value_bytes(f"{value}.`{part.name}`", part.dataType) for part in kind]
     elif isinstance(kind, (StringType, BinaryType)):
-        content = F.coalesce(F.octet_length(value).cast("bigint"), F.lit(0))
+        content = [f"coalesce(octet_length({value}), 0)"]
     elif isinstance(kind, ArrayType):
-        start = F.lit(0).cast("bigint")
-        total = F.aggregate(value, start, lambda size, item: size + _bytes(item, kind.elementType))
-        content = F.coalesce(total, start)
+        add_item = f"(total, item) -> total + {_value_bytes('item', kind.elementType)}"
+        content = [f"coalesce(aggregate({value}, 0L, {add_item}), 0)"]
     elif isinstance(kind, AtomicType):
-        content = 0
+        content = []
     else:
         raise TypeError(f"cannot tell the size of a {kind.simpleString()} column")
-    return _BYTES_PER_FIELD + content
+    return " + ".join([_FIELD_BYTES, *content])

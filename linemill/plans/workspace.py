@@ -29,5 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path in the shared folder that no other run uses. Nothing is created there yet."""
-    return f"{shared_folder(spark)}/linemill-{uuid.uuid4().hex}/{name}"
+    """A path in the shared folder that nothing else uses. Nothing is created there yet.
+
+    All such paths of one Spark application share a folder, which can go when it has ended.
+    """
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/linemill-{application}/{uuid.uuid4().hex}/{name}"

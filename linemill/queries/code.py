@@ -7,7 +7,7 @@ from linemill.operators.graph import Graph
 from linemill.operators.tokens import filter_matching, split_words
 from linemill.plans.workspace import scratch_path
 from linemill.queries import sql
-from linemill.sources.inputs import load_table, table_path
+from linemill.sources.inputs import load_lines, table_path
 from linemill.streaming.counts import stream_identifier_counts
 
 _CLASS_NAME = f"{sql.BASE_NAME}[:-6] AS class_name"
@@ -28,7 +28,7 @@ uses AS (
 
 def code_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per run of ASCII letters, digits and underscores, with the place of its line."""
-    return split_words(load_table(spark, sf_dir, "source_lines").drop("arrived_at"))
+    return split_words(load_lines(spark, sf_dir, "source_lines").drop("arrived_at"))
 
 
 CODE_TOKENS_SQL = """
@@ -85,7 +85,7 @@ FROM identifiers GROUP BY word, file_path
 
 def top_identifiers_per_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten most used identifiers of each source folder."""
-    return code.top_identifiers(load_table(spark, sf_dir, "source_lines"))
+    return code.top_identifiers(load_lines(spark, sf_dir, "source_lines"))
 
 
 TOP_IDENTIFIERS_SQL = f"""
@@ -100,7 +100,7 @@ QUALIFY position <= 10
 
 def class_dependencies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which class uses which, and how often it mentions it."""
-    return code.class_uses(load_table(spark, sf_dir, "source_lines"))
+    return code.class_uses(load_lines(spark, sf_dir, "source_lines"))
 
 
 CLASS_USES_SQL = f"WITH {_USES} SELECT * FROM uses"
@@ -108,7 +108,7 @@ CLASS_USES_SQL = f"WITH {_USES} SELECT * FROM uses"
 
 def unused_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The classes that no other class mentions, as candidates for removal."""
-    return code.unused_classes(load_table(spark, sf_dir, "source_lines"))
+    return code.unused_classes(load_lines(spark, sf_dir, "source_lines"))
 
 
 UNUSED_CLASSES_SQL = f"""
@@ -131,7 +131,8 @@ ranks AS (
     SELECT 0 AS step, class_name, degree, n, 1 / n AS importance FROM nodes
     UNION ALL
     SELECT step + 1, class_name, degree, n,
-           0.15 / n + 0.85 * (coalesce(received, 0) + sum(if(degree = 0, importance, 0)) OVER () / n)
+           0.15 / n
+           + 0.85 * (coalesce(received, 0) + sum(if(degree = 0, importance, 0)) OVER () / n)
     FROM ranks LEFT JOIN (
         SELECT used_class, sum(importance / degree) AS received
         FROM ranks JOIN uses USING (class_name) GROUP BY used_class
@@ -202,4 +203,4 @@ SELECT * FROM reached WHERE distance > 0
 
 
 def _class_graph(spark: SparkSession, sf_dir: str) -> Graph:
-    return code.class_graph(load_table(spark, sf_dir, "source_lines"))
+    return code.class_graph(load_lines(spark, sf_dir, "source_lines"))

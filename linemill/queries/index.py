@@ -51,7 +51,8 @@ def positional_index(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 WORD_POSITIONS_SQL = f"""
-SELECT word, doc, row_number() OVER (PARTITION BY doc ORDER BY file_path, byte_offset, n) AS position
+SELECT word, doc,
+       row_number() OVER (PARTITION BY doc ORDER BY file_path, byte_offset, n) AS position
 FROM (
     SELECT file_path, byte_offset, {sql.BASE_NAME} AS doc,
            unnest(t) AS word, generate_subscripts(t, 1) AS n

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from linemill.jobs import integers
 from linemill.plans.workspace import scratch_path
 from linemill.queries import sql
-from linemill.sources.inputs import load_table, table_path
+from linemill.sources.inputs import load_lines, table_path
 
 NEW_SINCE = "2024-03-01"
 
 
 def parsed_integers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The value of every line that is one integer, with the line's place."""
-    return integers.integer_values(load_table(spark, sf_dir, "number_lines"))
+    return integers.integer_values(load_lines(spark, sf_dir, "number_lines"))
 
 
 PARSED_INTEGERS_SQL = f"WITH {sql.INTEGERS} SELECT file_path, byte_offset, value FROM integers"

@@ -7,12 +7,12 @@ from linemill.operators.windows import collect_values
 from linemill.plans.materialize import materialize
 from linemill.plans.workspace import scratch_path
 from linemill.queries import sql
-from linemill.sources.inputs import load_table, table_path
+from linemill.sources.inputs import load_lines, table_path
 
 
 def parsed_first_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The first two integers of every line that starts with any, with the line's place."""
-    return pairs.first_pairs(load_table(spark, sf_dir, "pair_lines"))
+    return pairs.first_pairs(load_lines(spark, sf_dir, "pair_lines"))
 
 
 FIRST_PAIRS_SQL = f"WITH {sql.FIRST_PAIRS} SELECT * FROM pairs"
@@ -20,7 +20,7 @@ FIRST_PAIRS_SQL = f"WITH {sql.FIRST_PAIRS} SELECT * FROM pairs"
 
 def parsed_last_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The last pair of every line made wholly of integer pairs, with the line's place."""
-    return pairs.last_pairs(load_table(spark, sf_dir, "pair_lines"))
+    return pairs.last_pairs(load_lines(spark, sf_dir, "pair_lines"))
 
 
 LAST_PAIRS_SQL = f"WITH {sql.LAST_PAIRS} SELECT * FROM pairs"

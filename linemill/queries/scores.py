@@ -6,7 +6,7 @@ from linemill.jobs import scores
 from linemill.models.score_levels import adjust_for_subjects, train_score_model
 from linemill.plans.workspace import scratch_path
 from linemill.queries import sql
-from linemill.sources.inputs import load_table, table_path
+from linemill.sources.inputs import load_lines, table_path
 from linemill.sources.schemas import PLACE
 from linemill.streaming.scores import stream_mean_scores
 
@@ -122,4 +122,4 @@ SELECT name, count(*) AS scores, sum(score)::BIGINT AS total, {_AVERAGE} FROM sc
 
 
 def _scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return scores.score_table(load_table(spark, sf_dir, "score_lines"))
+    return scores.score_table(load_lines(spark, sf_dir, "score_lines"))

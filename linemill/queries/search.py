@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linemill.jobs import search
 from linemill.jobs.index import index_documents
 from linemill.queries import sql
-from linemill.sources.inputs import load_table, use_all_cores
+from linemill.sources.inputs import load_lines, load_table
 
 _TERMS = f"""
 terms AS (SELECT DISTINCT search_id, unnest({sql.tokens("terms")}) AS word FROM saved_searches)"""
@@ -13,7 +13,7 @@ terms AS (SELECT DISTINCT search_id, unnest({sql.tokens("terms")}) AS word FROM
 
 def search_all_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each saved search, the documents that hold all its words."""
-    index = index_documents(load_table(spark, sf_dir, "text_lines"))
+    index = index_documents(load_lines(spark, sf_dir, "text_lines"))
     return search.match_all_words(index, load_table(spark, sf_dir, "saved_searches"))
 
 
@@ -28,7 +28,7 @@ GROUP BY search_id, doc, wanted HAVING count(*) = wanted
 
 def search_ranked(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each saved search, the ten best documents by BM25."""
-    lines = load_table(spark, sf_dir, "text_lines")
+    lines = load_lines(spark, sf_dir, "text_lines")
     return search.rank_documents(
         index_documents(lines),
         search.document_lengths(lines),
@@ -60,7 +60,7 @@ FROM scored QUALIFY position <= 10
 
 def search_phrase(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each saved search, the documents that hold it as an exact phrase."""
-    lines = use_all_cores(load_table(spark, sf_dir, "text_lines"))
+    lines = load_lines(spark, sf_dir, "text_lines")
     return search.match_phrases(lines, load_table(spark, sf_dir, "saved_searches"))
 
 
@@ -78,7 +78,7 @@ WHERE t[n : n + len(phrase) - 1] = phrase GROUP BY ALL
 
 def document_keywords(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's five most telling words by TF-IDF."""
-    return search.keywords(index_documents(load_table(spark, sf_dir, "text_lines")))
+    return search.keywords(index_documents(load_lines(spark, sf_dir, "text_lines")))
 
 
 KEYWORDS_SQL = f"""
@@ -96,7 +96,7 @@ FROM weighted QUALIFY position <= 5
 
 def related_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, the five that share most rare words with it."""
-    return search.related_documents(index_documents(load_table(spark, sf_dir, "text_lines")))
+    return search.related_documents(index_documents(load_lines(spark, sf_dir, "text_lines")))
 
 
 RELATED_DOCUMENTS_SQL = f"""

@@ -7,7 +7,7 @@ from linemill.jobs.cells import import_cells
 from linemill.jobs.scores import score_table
 from linemill.plans.workspace import scratch_path
 from linemill.queries import sql
-from linemill.sources.inputs import load_table, table_path
+from linemill.sources.inputs import load_lines, load_table, table_path
 from linemill.streaming.students import stream_mean_age
 
 
@@ -60,7 +60,7 @@ FROM students GROUP BY 1
 
 def score_average_by_age(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mean score of the students of each age."""
-    scores = score_table(load_table(spark, sf_dir, "score_lines"))
+    scores = score_table(load_lines(spark, sf_dir, "score_lines"))
     return students.scores_by_age(load_table(spark, sf_dir, "student_cells"), scores)
 
 
@@ -75,7 +75,7 @@ GROUP BY age
 
 def roster_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The names that do not match one to one between the score sheets and the student table."""
-    scores = score_table(load_table(spark, sf_dir, "score_lines"))
+    scores = score_table(load_lines(spark, sf_dir, "score_lines"))
     return students.reconcile_names(load_table(spark, sf_dir, "student_cells"), scores)
 
 
@@ -104,7 +104,8 @@ WITH {sql.student_rows()}, {sql.SCORES},
 means AS (
     SELECT row_key, mean
     FROM people
-    JOIN (SELECT name, (sum(score) // count(*))::TEXT AS mean FROM scores GROUP BY name) USING (name)
+    JOIN (SELECT name, (sum(score) // count(*))::TEXT AS mean FROM scores GROUP BY name)
+    USING (name)
 )
 SELECT row_key, CASE WHEN mean IS NULL THEN version ELSE coalesce(version + 1, 1) END AS version,
        coalesce(mean, value) AS value, mean IS NOT NULL AS updated

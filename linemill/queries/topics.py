@@ -21,7 +21,8 @@ def document_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     output = scratch_path(spark, "clusters")
     assignments = cluster_documents(spark, table_path(sf_dir, "text_lines"), output).rows
     labels = load_table(spark, sf_dir, "topic_labels")
-    return assignments.join(labels.select("doc", F.col("topic").alias("known_topic")), "doc", "left")
+    known = labels.select("doc", F.col("topic").alias("known_topic"))
+    return assignments.join(known, "doc", "left")
 
 
 def corpus_topic_model(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from linemill.jobs import visits
 from linemill.operators.records import parse_visits
 from linemill.plans.workspace import scratch_path
 from linemill.queries import sql
-from linemill.sources.inputs import load_table, table_path
+from linemill.sources.inputs import load_lines, table_path
 from linemill.streaming.logs import stream_visitors
 
 
@@ -29,7 +29,9 @@ def daily_visitors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 DAILY_VISITORS_SQL = f"""
 WITH {sql.VISITS},
-seen AS (SELECT DISTINCT "day", address, min("day") OVER (PARTITION BY address) AS debut FROM visits)
+seen AS (
+    SELECT DISTINCT "day", address, min("day") OVER (PARTITION BY address) AS debut FROM visits
+)
 SELECT d."day",
        count(*) FILTER (s."day" = d."day") AS visitors,
        count(*) FILTER (debut = d."day") AS new_visitors,
@@ -79,4 +81,4 @@ FROM (SELECT *, arrived_at::DATE - "day" > 2 AS late FROM visits) GROUP BY "day"
 
 
 def _visits(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return parse_visits(load_table(spark, sf_dir, "visit_lines")).accepted()
+    return parse_visits(load_lines(spark, sf_dir, "visit_lines")).accepted()

@@ -6,13 +6,13 @@ from linemill.jobs import words
 from linemill.operators.tokens import tokenize
 from linemill.plans.workspace import scratch_path
 from linemill.queries import sql
-from linemill.sources.inputs import load_table, table_path, use_all_cores
+from linemill.sources.inputs import load_lines, table_path
 from linemill.streaming.counts import stream_word_counts
 
 
 def word_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per word of the corpus, with the place of its line."""
-    return tokenize(load_table(spark, sf_dir, "text_lines").drop("arrived_at"))
+    return tokenize(load_lines(spark, sf_dir, "text_lines").drop("arrived_at"))
 
 
 WORD_TOKENS_SQL = f"WITH {sql.WORDS} SELECT file_path, byte_offset, word FROM words"
@@ -57,7 +57,7 @@ GROUP BY word HAVING old_count <> new_count
 
 def next_word_frequencies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often, absolutely and relatively, each word directly follows another."""
-    return words.next_words(use_all_cores(load_table(spark, sf_dir, "text_lines")))
+    return words.next_words(load_lines(spark, sf_dir, "text_lines"))
 
 
 NEXT_WORDS_SQL = f"""
@@ -73,7 +73,7 @@ FROM adjacent WHERE next_word IS NOT NULL GROUP BY word, next_word
 
 def word_cooccurrence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pairs of words that share at least five lines, and how far that exceeds chance."""
-    return words.cooccurring_words(use_all_cores(load_table(spark, sf_dir, "text_lines")))
+    return words.cooccurring_words(load_lines(spark, sf_dir, "text_lines"))
 
 
 COOCCURRING_WORDS_SQL = f"""
@@ -92,7 +92,7 @@ GROUP BY a.word, b.word, a.lines, b.lines HAVING count(*) >= 5
 
 def approx_frequent_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that make up a thousandth of the text, found without counting every word."""
-    return words.frequent_words(use_all_cores(load_table(spark, sf_dir, "text_lines")))
+    return words.frequent_words(load_lines(spark, sf_dir, "text_lines"))
 
 
 FREQUENT_WORDS_SQL = f"""

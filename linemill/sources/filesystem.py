@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -27,12 +25,19 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
-def child_names(spark: SparkSession, path: str) -> Iterator[str]:
-    """The names in a folder, fetched as they are needed; none if it does not exist."""
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder; none if it does not exist."""
     file_system, location = _resolve(spark, path)
-    if file_system.isDirectory(location):
-        children = file_system.listStatus(location)
-        yield from (child.getPath().getName() for child in children)
+    if not file_system.isDirectory(location):
+        return []
+    return [child.getPath().getName() for child in file_system.listStatus(location)]
+
+
+def size_in_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files in or under the paths that match."""
+    file_system, location = _resolve(spark, pattern)
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
 def overlap(spark: SparkSession, first: str, second: str) -> bool:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linemill.sources import schemas
-from linemill.sources.filesystem import child_names
+from linemill.sources.filesystem import size_in_bytes
 from linemill.sources.text import read_lines, read_located_lines
 from linemill.sources.versioned import cell_table
 
+_MIN_BYTES_PER_TASK = 128 * 1024
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a data folder keeps the table of this name."""
@@ -20,28 +22,40 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, table_path(folder, name), schemas.TABLES[name])
 
 
+def load_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A line table of a data folder, ready to be split or parsed on all cores."""
+    return open_lines(spark, table_path(folder, name))
+
+
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet file or folder, under its declared schema."""
     return spark.read.schema(schema).parquet(path)
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether the path, or else the first data file in it, is named `*.parquet`."""
+    """Whether the path, or else the first data file under it, is named `*.parquet`."""
     if path.rstrip("/").endswith(".parquet"):
         return True
-    data_files = (name for name in child_names(spark, path) if not name.startswith(("_", ".")))
-    return next(data_files, "").endswith(".parquet")
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("path")
+    return any(file.path.endswith(".parquet") for file in files.take(1))
 
 
-def open_lines(spark: SparkSession, path: str, located: bool = False) -> DataFrame:
+def open_lines(
+    spark: SparkSession, path: str, *, located: bool = False, spread: bool = True
+) -> DataFrame:
     """The lines of a Parquet line table, a text file or a folder of text files.
 
     `file_path`, `line` and `arrived_at` are always there. Ask for `located` lines to be sure of
-    `byte_offset` too; for raw text it costs a shuffle wherever it is used.
+    `byte_offset` too; for raw text it costs a shuffle. With `spread`, an input that is too small to
+    give every core a split is shuffled first, which pays off if its lines are to be taken apart.
     """
     if is_parquet(spark, path):
-        return read_table(spark, path, schemas.LINES)
-    return read_located_lines(spark, path) if located else read_lines(spark, path)
+        scan = read_table(spark, path, schemas.LINES)
+    elif located:
+        return read_located_lines(spark, path)
+    else:
+        scan = read_lines(spark, path)
+    return _spread_small_scan(scan, path) if spread else scan
 
 
 def open_cells(spark: SparkSession, path: str) -> DataFrame:
@@ -50,10 +64,10 @@ def open_cells(spark: SparkSession, path: str) -> DataFrame:
     return table.read() if table.exists() else read_table(spark, path, schemas.CELLS)
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than there are cores, ahead of costly work on each row.
-
-    A large input has splits enough and is returned as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def _spread_small_scan(scan: DataFrame, path: str) -> DataFrame:
+    spark = scan.sparkSession
+    splits, cores = scan.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    if splits >= cores:
+        return scan
+    tasks = min(cores, size_in_bytes(spark, path) // _MIN_BYTES_PER_TASK)
+    return scan.repartition(tasks) if tasks > splits else scan

@@ -16,21 +16,30 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.errors import OutputConflictError
-from linemill.functions.columns import ColumnOrName
+from linemill.functions.columns import ColumnOrName, as_column
 from linemill.functions.text import key_value_line
 from linemill.sources.filesystem import child_names, exists, is_file
 
 OVERWRITE = "overwrite"
 ERROR_IF_EXISTS = "errorifexists"
 
-_WRITTEN_BY_SPARK = re.compile(r"\.?(part-\d+-.*|_SUCCESS(\.crc)?|_temporary)")
+_BYTE_ORDER_MARK = "\ufeff"
+_IDS_PER_PARTITION = 2**33
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-.*|_SUCCESS(\.crc)?|_temporary)")
 
 
 def write_lines(
     df: DataFrame, path: str, line: ColumnOrName = "line", mode: str = OVERWRITE
 ) -> int:
-    """Write one column as lines of text."""
-    return _write(df.select(line), path, "text", mode)
+    """Write one column as lines of text.
+
+    Readers drop a U+FEFF at the start of a file as a byte order mark. So a file whose first line
+    really starts with one gets a mark in front of it.
+    """
+    lines = df.select(as_column(line).alias("line"), F.monotonically_increasing_id().alias("id"))
+    starts_file = F.col("id") % _IDS_PER_PARTITION == 0
+    mark = F.when(starts_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    return _write(lines.select(F.concat_ws("", mark, "line")), path, "text", mode)
 
 
 def write_key_values(

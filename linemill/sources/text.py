@@ -42,12 +42,14 @@ def read_key_values(spark: SparkSession, path: str) -> DataFrame:
     return parts.select(F.get("parts", 0).alias("key"), F.get("parts", 1).alias("value"))
 
 
-def read_located_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_located_lines(
+    spark: SparkSession, path: str, only: Sequence[str] | None = None
+) -> DataFrame:
     """`(file_path, byte_offset, line, arrived_at)`: `read_lines` with each line's place.
 
     Spark's text source tells where a task's block of a file starts, but not where a line does. So
     lengths are added up within each block, and a second scan finds where each block's lines begin.
-    A file is only cut into blocks at LF.
+    A file is only cut into blocks at LF. `only` lists the `file_path` values to read, if not all.
     """
     block = ["file_path", "_block"]
     records = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
@@ -57,6 +59,8 @@ def read_located_lines(spark: SparkSession, path: str) -> DataFrame:
         _arrived_at(),
         F.concat("value", F.lit("\n")).alias("_text"),
     )
+    if only is not None:
+        records = records.where(F.col("file_path").isin(list(only)))
     numbered = records.drop("_file_size").withColumn("_record", F.monotonically_increasing_id())
     lines = split_lines(numbered, "_text", block, ["_record"])
     return lines.join(_block_starts(records), block).select(

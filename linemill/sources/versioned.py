@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linemill.errors import LinemillError
 from linemill.operators.cells import CELL_VERSION
 from linemill.sources import schemas
 from linemill.sources.filesystem import child_names, is_complete
@@ -103,6 +104,15 @@ class VersionedTable:
         self.key = list(key)
         self._stored_schema = StructType.fromDDL(f"{schema}, _action string, _commit bigint")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> VersionedTable:
+        """An existing table, with the schema and key that its writer declared."""
+        commits = CommitLog(spark, path).live()
+        if not commits:
+            raise LinemillError(f"no versioned table at {path}")
+        *columns, action, _ = spark.read.parquet(commits[-1].path).schema
+        return cls(spark, path, StructType(columns).toDDL(), action.metadata["key"].split())
+
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return bool(self.log.live())
@@ -168,8 +178,11 @@ class VersionedTable:
                 for action, rows in actions.items()
                 if rows is not None
             )
-            stored = reduce(DataFrame.unionByName, parts)
-            stored = stored.withColumn("_commit", F.lit(commit.number).cast("bigint"))
+            stored = (
+                reduce(DataFrame.unionByName, parts)
+                .withMetadata("_action", {"key": " ".join(self.key)})
+                .withColumn("_commit", F.lit(commit.number).cast("bigint"))
+            )
             return write_table(stored, commit.path, ERROR_IF_EXISTS)
 
         return self.log.commit(label or uuid.uuid4().hex, kind, write)

@@ -4,5 +4,5 @@ Each keeps its checkpoint and its tables under one output path, and resumes from
 it takes in the files that are there and returns; with `follow` it runs until it is stopped.
 
 None of them sets a watermark, because no row may be dropped for being late. Their state therefore
-grows with the number of distinct keys; use Spark's RocksDB state store for large inputs.
+grows with the number of distinct keys; `session.get_session` keeps it in RocksDB.
 """

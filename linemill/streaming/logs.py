@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.jobs.base import JobResult, job
-from linemill.jobs.visits import VISIT_KEY
+from linemill.jobs.visits import VISIT_KEY, stored_days
 from linemill.operators.records import parse_visits
 from linemill.sources.schemas import LINES
 from linemill.sources.versioned import VersionedTable
@@ -64,7 +64,8 @@ def stream_visitors(
     def count_visits(visits: DataFrame, batch: str) -> None:
         late_visits.append(visits.where(late), batch)
         on_time = visits.where(~late).select(*VISIT_KEY).distinct()
-        visitors.append(on_time.join(visitors.read(), list(VISIT_KEY), "left_anti"), batch)
+        known = stored_days(visitors, visits)
+        visitors.append(on_time.join(known, list(VISIT_KEY), "left_anti"), batch)
         hits = visits.select("day", F.lit(0), (~late).cast("int"), late.cast("int"))
         newcomers = visitors.written_by(batch).select("day", F.lit(1), F.lit(0), F.lit(0))
         increments = hits.union(newcomers).withColumn("changed", F.lit(True))
@@ -78,6 +79,6 @@ def stream_visitors(
         days.upsert(totals.where("changed"), batch)
 
     arriving = parse_visits(stream_table(spark, input_path, LINES, files_per_batch)).accepted()
-    flow = Flow("days", first_sightings(arriving), count_visits, compacts=[days])
+    flow = Flow("days", first_sightings(arriving), count_visits, compacts=[days, visitors])
     run_flows([flow], output_path, follow)
     return JobResult(days.read())

@@ -41,7 +41,8 @@ def stream_table(
         # The file source takes folders and patterns only, so make a pattern of the one name.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

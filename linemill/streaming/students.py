@@ -77,7 +77,9 @@ class MeanAgeTracker:
         """The state after `edits`. A stored version has no `edit_id`, so any put beats it."""
         op, put = F.col("op"), F.struct("version", "edit_id", "value")
         known = state.select(*self._KEY, put.alias("put"), "deleted_through")
-        new = edits.select(*self._KEY, F.when(op == PUT, put), F.when(op == DELETE, F.col("version")))
+        new = edits.select(
+            *self._KEY, F.when(op == PUT, put), F.when(op == DELETE, F.col("version"))
+        )
         return (
             known.union(new)
             .groupBy(*self._KEY)
