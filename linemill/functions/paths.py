@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linemill.functions.columns import ColumnOrName
+from linemill.functions.columns import ColumnOrName, as_column
 
 
 def base_name(path: ColumnOrName) -> Column:
@@ -27,4 +27,6 @@ def parent_folder(path: ColumnOrName) -> Column:
 
 def decode_uri(uri: ColumnOrName) -> Column:
     """Undo the percent-encoding of a file URI. Unlike in a web form, `+` stands for itself."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    uri = as_column(uri)
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(uri)

@@ -9,6 +9,7 @@ from linemill.functions.dates import local_time
 from linemill.jobs.base import JobResult, job, read_records
 from linemill.operators.ordering import global_position
 from linemill.operators.records import RECORD_ID, parse_integers
+from linemill.operators.sketches import estimate_quantiles
 from linemill.operators.windows import exact_quantiles, next_row, over_groups
 from linemill.plans.materialize import materialize
 from linemill.sources.inputs import open_lines
@@ -17,9 +18,6 @@ from linemill.sources.schemas import PLACE
 from linemill.sources.text import read_key_values
 from linemill.sources.versioned import FULL, Commit, CommitLog
 
-# An estimated quantile is off by at most one in this many values.
-QUANTILE_ACCURACY = 10_000
-
 
 def integer_values(lines: DataFrame) -> DataFrame:
     """`(file_path, byte_offset, value)` for each good line."""
@@ -51,13 +49,12 @@ def estimate_boundaries(values: DataFrame, ranges: int = 64) -> DataFrame:
 
     One scan fills a mergeable quantile summary per task; nothing is sorted.
     """
-    fractions = [cut / ranges for cut in range(1, ranges)]
-    summary = values.agg(
-        F.percentile_approx("value", fractions, QUANTILE_ACCURACY).alias("cuts"),
-        F.count("*").alias("total_values"),
+    summary = estimate_quantiles(values, "value", [cut / ranges for cut in range(1, ranges)])
+    return summary.select(F.posexplode("quantiles").alias("index", "boundary"), "total").select(
+        (F.col("index") + 1).alias("cut_no"),
+        F.col("boundary").cast("int"),
+        F.col("total").alias("total_values"),
     )
-    cuts = summary.select(F.posexplode("cuts").alias("index", "boundary"), "total_values")
-    return cuts.select((F.col("index") + 1).alias("cut_no"), "boundary", "total_values")
 
 
 def merge_numbered(numbered: DataFrame, values: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from linemill.sources.schemas import PLACE
 PAIR = ("first", "second")
 
 # An estimated quantile is off by at most one in this many of a key's values.
-QUANTILE_ACCURACY = 1000
+QUANTILE_ACCURACY = 250
 
 
 def first_pairs(lines: DataFrame) -> DataFrame:

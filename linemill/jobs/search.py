@@ -54,7 +54,8 @@ def rank_documents(
         F.log(1 + (corpus.rows - df + 0.5) / (df + 0.5)).alias("rarity")
     )
     sized = lookup_join(postings, corpus, ["doc"])
-    matches = lookup_join(sized, lookup_join(terms.frame, rarity, ["word"]), ["word"])
+    weighted_terms = lookup_join(terms.frame, rarity, ["word"])
+    matches = lookup_join(sized, weighted_terms, ["word"], skewed_like=postings)
     relative_length = F.col("length") / F.lit(corpus.figures["mean_length"])
     damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
     gain = F.col("rarity") * (SATURATION + 1) * F.col("tf") / (F.col("tf") + damping)
@@ -76,9 +77,10 @@ def match_phrases(lines: DataFrame, searches: DataFrame) -> DataFrame:
     )
     ahead = F.slice("words", F.col("index") + 1, phrases.figures["longest"] or 1)
     starts = tokenize_in_context(documents(lines)).withColumn("ahead", ahead).drop("words")
+    # From a plain `==` Spark would infer a null check that cuts out `ahead` for every word.
     return (
         lookup_join(starts, phrases, ["word"])
-        .where(F.slice("ahead", 1, F.array_size("phrase")) == F.col("phrase"))
+        .where(F.slice("ahead", 1, F.array_size("phrase")).eqNullSafe(F.col("phrase")))
         .groupBy("search_id", "doc")
         .agg(F.count("*").alias("hits"))
     )

@@ -189,7 +189,8 @@ def store_mean_scores(
     if not table.has(run_id):
         cells = table.read()
         scores = parse_scores(open_lines(spark, scores_path)).accepted()
-        means = lookup_join(row_names(cells), group_average(scores, ["name"], "score"), ["name"])
+        named = materialize(row_names(cells))
+        means = lookup_join(named, group_average(scores, ["name"], "score"), ["name"])
         rows = means.join(_current_mean_scores(cells), "row_key", "left")
         version = F.coalesce(F.col("version") + 1, F.lit(1))
         new = to_cells(rows, "row_key", "average", MEAN_SCORE_FAMILY, MEAN_SCORE_QUALIFIER, version)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linemill.errors import BadInputError
 from linemill.jobs.base import JobResult, job
 from linemill.jobs.index import index_documents
+from linemill.jobs.text_files import documents
 from linemill.operators.skew import lookup_join
 from linemill.plans.materialize import materialize, measure
 from linemill.sources import schemas
@@ -41,9 +42,8 @@ class TopicClassifier:
     weights: DataFrame
 
     @classmethod
-    def fit(cls, index: DataFrame, labels: DataFrame) -> TopicClassifier:
-        """Learn from the documents of the flat index that have a row in `(doc, topic)`."""
-        labelled = lookup_join(index, labels.select("doc", "topic"), ["doc"])
+    def fit(cls, labelled: DataFrame) -> TopicClassifier:
+        """Learn from rows of the flat index that carry their document's `topic`."""
         sizes = measure(
             labelled.groupBy("topic").agg(
                 F.count_distinct("doc").alias("documents"), F.sum("tf").alias("words")
@@ -96,11 +96,14 @@ def train_topic_classifier(
 
     Returns `(doc, predicted_topic, known_topic)` for all documents that were not trained on.
     """
-    index = materialize(index_documents(open_lines(spark, input_path)))
+    lines = open_lines(spark, input_path)
     labels = read_table(spark, labels_path, schemas.TOPIC_LABELS)
-    training = labels.where(F.col("topic").isNotNull() & ~F.col("held_out"))
-    TopicClassifier.fit(index, training).save(model_path)
-    others = lookup_join(index, training.select("doc"), ["doc"], "left_anti")
+    training = labels.where(~F.col("held_out")).select("doc", "topic")
+    index = materialize(
+        lookup_join(index_documents(lines), training, ["doc"], "left", skewed_like=documents(lines))
+    )
+    TopicClassifier.fit(index.where(F.col("topic").isNotNull())).save(model_path)
+    others = index.where(F.col("topic").isNull())
     known = labels.select("doc", F.col("topic").alias("known_topic"))
     tested = measure(
         TopicClassifier.load(spark, model_path).predict(others).join(known, "doc", "left"),

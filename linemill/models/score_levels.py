@@ -85,7 +85,7 @@ class ScoreModel:
     def predict(self, exams: DataFrame) -> DataFrame:
         """Add `predicted` to rows with a `name` and a `subject`. Unknown ones count as average."""
         with_level = lookup_join(exams, self.names.select("name", "level"), ["name"], "left")
-        with_offset = lookup_join(with_level, self.subjects, ["subject"], "left")
+        with_offset = lookup_join(with_level, self.subjects, ["subject"], "left", skewed_like=exams)
         estimate = self.base + F.coalesce("level", F.lit(0)) + F.coalesce("offset", F.lit(0))
         predicted = F.least(F.greatest(estimate, F.lit(LOWEST)), F.lit(HIGHEST))
         return with_offset.select(*exams.columns, predicted.alias("predicted"))

@@ -208,10 +208,11 @@ def _best_relatives(edges: DataFrame) -> Measured:
 
 def _label_ends(edges: DataFrame, labels: Measured) -> DataFrame:
     """Add `src_label` and `dst_label` from `(id, label)`; drop edges with an unlabelled end."""
+    labelled = edges
     for end in ("dst", "src"):
         lookup = labels.select(F.col("id").alias(end), F.col("label").alias(f"{end}_label"))
-        edges = lookup_join(edges, lookup, [end])
-    return edges
+        labelled = lookup_join(labelled, lookup, [end], skewed_like=edges)
+    return labelled
 
 
 def _name_components(graph: Graph, labels: DataFrame) -> DataFrame:

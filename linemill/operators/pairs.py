@@ -84,10 +84,11 @@ def frequent_pairs(df: DataFrame, items: Column, min_count: int) -> DataFrame:
         .groupBy("set_id", "weight", "long")
         .agg(F.sort_array(F.collect_list("code")).alias("items"))
     )
-    pairs = _count_coded_pairs(coded, min_count)
+    pairs = counted = _count_coded_pairs(coded, min_count)
     for end in ("a", "b"):
         entry = F.struct("item", "count").alias(f"{end}_entry")
-        pairs = lookup_join(pairs, catalogue.select(F.col("id").alias(end), entry), [end])
+        names = catalogue.select(F.col("id").alias(end), entry)
+        pairs = lookup_join(pairs, names, [end], skewed_like=counted)
     lesser, greater = F.least("a_entry", "b_entry"), F.greatest("a_entry", "b_entry")
     return pairs.select(
         lesser["item"].alias("a"),

@@ -56,9 +56,11 @@ class ParsedLines:
         The input is scanned and parsed once, and the outcome is stored as a compact typed table.
         Records come with a unique `RECORD_ID` and with the input's columns in `keep`.
         """
-        bad, written = self.reason.isNotNull(), self.records.isNotNull()
+        bad, written = F.col("reason").isNotNull(), F.col("_records").isNotNull()
         counts = Observation()
-        counted = self.frame.observe(
+        counted = self.frame.select(
+            *self.columns, self.reason.alias("reason"), self.records.alias("_records")
+        ).observe(
             counts,
             F.count_if(~bad & written).alias("good_lines"),
             F.count_if(~bad & ~written).alias("skipped_lines"),
@@ -68,15 +70,14 @@ class ParsedLines:
             F.col(name) if name in keep else F.when(bad, F.col(name)).alias(name)
             for name in self.columns
         )
-        fields = F.inline_outer(F.when(~bad, self.records))
         outcomes = materialize_as_table(
             counted.where(bad | written)
-            .select(*context, self.reason.alias("reason"), fields)
+            .select(*context, "reason", F.inline_outer(F.when(~bad, F.col("_records"))))
             .withColumn(RECORD_ID, F.monotonically_increasing_id())
         )
         unwanted = ["reason", *(name for name in self.columns if name not in keep)]
-        accepted = outcomes.where(F.col("reason").isNull()).drop(*unwanted)
-        rejected = outcomes.where(F.col("reason").isNotNull()).select(*self.columns, "reason")
+        accepted = outcomes.where(~bad).drop(*unwanted)
+        rejected = outcomes.where(bad).select(*self.columns, "reason")
         return accepted, rejected, counts.get
 
 
@@ -90,11 +91,13 @@ def parse_scores(lines: DataFrame) -> ParsedLines:
             parse_int(_token(2 * number - 1)).alias("score"),
         )
 
-    pairs = F.transform(F.sequence(F.lit(1), F.shiftright(_token_count(), 1)), pair)
-    frame = _with_tokens(lines).withColumn("_pairs", F.when(_token_count() > 1, pairs))
-    reason = F.when(_token_count() % 2 == 1, ODD_TOKENS).when(
-        F.exists("_pairs", lambda parsed: parsed["score"].isNull()), BAD_INTEGER
+    count = _token_count()
+    # Spark interprets `transform`, so the usual line of one pair gets a compiled shortcut.
+    pairs = F.when(count == 2, F.array(pair(F.lit(1)))).when(
+        count > 2, F.transform(F.sequence(F.lit(1), F.shiftright(count, 1)), pair)
     )
+    frame = _with_tokens(lines).withColumn("_pairs", pairs)
+    reason = F.when(count % 2 == 1, ODD_TOKENS).when(_holds_null("_pairs.score"), BAD_INTEGER)
     return ParsedLines(frame, lines.columns, F.col("_pairs"), reason)
 
 
@@ -122,9 +125,11 @@ def parse_first_pairs(lines: DataFrame) -> ParsedLines:
 
 def parse_last_pairs(lines: DataFrame) -> ParsedLines:
     """Lines made wholly of integer pairs give their last pair as `(first, second)`."""
-    frame = _with_tokens(lines).withColumn("_tokens", F.transform("_tokens", parse_int))
     count = _token_count()
-    reason = F.when(count % 2 == 1, ODD_TOKENS).when(F.exists("_tokens", F.isnull), BAD_INTEGER)
+    one_pair = F.array(parse_int(_token(0)), parse_int(_token(1)))
+    numbers = F.when(count == 2, one_pair).otherwise(F.transform("_tokens", parse_int))
+    frame = _with_tokens(lines).withColumn("_tokens", numbers)
+    reason = F.when(count % 2 == 1, ODD_TOKENS).when(_holds_null("_tokens"), BAD_INTEGER)
     record = _record(count > 0, first=_token(count - 2), second=_token(count - 1))
     return ParsedLines(frame, lines.columns, record, reason)
 
@@ -152,6 +157,11 @@ def _token_count() -> Column:
     return F.array_size("_tokens")
 
 
+def _holds_null(array: str) -> Column:
+    """Nulls sort first. Unlike `exists`, this test is compiled."""
+    return (F.array_size(array) > 0) & F.get(F.sort_array(array), 0).isNull()
+
+
 def _record(present: Column, **fields: Column) -> Column:
     """An array of one record where `present` holds, else null."""
     return F.when(present, F.array(F.struct(*(v.alias(name) for name, v in fields.items()))))

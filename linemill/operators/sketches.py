@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,12 @@ from pyspark.sql import functions as F
 
 from linemill.plans.materialize import measure
 
+_COUNT_MIN_HASHES = 2
+_COUNTERS_PER_FREQUENT_VALUE = 16
+
+_KLL_SIZE = 2**13
+_MERGE_LANES = 512
+
 # Sixteen bits per value, six of them set: about one false positive in two hundred.
 _VALUES_PER_BLOCK = 4
 _BITS_PER_VALUE = 6
@@ -18,21 +25,44 @@ _BIT_NUMBER_WIDTH = 6
 def frequent_values(df: DataFrame, column: str, one_in: int) -> DataFrame:
     """`(column, count, total)` for the values that fill at least one in `one_in` rows.
 
-    A first scan finds candidates with a Misra-Gries summary of `2 * one_in` counters, which misses
-    no such value. A second scan counts the candidates alone, so the counts are exact.
+    A first scan fills a count-min sketch of fixed size. A frequent value makes all its counters
+    heavy, and at most `one_in` counters per hash can be. A second scan counts only the few values
+    whose counters are all heavy, so none is missed and the counts are exact.
     """
     values = df.select(column).where(F.col(column).isNotNull())
-    candidates = values.freqItems([column], support=1 / (2 * one_in)).toDF("values")
-    listed = candidates.select(F.explode("values").alias("_candidate"))
-    counts = measure(
-        values.join(F.broadcast(listed), F.col(column) == F.col("_candidate"), "left")
-        .groupBy(F.col("_candidate").alias(column))
-        .count(),
-        total=F.sum("count"),
+    width = _COUNTERS_PER_FREQUENT_VALUE * one_in
+    counters = [
+        F.pmod(F.xxhash64(F.lit(number), column), F.lit(width)) + number * width
+        for number in range(_COUNT_MIN_HASHES)
+    ]
+    sketch = measure(
+        values.select(F.explode(F.array(*counters)).alias("counter")).groupBy("counter").count(),
+        increments=F.sum("count"),
+    )
+    total = F.lit((sketch.figures["increments"] or 0) // _COUNT_MIN_HASHES).cast("bigint")
+    is_heavy = F.col("count") * one_in >= total
+    heavy = F.broadcast(sketch.frame.where(is_heavy).select(F.col("counter").alias("_heavy")))
+    for counter in counters:
+        values = values.join(heavy, counter == F.col("_heavy"), "left_semi")
+    return values.groupBy(column).count().where(is_heavy).withColumn("total", total)
+
+
+def estimate_quantiles(df: DataFrame, column: str, fractions: Sequence[float]) -> DataFrame:
+    """One row `(quantiles, total)` for an integer column, or none if it has no values.
+
+    Each task fills a KLL sketch. These are merged in two steps, because a large scan has too many
+    for one task. The quantiles are values of the column, off by less than 0.1% of `total` in rank.
+    """
+    partial = (
+        df.where(F.col(column).isNotNull())
+        .groupBy(F.spark_partition_id() % _MERGE_LANES)
+        .agg(F.kll_sketch_agg_bigint(column, _KLL_SIZE).alias("sketch"), F.count("*").alias("rows"))
+    )
+    merged = partial.agg(
+        F.kll_merge_agg_bigint("sketch", _KLL_SIZE).alias("sketch"), F.sum("rows").alias("total")
     )
-    total = F.lit(counts.figures["total"]).cast("bigint")
-    frequent = F.col(column).isNotNull() & (F.col("count") * one_in >= total)
-    return counts.frame.where(frequent).withColumn("total", total)
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(fractions)))
+    return merged.where(F.col("total") > 0).select(quantiles.alias("quantiles"), "total")
 
 
 def build_bloom_filter(df: DataFrame, column: str) -> DataFrame:

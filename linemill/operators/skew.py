@@ -77,11 +77,17 @@ class FactTable:
     Otherwise the join is shuffled, with the rows of each hot key salted over many tasks and the
     lookup's rows for that key copied to each of them.
 
+    Finding the hot keys reads the facts once more. If they are costly to compute, pass as
+    `skewed_like` a stored table from which they take their keys, and that is read instead.
+
     Inside a `with` block the shuffled facts stay cached, so that a loop shuffles them only once.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(
+        self, facts: DataFrame, keys: Sequence[str], skewed_like: DataFrame | None = None
+    ) -> None:
         self._facts = facts
+        self._skewed_like = facts if skewed_like is None else skewed_like
         self._keys = list(keys)
         self._reused = False
         self._cached: DataFrame | None = None
@@ -108,7 +114,7 @@ class FactTable:
 
     @cached_property
     def _hot(self) -> HotKeys:
-        return HotKeys(self._facts, self._keys)
+        return HotKeys(self._skewed_like, self._keys)
 
     @property
     def _salted_keys(self) -> list[str]:
@@ -128,10 +134,14 @@ class FactTable:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame | Measured,
+    keys: Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """One `FactTable` join. `facts` is read twice if `lookup` is too large to broadcast."""
-    return FactTable(facts, keys).join(lookup, how)
+    """Join skewed facts to a lookup: broadcast if it is small, else salted. See `FactTable`."""
+    return FactTable(facts, keys, skewed_like).join(lookup, how)
 
 
 def join_matching_nulls(
