@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linemill.functions.dates import local_time
 from linemill.functions.paths import parent_folder
 from linemill.jobs.base import JobResult, job
-from linemill.jobs.deliveries import MONTH, by_month, undelivered
+from linemill.jobs.deliveries import MONTH, monthly_batches, not_yet_loaded
 from linemill.operators.aggregates import distinct_lines
 from linemill.operators.ordering import sort_by_key
 from linemill.operators.pairs import tiled_pairs
@@ -85,18 +85,13 @@ def deduplicate_lines(spark: SparkSession, input_path: str, output_path: str) ->
 
 
 @job
-def deduplicate_deliveries(
-    spark: SparkSession, input_path: str, output_path: str, *, before: str | None = None
-) -> JobResult:
-    """Append each month's unseen lines to a stored table, resuming at the first unfinished month.
-
-    Months from that of the date `before` on are left for a later run.
-    """
+def deduplicate_deliveries(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
+    """Append each month's unseen lines to a stored table, resuming after its last batch."""
     store = VersionedTable(spark, output_path, SEEN_LINES)
-    pending = undelivered(open_lines(spark, input_path, spread=False), store, before)
+    pending = not_yet_loaded(open_lines(spark, input_path, spread=False), store)
     appended = {}
-    for month, lines in by_month(pending.select("line", MONTH).dropna().distinct()):
-        appended[month] = store.append(lines.join(store.read(), "line", "left_anti"), month)
+    for label, lines in monthly_batches(pending.where(F.col("line").isNotNull()), ["line"]):
+        appended[label] = store.append(lines.join(store.read(), "line", "left_anti"), label)
     return JobResult(store.read(), {"rows_appended": appended})
 
 

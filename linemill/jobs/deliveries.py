@@ -1,42 +1,50 @@
-"""Cut a line table into monthly deliveries, for loads that can stop and resume."""
+"""Cut a line table into monthly batches, for loads that can stop and resume.
+
+A batch is committed under the latest arrival time in it, so a table's labels say how far its load
+has come. The next run starts after that time, even in the middle of a month. Lines must therefore
+keep their arrival times, and none may turn up with a time that has already been loaded.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import date
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.dates import local_time, month_of
 from linemill.plans.workspace import scratch_path
-from linemill.sources.filesystem import child_names
 from linemill.sources.versioned import VersionedTable
 
 MONTH = "batch_month"
 
+_LABEL_PREFIX = "through-"
+_LABEL_TIME = "yyyy-MM-dd'T'HH_mm_ss.SSSSSS"
 
-def undelivered(lines: DataFrame, table: VersionedTable, before: str | None = None) -> DataFrame:
-    """The lines of the months that `table` has not taken in yet, with their month in `MONTH`.
 
-    A month is taken in once, so while lines are still arriving pass today's date as `before`: its
-    month and all later ones are then left for another run.
-    """
-    if before:
-        lines = lines.where(F.col("arrived_at") < local_time(f"{before[:7]}-01"))
-    dated = lines.withColumn(MONTH, month_of("arrived_at"))
-    return dated.where(~F.col(MONTH).cast("string").isin(table.log.labels()))
+def not_yet_loaded(lines: DataFrame, table: VersionedTable) -> DataFrame:
+    """The lines that arrived after the last batch that `table` took in."""
+    loaded = [label for label in table.log.labels() if label.startswith(_LABEL_PREFIX)]
+    if not loaded:
+        return lines
+    through = max(loaded).removeprefix(_LABEL_PREFIX).replace("_", ":")
+    return lines.where(F.col("arrived_at") > local_time(through))
 
 
-def by_month(rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """The label and rows of each `MONTH`, oldest first.
+def monthly_batches(
+    rows: DataFrame, keys: Sequence[str], *aggregates: Column
+) -> Iterator[tuple[str, DataFrame]]:
+    """The label and the batch `(MONTH, *keys, *aggregates)` of each month, oldest first.
 
-    The rows are computed once and staged in a folder per month, so no month reads the others.
+    All months are aggregated in one scan and staged in a folder each, so none reads the others.
     """
     spark = rows.sparkSession
-    staging = scratch_path(spark, "deliveries")
-    rows.write.partitionBy(MONTH).parquet(staging)
-    folders = (name for name in child_names(spark, staging) if name.startswith(f"{MONTH}="))
-    for month in sorted(date.fromisoformat(name.partition("=")[2]) for name in folders):
-        staged = spark.read.schema(rows.schema).parquet(staging)
-        yield month.isoformat(), staged.where(F.col(MONTH) == month)
+    summary = rows.groupBy(month_of("arrived_at").alias(MONTH), *keys).agg(
+        *aggregates, F.max("arrived_at").alias("_latest")
+    )
+    staging = scratch_path(spark, "batches")
+    summary.write.partitionBy(MONTH).parquet(staging)
+    staged = spark.read.schema(summary.schema).parquet(staging)
+    months = staged.groupBy(MONTH).agg(F.date_format(F.max("_latest"), _LABEL_TIME))
+    for month, latest in sorted(months.collect()):
+        yield f"{_LABEL_PREFIX}{latest}", staged.where(F.col(MONTH) == month).drop("_latest")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linemill.jobs.base import REJECTED_LINES, JobResult, job
-from linemill.jobs.deliveries import MONTH, by_month, undelivered
+from linemill.jobs.deliveries import monthly_batches, not_yet_loaded
 from linemill.operators.records import parse_visits
 from linemill.operators.skew import lookup_join
 from linemill.sources.inputs import open_lines, read_table
@@ -89,36 +89,31 @@ def sketch_visitors(spark: SparkSession, input_path: str, output_path: str) -> J
 
 @job
 def load_visits(
-    spark: SparkSession,
-    input_path: str,
-    output_path: str,
-    *,
-    quarantine_path: str | None = None,
-    before: str | None = None,
+    spark: SparkSession, input_path: str, output_path: str, *, quarantine_path: str | None = None
 ) -> JobResult:
     """Load logs by month of arrival into a table with one row per day and address.
 
     Late lines are merged into their earlier days, and a line delivered twice counts once. A restart
-    resumes at the first unfinished month. Months from that of the date `before` on are left out.
+    resumes at the first unfinished batch.
     """
     table = VersionedTable(spark, output_path, VISITS, VISIT_KEY)
     rejects = VersionedTable(spark, quarantine_path, REJECTED_LINES, PLACE)
-    parsed = parse_visits(undelivered(open_lines(spark, input_path, located=True), table, before))
+    parsed = parse_visits(not_yet_loaded(open_lines(spark, input_path, located=True), table))
     bad_lines = rejects.upsert(parsed.rejected().distinct())
-    monthly = (
-        parsed.accepted()
-        .distinct()
-        .groupBy(*VISIT_KEY, MONTH)
-        .agg(F.count("*").alias("new_hits"), F.min("arrived_at").alias("arrived_at"))
+    batches = monthly_batches(
+        parsed.accepted().distinct(),
+        VISIT_KEY,
+        F.count("*").alias("new_hits"),
+        F.min("arrived_at").alias("new_first"),
     )
     upserted = {}
-    for month, batch in by_month(monthly):
+    for label, batch in batches:
         merged = batch.join(stored_days(table, batch), list(VISIT_KEY), "left").select(
             *VISIT_KEY,
             (F.col("new_hits") + F.coalesce("hits", F.lit(0))).alias("hits"),
-            F.least("arrived_at", "first_arrived").alias("first_arrived"),
+            F.least("new_first", "first_arrived").alias("first_arrived"),
         )
-        upserted[month] = table.upsert(merged, month)
+        upserted[label] = table.upsert(merged, label)
     return JobResult(table.read(), {"bad_lines": bad_lines, "rows_upserted": upserted})
 
 

@@ -9,6 +9,7 @@ from linemill.operators.skew import lookup_join
 from linemill.plans.limits import shuffle_partitions
 from linemill.plans.materialize import materialize, measure
 
+# The most items whose pairs are formed from one row.
 TILE = 128
 
 

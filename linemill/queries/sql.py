@@ -37,12 +37,13 @@ identifiers AS (
 
 SCORES = rf"""
 score_pairs AS (
-    SELECT *, unnest(range(1, len(t) // 2 + 1))::INT AS pair_no
+    SELECT file_path, byte_offset, unnest(range(1, len(t) // 2 + 1))::INT AS pair_no,
+           unnest(t[1:-:2]) AS name, unnest(t[2:-:2]) AS written
     FROM (SELECT *, {tokens("line")} AS t FROM score_lines) WHERE len(t) % 2 = 0
 ),
 scores AS (
     SELECT file_path, byte_offset, pair_no, regexp_replace({BASE_NAME}, '\.txt$', '') AS subject,
-           t[2 * pair_no - 1] AS name, {integer("t[2 * pair_no]")} AS score
+           name, {integer("written")} AS score
     FROM score_pairs
     QUALIFY bool_and(score IS NOT NULL) OVER (PARTITION BY file_path, byte_offset)
 )"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fnmatch import fnmatchcase
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -41,14 +43,14 @@ def size_in_bytes(spark: SparkSession, pattern: str) -> int:
 
 
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether two paths are the same, or one lies inside the other."""
-    shorter, longer = sorted((_qualified(spark, first), _qualified(spark, second)), key=len)
-    return longer.startswith(shorter)
+    """Whether two paths or patterns can be the same, or one can lie inside the other."""
+    levels = zip(_levels(spark, first), _levels(spark, second))
+    return all(a == b or fnmatchcase(a, b) or fnmatchcase(b, a) for a, b in levels)
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def _levels(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).toString().rstrip("/") + "/"
+    return file_system.makeQualified(location).toString().rstrip("/").split("/")
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

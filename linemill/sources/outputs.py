@@ -69,5 +69,8 @@ def check_writable(spark: SparkSession, path: str, mode: str = OVERWRITE) -> Non
 def _write(df: DataFrame, path: str, file_format: str, mode: str) -> int:
     check_writable(df.sparkSession, path, mode)
     written = Observation()
-    df.observe(written, F.count("*").alias("rows")).write.save(path, file_format, mode)
+    writer = df.observe(written, F.count("*").alias("rows")).write
+    # Completeness is read from the marker, so it is needed even where a cluster turns it off.
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.save(path, file_format, mode)
     return written.get["rows"]

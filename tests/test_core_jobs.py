@@ -98,11 +98,14 @@ def test_word_count_refuses_an_existing_output(spark, tmp_path):
     assert written_lines(tmp_path / "out") == ["one\t1"]
 
 
-@pytest.mark.parametrize("output", ["in", "in/sub", ".", "other/../in/"])
-def test_a_job_never_writes_over_its_input(spark, tmp_path, output):
-    source = write_files(tmp_path / "in", {"part-00000": ["one"]})
+@pytest.mark.parametrize(
+    ("source", "output"),
+    [("in", "in"), ("in", "in/sub"), ("in", "."), ("in", "other/../in/"), ("i*/part-*", "in")],
+)
+def test_a_job_never_writes_over_its_input(spark, tmp_path, source, output):
+    write_files(tmp_path / "in", {"part-00000": ["one"]})
     with pytest.raises(OutputConflictError, match="overlap"):
-        dedup.deduplicate_lines(spark, source, f"{tmp_path}/{output}")
+        dedup.deduplicate_lines(spark, f"{tmp_path}/{source}", f"{tmp_path}/{output}")
 
 
 @pytest.mark.parametrize(

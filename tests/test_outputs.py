@@ -5,7 +5,7 @@ from linemill.errors import OutputConflictError
 from linemill.sources import outputs
 from linemill.sources.filesystem import is_complete
 from linemill.sources.text import read_key_values
-from tests.helpers import bag, frame, write_files, written_lines
+from tests.helpers import bag, frame, settings, write_files, written_lines
 
 KEY_VALUES = "key string, value string"
 
@@ -40,6 +40,12 @@ def test_other_files_are_never_overwritten(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").read_text() == "keep\n"
 
 
+def test_the_marker_is_written_even_if_the_cluster_turns_it_off(spark, tmp_path):
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        outputs.write_table(spark.range(1), str(tmp_path / "out"))
+    assert is_complete(spark, str(tmp_path / "out"))
+
+
 def test_a_failed_write_does_not_look_complete_and_can_be_redone(spark, tmp_path):
     path = str(tmp_path / "out")
     outputs.write_table(spark.range(8), path)

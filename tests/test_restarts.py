@@ -21,6 +21,9 @@ from tests.helpers import (
 
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 5) for month in (1, 2, 3))
 
+THROUGH_FEBRUARY = "through-2024-02-05T00_00_00.000000"
+THROUGH_MARCH = "through-2024-03-05T00_00_00.000000"
+
 either_moment = pytest.mark.parametrize("after_commit", [False, True], ids=["during", "after"])
 
 
@@ -98,24 +101,30 @@ def test_sorted_output_takes_new_values_once(spark, tmp_path, after_commit):
 
 
 def test_the_visit_load_resumes_at_the_unfinished_month(spark, tmp_path, logs):
-    with stopped_at("visits", "2024-02-01"):
+    with stopped_at("visits", THROUGH_FEBRUARY):
         visits.load_visits(spark, logs, tmp_path / "visits")
     result = visits.load_visits(spark, logs, tmp_path / "visits")
-    assert result.report["rows_upserted"] == {"2024-02-01": 2, "2024-03-01": 1}
+    assert result.report["rows_upserted"] == {THROUGH_FEBRUARY: 2, THROUGH_MARCH: 1}
     expected = [(date(2024, 1, 2), "a", 3, JANUARY), (date(2024, 2, 1), "b", 1, FEBRUARY)]
     assert bag(result.rows) == bag(expected)
     rejected = VersionedTable.open(spark, str(tmp_path / "visits_quarantine")).read()
     assert rejected.collect() == [("/l/2", 200, "nonsense", "wrong_token_count")]
 
 
-def test_deliveries_are_deduplicated_once_and_an_open_month_waits(spark, tmp_path, logs):
+def test_a_month_that_was_loaded_early_is_continued(spark, tmp_path):
+    for day in (5, 20):
+        rows = line_rows(["2024-1-2 a"], f"/l/{day}", datetime(2024, 1, day))
+        write_parquet(tmp_path / "logs" / f"{day}.parquet", rows)
+        result = visits.load_visits(spark, tmp_path / "logs", tmp_path / "visits")
+    assert result.rows.collect() == [(date(2024, 1, 2), "a", 2, JANUARY)]
+
+
+def test_deliveries_are_deduplicated_once(spark, tmp_path, logs):
     arguments = (spark, logs, tmp_path / "seen")
-    early = dedup.deduplicate_deliveries(*arguments, before="2024-02-20")
-    assert early.report["rows_appended"] == {"2024-01-01": 1}
-    with stopped_at("seen", "2024-02-01"):
+    with stopped_at("seen", THROUGH_FEBRUARY):
         dedup.deduplicate_deliveries(*arguments)
     resumed = dedup.deduplicate_deliveries(*arguments)
-    assert resumed.report["rows_appended"] == {"2024-02-01": 3, "2024-03-01": 0}
+    assert resumed.report["rows_appended"] == {THROUGH_FEBRUARY: 3, THROUGH_MARCH: 0}
     again = dedup.deduplicate_deliveries(*arguments)
     assert (again.report["rows_appended"], again.rows.count()) == ({}, 4)
 
