@@ -24,16 +24,17 @@ from linemill.jobs import (
     pairs,
     run_all,
     scores,
+    search,
     students,
     text_files,
     validation,
     visits,
     words,
 )
-from linemill.jobs.base import JobResult, job
+from linemill.jobs.base import JobResult, job, publish_table
 from linemill.models import classifier, clusters, score_levels, themes
 from linemill.session import get_session
-from linemill.sources.outputs import write_table
+from linemill.sources.versioned import VersionedTable
 from linemill.streaming.counts import stream_identifier_counts, stream_word_counts
 from linemill.streaming.index import stream_index
 from linemill.streaming.logs import stream_distinct_lines, stream_visitors
@@ -59,13 +60,21 @@ def query(spark: SparkSession, name: str, input_path: str, output_path: str) ->
     known = available_queries()
     if name not in known:
         raise LinemillError(f"no query {name!r}; choose from {', '.join(sorted(known))}")
-    written = write_table(known[name](spark, input_path), output_path)
-    return JobResult(spark.read.parquet(output_path), {"rows_written": written})
+    return publish_table(known[name](spark, input_path), output_path)
+
+
+@job
+def compact_table(spark: SparkSession, table_path: str) -> JobResult:
+    """Fold the changes to a versioned table into one full copy, which is faster to read."""
+    table = VersionedTable.open(spark, table_path)
+    table.compact()
+    return JobResult(table.read(), {"current": [commit.path for commit in table.log.live()]})
 
 
 COMMANDS = (
     run_all.run_all,
     query,
+    compact_table,
     text_files.ingest_text,
     text_files.sort_text_lines,
     validation.validate_inputs,
@@ -79,6 +88,7 @@ COMMANDS = (
     index.store_word_positions,
     index.export_and_reload_index,
     index.update_index,
+    search.search_index,
     scores.average_scores,
     scores.load_scores,
     integers.sort_integers,

@@ -5,12 +5,12 @@ from __future__ import annotations
 import functools
 import inspect
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from itertools import combinations
 from typing import Any, ParamSpec
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from linemill.errors import BadInputError, OutputConflictError
 from linemill.operators.records import ParsedLines
@@ -62,6 +62,13 @@ def job(function: Callable[P, JobResult]) -> Callable[P, JobResult]:
     return checked
 
 
+def publish_table(df: DataFrame, path: str, **report: Any) -> JobResult:
+    """End a job by writing its rows as a table. The result reads them from there."""
+    written = write_table(df, path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return JobResult(stored, {**report, "rows_written": written})
+
+
 def quarantine(rejected: DataFrame, path: str, strict: bool = False) -> int:
     """Write rejected rows as a table and return their number.
 
@@ -79,11 +86,17 @@ def read_records(
     parse: Callable[[DataFrame], ParsedLines],
     quarantine_path: str,
     strict: bool = False,
+    *,
     keep_place: bool = False,
+    group_by: Sequence[str] = (),
+    aggregates: Sequence[Column] = (),
 ) -> tuple[DataFrame, dict[str, int]]:
-    """Parse an input and quarantine its bad lines; return its records and its line counts."""
+    """Parse an input and quarantine its bad lines.
+
+    Returns its records, or their aggregates, as `ParsedLines.sift` does, and its line counts.
+    """
     lines = open_lines(spark, input_path, located=keep_place)
-    records, rejected, counts = parse(lines).sift(keep=PLACE if keep_place else ())
+    records, rejected, counts = parse(lines).sift(PLACE if keep_place else (), group_by, aggregates)
     if "byte_offset" not in lines.columns:
         # Offsets in raw text cost a shuffle, so only the files with bad lines are read for them.
         dirty = rejected.select("file_path").distinct().take(_MAX_LISTED_FILES + 1)

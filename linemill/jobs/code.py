@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from linemill.functions.paths import parent_folder, stem
 from linemill.functions.text import identifiers
-from linemill.jobs.base import JobResult, job
+from linemill.jobs.base import JobResult, job, publish_table
 from linemill.operators import graph
 from linemill.operators.aggregates import top_per_group
 from linemill.operators.cells import to_cells
 from linemill.operators.skew import lookup_join
 from linemill.operators.tokens import identifier_count
 from linemill.plans.materialize import materialize
-from linemill.sources.inputs import open_lines, read_table
-from linemill.sources.outputs import write_table
+from linemill.sources.inputs import open_lines
 from linemill.sources.versioned import cell_table
 
 # The table and column that hold identifier counts. Existing readers expect this very spelling.
@@ -127,8 +126,7 @@ def count_identifiers(
 def store_identifier_mentions(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
     """Write a table of the files that mention each identifier, how often and where first."""
     lines = open_lines(spark, input_path, located=True)
-    written = write_table(mentions_by_file(lines), output_path)
-    return JobResult(read_table(spark, output_path, MENTIONS), {"rows_written": written})
+    return publish_table(mentions_by_file(lines), output_path)
 
 
 def _class_lines(lines: DataFrame) -> DataFrame:

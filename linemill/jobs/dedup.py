@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linemill.functions.dates import local_time
 from linemill.functions.paths import parent_folder
-from linemill.jobs.base import JobResult, job
+from linemill.jobs.base import JobResult, job, publish_table
 from linemill.jobs.deliveries import MONTH, monthly_batches, not_yet_loaded
 from linemill.operators.aggregates import distinct_lines
 from linemill.operators.ordering import sort_by_key
@@ -20,12 +20,11 @@ from linemill.operators.sketches import build_bloom_filter, probe_bloom_filter
 from linemill.operators.skew import lookup_join
 from linemill.plans.materialize import materialize, measure
 from linemill.sources.inputs import open_lines, read_table
-from linemill.sources.outputs import write_key_values, write_table
+from linemill.sources.outputs import write_key_values
 from linemill.sources.versioned import VersionedTable
 
 SEEN_LINES = f"line string, {MONTH} date"
 BLOOM_FILTER = "block bigint, bits bigint, blocks bigint"
-SCREENED_LINES = "line string, maybe_seen boolean"
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
@@ -103,8 +102,7 @@ def summarise_history(
     history = open_lines(spark, input_path, spread=False).where(F.col("line").isNotNull())
     if before:
         history = history.where(F.col("arrived_at") < local_time(before))
-    written = write_table(build_bloom_filter(history, "line"), output_path)
-    return JobResult(read_table(spark, output_path, BLOOM_FILTER), {"rows_written": written})
+    return publish_table(build_bloom_filter(history, "line"), output_path)
 
 
 @job
@@ -125,5 +123,4 @@ def screen_lines(
         lines = lines.where(F.col("arrived_at") >= local_time(since))
     summary = read_table(spark, summary_path, BLOOM_FILTER)
     screened = probe_bloom_filter(distinct_lines(lines), "line", summary, "maybe_seen")
-    written = write_table(screened, output_path)
-    return JobResult(read_table(spark, output_path, SCREENED_LINES), {"rows_written": written})
+    return publish_table(screened, output_path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linemill.functions.numbers import quotient
 from linemill.functions.text import number_of_words, words
-from linemill.jobs.base import JobResult, job
+from linemill.jobs.base import JobResult, job, publish_table
 from linemill.jobs.text_files import documents, latest_updates
 from linemill.operators.ordering import sort_by_key
 from linemill.operators.tokens import term_frequency
@@ -19,15 +19,11 @@ from linemill.operators.windows import concatenate_groups, over_groups, row_posi
 from linemill.plans.materialize import materialize
 from linemill.sources import schemas
 from linemill.sources.inputs import open_lines, read_table
-from linemill.sources.outputs import write_key_values, write_table
+from linemill.sources.outputs import write_key_values
 from linemill.sources.text import read_key_values
 from linemill.sources.versioned import VersionedTable
 
 TERM_FREQUENCIES = "word string, doc string, tf bigint"
-POSTING_BLOCKS = (
-    "word string, block_no int, docs int, first_doc string, last_doc string, postings string"
-)
-WORD_POSITIONS = "word string, doc string, position bigint"
 
 
 def index_documents(lines: DataFrame) -> DataFrame:
@@ -147,8 +143,7 @@ def build_index(spark: SparkSession, input_path: str, output_path: str) -> JobRe
 @job
 def store_term_frequencies(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
     """Write the index as a flat table of `(word, doc, tf)`."""
-    written = write_table(index_documents(open_lines(spark, input_path)), output_path)
-    return JobResult(read_table(spark, output_path, TERM_FREQUENCIES), {"rows_written": written})
+    return publish_table(index_documents(open_lines(spark, input_path)), output_path)
 
 
 @job
@@ -157,16 +152,14 @@ def store_posting_blocks(
 ) -> JobResult:
     """Write the index as a table of bounded blocks, so that any word can be read piecewise."""
     blocks = posting_blocks(index_documents(open_lines(spark, input_path)), block_size)
-    written = write_table(blocks, output_path)
-    return JobResult(read_table(spark, output_path, POSTING_BLOCKS), {"rows_written": written})
+    return publish_table(blocks, output_path)
 
 
 @job
 def store_word_positions(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
     """Write a table of `(word, doc, position)`, the base for phrase and proximity search."""
     lines = open_lines(spark, input_path, located=True)
-    written = write_table(word_positions(lines), output_path)
-    return JobResult(read_table(spark, output_path, WORD_POSITIONS), {"rows_written": written})
+    return publish_table(word_positions(lines), output_path)
 
 
 @job

@@ -87,7 +87,7 @@ def run_all(
 
     def record(*entries: dict[str, Any]) -> None:
         rows = [{**entry, "attempts": attempts[entry["job"]] + 1} for entry in entries]
-        ledger.upsert(spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1))
+        ledger.upsert(spark.createDataFrame(pa.Table.from_pylist(rows)))
 
     pending = [step for step in STEPS if not finished(step)]
     if pending:

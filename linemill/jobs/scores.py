@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 
 from linemill.functions.numbers import integer_mean
 from linemill.functions.paths import stem
-from linemill.jobs.base import JobResult, job, read_records
+from linemill.jobs.base import JobResult, job, publish_table, read_records
 from linemill.operators.aggregates import group_average, top_per_group
 from linemill.operators.ordering import global_position, sort_by_key
 from linemill.operators.records import parse_scores
 from linemill.operators.skew import lookup_join
 from linemill.operators.windows import exact_quantiles
 from linemill.plans.materialize import materialize
-from linemill.sources.inputs import read_table
-from linemill.sources.outputs import write_key_values, write_table
+from linemill.sources.outputs import write_key_values
 from linemill.sources.schemas import PLACE
 
 SCORES = "file_path string, byte_offset bigint, pair_no int, subject string, name string, score int"
@@ -75,8 +74,15 @@ def average_scores(
     strict: bool = False,
 ) -> JobResult:
     """Write each name's integer mean score as `name TAB average` lines sorted by name."""
-    scores, counts = read_records(spark, input_path, parse_scores, quarantine_path, strict)
-    averages = materialize(group_average(scores, ["name"], "score"))
+    averages, counts = read_records(
+        spark,
+        input_path,
+        parse_scores,
+        quarantine_path,
+        strict,
+        group_by=["name"],
+        aggregates=[integer_mean("score").alias("average")],
+    )
     written = write_key_values(sort_by_key(averages, ["name"]), output_path, "name", "average")
     return JobResult(averages, {**counts, "rows_written": written})
 
@@ -94,8 +100,7 @@ def load_scores(
     scores, counts = read_records(
         spark, input_path, parse_scores, quarantine_path, strict, keep_place=True
     )
-    written = write_table(_with_subject(scores), output_path)
-    return JobResult(read_table(spark, output_path, SCORES), {**counts, "rows_written": written})
+    return publish_table(_with_subject(scores), output_path, **counts)
 
 
 def _with_subject(scores: DataFrame) -> DataFrame:

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.text import number_of_words, words
+from linemill.jobs.base import JobResult, job, publish_table
+from linemill.jobs.index import TERM_FREQUENCIES
 from linemill.jobs.text_files import documents
 from linemill.operators.aggregates import top_per_group
 from linemill.operators.pairs import pairs_within
 from linemill.operators.skew import lookup_join
 from linemill.operators.tokens import tokenize_in_context
 from linemill.plans.materialize import Measured, materialize, measure
+from linemill.sources.inputs import read_table
+from linemill.sources.schemas import SEARCHES
 
 # The usual BM25 constants: how fast repeats saturate, and how much document length counts.
 SATURATION = 1.2
@@ -114,6 +118,30 @@ def related_documents(index: DataFrame, rare_up_to: int = 20, top: int = 5) -> D
     return best.select("doc", "position", "related_doc", "shared_words")
 
 
+@job
+def search_index(
+    spark: SparkSession,
+    index_path: str,
+    searches_path: str,
+    output_path: str,
+    *,
+    ranked: bool = False,
+    top: int = 10,
+) -> JobResult:
+    """Answer a table of searches from a stored flat index, and write the matches as a table.
+
+    A match holds all words of its search or, if `ranked`, is among its `top` documents by BM25.
+    """
+    index = read_table(spark, index_path, TERM_FREQUENCIES)
+    searches = read_table(spark, searches_path, SEARCHES)
+    if ranked:
+        lengths = index.groupBy("doc").agg(F.sum("tf").alias("length"))
+        matches = rank_documents(index, lengths, searches, top)
+    else:
+        matches = match_all_words(index, searches)
+    return publish_table(matches, output_path)
+
+
 def _search_words(searches: DataFrame) -> Measured:
     """`(search_id, wanted, word)`: each search's distinct words, and how many they are."""
     distinct = F.array_distinct(words("terms"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.numbers import exact_sum, integer_mean, parse_int, quotient
-from linemill.jobs.base import JobResult, job, quarantine
+from linemill.jobs.base import JobResult, job, publish_table, quarantine
 from linemill.operators.aggregates import group_average, table_average
 from linemill.operators.cells import (
     has_qualifier,
@@ -22,8 +22,7 @@ from linemill.operators.cells import (
 from linemill.operators.records import BAD_INTEGER, parse_scores
 from linemill.operators.skew import lookup_join
 from linemill.plans.materialize import materialize
-from linemill.sources.inputs import open_cells, open_lines, read_table
-from linemill.sources.outputs import write_table
+from linemill.sources.inputs import open_cells, open_lines
 from linemill.sources.versioned import VersionedTable, cell_table
 
 # Where a student's details are read from.
@@ -36,8 +35,6 @@ MEAN_AGE_ROW, MEAN_AGE_FAMILY, MEAN_AGE_QUALIFIER = "student_avgage", "avg_age",
 # The cell of each student that holds their mean score.
 MEAN_SCORE_FAMILY, MEAN_SCORE_QUALIFIER = "result", "average"
 
-STUDENT_ROWS = "row_key string, name string, age int, complete boolean"
-
 
 def is_name_or_age() -> Column:
     """Whether a cell is one of those that decide who is a student."""
@@ -172,8 +169,7 @@ def load_students(
     rejected = quarantine(bad_ages(current), quarantine_path, strict)
     complete = (F.col("name").isNotNull() & F.col("age").isNotNull()).alias("complete")
     rows = typed_rows(current).select("row_key", "name", "age", complete)
-    report = {"bad_cells": rejected, "rows_written": write_table(rows, output_path)}
-    return JobResult(read_table(spark, output_path, STUDENT_ROWS), report)
+    return publish_table(rows, output_path, bad_cells=rejected)
 
 
 @job

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linemill.functions.paths import base_name
-from linemill.jobs.base import JobResult, job
+from linemill.jobs.base import JobResult, job, publish_table
 from linemill.operators.aggregates import top_per_group
 from linemill.operators.ordering import global_position
 from linemill.sources import schemas
@@ -44,11 +45,8 @@ def ingest_text(spark: SparkSession, input_path: str, output_path: str) -> JobRe
     if is_parquet(spark, input_path):
         lines = lines_of_updates(read_table(spark, input_path, schemas.TEXT_UPDATES))
     else:
-        no_update = F.lit(None).cast("bigint")
-        lines = read_located_lines(spark, input_path).withColumn("update_id", no_update)
-    table = documents(lines).select("update_id", "doc", *schemas.PLACE, "line", "arrived_at")
-    written = write_table(table, output_path)
-    return JobResult(read_table(spark, output_path, INGESTED_LINES), {"rows_written": written})
+        lines = read_located_lines(spark, input_path)
+    return publish_table(documents(lines).to(StructType.fromDDL(INGESTED_LINES)), output_path)
 
 
 @job

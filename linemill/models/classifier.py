@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.errors import BadInputError
-from linemill.jobs.base import JobResult, job
+from linemill.jobs.base import JobResult, job, publish_table
 from linemill.jobs.index import index_documents
 from linemill.jobs.text_files import documents
 from linemill.operators.skew import lookup_join
@@ -21,8 +21,6 @@ from linemill.sources import schemas
 from linemill.sources.inputs import open_lines, read_table
 from linemill.sources.outputs import write_table
 
-PREDICTIONS = "doc string, predicted_topic string"
-
 MAX_TOPICS = 500
 
 # How much of each topic's word distribution is taken from the whole corpus. Unlike adding a
@@ -119,5 +117,4 @@ def classify_documents(
 ) -> JobResult:
     """Write `(doc, predicted_topic)` for new documents, using a saved classifier."""
     index = materialize(index_documents(open_lines(spark, input_path)))
-    written = write_table(TopicClassifier.load(spark, model_path).predict(index), output_path)
-    return JobResult(read_table(spark, output_path, PREDICTIONS), {"rows_written": written})
+    return publish_table(TopicClassifier.load(spark, model_path).predict(index), output_path)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.jobs.base import JobResult, job
+from linemill.jobs.base import JobResult, job, publish_table
 from linemill.jobs.scores import score_table
 from linemill.operators.skew import FactTable, lookup_join
 from linemill.plans.materialize import materialize, measure
@@ -129,8 +129,5 @@ def predict_scores(
     spark: SparkSession, input_path: str, model_path: str, output_path: str
 ) -> JobResult:
     """Fill in missed exams: add `predicted` to a Parquet table of `(name, subject)`."""
-    exams = "name string, subject string"
-    predicted = ScoreModel.load(spark, model_path).predict(read_table(spark, input_path, exams))
-    written = write_table(predicted, output_path)
-    table = read_table(spark, output_path, f"{exams}, predicted double")
-    return JobResult(table, {"rows_written": written})
+    exams = read_table(spark, input_path, "name string, subject string")
+    return publish_table(ScoreModel.load(spark, model_path).predict(exams), output_path)

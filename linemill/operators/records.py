@@ -9,13 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.dates import parse_day
 from linemill.functions.numbers import parse_int
 from linemill.functions.text import words
-from linemill.plans.materialize import materialize_as_table
+from linemill.plans.materialize import materialize_with_figures
 
 RECORD_ID = "record_id"
 
@@ -50,35 +50,51 @@ class ParsedLines:
         reason = F.explode(F.array(self.reason)).alias("reason")
         return self.frame.select(*self.columns, reason).where(F.col("reason").isNotNull())
 
-    def sift(self, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    def sift(
+        self,
+        keep: Sequence[str] = (),
+        group_by: Sequence[str] = (),
+        aggregates: Sequence[Column] = (),
+    ) -> tuple[DataFrame, DataFrame, dict[str, int]]:
         """The records, the rejected lines, and the numbers of good, skipped and bad lines.
 
         The input is scanned and parsed once, and the outcome is stored as a compact typed table.
-        Records come with a unique `RECORD_ID` and with the input's columns in `keep`.
+        Records come with a unique `RECORD_ID` and with the input's columns in `keep`. Given
+        `aggregates`, only those are stored and returned for each group of records.
         """
-        bad, written = F.col("reason").isNotNull(), F.col("_records").isNotNull()
-        counts = Observation()
-        counted = self.frame.select(
-            *self.columns, self.reason.alias("reason"), self.records.alias("_records")
-        ).observe(
-            counts,
-            F.count_if(~bad & written).alias("good_lines"),
-            F.count_if(~bad & ~written).alias("skipped_lines"),
-            F.count_if(bad).alias("bad_lines"),
+        bad, written = F.col("reason").isNotNull(), F.col("_written")
+        lines = self.frame.select(
+            *self.columns,
+            self.reason.alias("reason"),
+            self.records.isNotNull().alias("_written"),
+            self.records.alias("_records"),
         )
-        context = (
-            F.col(name) if name in keep else F.when(bad, F.col(name)).alias(name)
-            for name in self.columns
+        context = [F.col(n) if n in keep else F.when(bad, F.col(n)).alias(n) for n in self.columns]
+        records = F.posexplode_outer(F.when(~bad, F.col("_records"))).alias("_index", "_record")
+        line_columns = [*self.columns, "reason", "_written"]
+        # Only the first row that a line gives counts as a line.
+        rows = lines.select(*context, "reason", "_written", records).select(
+            *line_columns, "_record.*", F.when(F.col("_index") > 0, 0).otherwise(1).alias("_lines")
         )
-        outcomes = materialize_as_table(
-            counted.where(bad | written)
-            .select(*context, "reason", F.inline_outer(F.when(~bad, F.col("_records"))))
-            .withColumn(RECORD_ID, F.monotonically_increasing_id())
+        if aggregates:
+            groups = rows.groupBy(*line_columns, *group_by)
+            rows = groups.agg(*aggregates, F.sum("_lines").alias("_lines"))
+        else:
+            rows = rows.withColumn(RECORD_ID, F.monotonically_increasing_id())
+
+        def lines_where(condition: Column) -> Column:
+            return F.coalesce(F.sum(F.when(condition, F.col("_lines"))), F.lit(0))
+
+        stored, counts = materialize_with_figures(
+            rows,
+            as_table=True,
+            good_lines=lines_where(~bad & written),
+            skipped_lines=lines_where(~bad & ~written),
+            bad_lines=lines_where(bad),
         )
-        unwanted = ["reason", *(name for name in self.columns if name not in keep)]
-        accepted = outcomes.where(~bad).drop(*unwanted)
-        rejected = outcomes.where(bad).select(*self.columns, "reason")
-        return accepted, rejected, counts.get
+        unwanted = [name for name in [*line_columns, "_lines"] if name not in keep]
+        accepted = stored.where(~bad & written).drop(*unwanted)
+        return accepted, stored.where(bad).select(*self.columns, "reason"), counts
 
 
 def parse_scores(lines: DataFrame) -> ParsedLines:

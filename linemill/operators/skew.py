@@ -14,37 +14,51 @@ from linemill.plans.materialize import Measured, measure
 _KEY_ROWS = "_key_rows"
 _SALT = "_salt"
 _MIN_TRACKED_KEYS = 10_000
-_SAMPLED_ROWS_PER_HOT_KEY = 1000
+_SAMPLED_ROWS_PER_HOT_KEY = 250
+
+# Hashing puts several pieces into some tasks, so a piece must be well below a task's fair share.
+_PIECES_PER_TASK = 4
 
 
 class HotKeys:
-    """The keys of a table that hold more rows than `spark.linemill.hotKeyRows`.
+    """The keys of a table whose rows should not go to one task.
 
-    Only the heaviest are tracked, at least as many as there are shuffle partitions. That bounds
-    what is broadcast, and any other key holds at most one partition's fair share of the rows.
+    A key is hot if it has more rows than `spark.linemill.hotKeyRows`, and more than a quarter of a
+    shuffle partition's fair share. The latter bounds the number of hot keys, which are broadcast.
+    For work that holds a group `in_memory` the first limit suffices, and the list is bounded by
+    keeping only the heaviest keys, never fewer than the second limit would.
 
     Finding them reads the table once and counts a sample of it. They only decide which way a row
-    takes, never what comes of it, so a key near the limit may fall on either side.
+    takes, never what comes of it, so a key near a limit may fall on either side.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str]) -> None:
-        spark = df.sparkSession
+    def __init__(self, df: DataFrame, keys: Sequence[str], in_memory: bool = False) -> None:
         self.keys = list(keys)
-        self._rows_per_task = hot_key_rows(spark)
-        self._tasks = shuffle_partitions(spark)
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / self._rows_per_task)
-        self._heaviest = measure(
+        floor = hot_key_rows(df.sparkSession)
+        pieces = _PIECES_PER_TASK * shuffle_partitions(df.sparkSession)
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / floor)
+        rows, is_key = F.col(_KEY_ROWS), F.col("_is_key")
+        heaviest = measure(
             df.select(*keys)
             .sample(fraction, seed=0)
-            .groupBy(*keys)
-            .agg((F.count("*") / fraction).alias(_KEY_ROWS))
-            .where(F.col(_KEY_ROWS) > self._rows_per_task)
-            .orderBy(F.desc(_KEY_ROWS))
-            .limit(max(_MIN_TRACKED_KEYS, self._tasks))
+            .groupingSets([self.keys, []], *keys)
+            .agg(
+                (F.count("*") / fraction).alias(_KEY_ROWS),
+                (F.grouping_id() == 0).alias("_is_key"),
+            )
+            .where(rows > floor)
+            .orderBy(rows.desc())
+            .limit(1 + max(_MIN_TRACKED_KEYS, pieces)),
+            total=F.max(rows),
+            largest=F.max(F.when(is_key, rows)),
         )
+        fair_piece = 0 if in_memory else (heaviest.figures["total"] or 0) / pieces
+        self._piece_rows = max(floor, fair_piece)
+        self._found = (heaviest.figures["largest"] or 0) > self._piece_rows
+        self._table = heaviest.frame.where(is_key & (rows > self._piece_rows)).drop("_is_key")
 
     def __bool__(self) -> bool:
-        return self._heaviest.rows > 0
+        return self._found
 
     def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and the rows of hot keys."""
@@ -61,13 +75,11 @@ class HotKeys:
         return self._with_salt_count(df).select(*df.columns, salts.alias(_SALT))
 
     def _with_salt_count(self, df: DataFrame) -> DataFrame:
-        wanted = F.coalesce(F.ceil(F.col(_KEY_ROWS) / self._rows_per_task), F.lit(1))
-        # A few salts per task even out the collisions of hashing; more would only add copies.
-        salts = F.least(wanted, F.lit(4 * self._tasks))
+        salts = F.coalesce(F.ceil(F.col(_KEY_ROWS) / self._piece_rows), F.lit(1))
         return self._join(df, "left").select(*df.columns, salts.alias(_SALT))
 
     def _join(self, df: DataFrame, how: str) -> DataFrame:
-        return join_matching_nulls(df, F.broadcast(self._heaviest.frame), self.keys, how)
+        return join_matching_nulls(df, F.broadcast(self._table), self.keys, how)
 
 
 class FactTable:

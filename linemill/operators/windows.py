@@ -112,7 +112,7 @@ def concatenate_groups(
         return [F.sum("items").alias("items"), F.array_join(in_order, separator).alias("text")]
 
     entries = df.select(key, order, text, F.lit(1)).toDF(key, "_order", "text", "items")
-    hot = HotKeys(df, [key])
+    hot = HotKeys(df, [key], in_memory=True)
     if not hot:
         return entries.groupBy(key).agg(*joined("_order"))
     ordinary, heavy = hot.split(entries)

@@ -9,12 +9,12 @@ from pyspark.sql import SparkSession
 HOT_KEY_ROWS = "spark.linemill.hotKeyRows"
 BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
 
-_DEFAULT_HOT_KEY_ROWS = 100_000
+_DEFAULT_HOT_KEY_ROWS = 25_000
 _BYTES_PER_UNIT = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
 def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows above which the rows of one key are split over several tasks."""
+    """The number of rows up to which the rows of one key are always left to one task."""
     return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 

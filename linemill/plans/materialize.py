@@ -56,17 +56,23 @@ def materialize_as_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def measure(df: DataFrame, *, as_table: bool = False, **figures: Column) -> Measured:
-    """Materialise `df`, taking its size and the aggregates in `figures` in the same pass."""
+def materialize_with_figures(
+    df: DataFrame, *, as_table: bool = False, **figures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialise `df`, taking the aggregates in `figures` in the same pass."""
     observation = Observation()
-    observed = df.observe(
-        observation,
-        F.expr("count(*) AS _rows"),
-        F.expr(f"coalesce(sum({_row_bytes(df.schema)}), 0) AS _bytes"),
-        *(figure.alias(name) for name, figure in figures.items()),
-    )
+    observed = df.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
     frame = materialize_as_table(observed) if as_table else materialize(observed)
-    taken = dict(observation.get)
+    return frame, dict(observation.get)
+
+
+def measure(df: DataFrame, *, as_table: bool = False, **figures: Column) -> Measured:
+    """`materialize_with_figures`, taking the number of rows and their size as well."""
+    sizes = {
+        "_rows": F.expr("count(*)"),
+        "_bytes": F.expr(f"coalesce(sum({_row_bytes(df.schema)}), 0)"),
+    }
+    frame, taken = materialize_with_figures(df, as_table=as_table, **sizes, **figures)
     rows, size = taken.pop("_rows"), taken.pop("_bytes")
     return Measured(frame.coalesce(1) if size < _SMALLEST_SPLIT else frame, rows, size, taken)
 

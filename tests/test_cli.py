@@ -4,7 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from linemill.cli import main
-from tests.helpers import write_files, written_lines
+from linemill.queries import cells, search
+from linemill.sources.inputs import table_path
+from linemill.sources.versioned import VersionedTable
+from tests.helpers import assert_matches_sql, write_files, written_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -35,3 +38,26 @@ def test_a_query_is_written_as_a_table(tmp_path, awkward_dir):
     assert main(["query", "integer_percentiles", awkward_dir, str(tmp_path / "out")]) == 0
     assert pq.read_table(tmp_path / "out").num_rows == 101
     assert main(["query", "no_such_query", awkward_dir, str(tmp_path / "out")]) == 1
+
+
+@pytest.mark.parametrize(
+    ("options", "sql"),
+    [([], search.ALL_WORD_MATCHES_SQL), (["--ranked"], search.RANKED_MATCHES_SQL)],
+    ids=["all words", "ranked"],
+)
+def test_a_stored_index_answers_searches(spark, tmp_path, awkward_dir, options, sql):
+    index, matches = str(tmp_path / "index"), str(tmp_path / "matches")
+    searches = table_path(awkward_dir, "saved_searches")
+    assert main(["store-term-frequencies", table_path(awkward_dir, "text_lines"), index]) == 0
+    assert main(["search-index", index, searches, matches, *options]) == 0
+    assert_matches_sql(spark.read.parquet(matches), sql, awkward_dir)
+
+
+def test_a_compacted_table_keeps_its_rows(spark, tmp_path, awkward_dir):
+    path = str(tmp_path / "students")
+    assert main(["import-cells", table_path(awkward_dir, "student_cells"), path]) == 0
+    assert main(["merge-cell-edits", table_path(awkward_dir, "student_edits"), path, "run"]) == 0
+    assert main(["compact-table", path]) == 0
+    table = VersionedTable.open(spark, path)
+    assert len(table.log.live()) == 1
+    assert_matches_sql(table.read(), cells.EDITED_CELLS_SQL, awkward_dir)

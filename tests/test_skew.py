@@ -40,10 +40,13 @@ def test_a_hot_key_is_joined_by_many_tasks(facts, lookup, as_if_large):
     assert max(sizes) < 250
 
 
-def test_a_null_key_can_be_hot(facts, as_if_large):
-    ordinary, heavy = HotKeys(facts, ["key"]).split(facts)
-    assert {row.key for row in ordinary.collect()} == {"cold", "twice"}
-    assert heavy.count() == 470
+@pytest.mark.parametrize(
+    ("in_memory", "expected"), [(True, {"hot", None, "unmatched"}), (False, {"hot", None})]
+)
+def test_keys_are_hot_by_their_rows_and_their_share(facts, as_if_large, in_memory, expected):
+    ordinary, heavy = HotKeys(facts, ["key"], in_memory).split(facts)
+    assert {row.key for row in heavy.collect()} == expected
+    assert bag(ordinary) + bag(heavy) == bag(facts)
 
 
 def test_a_loop_shuffles_its_facts_once_and_frees_them(spark, facts, lookup, as_if_large):

@@ -2,6 +2,9 @@
 with the result of its SQL statement over the whole input."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,13 +14,13 @@ from linemill.jobs.cells import split_edits
 from linemill.operators.records import parse_scores
 from linemill.queries import code, dedup, index, scores, students, visits, words
 from linemill.sources.inputs import load_table, table_path
-from linemill.sources.versioned import VersionedTable, cell_table
+from linemill.sources.versioned import CommitLog, VersionedTable, cell_table
 from linemill.streaming.counts import stream_identifier_counts, stream_word_counts
 from linemill.streaming.index import stream_index
 from linemill.streaming.logs import stream_distinct_lines, stream_visitors
 from linemill.streaming.scores import stream_mean_scores
 from linemill.streaming.students import stream_mean_age
-from tests.helpers import assert_matches_sql, bag, stopped_at
+from tests.helpers import assert_matches_sql, bag, line_rows, stopped_at, write_parquet
 
 BATCHES = 3
 
@@ -105,3 +108,24 @@ def test_each_batch_publishes_the_mean_age(spark, interrupted, awkward_dir, outp
     assert published.read().collect() == [cell]
     _, invalid = split_edits(load_table(spark, awkward_dir, "student_edits"))
     assert bag(VersionedTable.open(spark, f"{output}/quarantine").read()) == bag(invalid)
+
+
+def test_a_following_stream_takes_files_until_it_is_stopped(spark, tmp_path, output):
+    incoming, published = tmp_path / "incoming", CommitLog(spark, f"{output}/counts")
+    incoming.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_word_counts, spark, incoming, output, follow=True)
+        try:
+            for batch in ("0", "1"):
+                finished_file = Path(write_parquet(tmp_path / "new.parquet", line_rows(["fox"])))
+                finished_file.rename(incoming / f"{batch}.parquet")
+                deadline = time.monotonic() + 120
+                while not published.find(batch):
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.1)
+        finally:
+            while not running.done():
+                for query in spark.streams.active:
+                    query.stop()
+                time.sleep(0.1)
+    assert running.result().rows.select("word", "count").collect() == [("fox", 2)]
