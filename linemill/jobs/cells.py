@@ -39,14 +39,12 @@ def resolve_edits(cells: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFr
     deletes = edits.where(F.col("op") == DELETE)
     marks = measure(deletes.groupBy(*CELL).agg(F.max("version").alias("deleted_through")))
     deleted = F.col("version") <= F.col("deleted_through")
-    puts = (
-        lookup_join(edits.where(F.col("op") == PUT), marks, CELL, "left")
-        .where(~deleted.eqNullSafe(True))
-        .groupBy(*CELL_VERSION)
-        .agg(F.max_by("value", "edit_id").alias("value"))
-    )
+    puts = edits.where(F.col("op") == PUT)
+    winners = puts.groupBy(*CELL_VERSION).agg(F.max_by("value", "edit_id").alias("value"))
+    marked = lookup_join(winners, marks, CELL, "left", skewed_like=puts)
+    stored = marked.where(~deleted.eqNullSafe(True)).select(*CELL_COLUMNS)
     removed = lookup_join(cells.select(*CELL_VERSION), marks, CELL).where(deleted)
-    return puts, removed.select(*CELL_VERSION)
+    return stored, removed.select(*CELL_VERSION)
 
 
 def newest_versions(cells: DataFrame, keep: int) -> DataFrame:

@@ -65,7 +65,10 @@ class HotKeys:
         return self._join(df, "left_anti"), self._join(df, "left_semi")
 
     def scatter(self, df: DataFrame) -> DataFrame:
-        """Give each row one of its key's salts, by content, so that a retried task agrees."""
+        """Give each row one of its key's salts, by content, so that a retried task agrees.
+
+        Exact copies of a row get the same salt; aggregate them first.
+        """
         salt = F.pmod(F.xxhash64(*df.columns), F.col(_SALT))
         return self._with_salt_count(df).withColumn(_SALT, salt)
 

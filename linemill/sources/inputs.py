@@ -46,8 +46,8 @@ def open_lines(
     """The lines of a Parquet line table, a text file or a folder of text files.
 
     `file_path`, `line` and `arrived_at` are always there. Ask for `located` lines to be sure of
-    `byte_offset` too; for raw text it costs a shuffle. With `spread`, an input that is too small to
-    give every core a split is shuffled first, which pays off if its lines are to be taken apart.
+    `byte_offset` too; for raw text it costs a shuffle. With `spread`, an input so small that most
+    cores would get no split is shuffled first, which pays off if its lines are to be taken apart.
     """
     if is_parquet(spark, path):
         scan = read_table(spark, path, schemas.LINES)
@@ -67,7 +67,7 @@ def open_cells(spark: SparkSession, path: str) -> DataFrame:
 def _spread_small_scan(scan: DataFrame, path: str) -> DataFrame:
     spark = scan.sparkSession
     splits, cores = scan.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
-    if splits >= cores:
+    if cores <= 2 * splits:
         return scan
     tasks = min(cores, size_in_bytes(spark, path) // _MIN_BYTES_PER_TASK)
-    return scan.repartition(tasks) if tasks > splits else scan
+    return scan.repartition(tasks) if tasks > 2 * splits else scan
