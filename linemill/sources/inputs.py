@@ -55,7 +55,7 @@ def open_lines(
         return read_located_lines(spark, path)
     else:
         scan = read_lines(spark, path)
-    return _spread_small_scan(scan, path) if spread else scan
+    return spread_small_scan(scan, path) if spread else scan
 
 
 def open_cells(spark: SparkSession, path: str) -> DataFrame:
@@ -64,7 +64,8 @@ def open_cells(spark: SparkSession, path: str) -> DataFrame:
     return table.read() if table.exists() else read_table(spark, path, schemas.CELLS)
 
 
-def _spread_small_scan(scan: DataFrame, path: str) -> DataFrame:
+def spread_small_scan(scan: DataFrame, path: str) -> DataFrame:
+    """Shuffle the scan of `path` if it has so few splits that most cores would stay idle."""
     spark = scan.sparkSession
     splits, cores = scan.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
     if cores <= 2 * splits:
