@@ -5,7 +5,7 @@ Messages to a hub are combined before the shuffle, and the edges leaving a hub a
 `operators.skew`. Searches run until nothing changes; there is no cap on the length of a chain.
 """
 
-from linemill.operators.graph.components import connected_components
+from linemill.operators.graph.components import component_labels, connected_components
 from linemill.operators.graph.core import Graph, build_graph
 from linemill.operators.graph.cycles import cycle_groups
 from linemill.operators.graph.distances import distances_to
@@ -14,6 +14,7 @@ from linemill.operators.graph.rank import page_rank
 __all__ = [
     "Graph",
     "build_graph",
+    "component_labels",
     "connected_components",
     "cycle_groups",
     "distances_to",

@@ -14,14 +14,19 @@ from linemill.plans.materialize import Measured, measure
 
 
 def connected_components(graph: Graph) -> DataFrame:
-    """`(name, component, size)` for every node, ignoring the directions of the edges.
+    """`(name, component, size)` for every node, ignoring the directions of the edges."""
+    linked = lookup_join(graph.nodes.frame, component_labels(graph.edges), ["id"], "left")
+    return name_components(graph, linked.select("id", F.coalesce("label", "id").alias("label")))
+
+
+def component_labels(edges: Measured) -> Measured:
+    """`(id, label)` for both ends of all `(src, dst)` edges; a component's label is one of its ids.
 
     Each pass merges every node into a randomly chosen neighbour, so the graph shrinks geometrically
     however long its chains are. The merges are then followed from the last back to the first.
     """
-    merges = [graph.nodes.select("id", F.col("id").alias("label"))]
-    edges = graph.edges
-    while edges.rows:
+    merges: list[Measured] = []
+    while edges.rows or not merges:
         merges.append(_choose_neighbours(edges.frame, seed=len(merges)))
         merged = label_ends(edges.frame, merges[-1]).select(
             F.least("src_label", "dst_label").alias("src"),
@@ -34,7 +39,7 @@ def connected_components(graph: Graph) -> DataFrame:
         onward = final.select(F.col("id").alias("label"), F.col("label").alias("onward"))
         followed = lookup_join(earlier.frame, onward, ["label"], "left")
         final = earlier.updated(followed.select("id", F.coalesce("onward", "label").alias("label")))
-    return name_components(graph, final.frame)
+    return final
 
 
 def _choose_neighbours(edges: DataFrame, seed: int) -> Measured:
