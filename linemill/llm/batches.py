@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
@@ -27,15 +27,19 @@ def map_texts(df: DataFrame, function: Callable[[Batches], Batches], schema: str
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """`mapInArrow` with batches of about `BATCH_BYTES`, unless the session sets its own size.
+    """`mapInArrow` with batches of limited size."""
+    limit_batch_bytes(df.sparkSession)
+    return df.mapInArrow(function, schema)
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have workers get about `BATCH_BYTES` at a time, unless the session sets its own size.
 
     A worker needs many times a batch's size, and Spark's default is made for lighter work. The
-    setting is read when the plan runs, so it has to stay on the session.
+    setting is read when a plan runs, so it has to stay on the session.
     """
-    settings = df.sparkSession.conf
-    if settings.get(_ARROW_BATCH_BYTES, None) is None:
-        settings.set(_ARROW_BATCH_BYTES, str(BATCH_BYTES))
-    return df.mapInArrow(function, schema)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, str(BATCH_BYTES))
 
 
 def bytes_of(column: pa.Array) -> np.ndarray:

@@ -5,15 +5,35 @@ The queries report digests in place of texts and token lists, so that two runs c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.llm import exact_dedup, sharding, substring_dedup, suffix_dedup
+from linemill.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    licenses,
+    sharding,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+    toxicity,
+)
 from linemill.llm.corpus import texts_of
 from linemill.llm.tables import load, load_documents
+from linemill.llm.toxicity_training import train_toxicity
+from linemill.llm.url_filter import ALLOW, BLOCK, Rule, judge_pages, rule_table
 
 SHARDS = 16
 
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and slot. Shards are near equal in bytes; equal texts share one."""
@@ -50,3 +70,76 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 10 words in a row of a benchmark item."""
+    docs, items = load_documents(spark, folder), load(spark, folder, "benchmark")
+    return decontamination.report_contamination(docs, items).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names (`base_labels`) or names or declares (`labels`)."""
+    named = F.sort_array(F.array_distinct("mentions.label"))
+    return licenses.scan_licenses(load_documents(spark, folder)).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("bigint").alias("n_base"),
+        F.array_min("mentions.start").cast("bigint").alias("first_word"),
+        F.array_max("mentions.start").cast("bigint").alias("last_word"),
+        F.array_join(named, ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint, and the first document of its group of near copies."""
+    grouped = simhash.group_near_duplicates(load_documents(spark, folder))
+    return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token count, and the digests of its ids and of their decoded bytes."""
+    return encode_and_decode(load_documents(spark, folder)).drop("ids")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether `URL_RULES` allow or block every page, by its own URL or else by its aliases."""
+    return judge_pages(load(spark, folder, "pages"), rule_table(spark, URL_RULES)).drop("url")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the held-out labels."""
+    scored = toxicity.score_toxicity(load_documents(spark, folder), toxicity_model(spark, folder))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The model learned from a data folder's labels, a fifth of which are held out to test it."""
+    labels = load(spark, folder, "labels").where(~_is_held_out())
+    return train_toxicity(load_documents(spark, folder), labels)
+
+
+def encode_and_decode(docs: DataFrame) -> DataFrame:
+    """`(doc_id, n_tokens, ids_sha256, decoded_sha256, ids)` under the multilingual vocabulary."""
+    ranks = bpe.read_ranks()
+    return bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
