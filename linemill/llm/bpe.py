@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+import sys
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from functools import cached_property
 from itertools import chain, count, islice
 
 import numpy as np
@@ -33,6 +36,8 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 MAX_IDS = 2**21
 
 _REMEMBERED_IDS = 2**21
+_BEYOND_CYRILLIC = re.compile("[^\0-\u052f]")
+_PRIVATE_USE = "\ue000"
 
 
 def read_ranks(name: str = MULTILINGUAL_RANKS, folder: str | None = None) -> dict[bytes, int]:
@@ -87,7 +92,7 @@ class Encoder:
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self._table = PrefixTable(Vocabulary(ranks))
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._forget()
 
     def encode(self, texts: Iterable[str]) -> pa.ListArray:
@@ -101,6 +106,23 @@ class Encoder:
         by_piece = self._ids.take(np.concatenate([np.empty(0, np.int32), *pieces]))
         return lists_of(by_piece.values, by_piece.offsets.to_numpy()[offsets_of(map(len, pieces))])
 
+    def _split(self, text: str) -> list[str]:
+        masked = text.translate(self._too_new) if _BEYOND_CYRILLIC.search(text) else text
+        if masked == text:
+            return self._pattern.findall(text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
+    @cached_property
+    def _too_new(self) -> dict[int, str]:
+        """Maps the letters and digits that Arrow does not know yet to a character that is neither.
+
+        `regex` follows the newest Unicode, while Arrow, like tiktoken, stops at Unicode 16.
+        """
+        everything = "".join(map(chr, range(sys.maxunicode + 1)))
+        letters = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
+        unknown = letters.filter(pc.invert(pc.utf8_is_printable(letters)))
+        return dict.fromkeys(map(ord, unknown.to_pylist()), _PRIVATE_USE)
+
     def _forget(self) -> None:
         self._numbers: dict[str, int] = defaultdict(count().__next__)
         self._ids = pa.array([], pa.list_(pa.int32()))

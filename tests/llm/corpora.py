@@ -1,6 +1,7 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import random
+import re
 
 from tests.helpers import frame
 
@@ -8,8 +9,9 @@ DOCUMENTS = "doc_id bigint, text string"
 
 # Columns named like the operators' working and result columns, or hard to name at all.
 CLASHING_COLUMNS = [
-    "number", "row", "key", "bucket", "slot", "shard", "size", "tag", "digest", "position", "count",
-    "kept", "score", "toxic", "fingerprint", "repeats", "ids", "n_words", "_salt", "a.b c",
+    *"number row key bucket slot shard size tag digest position count kept score toxic".split(),
+    *"fingerprint repeats ids n_words host path rule name _salt".split(),
+    "a.b c",
 ]
 
 
@@ -21,6 +23,10 @@ def with_clashing_columns(docs):
     return docs.selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING_COLUMNS))
 
 
+def letter_words(text):
+    return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+
+
 def prose(seed, words, vocabulary=5000):
     chance = random.Random(seed)
     return " ".join(f"w{chance.randrange(vocabulary)}" for _ in range(words))
