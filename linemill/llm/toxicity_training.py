@@ -1,16 +1,17 @@
 """Learn a `ToxicityModel` from labelled documents, in whatever languages they are written.
 
 1. Spark counts in how many toxic and clean documents each word occurs. A word is a candidate if
-   that is much likelier for an abusive word than for an ordinary one.
+   that is much likelier for an abusive word than for an ordinary one. A rare word needs less
+   evidence of its own if the other words with its stem are abusive, as inflected forms are.
 2. Copies of one toxic document make all its rare words look abusive. So a candidate becomes a term
-   only if it is among the strongest of some toxic document.
+   only if it is among the strongest of some toxic document, and a doubtful one only if that
+   document has no two sure terms to explain its label.
 3. Words of clean documents that resemble a term are noted as ordinary.
 4. A logistic curve is fitted to the evidence that the terms give for the labelled documents.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -20,7 +21,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.llm.batches import Batches, map_batches, map_texts, run_offsets
@@ -34,6 +35,7 @@ from linemill.llm.toxicity import (
     score_toxicity,
     split_words,
 )
+from linemill.operators.skew import lookup_join
 from linemill.plans.materialize import Measured
 
 MAX_LABELS = 500_000
@@ -42,9 +44,10 @@ MAX_LABELS = 500_000
 _EXPECTED_TERMS = 100
 _ABUSIVE_SHARE = 0.95
 
-_SEED_LOG_ODDS = 4.0
+_SURE_LOG_ODDS = 4.0
 _LEAST_LOG_ODDS = -2.0
 _TERMS_PER_DOCUMENT = 5
+_STEM_LETTERS = 5
 _LONGEST_TERM_BYTES = 64
 _PRIOR_STRENGTH = 0.5
 
@@ -104,23 +107,32 @@ def _candidates(
     toxic, clean = (counts.figures[kind] or 0 for kind in ("toxic", "clean"))
     usual_share = min((toxic + 1) / (toxic + clean + 10), _ABUSIVE_SHARE)
     prior = math.log(_EXPECTED_TERMS / max(counts.rows, 100 * _EXPECTED_TERMS))
+    evidence = _log_likelihood_ratio(usual_share)
+    stemmed = counts.frame.withColumn("stem", F.left("word", F.lit(_STEM_LETTERS)))
+    stems = stemmed.groupBy("stem").agg(F.sum(evidence).alias("family"))
+    related = lookup_join(stemmed, stems.where(F.col("family") > 0), ["stem"], "left")
+    with_family = F.least(prior + F.greatest(F.col("family") - evidence, F.lit(0)), F.lit(0))
     is_seed = F.col("word").isin(list(seed_terms))
-    log_odds = (
-        F.when(is_seed, _SEED_LOG_ODDS).otherwise(prior)
-        + F.col("toxic") * math.log(_ABUSIVE_SHARE / usual_share)
-        + F.col("clean") * math.log((1 - _ABUSIVE_SHARE) / (1 - usual_share))
-    )
+    log_odds = F.when(is_seed, _SURE_LOG_ODDS).otherwise(with_family) + evidence
     is_likely = (log_odds >= _LEAST_LOG_ODDS) & (F.octet_length("word") <= _LONGEST_TERM_BYTES)
     share = (F.col("toxic") + 1) / (F.col("toxic") + F.col("clean") + 1)
-    seen = counts.frame.where(is_seed | is_likely).select("word", log_odds, share).collect()
-    rated = dict.fromkeys(seed_terms, (_SEED_LOG_ODDS, 1.0)) | {row[0]: row[1:] for row in seen}
+    seen = related.where(is_seed | is_likely).select("word", log_odds, share).collect()
+    rated = dict.fromkeys(seed_terms, (_SURE_LOG_ODDS, 1.0)) | {row[0]: row[1:] for row in seen}
     strengths = {word: odds for word, (odds, _) in rated.items() if odds >= _LEAST_LOG_ODDS}
     return strengths, {word: float(logistic(rated[word][0])) * rated[word][1] for word in strengths}
 
 
+def _log_likelihood_ratio(usual_share: float) -> Column:
+    """How much better a word's counts fit an abusive word than one with the usual toxic share."""
+    for_toxic = math.log(_ABUSIVE_SHARE / usual_share)
+    for_clean = math.log((1 - _ABUSIVE_SHARE) / (1 - usual_share))
+    return F.col("toxic") * for_toxic + F.col("clean") * for_clean
+
+
 def _strongest_of_any_document(toxic: DataFrame, strengths: Mapping[str, float]) -> set[str]:
     ranked = sorted(strengths, key=lambda word: (-strengths[word], word))
     candidates = pa.array(ranked, pa.large_binary())
+    sure = sum(odds >= _SURE_LOG_ODDS for odds in strengths.values())
 
     def strongest(batches: Batches) -> Batches:
         chosen: set[int] = set()
@@ -128,7 +140,9 @@ def _strongest_of_any_document(toxic: DataFrame, strengths: Mapping[str, float])
             words = split_words(batch["text"])
             ranks = pc.index_in(words.to_arrow(), candidates).fill_null(-1).to_numpy()
             for own in (ranks[start:end] for start, end in pairwise(words.first)):
-                chosen.update(heapq.nsmallest(_TERMS_PER_DOCUMENT, set(own[own >= 0].tolist())))
+                best = np.unique(own[own >= 0])[:_TERMS_PER_DOCUMENT]
+                certain = best[best < sure]
+                chosen.update((certain if len(certain) >= 2 else best).tolist())
         yield pa.record_batch({"rank": pa.array(list(chosen), pa.int32())})
 
     return {ranked[rank] for (rank,) in map_texts(toxic, strongest, "rank int").distinct().collect()}
