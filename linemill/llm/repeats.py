@@ -3,7 +3,8 @@
 A corpus has a window for every word or byte, too many to shuffle as rows of their own. They travel
 as NumPy records in compressed blocks. Each record has a `bucket`, decided by its content, and Spark
 groups the blocks by it. Every task that holds records folds them: of equal windows only the first
-travels on, so a passage in a third of all documents does not flood its bucket.
+travels on, so a passage in a third of all documents does not flood its bucket. The repeats then
+travel the same way to their documents, where neighbouring ones are joined into runs.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from linemill.llm.batches import Batches, bytes_of, lists_of, map_texts, run_offsets, structs_of
@@ -28,6 +29,8 @@ REPEAT = np.dtype([("number", "i8"), ("start", "i4"), ("count", "i4"), ("distanc
 
 SPANS = "array<struct<start: int, end: int>>"
 
+Reader = Callable[[Batches], Iterator[np.ndarray]]
+
 # Takes arrays of windows; returns those that may still be the first of their kind, and repeats.
 Fold = Callable[[list[np.ndarray]], tuple[np.ndarray, np.ndarray]]
 
@@ -49,39 +52,41 @@ def bucket_count(rows: DataFrame, text_bytes_per_bucket: int) -> int:
 
 
 def with_repeats(
-    rows: DataFrame,
-    extract: Callable[[Batches], Iterator[np.ndarray]],
-    fold: Fold,
-    window: np.dtype,
-    buckets: int,
+    rows: DataFrame, extract: Reader, fold: Fold, window: np.dtype, buckets: int
 ) -> DataFrame:
     """`(doc_id, text, repeats)` for `numbered` rows; `repeats` is null where there are none.
 
     `extract` turns batches of `(number, text)` into arrays of the type `window` or `REPEAT`.
     """
+    unpack = partial(_unpack, window=window)
     widths = [1]
     while widths[0] * FAN_OUT < buckets:
         widths.insert(0, widths[0] * FAN_OUT)
-    send = partial(_send, fold=fold, buckets=buckets)
-    unpack = partial(_unpack, window=window)
 
-    # What a task folds depends on the order of its input, so a rerun must meet the same order.
-    ordered = rows.select("number", "text").sortWithinPartitions("number")
-    blocks = map_texts(ordered, partial(send, read=extract, width=widths[0]), _BLOCKS)
-    checksum = F.xxhash64("fields")
-    for wide, narrow in pairwise(widths):
-        relayed = blocks.repartition("key", F.pmod(checksum, F.lit(wide)))
-        relayed = relayed.sortWithinPartitions("key", checksum)
-        blocks = relayed.mapInArrow(partial(send, read=unpack, width=narrow), _BLOCKS)
+    def send(batches: Batches, read: Reader, width: int, last_stop: bool = False) -> Batches:
+        for records in filter(len, _folded(read(batches), fold, last_stop)):
+            yield _pack(records, buckets, width)
+
+    def delivered(blocks: DataFrame) -> GroupedData:
+        checksum = F.xxhash64("fields")
+        for wide, narrow in pairwise(widths):
+            dealt = blocks.repartition("key", F.pmod(checksum, F.lit(wide)))
+            relay = partial(send, read=unpack, width=narrow)
+            blocks = dealt.sortWithinPartitions("key", checksum).mapInArrow(relay, _BLOCKS)
+        return blocks.groupBy("key")
 
     def settle(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in _folded(unpack(bucket), fold, last_stop=True):
-            if records.dtype == REPEAT and len(records):
-                yield _by_document(records)
+        return send(bucket, unpack, widths[0], last_stop=True)
+
+    def gather(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _by_document(np.concatenate(list(unpack(bucket))))
 
-    found = blocks.groupBy("key").applyInArrow(settle, _REPEATS)
-    gathered = found.groupBy("number").agg(F.flatten(F.collect_list("repeats")).alias("repeats"))
-    return join_by_number(rows, store_measured(gathered), "left").select("doc_id", "text", "repeats")
+    # What a task folds depends on the order of its input, so a rerun must meet the same order.
+    ordered = rows.select("number", "text").sortWithinPartitions("number")
+    windows = map_texts(ordered, partial(send, read=extract, width=widths[0]), _BLOCKS)
+    repeats = delivered(windows).applyInArrow(settle, _BLOCKS)
+    found = store_measured(delivered(repeats).applyInArrow(gather, _REPEATS))
+    return join_by_number(rows, found, "left").select("doc_id", "text", "repeats")
 
 
 def as_repeats(
@@ -158,34 +163,24 @@ def _lots(arrays: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
         yield lot
 
 
-def _send(
-    batches: Batches,
-    read: Callable[[Batches], Iterator[np.ndarray]],
-    fold: Fold,
-    buckets: int,
-    width: int,
-) -> Batches:
-    """Fold the records and cut them into blocks, one for each `width` buckets, keeping their order."""
-    codec = pa.Codec("zstd", 3)
-    for records in filter(len, _folded(read(batches), fold, last_stop=False)):
-        settled = records.dtype == REPEAT
-        routes = _scatter(records["number"], buckets) if settled else records["bucket"]
-        keys = routes.astype(np.int64) // width
-        order = np.sort(keys << 32 | np.arange(len(keys)))
-        keys, records = order >> 32, records.take(order & 0xFFFFFFFF)
-        edges = run_offsets(keys)
-        fields = [
-            [codec.compress(_planes(records[name][start:end]), asbytes=True) for name in records.dtype.names]
-            for start, end in pairwise(edges)
-        ]
-        yield pa.record_batch(
-            {
-                "key": keys[edges[:-1]],
-                "settled": np.full(len(fields), settled),
-                "count": np.diff(edges).astype(np.int32),
-                "fields": pa.array(fields, pa.list_(pa.binary())),
-            }
-        )
+def _pack(records: np.ndarray, buckets: int, width: int) -> pa.RecordBatch:
+    """Cut records into blocks, one for each `width` buckets, keeping their order."""
+    settled = records.dtype == REPEAT
+    routes = _home_bucket(records["number"], buckets) if settled else records["bucket"]
+    order = np.sort(routes.astype(np.int64) // width << 32 | np.arange(len(records)))
+    keys, records = order >> 32, records.take(order & 0xFFFFFFFF)
+    edges = run_offsets(keys)
+    compress = partial(pa.Codec("zstd", 3).compress, asbytes=True)
+    columns = [records[name] for name in records.dtype.names]
+    fields = [[compress(_planes(c[start:end])) for c in columns] for start, end in pairwise(edges)]
+    return pa.record_batch(
+        {
+            "key": keys[edges[:-1]],
+            "settled": np.full(len(fields), settled),
+            "count": np.diff(edges).astype(np.int32),
+            "fields": pa.array(fields, pa.list_(pa.binary())),
+        }
+    )
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -207,12 +202,14 @@ def _unpack(batches: Batches, window: np.dtype) -> Iterator[np.ndarray]:
             yield records
 
 
-def _scatter(numbers: np.ndarray, buckets: int) -> np.ndarray:
-    return (numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % buckets
+def _home_bucket(numbers: np.ndarray, buckets: int) -> np.ndarray:
+    """Where the repeats of each document meet. They are fewer than windows, and so are the homes."""
+    hashes = numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32
+    return hashes % buckets // _BUCKETS_PER_TASK * _BUCKETS_PER_TASK
 
 
-def _by_document(repeats: np.ndarray) -> pa.RecordBatch:
-    repeats = repeats.take(np.argsort(repeats["number"], kind="stable"))
-    edges = run_offsets(repeats["number"])
-    runs = structs_of(start=repeats["start"], count=repeats["count"], distance=repeats["distance"])
-    return pa.record_batch({"number": repeats["number"][edges[:-1]], "repeats": lists_of(runs, edges)})
+def _by_document(found: np.ndarray) -> pa.RecordBatch:
+    runs = as_repeats(*(found[name] for name in REPEAT.names))
+    edges = run_offsets(runs["number"])
+    listed = structs_of(start=runs["start"], count=runs["count"], distance=runs["distance"])
+    return pa.record_batch([runs["number"][edges[:-1]], lists_of(listed, edges)], ["number", "repeats"])
