@@ -1,17 +1,16 @@
 """A multinomial naive Bayes classifier of documents by topic.
 
 Training is a word count per topic, and scoring is a join. The model is a table with one row per
-word, so it uses the whole vocabulary, however large.
+word and topic that occur together, so it takes any number of both.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linemill.errors import BadInputError
 from linemill.jobs.base import JobResult, job, publish_table
 from linemill.jobs.index import index_documents
 from linemill.jobs.text_files import documents
@@ -21,8 +20,6 @@ from linemill.sources import schemas
 from linemill.sources.inputs import open_lines, read_table
 from linemill.sources.outputs import write_table
 
-MAX_TOPICS = 500
-
 # How much of each topic's word distribution is taken from the whole corpus. Unlike adding a
 # constant to every count, this does not favour the topics with more training text.
 SMOOTHING = 0.5
@@ -34,7 +31,10 @@ _SCALE = 10_000
 
 @dataclass(frozen=True)
 class TopicClassifier:
-    """`topics` is `(topic, prior)`; `weights` is `(word, evidence)`, in order of topic."""
+    """`topics` is `(topic, prior)`. `weights` is `(word, topic, evidence)`, and always positive.
+
+    Evidence is counted from that of a word that the topic never uses, which therefore needs no row.
+    """
 
     topics: DataFrame
     weights: DataFrame
@@ -45,27 +45,23 @@ class TopicClassifier:
         sizes = measure(
             labelled.groupBy("topic").agg(
                 F.count_distinct("doc").alias("documents"), F.sum("tf").alias("words")
-            )
+            ),
+            words=F.sum("words"),
         )
-        if sizes.rows > MAX_TOPICS:
-            raise BadInputError(f"{sizes.rows} topics, but a classifier takes at most {MAX_TOPICS}")
-        totals = sizes.frame.orderBy("topic").collect()
-        overall = F.sum("tf") / sum(total.words for total in totals)
-        evidence = []
-        for total in totals:
-            occurrences = F.sum(F.when(F.col("topic") == total.topic, F.col("tf")).otherwise(0))
-            odds = (1 - SMOOTHING) * occurrences / total.words / overall + SMOOTHING
-            evidence.append(F.floor(_SCALE * F.log(odds)))
+        counts = labelled.groupBy("word", "topic").agg(F.sum("tf").alias("tf"))
+        sized = lookup_join(counts, sizes, ["topic"], skewed_like=labelled)
+        overall = F.sum("tf").over(Window.partitionBy("word")) / F.lit(sizes.figures["words"])
+        lift = (1 - SMOOTHING) / SMOOTHING * F.col("tf") / F.col("words") / overall
+        evidence = F.ceil(_SCALE * F.log1p(lift)).alias("evidence")
         prior = F.floor(_SCALE * F.log("documents")).alias("prior")
-        per_topic = F.array(*evidence).cast("array<bigint>").alias("evidence")
-        return cls(sizes.frame.select("topic", prior), labelled.groupBy("word").agg(per_topic))
+        return cls(sizes.frame.select("topic", prior), sized.select("word", "topic", evidence))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TopicClassifier:
         """Read a saved classifier."""
         return cls(
             read_table(spark, f"{path}/topics", "topic string, prior bigint"),
-            read_table(spark, f"{path}/weights", "word string, evidence array<bigint>"),
+            read_table(spark, f"{path}/weights", "word string, topic string, evidence bigint"),
         )
 
     def save(self, path: str) -> None:
@@ -75,15 +71,16 @@ class TopicClassifier:
 
     def predict(self, index: DataFrame) -> DataFrame:
         """`(doc, predicted_topic)` for every document; no rows if no topic was learned."""
-        topics = sorted(self.topics.collect(), key=lambda row: row.topic.encode())
-        if not topics:
-            return index.select("doc", F.lit(None).cast("string").alias("predicted_topic")).limit(0)
-        candidates = []
-        for number, (topic, prior) in enumerate(topics):
-            evidence = F.coalesce(F.sum(F.col("tf") * F.get("evidence", number)), F.lit(0))
-            candidates.append(F.struct(evidence + prior, F.lit(topic).alias("topic")))
-        best = F.array_max(F.array(*candidates))["topic"].alias("predicted_topic")
-        return lookup_join(index, self.weights, ["word"], "left").groupBy("doc").agg(best)
+        # Of the topics that use none of a document's words, only the likeliest can win.
+        likeliest = self.topics.agg(F.max_by("topic", F.struct("prior", "topic"))).first()[0]
+        default = index.select("doc", F.lit(likeliest).cast("string"), F.lit(0))
+        votes = lookup_join(index.select("doc", "word", "tf"), self.weights, ["word"]).select(
+            "doc", "topic", (F.col("tf") * F.col("evidence")).alias("evidence")
+        )
+        sums = votes.union(default).groupBy("doc", "topic").agg(F.sum("evidence").alias("evidence"))
+        best = F.max_by("topic", F.struct(F.col("evidence") + F.col("prior"), "topic"))
+        scored = lookup_join(sums, self.topics, ["topic"])
+        return scored.groupBy("doc").agg(best.alias("predicted_topic"))
 
 
 @job

@@ -6,7 +6,7 @@ The vectors are therefore first projected on their main directions (latent seman
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,113 +15,116 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.jobs.base import JobResult, job
+from linemill.jobs.base import JobResult, job, publish_table
 from linemill.jobs.index import index_documents
-from linemill.models.term_matrix import VOCABULARY_SIZE, SparseRows, TermMatrix
-from linemill.plans.materialize import materialize
-from linemill.sources.inputs import open_lines, read_table
-from linemill.sources.outputs import write_table
+from linemill.models.term_matrix import (
+    TermMatrix,
+    add_up,
+    constants,
+    factor_names,
+    telling_words,
+    term_matrix,
+)
+from linemill.plans.materialize import Measured, materialize, measure
+from linemill.sources.inputs import open_lines
 
 ASSIGNMENTS = "doc string, cluster_no int"
-CLUSTER_WORDS = "cluster_no int, words array<string>"
 
 # Subspace iteration converges in a few passes if it carries along some spare directions (Halko,
 # Martinsson and Tropp, "Finding structure with randomness", 2011).
 SUBSPACE_PASSES = 4
 SPARE_DIRECTIONS = 8
 
-TELLING_WORDS = 10
-
-
-def fit_clusters(
-    matrix: TermMatrix, clusters: int, seed: int
-) -> Callable[[SparseRows], np.ndarray]:
-    """Learn clusters. The returned function marks each row's cluster with a 1 among zeros."""
-    idf = matrix.idf
-    directions = _main_directions(matrix, clusters, seed)
-
-    def project(rows: SparseRows) -> np.ndarray:
-        points = rows.times(_unit_tf_idf(rows, idf), directions)
-        return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-12)
-
-    centres = _find_centres(materialize(matrix.map_rows(project)), clusters, seed)
-
-    def membership(rows: SparseRows) -> np.ndarray:
-        points = project(rows)
-        distances = [((points - centre) ** 2).sum(axis=1) for centre in centres]
-        return np.eye(clusters)[np.argmin(distances, axis=0)]
-
-    return membership
-
-
-def telling_words(words: list[str], counts: np.ndarray) -> list[list[str]]:
-    """For each column of word counts, the words that most set it apart from the whole."""
-    within = (counts + 1e-9) / (counts + 1e-9).sum(axis=0)
-    overall = counts.sum(axis=1, keepdims=True) / counts.sum()
-    best = np.argsort(-within * np.log(within / overall), axis=0, kind="stable")[:TELLING_WORDS]
-    return [[words[w] for w in best[:, c] if counts[w, c] > 0] for c in range(counts.shape[1])]
-
-
-def find_clusters(
-    matrix: TermMatrix, clusters: int = 8, seed: int = 1
-) -> tuple[DataFrame, DataFrame]:
-    """Each document's cluster as `ASSIGNMENTS`, and each cluster's words as `CLUSTER_WORDS`.
-
-    Documents with equal word counts share a cluster.
-    """
-    spark = matrix.rows.sparkSession
-    if not matrix.words:
-        return spark.createDataFrame([], ASSIGNMENTS), spark.createDataFrame([], CLUSTER_WORDS)
-    membership = fit_clusters(matrix, clusters, seed)
-    cluster_no = (F.array_position("vector", 1.0) - 1).cast("int").alias("cluster_no")
-    counts = matrix.count_by(membership, clusters)
-    words = pa.table({"cluster_no": range(clusters), "words": telling_words(matrix.words, counts)})
-    assignments = matrix.map_rows(membership).select("doc", cluster_no)
-    return assignments, spark.createDataFrame(words, CLUSTER_WORDS)
+# Projections are added up in whole multiples of 1/_SCALE. The sums are then exact in any order, so
+# equal documents get the same point.
+_SCALE = 2**30
+
+
+def find_clusters(matrix: TermMatrix, clusters: int = 8, seed: int = 1) -> Measured:
+    """`(doc, cluster_no)` for a matrix with documents. Those with equal counts share a cluster."""
+    names = factor_names(clusters)
+    sums = (F.sum((F.col("weight") * F.col(name) * _SCALE).cast("bigint")) for name in names)
+    projected = matrix.by_word.join(_main_directions(matrix, clusters, seed)).groupBy("doc")
+    length = F.sqrt(F.aggregate("point", F.lit(0.0), lambda total, x: total + x * x))
+    points = materialize(
+        projected.agg(F.array(*sums).cast("array<double>").alias("point"))
+        .withColumn("length", F.greatest(length, F.lit(1.0)))
+        .select("doc", F.transform("point", lambda x: x / F.col("length")).alias("point"))
+    )
+    squares = (
+        F.zip_with("point", constants(centre), lambda x, y: (x - y) ** 2)
+        for centre in _find_centres(points, clusters, seed)
+    )
+    distances = F.array(*(F.aggregate(s, F.lit(0.0), lambda total, x: total + x) for s in squares))
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return measure(points.select("doc", nearest.cast("int").alias("cluster_no")))
+
+
+def count_by_cluster(matrix: TermMatrix, assignments: Measured, clusters: int) -> Measured:
+    """The factor with each word's count in each cluster."""
+    counts = [F.when(F.col("cluster_no") == n, F.col("tf")).otherwise(0) for n in range(clusters)]
+    return add_up(matrix.by_doc.join(assignments), "word", counts)
 
 
 @job
 def cluster_documents(
-    spark: SparkSession,
-    input_path: str,
-    output_path: str,
-    *,
-    clusters: int = 8,
-    vocabulary_size: int = VOCABULARY_SIZE,
-    seed: int = 1,
+    spark: SparkSession, input_path: str, output_path: str, *, clusters: int = 8, seed: int = 1
 ) -> JobResult:
     """Write each document's cluster, and report each cluster's size and most telling words."""
-    matrix = TermMatrix.from_index(index_documents(open_lines(spark, input_path)), vocabulary_size)
-    assignments, words = find_clusters(matrix, clusters, seed)
-    written = write_table(assignments, output_path)
-    stored = read_table(spark, output_path, ASSIGNMENTS)
-    sizes = stored.groupBy("cluster_no").agg(F.count("*").alias("size"))
-    described = [row.asDict() for row in sorted(sizes.join(words, "cluster_no").collect())]
-    return JobResult(stored, {"rows_written": written, "clusters": described})
-
-
-def _find_centres(points: DataFrame, clusters: int, seed: int) -> np.ndarray:
-    distinct = points.select("vector").distinct().take(clusters + 1)
+    with term_matrix(index_documents(open_lines(spark, input_path))) as matrix:
+        if not matrix.documents:
+            return publish_table(spark.createDataFrame([], ASSIGNMENTS), output_path, clusters=[])
+        assignments = find_clusters(matrix, clusters, seed)
+        words = telling_words(count_by_cluster(matrix, assignments, clusters))
+    sizes = assignments.frame.groupBy("cluster_no").agg(F.count("*").alias("size"))
+    described = sorted(sizes.join(words.toDF("cluster_no", "words"), "cluster_no").collect())
+    return publish_table(assignments.frame, output_path, clusters=[c.asDict() for c in described])
+
+
+def _find_centres(points: DataFrame, clusters: int, seed: int) -> list[list[float]]:
+    distinct = points.select("point").distinct().take(clusters + 1)
     if len(distinct) <= clusters:
-        return np.array(sorted(point.vector for point in distinct))
-    features = points.select(array_to_vector("vector").alias("features"))
-    return np.array(KMeans(k=clusters, tol=0.01, seed=seed).fit(features).clusterCenters())
-
-
-def _unit_tf_idf(rows: SparseRows, idf: np.ndarray) -> np.ndarray:
-    weights = (1 + np.log(rows.count)) * idf[rows.column]
-    return weights / np.sqrt(np.bincount(rows.row, weights**2))[rows.row]
-
-
-def _main_directions(matrix: TermMatrix, wanted: int, seed: int) -> np.ndarray:
-    """The leading right singular vectors of the TF-IDF matrix, one per column."""
-    idf = matrix.idf
-    basis = np.random.default_rng(seed).standard_normal((len(idf), wanted + SPARE_DIRECTIONS))
-
-    def there_and_back(rows: SparseRows) -> np.ndarray:
-        weights = _unit_tf_idf(rows, idf)
-        return rows.transposed_times(weights, rows.times(weights, basis))
-
+        return sorted(row.point for row in distinct)
+    features = points.select(array_to_vector("point").alias("features"))
+    model = KMeans(k=clusters, tol=0.01, seed=seed).fit(features)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
+def _main_directions(matrix: TermMatrix, wanted: int, seed: int) -> Measured:
+    """The word factor of the leading right singular vectors, with documents scaled to length 1."""
+    names, weight = factor_names(wanted + SPARE_DIRECTIONS), F.col("weight")
+    at_random = {name: F.xxhash64("word", F.lit(seed), F.lit(name)) / 2.0**63 for name in names}
+    products = [weight * F.col(name) for name in names]
+    scaled = [(F.sum(x) / F.sum(weight * weight)).alias(name) for name, x in zip(names, products)]
+    basis = None
     for _ in range(SUBSPACE_PASSES):
-        basis = np.linalg.svd(matrix.add_up(there_and_back, basis.shape[1]), full_matrices=False)[0]
-    return basis[:, :wanted]
+        joined = matrix.by_word.join(basis) if basis else matrix.entries.withColumns(at_random)
+        documents = measure(joined.groupBy("doc").agg(*scaled))
+        basis = _orthonormal(add_up(matrix.by_doc.join(documents), "word", products))
+    return basis.select("word", *names[:wanted])
+
+
+def _orthonormal(factor: Measured) -> Measured:
+    """A word factor's left singular vectors, largest first. Only its Gram matrix is collected."""
+    names = list(factor.figures)
+    columns = ", ".join(f"{name} double" for name in names)
+
+    def multiply_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(names), len(names)))
+        for batch in batches:
+            rows = np.column_stack(batch.columns)
+            total += rows.T @ rows
+        yield pa.record_batch([np.arange(len(names)), *total.T], ["number", *names])
+
+    parts = factor.frame.select(*names).mapInArrow(multiply_out, f"number bigint, {columns}")
+    gram = np.array(sorted(parts.groupBy("number").sum(*names).collect()))[:, 1:]
+    vectors, squares, _ = np.linalg.svd(gram)
+    # A small corpus has fewer directions than were asked for; the rest is rounding noise.
+    rotation = vectors / np.sqrt(np.where(squares > 1e-12 * squares[0], squares, np.inf))
+
+    def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.column_stack(batch.columns[1:]) @ rotation
+            yield pa.record_batch([batch["word"], *rows.T], ["word", *names])
+
+    return factor.updated(factor.frame.mapInArrow(rotate, f"word string, {columns}"))

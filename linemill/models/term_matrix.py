@@ -1,123 +1,82 @@
-"""The documents of the index as the rows of a distributed sparse matrix.
+"""The flat index as a sparse matrix of documents by words, with every word that occurs.
 
-Only the vocabulary and dense factors of vocabulary size leave the executors. A pass over the matrix
-multiplies each batch of rows in NumPy where it lies; Spark adds up the tasks' partial results.
+A *factor* is a table with a `doc` or a `word` and the numbers `x0`, `x1`, … Multiplying by one is a
+join and an aggregation, so nothing the size of the vocabulary or the corpus is ever collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill import models
-from linemill.operators.skew import lookup_join
+from linemill.operators.aggregates import top_per_group
+from linemill.operators.skew import FactTable, lookup_join
 from linemill.plans.materialize import Measured, materialize, measure
 
-# Send the few functions that run in Python tasks along with them, so that executors need not have
-# this package installed.
-cloudpickle.register_pickle_by_value(models)
+TELLING_WORDS = 10
 
-VOCABULARY_SIZE = 2**13
 
-# A word in more than this share of the documents says little about any of them.
-MAX_DOCUMENT_SHARE = 0.5
-
-
-class SparseRows:
-    """A batch of rows, as the `row`, `column` and `count` of each entry."""
-
-    def __init__(self, batch: pa.RecordBatch, width: int) -> None:
-        self.height, self.width = batch.num_rows, width
-        self.row = np.repeat(np.arange(self.height), batch["columns"].value_lengths().to_numpy())
-        self.column = batch["columns"].flatten().to_numpy().astype(np.intp)
-        self.count = batch["counts"].flatten().to_numpy()
+@dataclass(frozen=True)
+class TermMatrix:
+    """`entries` is `(doc, word, tf, weight)`, ready to be joined `by_word` or `by_doc`."""
 
-    def times(self, values: np.ndarray, dense: np.ndarray) -> np.ndarray:
-        """The product of these rows, with `values` as their entries, and a dense matrix."""
-        products = [np.bincount(self.row, values * x[self.column], self.height) for x in dense.T]
-        return np.column_stack(products)
+    entries: DataFrame
+    documents: int
+    by_word: FactTable
+    by_doc: FactTable
 
-    def transposed_times(self, values: np.ndarray, dense: np.ndarray) -> np.ndarray:
-        """Like `times`, for the transpose of these rows."""
-        products = [np.bincount(self.column, values * x[self.row], self.width) for x in dense.T]
-        return np.column_stack(products)
 
+@contextmanager
+def term_matrix(index: DataFrame) -> Iterator[TermMatrix]:
+    """The matrix of a flat index, weighted by TF-IDF. Within the block it is shuffled only once.
 
-@dataclass(frozen=True)
-class TermMatrix:
-    """`rows` is `(doc, columns, counts)`; `words` and `idf` describe the columns."""
-
-    rows: DataFrame
-    words: list[str]
-    idf: np.ndarray
-
-    @classmethod
-    def from_index(cls, index: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> TermMatrix:
-        """One row for every document of a flat index, over its most widespread telling words."""
-        index = materialize(index)
-        vocabulary = _choose_vocabulary(index, vocabulary_size)
-        entry = F.when(F.col("column").isNotNull(), F.struct("column", "tf"))
-        entries = F.sort_array(F.collect_list(entry))
-        rows = (
-            lookup_join(index, vocabulary, ["word"], "left")
-            .groupBy("doc")
-            .agg(entries["column"].alias("columns"), entries["tf"].alias("counts"))
-        )
-        listed = vocabulary.frame.toArrow().sort_by("column")
-        return cls(materialize(rows), listed["word"].to_pylist(), listed["idf"].to_numpy())
-
-    def add_up(self, function: Callable[[SparseRows], np.ndarray], width: int) -> np.ndarray:
-        """The sum over all batches of a matrix with one row per word and `width` columns."""
-        height, names = len(self.words), [f"x{number}" for number in range(width)]
-
-        def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((height, width))
-            for batch in batches:
-                total += function(SparseRows(batch, height))
-            yield pa.record_batch([np.arange(height), *total.T], ["column", *names])
-
-        schema = ", ".join(["column bigint", *(f"{name} double" for name in names)])
-        totals = self.rows.mapInArrow(add_batches, schema).groupBy("column").sum(*names)
-        return np.column_stack(totals.toArrow().sort_by("column").columns[1:])
-
-    def count_by(self, membership: Callable[[SparseRows], np.ndarray], groups: int) -> np.ndarray:
-        """Each word's count in each group, given a function that marks the groups of rows."""
-        return self.add_up(lambda rows: rows.transposed_times(rows.count, membership(rows)), groups)
-
-    def map_rows(self, function: Callable[[SparseRows], np.ndarray]) -> DataFrame:
-        """`(doc, vector)` from a function that gives one dense row for each row of a batch."""
-        width = len(self.words)
-
-        def map_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                vectors = pa.array(list(function(SparseRows(batch, width))), pa.list_(pa.float64()))
-                yield pa.record_batch([batch["doc"], vectors], ["doc", "vector"])
-
-        return self.rows.mapInArrow(map_batches, "doc string, vector array<double>")
-
-
-def _choose_vocabulary(index: DataFrame, size: int) -> Measured:
-    """`(word, column, idf)` for at most `size` words.
-
-    Words of a single document link nothing, and very common ones separate nothing. They are only
-    used if a tiny corpus has no others.
+    Words of nearly all documents separate nothing and those of very few link nothing, so both weigh
+    little, but none is left out.
     """
-    corpus_size = index.select("doc").distinct().count()
-    spread = index.groupBy("word").agg(F.count("*").alias("df"))
-
-    def most_widespread(candidates: DataFrame) -> Measured:
-        order = [F.desc("df"), "word"]
-        column = F.row_number().over(Window.orderBy(*order)) - 1
-        idf = F.log(1 + corpus_size / F.col("df"))
-        chosen = candidates.orderBy(*order).limit(size)
-        return measure(chosen.select("word", column.alias("column"), idf.alias("idf")))
-
-    is_telling = F.col("df").between(2, MAX_DOCUMENT_SHARE * corpus_size)
-    telling = most_widespread(spread.where(is_telling))
-    return telling if telling.rows else most_widespread(spread)
+    index = materialize(index)
+    documents = index.select("doc").distinct().count()
+    spread = F.count("*")
+    rarity = F.log((documents + 1) / spread) * spread / (spread + 2)
+    rated = lookup_join(index, index.groupBy("word").agg(rarity.alias("rarity")), ["word"])
+    weight = ((1 + F.log("tf")) * F.col("rarity")).alias("weight")
+    entries = materialize(rated.select("doc", "word", "tf", weight))
+    with FactTable(entries, ["word"]) as by_word, FactTable(entries, ["doc"]) as by_doc:
+        yield TermMatrix(entries, documents, by_word, by_doc)
+
+
+def factor_names(width: int) -> list[str]:
+    """The names of a factor's numbers."""
+    return [f"x{number}" for number in range(width)]
+
+
+def add_up(rows: DataFrame, key: str, values: Sequence[Column]) -> Measured:
+    """The factor of each key's sums. Its figures are the totals of its columns."""
+    names = factor_names(len(values))
+    sums = rows.groupBy(key).agg(*(F.sum(value).alias(name) for name, value in zip(names, values)))
+    return measure(sums, **{name: F.sum(name) for name in names})
+
+
+def constants(values: Sequence[float]) -> Column:
+    """Numbers as an array. Unlike literals, they can change without Spark compiling new code."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
+
+
+def telling_words(counts: Measured) -> DataFrame:
+    """`(number, words)`: for each column of word counts, the words that most set it apart."""
+    totals = list(counts.figures.values())
+    overall = F.expr(" + ".join(counts.figures)) / sum(totals)
+    listed = F.posexplode(F.array(*counts.figures)).alias("number", "count")
+    within = F.col("count") / constants(totals)[F.col("number")]
+    scored = (
+        counts.frame.select("word", overall.alias("overall"), listed)
+        .where(F.col("count") > 0)
+        .withColumn("score", within * F.log(within / F.col("overall")))
+    )
+    best = top_per_group(scored, ["number"], [F.desc("score"), "word"], TELLING_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))
+    return best.groupBy("number").agg(in_order["word"].alias("words"))

@@ -1,30 +1,33 @@
 """The themes of a corpus, by probabilistic latent semantic analysis (Hofmann, 1999).
 
-A theme is a distribution of words, and a document is a mixture of themes. Both are fitted by
-expectation-maximisation, one pass over all documents per iteration. It starts from the document
-clusters, because from a random start it would take dozens of passes.
+A theme is a distribution of words, and a document is a mixture of themes. Both are fitted in turn by
+expectation-maximisation over all words of all documents. It starts from the document clusters,
+because from a random start it would take dozens of passes.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.jobs.base import JobResult, job
+from linemill.jobs.base import JobResult, job, publish_table
 from linemill.jobs.index import index_documents
-from linemill.models.clusters import fit_clusters, telling_words
-from linemill.models.term_matrix import VOCABULARY_SIZE, SparseRows, TermMatrix
-from linemill.sources.inputs import open_lines, read_table
-from linemill.sources.outputs import write_table
+from linemill.models.clusters import count_by_cluster, find_clusters
+from linemill.models.term_matrix import (
+    TermMatrix,
+    add_up,
+    constants,
+    factor_names,
+    telling_words,
+    term_matrix,
+)
+from linemill.operators.skew import lookup_join
+from linemill.plans.materialize import Measured
+from linemill.sources.inputs import open_lines
 
 THEMES = "theme_no int, main_words string"
 MIXTURES = "doc string, theme_no int, share double"
 
-# Steps that fit one document's mixture to the current themes.
-MIXTURE_STEPS = 10
-
 # Added to every expected count, so that no word or theme ever becomes impossible.
 PSEUDO_COUNT = 0.01
 
@@ -33,24 +36,25 @@ def discover_themes(
     matrix: TermMatrix, themes: int = 8, iterations: int = 3, seed: int = 1
 ) -> tuple[DataFrame, DataFrame]:
     """Each theme's main words as `THEMES`, and each document's shares of them as `MIXTURES`."""
-    spark = matrix.rows.sparkSession
-    if not matrix.words:
+    spark, names = matrix.entries.sparkSession, factor_names(themes)
+    if not matrix.documents:
         return spark.createDataFrame([], THEMES), spark.createDataFrame([], MIXTURES)
-    membership = fit_clusters(matrix, themes, seed)
-    counts = matrix.count_by(membership, themes)
-
-    def expected_counts(rows: SparseRows) -> np.ndarray:
-        word_shares = _shares(counts, axis=0)
-        mixtures = _fit_mixtures(rows, word_shares)
-        return word_shares * rows.transposed_times(_surprise(rows, mixtures, word_shares), mixtures)
-
+    assignments = find_clusters(matrix, themes, seed)
+    words = count_by_cluster(matrix, assignments, themes)
+    half_own = [(F.col("cluster_no") == n).cast("int") + 1 / themes for n in range(themes)]
+    documents = add_up(assignments.frame, "doc", half_own)
     for _ in range(iterations):
-        counts = matrix.add_up(expected_counts, themes)
-    main_words = [" ".join(words) for words in telling_words(matrix.words, counts)]
-    described = pa.table({"theme_no": range(themes), "main_words": main_words})
-    mixtures = matrix.map_rows(lambda rows: _fit_mixtures(rows, _shares(counts, axis=0)))
-    shares = mixtures.select("doc", F.posexplode("vector").alias("theme_no", "share"))
-    return spark.createDataFrame(described, THEMES), shares
+        documents = _expected_counts(matrix, words, documents, "doc")
+        words = _expected_counts(matrix, words, documents, "word")
+
+    numbers = spark.range(themes).select(F.col("id").cast("int").alias("number"))
+    described = numbers.join(telling_words(words), "number", "left")
+    total = F.expr(" + ".join(names)) + themes * PSEUDO_COUNT
+    shares = F.array(*(_smoothed(name) / total for name in names))
+    return (
+        described.select("number", F.concat_ws(" ", "words")).toDF("theme_no", "main_words"),
+        documents.frame.select("doc", F.posexplode(shares).alias("theme_no", "share")),
+    )
 
 
 @job
@@ -61,36 +65,33 @@ def model_themes(
     *,
     themes: int = 8,
     iterations: int = 3,
-    vocabulary_size: int = VOCABULARY_SIZE,
     seed: int = 1,
 ) -> JobResult:
     """Write each theme's main words to `themes`, and each document's mixture to `mixtures`.
 
     Returns `(doc, theme_no, share, main_words)`; a document's shares add up to 1.
     """
-    matrix = TermMatrix.from_index(index_documents(open_lines(spark, input_path)), vocabulary_size)
-    described, mixtures = discover_themes(matrix, themes, iterations, seed)
-    write_table(described, f"{output_path}/themes")
-    written = write_table(mixtures, f"{output_path}/mixtures")
-    named = read_table(spark, f"{output_path}/mixtures", MIXTURES).join(described, "theme_no")
-    rows = named.select("doc", "theme_no", "share", "main_words")
-    return JobResult(rows, {"rows_written": written})
-
-
-def _shares(counts: np.ndarray, axis: int) -> np.ndarray:
-    smoothed = counts + PSEUDO_COUNT
-    return smoothed / smoothed.sum(axis=axis, keepdims=True)
-
-
-def _surprise(rows: SparseRows, mixtures: np.ndarray, word_shares: np.ndarray) -> np.ndarray:
-    """Each entry's count, divided by the probability that its document gives to its word."""
-    by_theme = zip(mixtures.T, word_shares.T)
-    return rows.count / sum(share[rows.row] * words[rows.column] for share, words in by_theme)
-
-
-def _fit_mixtures(rows: SparseRows, word_shares: np.ndarray) -> np.ndarray:
-    mixtures = np.ones((rows.height, word_shares.shape[1]))
-    for _ in range(MIXTURE_STEPS):
-        expected = mixtures * rows.times(_surprise(rows, mixtures, word_shares), word_shares)
-        mixtures = _shares(expected, axis=1)
-    return mixtures
+    with term_matrix(index_documents(open_lines(spark, input_path))) as matrix:
+        described, shares = discover_themes(matrix, themes, iterations, seed)
+    described = publish_table(described, f"{output_path}/themes").rows
+    mixtures = publish_table(shares, f"{output_path}/mixtures")
+    named = lookup_join(mixtures.rows, described, ["theme_no"])
+    return JobResult(named.select("doc", "theme_no", "share", "main_words"), mixtures.report)
+
+
+def _smoothed(name: str) -> Column:
+    return F.col(name) + PSEUDO_COUNT
+
+
+def _expected_counts(matrix: TermMatrix, words: Measured, documents: Measured, by: str) -> Measured:
+    """Share out every count among the themes, as they explain it, and add up by word or document."""
+    names = list(words.figures)
+    totals = constants([words.figures[name] + words.rows * PSEUDO_COUNT for name in names])
+    mixtures = documents.select("doc", *(_smoothed(name).alias(f"own_{name}") for name in names))
+    joined = lookup_join(matrix.by_word.join(words), mixtures, ["doc"], skewed_like=matrix.entries)
+    likelihoods = {
+        name: F.col(f"own_{name}") * _smoothed(name) / totals[n] for n, name in enumerate(names)
+    }
+    scale = F.col("tf") / F.expr(" + ".join(names))
+    shared = joined.withColumns(likelihoods).withColumn("scale", scale)
+    return add_up(shared, by, [F.col(name) * F.col("scale") for name in names])

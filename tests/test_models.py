@@ -70,12 +70,21 @@ def test_without_training_labels_nothing_is_predicted(spark, tmp_path, corpus):
     assert classifier.train_topic_classifier(spark, corpus, path, tmp_path / "m").rows.count() == 0
 
 
+def test_a_classifier_takes_any_number_of_topics(spark, tmp_path, either_size):
+    known = [(f"{n}-{held}", f"topic {n}", held) for n in range(501) for held in (False, True)]
+    rows = [row for doc, topic, _ in known for row in line_rows([f"on {topic}"], f"/t/{doc}")]
+    text = write_parquet(tmp_path / "text.parquet", rows)
+    path = write_parquet(tmp_path / "labels.parquet", known, TOPIC_LABELS)
+    trained = classifier.train_topic_classifier(spark, text, path, tmp_path / "model")
+    assert trained.report == {"held_out": 501, "accuracy": 1.0}
+
+
 def test_classifier_accuracy_on_the_sample(spark, data_dir):
     rows = topics.document_topic_classifier(spark, str(data_dir / "sf0.01")).dropna().collect()
     assert sum(row.predicted_topic == row.known_topic for row in rows) >= 0.8 * len(rows) > 40
 
 
-def test_clusters_find_the_topics_and_their_words(spark, tmp_path, corpus):
+def test_clusters_find_the_topics_and_their_words(spark, tmp_path, corpus, either_size):
     result = clusters.cluster_documents(spark, corpus, tmp_path / "out", clusters=2)
     assigned = dict(result.rows.collect())
     assert len(assigned) == 43 and assigned["twin-a"] == assigned["twin-b"]
@@ -93,6 +102,20 @@ def test_a_corpus_with_nothing_to_tell_apart_is_one_cluster(spark, tmp_path, tex
     assert [row.cluster_no for row in assigned.collect()] == [0] * len(texts)
 
 
+def test_small_topics_separate_beside_large_ones_with_many_words(spark, tmp_path):
+    rng = random.Random(3)
+    sizes = [(120, 3000, 400)] * 3 + [(40, 300, 40)] * 5
+    texts = {
+        f"{topic}-{number}": " ".join(f"t{topic}w{rng.randrange(words)}" for _ in range(length))
+        for topic, (documents, words, length) in enumerate(sizes)
+        for number in range(documents)
+    }
+    rows = [row for doc, text in texts.items() for row in line_rows([text], f"/t/{doc}")]
+    source = write_parquet(tmp_path / "text.parquet", rows)
+    assigned = clusters.cluster_documents(spark, source, tmp_path / "out").rows.collect()
+    assert purity((row.cluster_no, row.doc[0]) for row in assigned) == 1
+
+
 def test_cluster_purity_on_the_sample(spark, data_dir):
     rows = topics.document_clusters(spark, str(data_dir / "sf0.01")).collect()
     assert {row.cluster_no for row in rows} <= set(range(8))
