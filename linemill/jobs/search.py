@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.text import number_of_words, words
+from linemill.functions.text import words
 from linemill.jobs.base import JobResult, job, publish_table
 from linemill.jobs.index import TERM_FREQUENCIES
 from linemill.jobs.text_files import documents
 from linemill.operators.aggregates import top_per_group
 from linemill.operators.pairs import pairs_within
 from linemill.operators.skew import lookup_join
-from linemill.operators.tokens import tokenize_in_context
+from linemill.operators.tokens import tokenize, tokenize_in_context
 from linemill.plans.materialize import Measured, materialize, measure
 from linemill.sources.inputs import read_table
 from linemill.sources.schemas import SEARCHES
@@ -25,10 +25,17 @@ LENGTH_WEIGHT = 0.75
 SCORE_DECIMALS = 6
 
 
-def document_lengths(lines: DataFrame) -> DataFrame:
+def document_lengths(index: DataFrame) -> DataFrame:
     """`(doc, length)`: the number of words of each document that has any."""
-    lengths = documents(lines).groupBy("doc").agg(F.sum(number_of_words("line")).alias("length"))
-    return lengths.where(F.col("length") > 0)
+    return index.groupBy("doc").agg(F.sum("tf").alias("length"))
+
+
+def index_for_searches(lines: DataFrame, searches: DataFrame) -> DataFrame:
+    """A flat index in which all words that are not searched count as one, the null word."""
+    wanted = _search_words(searches).frame.select("word", F.col("word").alias("kept")).distinct()
+    found = lookup_join(tokenize(documents(lines).select("doc", "line")), wanted, ["word"], "left")
+    counts = found.groupBy(F.col("kept").alias("word"), "doc").agg(F.count("*").alias("tf"))
+    return materialize(counts)
 
 
 def match_all_words(index: DataFrame, searches: DataFrame) -> DataFrame:
@@ -135,8 +142,7 @@ def search_index(
     index = read_table(spark, index_path, TERM_FREQUENCIES)
     searches = read_table(spark, searches_path, SEARCHES)
     if ranked:
-        lengths = index.groupBy("doc").agg(F.sum("tf").alias("length"))
-        matches = rank_documents(index, lengths, searches, top)
+        matches = rank_documents(index, document_lengths(index), searches, top)
     else:
         matches = match_all_words(index, searches)
     return publish_table(matches, output_path)

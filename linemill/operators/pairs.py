@@ -117,14 +117,14 @@ def _count_coded_pairs(coded: DataFrame, min_count: int) -> DataFrame:
     )
     members = long_sets.select("set_id", "weight", F.inline("items"))
     rare_members = members.where(F.col("in_long") < min_count).withColumnRenamed("id", "a")
-    open_pairs = candidates.where(F.col("unseen") > 0).select("a", "b")
-    sets_of_a = lookup_join(open_pairs, rare_members, ["a"])
+    open_pairs = candidates.where(F.col("unseen") > 0).drop("unseen")
+    sets_of_a = lookup_join(open_pairs.select("a", "b"), rare_members, ["a"])
     with_b = members.select("set_id", F.col("id").alias("b"))
     rest = lookup_join(sets_of_a, with_b, ["set_id", "b"], "left_semi")
-    return materialize(
-        candidates.drop("unseen")
-        .union(rest.select("a", "b", "weight"))
+    looked_up = materialize(
+        open_pairs.union(rest.select("a", "b", "weight"))
         .groupBy("a", "b")
         .agg(F.sum("weight").alias("together"))
         .where(F.col("together") >= min_count)
     )
+    return looked_up.union(candidates.where(F.col("unseen") == 0).drop("unseen"))

@@ -104,29 +104,30 @@ def concatenate_groups(
     """`(key, items, text)`: the number of a group's texts, and all of them joined in `order`.
 
     The slices of a hot group are sorted and joined by many tasks, so the task that makes its row
-    only appends a few finished pieces. The row itself cannot pass Spark's limit of 2 GB.
+    only appends a few finished pieces. The row itself cannot pass Spark's limit of 2 GB. The result
+    is sorted by key, so that the long rows need not be shuffled again to be written.
     """
 
-    def joined(place: str) -> list[Column]:
-        in_order = F.sort_array(F.collect_list(F.struct(place, "text")))["text"]
+    def joined(*place: str) -> list[Column]:
+        in_order = F.sort_array(F.collect_list(F.struct(*place, "text")))["text"]
         return [F.sum("items").alias("items"), F.array_join(in_order, separator).alias("text")]
 
     entries = df.select(key, order, text, F.lit(1)).toDF(key, "_order", "text", "items")
-    hot = HotKeys(df, [key], in_memory=True)
-    if not hot:
-        return entries.groupBy(key).agg(*joined("_order"))
-    ordinary, heavy = hot.split(entries)
-    # A range sort cannot part equal rows, so they are folded before it and unfolded after.
-    folded = heavy.groupBy(key, "_order", "text").agg(F.count("*").alias("items"))
-    repeats = F.repeat(F.concat(F.lit(separator), "text"), (F.col("items") - 1).cast("int"))
-    pieces = (
-        sorted_slices(folded, [key, "_order", "text"])
-        .withColumn("text", F.concat("text", repeats))
-        .groupBy(key, SLICE)
-        .agg(*joined(ROW))
-    )
-    long_lists = pieces.groupBy(key).agg(*joined(SLICE))
-    return ordinary.groupBy(key).agg(*joined("_order")).union(long_lists)
+    place = ["_order"]
+    if hot := HotKeys(df, [key], in_memory=True):
+        ordinary, heavy = hot.split(entries)
+        # A range sort cannot part equal rows, so they are folded before it and unfolded after.
+        folded = heavy.groupBy(key, "_order", "text").agg(F.count("*").alias("items"))
+        repeats = F.repeat(F.concat(F.lit(separator), "text"), (F.col("items") - 1).cast("int"))
+        pieces = (
+            sorted_slices(folded, [key, "_order", "text"])
+            .withColumn("text", F.concat("text", repeats))
+            .groupBy(key, SLICE)
+            .agg(*joined(ROW))
+        )
+        entries = ordinary.unionByName(pieces, allowMissingColumns=True)
+        place.append(SLICE)
+    return entries.repartitionByRange(key).groupBy(key).agg(*joined(*place)).sortWithinPartitions(key)
 
 
 def collect_values(df: DataFrame, key: str, value: str, separator: str = ":") -> DataFrame:

@@ -28,12 +28,9 @@ GROUP BY search_id, doc, wanted HAVING count(*) = wanted
 
 def search_ranked(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each saved search, the ten best documents by BM25."""
-    lines = load_lines(spark, sf_dir, "text_lines")
-    return search.rank_documents(
-        index_documents(lines),
-        search.document_lengths(lines),
-        load_table(spark, sf_dir, "saved_searches"),
-    )
+    searches = load_table(spark, sf_dir, "saved_searches")
+    index = search.index_for_searches(load_lines(spark, sf_dir, "text_lines"), searches)
+    return search.rank_documents(index, search.document_lengths(index), searches)
 
 
 RANKED_MATCHES_SQL = f"""
