@@ -39,7 +39,8 @@ def job(function: Callable[P, JobResult]) -> Callable[P, JobResult]:
     """Mark an entry point, and check its `*_path` arguments before it runs.
 
     No path may lie inside another, so that a job can never write over its own input. A
-    `quarantine_path` that was left out becomes `<output_path>_quarantine`.
+    `quarantine_path` that was left out becomes `<output_path>_quarantine`, and likewise a
+    `recovery_path`.
     """
     signature = inspect.signature(function)
 
@@ -53,8 +54,9 @@ def job(function: Callable[P, JobResult]) -> Callable[P, JobResult]:
             for name, value in given.items()
             if name.endswith("_path") and value is not None
         }
-        if "quarantine_path" in given and "quarantine_path" not in paths:
-            paths["quarantine_path"] = f"{paths['output_path'].rstrip('/')}_quarantine"
+        for side in ("quarantine", "recovery"):
+            if f"{side}_path" in given:
+                paths.setdefault(f"{side}_path", f"{paths['output_path'].rstrip('/')}_{side}")
         _require_apart(given["spark"], paths)
         given.update(paths)
         return function(*bound.args, **bound.kwargs)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +13,10 @@ from linemill.functions.text import has_line_break, key_value_line
 from linemill.jobs.base import JobResult, job, quarantine
 from linemill.operators.aggregates import top_per_group
 from linemill.operators.cells import CELL, CELL_COLUMNS, CELL_VERSION, scan_cells
-from linemill.operators.ordering import sort_by_key
+from linemill.operators.ordering import global_position, sort_by_key
 from linemill.operators.skew import HotKeys, lookup_join
 from linemill.operators.windows import next_row, over_groups, previous_row, row_position
-from linemill.plans.materialize import materialize, measure
+from linemill.plans.materialize import Measured, materialize, measure
 from linemill.sources import schemas
 from linemill.sources.inputs import open_cells, read_table
 from linemill.sources.outputs import write_lines
@@ -30,14 +33,18 @@ def split_edits(edits: DataFrame) -> tuple[DataFrame, DataFrame]:
     return edits.where(reason.isNull()), invalid.distinct()
 
 
-def resolve_edits(cells: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The versions that valid `edits` put, and the stored versions that they delete.
+def delete_marks(edits: DataFrame, earlier: DataFrame) -> Measured:
+    """`(*cell, deleted_through)`: each cell's highest delete, of valid `edits` and earlier marks."""
+    deletes = earlier.union(edits.where(F.col("op") == DELETE).select(*CELL_VERSION))
+    return measure(deletes.groupBy(*CELL).agg(F.max("deleted_through").alias("deleted_through")))
+
+
+def resolve_edits(cells: DataFrame, edits: DataFrame, marks: Measured) -> tuple[DataFrame, DataFrame]:
+    """The versions that valid `edits` put, and the stored versions that their `marks` delete.
 
     Of several puts to one version the highest `edit_id` wins. A delete removes all versions of its
     cell up to its own, stored or put, whatever the order of the edits.
     """
-    deletes = edits.where(F.col("op") == DELETE)
-    marks = measure(deletes.groupBy(*CELL).agg(F.max("version").alias("deleted_through")))
     deleted = F.col("version") <= F.col("deleted_through")
     puts = edits.where(F.col("op") == PUT)
     winners = puts.groupBy(*CELL_VERSION).agg(F.max_by("value", "edit_id").alias("value"))
@@ -103,14 +110,45 @@ def profile_columns(cells: DataFrame) -> DataFrame:
     )
 
 
+def list_tables(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """For each family of the cell tables published under these names, what it holds."""
+    tables = (spark.table(name).withColumn("table_name", F.lit(name)) for name in names)
+    cells = reduce(DataFrame.unionByName, tables).groupBy("table_name", *CELL).count()
+    return cells.groupBy("table_name", "family").agg(
+        F.count_distinct("row_key").alias("row_keys"),
+        F.count("*").alias("cells"),
+        F.sum("count").alias("versions"),
+        F.min("row_key").alias("first_key"),
+        F.max("row_key").alias("last_key"),
+    )
+
+
 @job
 def import_cells(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
     """Copy cells into a versioned table that other jobs can update, replacing what it held."""
     table = cell_table(spark, output_path)
-    written = table.replace(open_cells(spark, input_path))
+    written = _start_afresh(table, open_cells(spark, input_path))
     return JobResult(table.read(), {"rows_written": written})
 
 
+@job
+def load_sorted_cells(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
+    """Replace a cell table by cells that are sorted across all files of each family.
+
+    The order is by row key, then qualifier, then falling version. It costs one shuffle more than
+    `import_cells`, and lets a reader of a few rows skip most files. Returns the cells, each with
+    its `position` in its family.
+    """
+    order = ["family", "row_key", "qualifier", F.desc("version")]
+    placed = global_position(open_cells(spark, input_path), order)
+    written = _start_afresh(cell_table(spark, output_path), placed)
+    starts = placed.groupBy("family").agg(F.min("position").alias("start"))
+    position = (F.col("position") - F.col("start") + 1).alias("position")
+    loaded = lookup_join(placed, starts, ["family"], "left")
+    rows = loaded.select("family", position, "row_key", "qualifier", "version", "value")
+    return JobResult(rows, {"rows_written": written})
+
+
 @job
 def merge_cell_edits(
     spark: SparkSession,
@@ -121,12 +159,21 @@ def merge_cell_edits(
     quarantine_path: str | None = None,
     strict: bool = False,
 ) -> JobResult:
-    """Apply puts and deletes to a versioned cell table in one step, writing only what changes."""
+    """Apply puts and deletes to a versioned cell table in one step, writing only what changes.
+
+    Deletes are remembered in `deletes`, so that a later run cannot put back an older version.
+    """
     table = VersionedTable.open(spark, output_path)
     valid, invalid = split_edits(read_table(spark, edits_path, schemas.CELL_EDITS))
     rejected = quarantine(invalid, quarantine_path, strict)
-    puts, removed = resolve_edits(table.read(), valid)
+    remembered = _remembered_deletes(table)
+    earlier = remembered.read()
+    if remembered.exists():
+        earlier = lookup_join(earlier, valid.select(*CELL).distinct(), CELL, "left_semi")
+    marks = delete_marks(valid, earlier)
+    puts, removed = resolve_edits(table.read(), valid, marks)
     written = table.upsert(puts, run_id, delete=removed)
+    remembered.upsert(marks.frame, run_id)
     return JobResult(table.read(), {"bad_edits": rejected, "rows_written": written})
 
 
@@ -162,6 +209,18 @@ def export_cells(
     return JobResult(exported, {"bad_cells": rejected, "rows_written": written})
 
 
+def _remembered_deletes(table: VersionedTable) -> VersionedTable:
+    schema = "row_key string, family string, qualifier string, deleted_through bigint"
+    return VersionedTable(table.spark, f"{table.log.path}/deletes", schema, CELL)
+
+
+def _start_afresh(table: VersionedTable, cells: DataFrame) -> int:
+    written = table.replace(cells)
+    if (deletes := _remembered_deletes(table)).exists():
+        deletes.replace(deletes.read().limit(0))
+    return written
+
+
 def _edit_fault() -> Column:
     return (
         F.when(F.col("op").isNull() | ~F.col("op").isin(PUT, DELETE), "unknown_op")

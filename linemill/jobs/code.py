@@ -6,9 +6,12 @@ ending; it *uses* every other class whose name is an identifier in its files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.functions.dates import month_of
 from linemill.functions.paths import parent_folder, stem
 from linemill.functions.text import identifiers
 from linemill.jobs.base import JobResult, job, publish_table
@@ -24,6 +27,8 @@ from linemill.sources.versioned import cell_table
 # The table and column that hold identifier counts. Existing readers expect this very spelling.
 COUNT_TABLE, COUNT_FAMILY, COUNT_QUALIFIER = "wordcount", "result", "connt"
 
+MONTHLY_LOADS = "load_month date, cells_written bigint, mentions bigint, cells_left bigint"
+
 CLASS_SUFFIX = ".java"
 
 MENTIONS = (
@@ -122,6 +127,30 @@ def count_identifiers(
     return JobResult(table.read(), {"rows_written": written})
 
 
+@job
+def recount_identifiers_monthly(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
+    """Rebuild the identifier counts as of each month of arrival, freeing each load after the next.
+
+    Returns a row per load; `cells_left` counts its rows that are still stored at the end. Only this
+    run's own loads are freed: what an earlier run has left in the folder stays.
+    """
+    table = cell_table(spark, output_path)
+    found = open_lines(spark, input_path).select(
+        month_of("arrived_at").alias("month"), F.explode_outer(identifiers("line")).alias("word")
+    )
+    by_month = materialize(found.dropna(subset=["month"]).groupBy("month", "word").count())
+    loads = {}
+    for (month,) in sorted(by_month.select("month").distinct().collect()):
+        so_far = by_month.where(F.col("word").isNotNull() & (F.col("month") <= month))
+        counts = so_far.groupBy("word").agg(F.sum("count").alias("count"))
+        label = f"{month}-{uuid.uuid4().hex}"
+        cells = table.replace(to_cells(counts, "word", "count", COUNT_FAMILY, COUNT_QUALIFIER), label)
+        loads[label] = (month, cells, so_far.agg(F.sum("count")).first()[0] or 0)
+        table.log.free_replaced()
+    rows = [(*load, table.written_by(label).count()) for label, load in loads.items()]
+    return JobResult(spark.createDataFrame(rows, MONTHLY_LOADS), {"loads": len(rows)})
+
+
 @job
 def store_identifier_mentions(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
     """Write a table of the files that mention each identifier, how often and where first."""

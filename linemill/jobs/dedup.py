@@ -1,7 +1,7 @@
 """De-duplication of log lines.
 
-Lines compare exactly: nothing is parsed, trimmed or case-folded. The empty line is a value, and
-unreadable (null) lines are dropped.
+Lines compare byte for byte: nothing is decoded, parsed, trimmed or case-folded. The empty line is a
+value, and unreadable (null) lines are dropped.
 """
 
 from __future__ import annotations
@@ -9,17 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.dates import local_time
+from linemill.functions.dates import local_time, month_of
 from linemill.functions.paths import parent_folder
 from linemill.jobs.base import JobResult, job, publish_table
-from linemill.jobs.deliveries import MONTH, monthly_batches, not_yet_loaded
+from linemill.jobs.deliveries import COMMITS_BEFORE_COMPACTION, MONTH, monthly_batches
 from linemill.operators.aggregates import distinct_lines
 from linemill.operators.ordering import sort_by_key
 from linemill.operators.pairs import tiled_pairs
 from linemill.operators.sketches import build_bloom_filter, probe_bloom_filter
 from linemill.operators.skew import lookup_join
+from linemill.plans.limits import shuffle_partitions
 from linemill.plans.materialize import materialize, measure
 from linemill.sources.inputs import open_lines, read_table
+from linemill.sources.layouts import Buckets
 from linemill.sources.outputs import write_key_values
 from linemill.sources.versioned import VersionedTable
 
@@ -78,19 +80,25 @@ def folder_overlap(lines: DataFrame) -> DataFrame:
 @job
 def deduplicate_lines(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
     """Write one sorted copy of each distinct line, as a key with an empty value: `line TAB`."""
-    distinct = materialize(distinct_lines(open_lines(spark, input_path, spread=False)))
+    distinct = materialize(distinct_lines(_readable_lines(spark, input_path)))
     written = write_key_values(sort_by_key(distinct, ["line"]), output_path, "line", F.lit(""))
     return JobResult(distinct, {"rows_written": written})
 
 
 @job
 def deduplicate_deliveries(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
-    """Append each month's unseen lines to a stored table, resuming after its last batch."""
-    store = VersionedTable(spark, output_path, SEEN_LINES)
-    pending = not_yet_loaded(open_lines(spark, input_path, spread=False), store)
-    appended = {}
-    for label, lines in monthly_batches(pending.where(F.col("line").isNotNull()), ["line"]):
-        appended[label] = store.append(lines.join(store.read(), "line", "left_anti"), label)
+    """Append each month's unseen lines to a stored table, whatever was delivered before.
+
+    The table is stored in hash buckets of its lines, so a run reads it once and shuffles only the
+    delivery. It gets as many buckets as the first run has shuffle partitions.
+    """
+    layout = Buckets("line", shuffle_partitions(spark))
+    store = VersionedTable(spark, output_path, SEEN_LINES, layout=layout)
+    first_month = F.min(month_of("arrived_at")).alias(MONTH)
+    delivered = _readable_lines(spark, input_path).groupBy("line").agg(first_month)
+    unseen = delivered.join(store.read(), "line", "left_anti")
+    appended = {label: store.append(lines, label) for label, lines in monthly_batches(unseen, store)}
+    store.compact(COMMITS_BEFORE_COMPACTION)
     return JobResult(store.read(), {"rows_appended": appended})
 
 
@@ -99,7 +107,7 @@ def summarise_history(
     spark: SparkSession, input_path: str, output_path: str, *, before: str | None = None
 ) -> JobResult:
     """Store a Bloom filter of the lines that arrived before a time. It holds none of their text."""
-    history = open_lines(spark, input_path, spread=False).where(F.col("line").isNotNull())
+    history = _readable_lines(spark, input_path)
     if before:
         history = history.where(F.col("arrived_at") < local_time(before))
     return publish_table(build_bloom_filter(history, "line"), output_path)
@@ -118,9 +126,13 @@ def screen_lines(
 
     Only the summary stored by `summarise_history` is consulted, not the history itself.
     """
-    lines = open_lines(spark, input_path, spread=False)
+    lines = _readable_lines(spark, input_path)
     if since:
         lines = lines.where(F.col("arrived_at") >= local_time(since))
     summary = read_table(spark, summary_path, BLOOM_FILTER)
     screened = probe_bloom_filter(distinct_lines(lines), "line", summary, "maybe_seen")
     return publish_table(screened, output_path)
+
+
+def _readable_lines(spark: SparkSession, path: str) -> DataFrame:
+    return open_lines(spark, path, spread=False, exact_bytes=True).dropna(subset=["line"])

@@ -1,50 +1,36 @@
-"""Cut a line table into monthly batches, for loads that can stop and resume.
+"""Cut what a load has not stored yet into monthly batches.
 
-A batch is committed under the latest arrival time in it, so a table's labels say how far its load
-has come. The next run starts after that time, even in the middle of a month. Lines must therefore
-keep their arrival times, and none may turn up with a time that has already been loaded.
+What is still to do is decided by the rows' identity, never by their time, so a delivery may be late,
+repeated or appended to, and a stopped load finds its unfinished months by itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.functions.dates import local_time, month_of
 from linemill.plans.workspace import scratch_path
 from linemill.sources.versioned import VersionedTable
 
 MONTH = "batch_month"
 
-_LABEL_PREFIX = "through-"
-_LABEL_TIME = "yyyy-MM-dd'T'HH_mm_ss.SSSSSS"
+# A load folds a table's commits into one when it finds so many.
+COMMITS_BEFORE_COMPACTION = 100
 
 
-def not_yet_loaded(lines: DataFrame, table: VersionedTable) -> DataFrame:
-    """The lines that arrived after the last batch that `table` took in."""
-    loaded = [label for label in table.log.labels() if label.startswith(_LABEL_PREFIX)]
-    if not loaded:
-        return lines
-    through = max(loaded).removeprefix(_LABEL_PREFIX).replace("_", ":")
-    return lines.where(F.col("arrived_at") > local_time(through))
+def monthly_batches(rows: DataFrame, table: VersionedTable) -> Iterator[tuple[str, DataFrame]]:
+    """A label that `table` has not seen, such as `2024-02.1`, and the rows of each `MONTH` in turn.
 
-
-def monthly_batches(
-    rows: DataFrame, keys: Sequence[str], *aggregates: Column
-) -> Iterator[tuple[str, DataFrame]]:
-    """The label and the batch `(MONTH, *keys, *aggregates)` of each month, oldest first.
-
-    All months are aggregated in one scan and staged in a folder each, so none reads the others.
+    The rows are computed once and staged in a folder per month, so no batch reads the others.
     """
     spark = rows.sparkSession
-    summary = rows.groupBy(month_of("arrived_at").alias(MONTH), *keys).agg(
-        *aggregates, F.max("arrived_at").alias("_latest")
-    )
     staging = scratch_path(spark, "batches")
-    summary.write.partitionBy(MONTH).parquet(staging)
-    staged = spark.read.schema(summary.schema).parquet(staging)
-    months = staged.groupBy(MONTH).agg(F.date_format(F.max("_latest"), _LABEL_TIME))
-    for month, latest in sorted(months.collect()):
-        yield f"{_LABEL_PREFIX}{latest}", staged.where(F.col(MONTH) == month).drop("_latest")
+    rows.write.partitionBy(MONTH).parquet(staging)
+    staged = spark.read.schema(rows.schema).parquet(staging)
+    loads = Counter(label.partition(".")[0] for label in table.log.labels())
+    for (month,) in staged.select(MONTH).distinct().orderBy(MONTH).collect():
+        name = f"{month:%Y-%m}" if month else "undated"
+        yield f"{name}.{loads[name] + 1}", staged.where(F.col(MONTH).eqNullSafe(month))

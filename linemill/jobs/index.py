@@ -6,22 +6,23 @@ spells a word's rows as text, `D10.txt:2;D9.txt:1;`, in UTF-8 byte order of docu
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.numbers import quotient
 from linemill.functions.text import number_of_words, words
 from linemill.jobs.base import JobResult, job, publish_table
-from linemill.jobs.text_files import documents, latest_updates
-from linemill.operators.ordering import sort_by_key
+from linemill.jobs.text_files import documents
 from linemill.operators.tokens import term_frequency
 from linemill.operators.windows import concatenate_groups, over_groups, row_position, running_total
 from linemill.plans.materialize import materialize
 from linemill.sources import schemas
 from linemill.sources.inputs import open_lines, read_table
 from linemill.sources.outputs import write_key_values
+from linemill.sources.revised import RevisedFiles
 from linemill.sources.text import read_key_values
-from linemill.sources.versioned import VersionedTable
 
 TERM_FREQUENCIES = "word string, doc string, tf bigint"
 
@@ -32,7 +33,7 @@ def index_documents(lines: DataFrame) -> DataFrame:
 
 
 def posting_lists(index: DataFrame) -> DataFrame:
-    """`(word, postings)`, with each word's whole list in one row.
+    """`(word, postings)` sorted by word, with each word's whole list in one row.
 
     Use `posting_blocks` for a corpus in which one list could approach 2 GB.
     """
@@ -93,45 +94,25 @@ class StoredIndex:
     """An index that follows file rewrites at a cost that depends on the rewritten files alone.
 
     Counts are stored per file, because an update replaces one file and a document may have several.
-    Beside its counts, an updated file has one row without a word that records which update it
-    reflects. That row stays when the file is removed, so a late, older update cannot revive it.
     """
 
-    _SCHEMA = "file_path string, word string, tf bigint, changed_at timestamp_ntz, update_id bigint"
-
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, self._SCHEMA, key=["file_path"])
+        self._spark = spark
+        self.files = RevisedFiles(spark, path, "file_path string, word string, tf bigint")
 
     def build_if_missing(self, text_path: str) -> None:
         """Index the text at this path, unless there is an index already."""
-        if not self.table.exists():
-            lines = open_lines(self.table.spark, text_path)
-            self.table.replace(term_frequency(lines, doc="file_path"))
+        if not self.files.rows.exists():
+            lines = open_lines(self._spark, text_path)
+            self.files.rows.replace(term_frequency(lines, doc="file_path"))
 
     def apply(self, updates: DataFrame, label: str) -> int:
-        """Merge the updates that are newer than the index, as one commit."""
-        if self.table.has(label):
-            return 0
-        revision = F.struct("changed_at", "update_id")
-        applied = (
-            self.table.read()
-            .where(F.col("update_id").isNotNull())
-            .select("file_path", revision.alias("applied"))
-        )
-        newer = materialize(
-            latest_updates(updates)
-            .join(applied, "file_path", "left")
-            .where(F.col("applied").isNull() | (revision > F.col("applied")))
-        )
-        counts = term_frequency(newer, doc="file_path", text="body")
-        return self.table.upsert(
-            newer.select("file_path", "changed_at", "update_id"), label, add=counts
-        )
+        """Merge the updates that are newer than the index, all at once."""
+        return self.files.apply(updates, label, partial(term_frequency, doc="file_path", text="body"))
 
     def read(self) -> DataFrame:
         """The flat index `(word, doc, tf)`."""
-        counts = documents(self.table.read().where(F.col("word").isNotNull()))
-        return counts.groupBy("word", "doc").agg(F.sum("tf").alias("tf"))
+        return documents(self.files.read()).groupBy("word", "doc").agg(F.sum("tf").alias("tf"))
 
 
 @job
@@ -190,7 +171,7 @@ def update_index(
 
 def _write_posting_lists(index: DataFrame, path: str) -> JobResult:
     lists = materialize(posting_lists(index))
-    written = write_key_values(sort_by_key(lists, ["word"]), path, "word", "postings")
+    written = write_key_values(lists, path, "word", "postings")
     return JobResult(lists, {"rows_written": written})
 
 

@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.errors import BadInputError
 from linemill.functions.dates import local_time
-from linemill.jobs.base import JobResult, job, read_records
+from linemill.functions.numbers import exact_sum
+from linemill.jobs.base import JobResult, job, publish_table, read_records
 from linemill.operators.ordering import global_position
 from linemill.operators.records import RECORD_ID, parse_integers
 from linemill.operators.sketches import estimate_quantiles
-from linemill.operators.windows import exact_quantiles, next_row, over_groups
+from linemill.operators.windows import exact_quantiles, next_row, over_groups, previous_row
 from linemill.plans.materialize import materialize
+from linemill.sources.filesystem import exists, is_complete
 from linemill.sources.inputs import open_lines
-from linemill.sources.outputs import ERROR_IF_EXISTS, write_key_values
+from linemill.sources.outputs import check_writable, write_key_values
 from linemill.sources.schemas import PLACE
 from linemill.sources.text import read_key_values
-from linemill.sources.versioned import FULL, Commit, CommitLog
+from linemill.sources.versioned import FULL, VersionedTable
+
+MERGED_INTEGERS = "value int, position bigint, old_position bigint"
 
 
 def integer_values(lines: DataFrame) -> DataFrame:
@@ -57,6 +62,28 @@ def estimate_boundaries(values: DataFrame, ranges: int = 64) -> DataFrame:
     )
 
 
+def find_descents(lines: DataFrame) -> DataFrame:
+    """`(file_path, value_count, value_sum, descents, first_descent, sorted_within)` for each file.
+
+    All values form one sequence, by path and offset. A descent is a value below the one before it,
+    even if that stands in an earlier file; such a one leaves its own file `sorted_within`.
+    """
+    before = {"before": previous_row("file_path", "value")}
+    falls = F.col("value") < F.col("before.value")
+    return (
+        over_groups(integer_values(lines), [], PLACE, before)
+        .unionByName(lines.select("file_path").distinct(), allowMissingColumns=True)
+        .groupBy("file_path")
+        .agg(
+            F.count("value").alias("value_count"),
+            F.coalesce(exact_sum("value"), F.lit(0)).cast("bigint").alias("value_sum"),
+            F.count_if(falls).alias("descents"),
+            F.min(F.when(falls, F.col("byte_offset"))).alias("first_descent"),
+            (F.count_if(falls & F.expr("file_path = before.file_path")) == 0).alias("sorted_within"),
+        )
+    )
+
+
 def merge_numbered(numbered: DataFrame, values: DataFrame) -> DataFrame:
     """`(value, position, old_position)`: new `values` merged into `(value, position)` rows.
 
@@ -104,27 +131,56 @@ def merge_sorted_integers(
     *,
     since: str | None = None,
     before: str | None = None,
+    recovery_path: str | None = None,
 ) -> JobResult:
-    """Merge the integers that arrived from `since` until `before` into a sorted, numbered output.
+    """Merge the integers that arrived from `since` until `before` into an output of `sort_integers`.
 
-    Each merge is written as `value TAB position` text to a new subfolder of the output path, which
-    replaces the previous one when it is complete; the report names it. A `run_id` is merged once.
+    The merge is first stored under the recovery path, once per `run_id`, and then replaces the
+    output. If a run stops in between, the next one starts by writing the output from that copy.
     """
+    merges = VersionedTable(spark, recovery_path, MERGED_INTEGERS)
+
+    def publish(rows: DataFrame, label: str) -> int:
+        written = write_key_values(rows, output_path, "value", "position")
+        merges.append(rows.limit(0), f"{label}.published")
+        return written
+
+    written = 0
+    for last in merges.log.live()[-1:]:
+        if last.kind == FULL:
+            written = publish(merges.read().orderBy("position"), last.label)
+    if merges.has(run_id):
+        return JobResult(merges.written_by(run_id).orderBy("position"), {"rows_written": written})
+
+    check_writable(spark, output_path)
+    if not exists(spark, output_path):
+        numbered = merges.read().limit(0)
+    elif is_complete(spark, output_path):
+        numbered = read_numbered(spark, output_path)
+    else:
+        raise BadInputError(f"{output_path} is an unfinished output; run its sort again first")
     lines = open_lines(spark, input_path)
     if since:
         lines = lines.where(F.col("arrived_at") >= local_time(since))
     if before:
         lines = lines.where(F.col("arrived_at") < local_time(before))
-    values = parse_integers(lines).accepted()
-    outputs = CommitLog(spark, output_path)
-    if previous := outputs.live(before=run_id):
-        numbered = read_numbered(spark, previous[-1].path)
-    else:
-        numbered = values.withColumn("position", F.lit(None).cast("bigint")).limit(0)
-    merged = merge_numbered(numbered, values)
+    merged = merge_numbered(numbered, parse_integers(lines).accepted())
+    merges.replace(merged, run_id)
+    return JobResult(merged, {"rows_written": publish(merged, run_id)})
+
 
-    def write(commit: Commit) -> int:
-        return write_key_values(merged, commit.path, "value", "position", ERROR_IF_EXISTS)
+@job
+def check_sort_order(
+    spark: SparkSession, input_path: str, output_path: str, *, numbered: bool = False
+) -> JobResult:
+    """Write where the integers of each file break the order, and report the totals of all files.
 
-    written = outputs.commit(run_id, FULL, write)
-    return JobResult(merged, {"rows_written": written, "current": outputs.live()[-1].path})
+    With `numbered`, the input is `value TAB position` lines, as `sort_integers` writes them.
+    """
+    lines = open_lines(spark, input_path, located=True)
+    if numbered:
+        lines = lines.withColumn("line", F.substring_index("line", "\t", 1))
+    files = publish_table(find_descents(lines), output_path).rows
+    sums = files.agg(*map(F.sum, ["value_count", "value_sum", "descents"])).first()
+    count, total, descents = (figure or 0 for figure in sums)
+    return JobResult(files, {"value_count": count, "value_sum": total, "sorted": not descents})

@@ -26,6 +26,7 @@ from linemill.sources.inputs import open_cells, open_lines
 from linemill.sources.versioned import VersionedTable, cell_table
 
 # Where a student's details are read from.
+STUDENT_TABLE = "Student"
 INFO_FAMILY, NAME, AGE, CLASS = "info", "Name", "Age", "Class"
 
 # The table and cell that hold the mean age.
@@ -144,7 +145,8 @@ def average_student_age(
 
     Returns that cell with the number of `students` and their `age_sum`.
     """
-    current = materialize(scan_cells(open_cells(spark, input_path).where(is_name_or_age())))
+    info = open_cells(spark, input_path, INFO_FAMILY)
+    current = materialize(scan_cells(info.where(is_name_or_age())))
     rejected = quarantine(bad_ages(current), quarantine_path, strict)
     named = require_columns(typed_rows(current), ["name", "age"])
     mean = materialize(table_average(named, "age", MEAN_AGE_ROW))
@@ -165,7 +167,7 @@ def load_students(
     strict: bool = False,
 ) -> JobResult:
     """Write one typed row for each row key with `info` cells, marking which are complete."""
-    current = materialize(scan_cells(open_cells(spark, input_path), INFO_FAMILY))
+    current = materialize(scan_cells(open_cells(spark, input_path, INFO_FAMILY)))
     rejected = quarantine(bad_ages(current), quarantine_path, strict)
     complete = (F.col("name").isNotNull() & F.col("age").isNotNull()).alias("complete")
     rows = typed_rows(current).select("row_key", "name", "age", complete)
@@ -183,19 +185,19 @@ def store_mean_scores(
     """
     table = VersionedTable.open(spark, output_path)
     if not table.has(run_id):
-        cells = table.read()
         scores = parse_scores(open_lines(spark, scores_path)).accepted()
-        named = materialize(row_names(cells))
+        named = materialize(row_names(open_cells(spark, output_path, INFO_FAMILY)))
         means = lookup_join(named, group_average(scores, ["name"], "score"), ["name"])
-        rows = means.join(_current_mean_scores(cells), "row_key", "left")
+        rows = means.join(_current_mean_scores(spark, output_path), "row_key", "left")
         version = F.coalesce(F.col("version") + 1, F.lit(1))
         new = to_cells(rows, "row_key", "average", MEAN_SCORE_FAMILY, MEAN_SCORE_QUALIFIER, version)
         table.append(new, run_id)
     written = table.written_by(run_id).select("row_key", F.lit(True).alias("updated"))
-    current = _current_mean_scores(table.read()).join(written, "row_key", "left")
+    current = _current_mean_scores(spark, output_path).join(written, "row_key", "left")
     return JobResult(current.fillna({"updated": False}))
 
 
-def _current_mean_scores(cells: DataFrame) -> DataFrame:
-    current = scan_cells(cells.where(has_qualifier(MEAN_SCORE_QUALIFIER)), MEAN_SCORE_FAMILY)
+def _current_mean_scores(spark: SparkSession, path: str) -> DataFrame:
+    results = open_cells(spark, path, MEAN_SCORE_FAMILY)
+    current = scan_cells(results.where(has_qualifier(MEAN_SCORE_QUALIFIER)))
     return current.select("row_key", "version", "value")

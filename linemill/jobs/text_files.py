@@ -8,11 +8,11 @@ from pyspark.sql.types import StructType
 
 from linemill.functions.paths import base_name
 from linemill.jobs.base import JobResult, job, publish_table
-from linemill.operators.aggregates import top_per_group
 from linemill.operators.ordering import global_position
 from linemill.sources import schemas
 from linemill.sources.inputs import is_parquet, open_lines, read_table
 from linemill.sources.outputs import write_table
+from linemill.sources.revised import stored_text
 from linemill.sources.text import read_located_lines, split_lines
 
 INGESTED_LINES = f"update_id bigint, doc string, {schemas.LINES}"
@@ -23,12 +23,6 @@ def documents(lines: DataFrame) -> DataFrame:
     return lines.withColumn("doc", base_name("file_path"))
 
 
-def latest_updates(updates: DataFrame) -> DataFrame:
-    """Each file's deciding update: the last changed, then the highest id, whenever it arrived."""
-    newest_first = [F.desc("changed_at"), F.desc("update_id")]
-    return top_per_group(updates, ["file_path"], newest_first, 1).drop("position")
-
-
 def lines_of_updates(updates: DataFrame) -> DataFrame:
     """The lines of every update's body, with byte offsets. An update sent twice counts once."""
     files = updates.where(F.col("body").isNotNull()).dropDuplicates(["update_id"])
@@ -49,6 +43,23 @@ def ingest_text(spark: SparkSession, input_path: str, output_path: str) -> JobRe
     return publish_table(documents(lines).to(StructType.fromDDL(INGESTED_LINES)), output_path)
 
 
+@job
+def update_text(
+    spark: SparkSession, text_path: str, updates_path: str, output_path: str, run_id: str
+) -> JobResult:
+    """Apply rewritten, new and removed files to a stored text, which every text job can read.
+
+    A missing one starts as a copy of `text_path`. Updates may be repeated, and spread over runs in
+    any order. Returns the current lines, each with the `update_id` that it comes from, if any.
+    """
+    text = stored_text(spark, output_path)
+    if not text.rows.exists():
+        text.rows.replace(open_lines(spark, text_path, located=True, spread=False))
+    updates = read_table(spark, updates_path, schemas.TEXT_UPDATES)
+    written = text.apply(updates, run_id, lambda files: split_lines(files, "body", ["file_path"]))
+    return JobResult(text.read(), {"rows_written": written})
+
+
 @job
 def sort_text_lines(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
     """Write all lines as a table of `(position, line)`, in UTF-8 byte order with repeats kept."""

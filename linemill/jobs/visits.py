@@ -5,19 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linemill.functions.dates import month_of
 from linemill.jobs.base import REJECTED_LINES, JobResult, job
-from linemill.jobs.deliveries import monthly_batches, not_yet_loaded
+from linemill.jobs.deliveries import COMMITS_BEFORE_COMPACTION, MONTH, monthly_batches
 from linemill.operators.records import parse_visits
-from linemill.operators.skew import lookup_join
 from linemill.sources.inputs import open_lines, read_table
+from linemill.sources.layouts import Folders
 from linemill.sources.outputs import write_table
 from linemill.sources.schemas import PLACE
-from linemill.sources.versioned import VersionedTable
+from linemill.sources.versioned import APPEND, VersionedTable
 
 VISIT_KEY = ("day", "address")
 VISITS = "day date, address string, hits bigint, first_arrived timestamp_ntz"
+PLACED_VISITS = (
+    "file_path string, byte_offset bigint, arrived_at timestamp_ntz, day date, address string"
+)
 DAILY_SKETCHES = "day date, sketch binary"
 
+BY_DAY = Folders("day")
+
 WEEK = 7
 
 # 2^14 HyperLogLog registers: at most 16 KB a day, for a standard error of 0.8%.
@@ -70,11 +76,15 @@ def estimate_visitors(sketches: DataFrame) -> DataFrame:
     return sketches.select(periods, "sketch").groupBy("period").agg(visitors)
 
 
-def stored_days(table: VersionedTable, batch: DataFrame) -> DataFrame:
-    """A table's rows for the days that a batch touches, so that a merge shuffles only those."""
-    if not table.exists():
-        return table.read()
-    return lookup_join(table.read(), batch.select("day").distinct(), ["day"], "left_semi")
+def visit_ledger(spark: SparkSession, path: str) -> VersionedTable:
+    """The table of every visit that has been counted, by which a repeated one is recognised."""
+    return VersionedTable(spark, path, PLACED_VISITS, layout=BY_DAY)
+
+
+def unseen_visits(visits: DataFrame, ledger: VersionedTable) -> DataFrame:
+    """One row for each visit whose place the ledger lacks. Only the visits' own days are read."""
+    once = visits.groupBy(*PLACE, *VISIT_KEY).agg(F.min("arrived_at").alias("arrived_at"))
+    return once.join(ledger.read(only=visits), [*PLACE, "day"], "left_anti")
 
 
 @job
@@ -93,27 +103,31 @@ def load_visits(
 ) -> JobResult:
     """Load logs by month of arrival into a table with one row per day and address.
 
-    Late lines are merged into their earlier days, and a line delivered twice counts once. A restart
-    resumes at the first unfinished batch.
+    Late lines are merged into their earlier days. A line is known by its file and offset, and counts
+    once, whenever and however often it is delivered. Each batch is entered in the ledger `loaded`
+    and counted from there, so a restart finishes the batch at which a run has stopped.
     """
-    table = VersionedTable(spark, output_path, VISITS, VISIT_KEY)
+    table = VersionedTable(spark, output_path, VISITS, VISIT_KEY, BY_DAY)
+    ledger = visit_ledger(spark, f"{output_path}/loaded")
     rejects = VersionedTable(spark, quarantine_path, REJECTED_LINES, PLACE)
-    parsed = parse_visits(not_yet_loaded(open_lines(spark, input_path, located=True), table))
-    bad_lines = rejects.upsert(parsed.rejected().distinct())
-    batches = monthly_batches(
-        parsed.accepted().distinct(),
-        VISIT_KEY,
-        F.count("*").alias("new_hits"),
-        F.min("arrived_at").alias("new_first"),
-    )
-    upserted = {}
-    for label, batch in batches:
-        merged = batch.join(stored_days(table, batch), list(VISIT_KEY), "left").select(
-            *VISIT_KEY,
-            (F.col("new_hits") + F.coalesce("hits", F.lit(0))).alias("hits"),
-            F.least("new_first", "first_arrived").alias("first_arrived"),
-        )
-        upserted[label] = table.upsert(merged, label)
+    parsed = parse_visits(open_lines(spark, input_path, located=True))
+    bad_lines = rejects.upsert(parsed.rejected().drop("arrived_at").distinct())
+
+    def count_batch(label: str) -> int:
+        visits = ledger.written_by(label)
+        added = visits.select(*VISIT_KEY, F.lit(1), "arrived_at")
+        totals = table.read(only=visits).union(added).groupBy(*VISIT_KEY)
+        merged = totals.agg(F.sum("hits").alias("hits"), F.min("first_arrived").alias("first_arrived"))
+        return table.upsert(merged.join(visits.select(*VISIT_KEY).distinct(), [*VISIT_KEY]), label)
+
+    entered = [commit.label for commit in ledger.log.live()[-1:] if commit.kind == APPEND]
+    upserted = {label: count_batch(label) for label in entered if not table.has(label)}
+    pending = unseen_visits(parsed.accepted(), ledger).withColumn(MONTH, month_of("arrived_at"))
+    for label, batch in monthly_batches(pending, ledger):
+        ledger.append(batch, label)
+        upserted[label] = count_batch(label)
+    for stored in (table, ledger, rejects):
+        stored.compact(COMMITS_BEFORE_COMPACTION)
     return JobResult(table.read(), {"bad_lines": bad_lines, "rows_upserted": upserted})
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from linemill.functions.text import words
 from linemill.jobs.base import JobResult, job
-from linemill.jobs.text_files import latest_updates
-from linemill.operators.ordering import sort_by_key
+from linemill.jobs.index import StoredIndex
+from linemill.operators.neighbours import first_neighbours
+from linemill.operators.ordering import global_position, sort_by_key
 from linemill.operators.pairs import frequent_pairs
 from linemill.operators.sketches import frequent_values
 from linemill.operators.skew import lookup_join
@@ -18,6 +19,7 @@ from linemill.plans.materialize import materialize
 from linemill.sources import schemas
 from linemill.sources.inputs import open_lines, read_table
 from linemill.sources.outputs import ERROR_IF_EXISTS, OVERWRITE, check_writable, write_key_values
+from linemill.sources.revised import RevisedFiles
 from linemill.sources.versioned import VersionedTable
 
 WORD_COUNTS = "word string, count bigint"
@@ -40,13 +42,19 @@ def rank_words(counts: DataFrame) -> DataFrame:
     return ranked.select("word", "count", "position", coverage.alias("coverage"))
 
 
-def count_changes(lines: DataFrame, updates: DataFrame) -> DataFrame:
-    """`(word, change)`: how `updates` move the counts of `lines`. Only updated files are split."""
-    latest = materialize(latest_updates(updates))
-    outdated = lookup_join(lines, latest.select("file_path"), ["file_path"], "left_semi")
-    signed = outdated.select("line", F.lit(-1).alias("sign")).union(latest.select("body", F.lit(1)))
-    changes = tokenize(signed).groupBy("word").agg(F.sum("sign").alias("change"))
-    return changes.where(F.col("change") != 0)
+def suggest_spellings(counts: DataFrame) -> DataFrame:
+    """`(word, count, suggestion, suggestion_count)` for words with a commoner one an edit away.
+
+    The suggestion is the commonest such word, and the least of several.
+    """
+    ranked = global_position(materialize(counts), [F.desc("count"), "word"])
+    best = first_neighbours(ranked).where(F.col("neighbour") < F.col("position"))
+    suggestions = ranked.toDF("suggestion", "suggestion_count", "neighbour")
+    return (
+        lookup_join(materialize(ranked.join(best, "position")), suggestions, ["neighbour"])
+        .where(F.col("suggestion_count") > F.col("count"))
+        .select("word", "count", "suggestion", "suggestion_count")
+    )
 
 
 def next_words(lines: DataFrame) -> DataFrame:
@@ -119,23 +127,35 @@ def update_word_counts(
 ) -> JobResult:
     """Correct a stored word-count table for rewritten, new and removed files.
 
-    `text_path` holds the text that the table counts so far; a missing table is built from it. Only
+    A missing table is built from `text_path`. Beside it, `files` keeps each file's counts and the
+    update that they reflect, so updates may be repeated and spread over runs in any order. Only
     changed words are written, once per `run_id`. Returns them as `(word, old_count, new_count)`.
     """
-    lines = open_lines(spark, text_path)
+    index = StoredIndex(spark, f"{output_path}/files")
+    index.build_if_missing(text_path)
     table = VersionedTable(spark, output_path, WORD_COUNTS, key=["word"])
     if not table.exists():
-        table.replace(word_count(lines))
-    changes = count_changes(lines, read_table(spark, updates_path, schemas.TEXT_UPDATES))
+        table.replace(index.files.read().groupBy("word").agg(F.sum("tf").alias("count")))
+    index.apply(read_table(spark, updates_path, schemas.TEXT_UPDATES), run_id)
+    # An earlier run may have stopped between the two tables.
+    done = set(table.log.labels()) - {run_id}
+    pending = (label for label in index.files.revisions.log.labels() if label not in done)
+    return {label: _correct_counts(table, index.files, label) for label in pending}[run_id]
+
+
+def _correct_counts(table: VersionedTable, files: RevisedFiles, label: str) -> JobResult:
+    replaced, brought = files.changes(label)
+    signed = brought.select("word", "tf").union(replaced.select("word", -F.col("tf")))
+    changes = signed.groupBy("word").agg(F.sum("tf").alias("change")).where(F.col("change") != 0)
     old_count = F.coalesce("count", F.lit(0))
     changed = materialize(
-        changes.join(table.read(before=run_id), "word", "left").select(
+        changes.join(table.read(before=label), "word", "left").select(
             "word", old_count.alias("old_count"), (old_count + F.col("change")).alias("new_count")
         )
     )
     counts = changed.select("word", F.col("new_count").alias("count"))
     gone = F.col("count") == 0
-    written = table.upsert(counts.where(~gone), run_id, delete=counts.where(gone))
+    written = table.upsert(counts.where(~gone), label, delete=counts.where(gone))
     return JobResult(changed, {"rows_written": written})
 
 

@@ -1,7 +1,8 @@
-"""Read-only questions about paths, on any file system that Spark can reach."""
+"""Paths and small files, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+from contextlib import closing
 from fnmatch import fnmatchcase
 
 from py4j.java_gateway import JavaObject
@@ -42,6 +43,30 @@ def size_in_bytes(spark: SparkSession, pattern: str) -> int:
     return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """The line that `write_small_file` has left at `path`, if any."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text in one piece."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def remove_data_files(spark: SparkSession, written: str) -> int:
+    """Empty a folder that this run has written, but for its marker. Returns the entries removed."""
+    file_system, location = _resolve(spark, written)
+    children = (child.getPath() for child in file_system.listStatus(location))
+    data = [child for child in children if child.getName() != SUCCESS_MARKER]
+    return sum(file_system.delete(child, True) for child in data)
+
+
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths or patterns can be the same, or one can lie inside the other."""
     levels = zip(_levels(spark, first), _levels(spark, second))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linemill.sources import schemas
-from linemill.sources.filesystem import size_in_bytes
+from linemill.sources.filesystem import exists, size_in_bytes
+from linemill.sources.revised import stored_text
 from linemill.sources.text import read_lines, read_located_lines
 from linemill.sources.versioned import cell_table
 
@@ -41,27 +43,45 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def open_lines(
-    spark: SparkSession, path: str, *, located: bool = False, spread: bool = True
+    spark: SparkSession,
+    path: str,
+    *,
+    located: bool = False,
+    spread: bool = True,
+    exact_bytes: bool = False,
 ) -> DataFrame:
-    """The lines of a Parquet line table, a text file or a folder of text files.
+    """The lines of a Parquet line table, a stored text, a text file or a folder of text files.
 
     `file_path`, `line` and `arrived_at` are always there. Ask for `located` lines to be sure of
     `byte_offset` too; for raw text it costs a shuffle. With `spread`, an input so small that most
     cores would get no split is shuffled first, which pays off if its lines are to be taken apart.
+    `exact_bytes` is passed on to `read_lines`.
     """
+    if (text := stored_text(spark, path)).rows.exists():
+        return text.read().drop("update_id")
     if is_parquet(spark, path):
         scan = read_table(spark, path, schemas.LINES)
     elif located:
         return read_located_lines(spark, path)
     else:
-        scan = read_lines(spark, path)
+        scan = read_lines(spark, path, exact_bytes)
     return spread_small_scan(scan, path) if spread else scan
 
 
-def open_cells(spark: SparkSession, path: str) -> DataFrame:
-    """The cells of a versioned table or of plain Parquet."""
+def open_cells(spark: SparkSession, path: str, family: str | None = None) -> DataFrame:
+    """The cells of a versioned table, of plain Parquet, or of the table published under a name.
+
+    With a `family`, only that one's; of a versioned table the others are not even opened.
+    """
     table = cell_table(spark, path)
-    return table.read() if table.exists() else read_table(spark, path, schemas.CELLS)
+    if table.exists():
+        wanted = spark.range(0, 1, numPartitions=1).select(F.lit(family).alias("family"))
+        return table.read(only=None if family is None else wanted)
+    if path.isidentifier() and not exists(spark, path) and spark.catalog.tableExists(path):
+        cells = spark.table(path)
+    else:
+        cells = read_table(spark, path, schemas.CELLS)
+    return cells if family is None else cells.where(F.col("family") == family)
 
 
 def spread_small_scan(scan: DataFrame, path: str) -> DataFrame:

@@ -11,8 +11,9 @@ the files of an earlier Spark write is ever overwritten.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.errors import OutputConflictError
@@ -66,11 +67,15 @@ def check_writable(spark: SparkSession, path: str, mode: str = OVERWRITE) -> Non
         raise OutputConflictError(f"{path} holds something other than an earlier output")
 
 
-def _write(df: DataFrame, path: str, file_format: str, mode: str) -> int:
-    check_writable(df.sparkSession, path, mode)
+def write_with(df: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
+    """Have `save` finish and run a writer of `df`."""
     written = Observation()
     writer = df.observe(written, F.count("*").alias("rows")).write
     # Completeness is read from the marker, so it is needed even where a cluster turns it off.
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.save(path, file_format, mode)
+    save(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True))
     return written.get["rows"]
+
+
+def _write(df: DataFrame, path: str, file_format: str, mode: str) -> int:
+    check_writable(df.sparkSession, path, mode)
+    return write_with(df, lambda writer: writer.save(path, file_format, mode))

@@ -20,13 +20,15 @@ _BYTE_ORDER_MARK_BYTES = 3
 _COMPRESSED_FILE = r"\.(?:gz|bz2|deflate|lz4|snappy|zst)\z"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, exact_bytes: bool = False) -> DataFrame:
     """`(file_path, line, arrived_at)` for a file or a folder, blank lines included.
 
-    A line's arrival is the last change of its file. Nothing is shuffled.
+    A line's arrival is the last change of its file. Nothing is shuffled. With `exact_bytes`, lines
+    in other encodings are left as they are; they can then be compared and written, but not parsed.
     """
+    line = F.col("value") if exact_bytes else F.make_valid_utf8("value")
     return spark.read.text(path, recursiveFileLookup=True).select(
-        _file_path(), F.make_valid_utf8("value").alias("line"), _arrived_at()
+        _file_path(), line.alias("line"), _arrived_at()
     )
 
 

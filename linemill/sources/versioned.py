@@ -2,16 +2,18 @@
 
 Every change is one ordinary Spark write to a new subfolder, `<number>-<kind>-<label>`, and counts
 once that folder has its `_SUCCESS` marker. The label names the unit of work, such as a batch; a
-change whose label is already there is skipped, which makes restarts safe. Nothing is rewritten or
-removed. A table takes one writer at a time.
+change whose label is already there is skipped, which makes restarts safe. Nothing is rewritten, and
+nothing is removed unless a run asks to free what it has itself written and replaced. A table takes
+one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +23,21 @@ from pyspark.sql.types import StructType
 from linemill.errors import LinemillError
 from linemill.operators.cells import CELL_VERSION
 from linemill.sources import schemas
-from linemill.sources.filesystem import child_names, is_complete
-from linemill.sources.outputs import ERROR_IF_EXISTS, write_table
+from linemill.sources.filesystem import (
+    child_names,
+    is_complete,
+    read_small_file,
+    remove_data_files,
+    write_small_file,
+)
+from linemill.sources.layouts import LAYOUTS, Folders, Layout, Plain, Restriction
 
 FULL = "full"
 APPEND = "append"
 MERGE = "merge"
 
+_DEFINITION = "_table.json"
+_NAME = "_name"
 _LABEL = r"[A-Za-z0-9_.-]+"
 _COMMIT_FOLDER = re.compile(rf"(\d+)-({FULL}|{APPEND}|{MERGE})-({_LABEL})")
 
@@ -48,6 +58,7 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._own: list[Commit] = []
 
     def find(self, label: str) -> Commit | None:
         """The finished commit with this label, if any."""
@@ -79,7 +90,20 @@ class CommitLog:
         if self.find(label):
             return 0
         number = 1 + max((attempt.number for attempt in self._attempts()), default=0)
-        return write(Commit(number, kind, label, f"{self.path}/{number:08d}-{kind}-{label}"))
+        commit = Commit(number, kind, label, f"{self.path}/{number:08d}-{kind}-{label}")
+        written = write(commit)
+        self._own.append(commit)
+        return written
+
+    def free_replaced(self) -> int:
+        """Remove the data that was committed through this object and has since been replaced.
+
+        The labels stay on record, and what any other run has written is left alone. Frames that
+        were read before the replacement stop working. Returns the files and folders removed.
+        """
+        needed = self.live()
+        replaced = [commit for commit in self._own if needed and commit < needed[0]]
+        return sum(remove_data_files(self.spark, commit.path) for commit in replaced)
 
     def _attempts(self) -> list[Commit]:
         matches = filter(None, map(_COMMIT_FOLDER.fullmatch, child_names(self.spark, self.path)))
@@ -92,26 +116,40 @@ class VersionedTable:
     An update writes only the rows it changes. Reading drops the rows whose key a later commit has
     put or deleted, and `compact` folds the updates into a new full copy. The methods that write
     return the number of rows written, which is 0 if their label was committed before. A change
-    without a label is always made.
+    without a label is always made. A table keeps the layout with which it was first written.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        layout: Layout = Plain(),
     ) -> None:
         self.spark = spark
         self.log = CommitLog(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self._stored_schema = StructType.fromDDL(f"{schema}, _action string, _commit bigint")
+        self._declared = {
+            "schema": schema,
+            "key": self.key,
+            "layout": [type(layout).__name__, asdict(layout)],
+        }
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> VersionedTable:
         """An existing table, with the schema and key that its writer declared."""
-        commits = CommitLog(spark, path).live()
-        if not commits:
+        if not CommitLog(spark, path).live():
             raise LinemillError(f"no versioned table at {path}")
-        *columns, action, _ = spark.read.parquet(commits[-1].path).schema
-        return cls(spark, path, StructType(columns).toDDL(), action.metadata["key"].split())
+        declared = json.loads(read_small_file(spark, f"{path}/{_DEFINITION}"))
+        return cls(spark, path, declared["schema"], declared["key"])
+
+    def publish(self, name: str) -> None:
+        """Make the current rows a view of the session. Whoever changes the table renews the view."""
+        self.read().createOrReplaceTempView(name)
+        write_small_file(self.spark, f"{self.log.path}/{_NAME}", name)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -121,13 +159,18 @@ class VersionedTable:
         """Whether the change with this label has been committed."""
         return self.log.find(label) is not None
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows or, with `before`, the rows to which that label's change applies."""
+    def read(self, before: str | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The current rows or, with `before`, the rows to which that label's change applies.
+
+        If the table is laid out by a column, `only` limits it to the values that this frame has in
+        that column. Other rows are left out before the commits are merged, and mostly not read.
+        """
         commits = self.log.live(before)
-        rows = self._stored(commits).where(F.col("_action") != "delete")
+        restriction = self._layout().restriction(only) if commits and only is not None else None
+        rows = self._stored(commits, restriction).where(F.col("_action") != "delete")
         merges = [commit for commit in commits[1:] if commit.kind == MERGE]
         if merges:
-            later = self._stored(merges).where(F.col("_action") != "add").alias("later")
+            later = self._stored(merges, restriction).where(F.col("_action") != "add").alias("later")
             outdated = [F.col(f"row.{k}").eqNullSafe(F.col(f"later.{k}")) for k in self.key]
             outdated.append(F.col("row._commit") < F.col("later._commit"))
             rows = rows.alias("row").join(later, outdated, "left_anti")
@@ -183,9 +226,20 @@ class VersionedTable:
                 .withMetadata("_action", {"key": " ".join(self.key)})
                 .withColumn("_commit", F.lit(commit.number).cast("bigint"))
             )
-            return write_table(stored, commit.path, ERROR_IF_EXISTS)
+            return self._layout().write(stored, commit.path)
+
+        if not self.exists():
+            definition = f"{self.log.path}/{_DEFINITION}"
+            write_small_file(self.spark, definition, json.dumps(self._declared))
+        written = self.log.commit(label or uuid.uuid4().hex, kind, write)
+        if name := read_small_file(self.spark, f"{self.log.path}/{_NAME}"):
+            self.read().createOrReplaceTempView(name)
+        return written
 
-        return self.log.commit(label or uuid.uuid4().hex, kind, write)
+    def _layout(self) -> Layout:
+        stored = read_small_file(self.spark, f"{self.log.path}/{_DEFINITION}")
+        kind, arguments = json.loads(stored)["layout"]
+        return LAYOUTS[kind](**arguments)
 
     def _conform(self, rows: DataFrame, schema: StructType | None = None) -> DataFrame:
         """The declared columns with their declared types; those that `rows` lacks are null."""
@@ -199,12 +253,14 @@ class VersionedTable:
             )
         )
 
-    def _stored(self, commits: Sequence[Commit]) -> DataFrame:
+    def _stored(self, commits: Sequence[Commit], only: Restriction | None = None) -> DataFrame:
         if not commits:
             return self._conform(self.spark.range(0).limit(0), self._stored_schema)
-        return self.spark.read.schema(self._stored_schema).parquet(*(c.path for c in commits))
+        rows = self._layout().scan(self.spark, self._stored_schema, [c.path for c in commits])
+        return only(rows) if only else rows
 
 
 def cell_table(spark: SparkSession, path: str) -> VersionedTable:
-    """A versioned table with one row per version of a cell."""
-    return VersionedTable(spark, path, schemas.CELLS, CELL_VERSION)
+    """A versioned table with one row per version of a cell, and a folder per column family."""
+    layout = Folders("family", order=("row_key", "qualifier", "-version"))
+    return VersionedTable(spark, path, schemas.CELLS, CELL_VERSION, layout)

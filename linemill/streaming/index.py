@@ -27,5 +27,5 @@ def stream_index(
     index = StoredIndex(spark, f"{output_path}/index")
     index.build_if_missing(text_path)
     updates = stream_table(spark, updates_path, TEXT_UPDATES, files_per_batch)
-    run_flows([Flow("index", updates, index.apply, compacts=[index.table])], output_path, follow)
+    run_flows([Flow("index", updates, index.apply, compacts=[index.files])], output_path, follow)
     return JobResult(index.read())

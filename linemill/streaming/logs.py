@@ -6,22 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.jobs.base import JobResult, job
-from linemill.jobs.visits import VISIT_KEY, stored_days
+from linemill.jobs.visits import BY_DAY, PLACED_VISITS, VISIT_KEY, unseen_visits, visit_ledger
 from linemill.operators.records import parse_visits
 from linemill.sources.schemas import LINES
 from linemill.sources.versioned import VersionedTable
-from linemill.streaming.runner import (
-    FILES_PER_BATCH,
-    Flow,
-    first_sightings,
-    run_flows,
-    stream_table,
-)
+from linemill.streaming.runner import FILES_PER_BATCH, Flow, run_flows, stream_table
 
 DAY_FIGURES = ("visitors", "hits", "late_hits")
 DAYS = "day date, visitors bigint, hits bigint, late_hits bigint"
 VISITORS = "day date, address string"
-LATE_VISITS = f"file_path string, byte_offset bigint, arrived_at timestamp_ntz, {VISITORS}"
 
 
 @job
@@ -33,11 +26,29 @@ def stream_distinct_lines(
     follow: bool = False,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> JobResult:
-    """Append each non-null line to the table `lines` the first time it is seen, and never again."""
-    table = VersionedTable(spark, f"{output_path}/lines", "line string")
-    lines = stream_table(spark, input_path, LINES, files_per_batch).select("line").dropna()
-    run_flows([Flow("lines", first_sightings(lines), table.append)], output_path, follow)
-    return JobResult(table.read())
+    """Append each non-null line to the table `lines` the first time it is seen, and never again.
+
+    `dropDuplicates` would shuffle every copy of a line to one task, while an aggregation combines
+    them first. A line is new if all its sightings carry one batch time. Should two batches have the
+    same time, the second leaves out what the first has written.
+    """
+    table = VersionedTable(spark, f"{output_path}/lines", "line string, first_seen timestamp")
+    seen = F.col("first_seen")
+
+    def append(lines: DataFrame, batch: str) -> None:
+        now = F.timestamp_micros(F.lit(lines.select(F.unix_micros(seen)).first()[0]))
+        table.append(lines.join(table.read().where(seen == now), "line", "left_anti"), batch)
+
+    new_lines = (
+        stream_table(spark, input_path, LINES, files_per_batch)
+        .select("line", F.current_timestamp().alias("now"))
+        .dropna()
+        .groupBy("line")
+        .agg(F.min("now").alias("first_seen"), F.max("now").alias("last_seen"))
+        .where(seen == F.col("last_seen"))
+    )
+    run_flows([Flow("lines", new_lines, append, compacts=[table])], output_path, follow)
+    return JobResult(table.read().select("line"))
 
 
 @job
@@ -54,17 +65,21 @@ def stream_visitors(
 
     A visit is late if it arrived more than `days_allowed` days after its own day, which does not
     depend on the order of the stream. Late visits go to the table `late` and add no visitor. A line
-    that is delivered twice counts once.
+    that is delivered twice counts once. The stream itself has no state: a batch looks up the places
+    and visitors of the days that it touches.
     """
     days = VersionedTable(spark, f"{output_path}/days", DAYS, key=["day"])
-    visitors = VersionedTable(spark, f"{output_path}/visitors", VISITORS)
-    late_visits = VersionedTable(spark, f"{output_path}/late", LATE_VISITS)
+    visitors = VersionedTable(spark, f"{output_path}/visitors", VISITORS, layout=BY_DAY)
+    ledger = visit_ledger(spark, f"{output_path}/counted")
+    late_visits = VersionedTable(spark, f"{output_path}/late", PLACED_VISITS)
     late = F.datediff(F.col("arrived_at").cast("date"), "day") > days_allowed
 
-    def count_visits(visits: DataFrame, batch: str) -> None:
+    def count_visits(delivered: DataFrame, batch: str) -> None:
+        ledger.append(unseen_visits(delivered, ledger), batch)
+        visits = ledger.written_by(batch)
         late_visits.append(visits.where(late), batch)
         on_time = visits.where(~late).select(*VISIT_KEY).distinct()
-        known = stored_days(visitors, visits)
+        known = visitors.read(only=visits)
         visitors.append(on_time.join(known, list(VISIT_KEY), "left_anti"), batch)
         hits = visits.select("day", F.lit(0), (~late).cast("int"), late.cast("int"))
         newcomers = visitors.written_by(batch).select("day", F.lit(1), F.lit(0), F.lit(0))
@@ -79,6 +94,6 @@ def stream_visitors(
         days.upsert(totals.where("changed"), batch)
 
     arriving = parse_visits(stream_table(spark, input_path, LINES, files_per_batch)).accepted()
-    flow = Flow("days", first_sightings(arriving), count_visits, compacts=[days, visitors])
+    flow = Flow("days", arriving, count_visits, compacts=[days, visitors, ledger])
     run_flows([flow], output_path, follow)
     return JobResult(days.read())

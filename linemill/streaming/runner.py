@@ -6,10 +6,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linemill.sources.filesystem import is_file
+from linemill.sources.revised import RevisedFiles
 from linemill.sources.versioned import VersionedTable
 
 FILES_PER_BATCH = 10_000
@@ -30,7 +30,7 @@ class Flow:
     name: str
     stream: DataFrame
     handle: Callable[[DataFrame, str], object]
-    compacts: Sequence[VersionedTable] = ()
+    compacts: Sequence[VersionedTable | RevisedFiles] = ()
 
 
 def stream_table(
@@ -45,22 +45,6 @@ def stream_table(
     return reader.parquet(path)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once, in the batch that first holds it.
-
-    `dropDuplicates` would shuffle every copy of a row to one task. An aggregation combines copies
-    before the shuffle. A batch emits the rows it touched, and a row is new if its earliest and
-    latest sightings carry the same batch time.
-    """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
 def run_flows(flows: Sequence[Flow], output_path: str, follow: bool = False) -> None:
     """Run flows side by side until their input is used up or, with `follow`, until stopped.
 

@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 from linemill.functions.numbers import quotient
 from linemill.jobs.base import JobResult, job
 from linemill.jobs.cells import DELETE, PUT, split_edits
-from linemill.jobs.students import MEAN_AGE_TABLE, is_name_or_age, mean_age_cell, typed_rows
+from linemill.jobs.students import (
+    INFO_FAMILY,
+    MEAN_AGE_TABLE,
+    is_name_or_age,
+    mean_age_cell,
+    typed_rows,
+)
 from linemill.operators.cells import require_columns, scan_cells
-from linemill.operators.skew import lookup_join
+from linemill.plans.limits import shuffle_partitions
 from linemill.plans.materialize import materialize
 from linemill.sources.inputs import open_cells
+from linemill.sources.layouts import Buckets
 from linemill.sources.schemas import CELL_EDITS
 from linemill.sources.versioned import VersionedTable, cell_table
 from linemill.streaming.runner import FILES_PER_BATCH, Flow, run_flows, stream_table
@@ -23,8 +30,8 @@ class MeanAgeTracker:
 
     A delete removes every version up to its own. So a cell's current value is that of its highest
     put if this lies above its highest delete, and absent otherwise. Those two maxima are all that
-    is kept per cell, and neither depends on the order or repetition of edits. A batch recounts only
-    the rows it touches and adds the difference to the totals.
+    is kept per cell, and neither depends on the order or repetition of edits. The state is laid out
+    by row. A batch fetches and recounts the rows it touches, and adds the difference to the totals.
     """
 
     _KEY = ("row_key", "qualifier")
@@ -36,7 +43,8 @@ class MeanAgeTracker:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._cells = VersionedTable(spark, f"{path}/cells", self._CELLS, self._KEY)
+        by_row = Buckets("row_key", shuffle_partitions(spark))
+        self._cells = VersionedTable(spark, f"{path}/cells", self._CELLS, self._KEY, by_row)
         self._totals = VersionedTable(spark, f"{path}/totals", self._TOTALS)
         self._published = cell_table(spark, f"{path}/{MEAN_AGE_TABLE}")
         self._rejects = VersionedTable(
@@ -47,7 +55,7 @@ class MeanAgeTracker:
     def start_from(self, cells_path: str) -> None:
         """Take the cell table at this path as the initial state, unless there is a state."""
         if not self._cells.exists():
-            stored = open_cells(self._spark, cells_path).where(is_name_or_age())
+            stored = open_cells(self._spark, cells_path, INFO_FAMILY).where(is_name_or_age())
             self._cells.replace(scan_cells(stored))
         if not self._totals.exists():
             self._totals.replace(self._add_up(self._contributions(self._cells.read(), 1)))
@@ -57,10 +65,7 @@ class MeanAgeTracker:
         valid, invalid = split_edits(edits)
         self._rejects.upsert(invalid, batch)
         relevant = valid.where(is_name_or_age())
-        touched = relevant.select("row_key").distinct()
-        before = materialize(
-            lookup_join(self._cells.read(before=batch), touched, ["row_key"], "left_semi")
-        )
+        before = materialize(self._cells.read(before=batch, only=relevant))
         self._cells.upsert(self._merge(before, relevant), batch)
         changes = self._contributions(before, -1).union(
             self._contributions(self._cells.written_by(batch), 1)

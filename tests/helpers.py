@@ -84,10 +84,25 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def assert_matches_sql(df, sql, folder):
+@contextmanager
+def plans_run(spark):
+    """Yields a list that, after the block, holds the final plan of every statement run in it."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def last_id():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    plans, before = [], last_id()
+    yield plans
+    executions = (store.execution(number) for number in range(before + 1, last_id() + 1))
+    plans += [found.get().physicalPlanDescription() for found in executions if found.isDefined()]
+
+
+def assert_matches_sql(df, sql, folder, tables=schemas.TABLES):
     """Names, types and rows must agree; doubles may differ in their last digits."""
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
+        for name in tables:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         expected = connection.sql(sql).to_arrow_table()
     actual = df.toArrow()

@@ -1,13 +1,15 @@
 """Jobs that update stored state are stopped midway and started again."""
 
+import os
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from linemill.errors import LinemillError
-from linemill.jobs import cells, dedup, index, integers, students, visits, words
+from linemill.jobs import cells, dedup, index, integers, students, text_files, visits, words
 from linemill.sources import schemas
+from linemill.sources.revised import stored_text
 from linemill.sources.versioned import VersionedTable, cell_table
 from tests.helpers import (
     NEW_YEAR,
@@ -21,9 +23,6 @@ from tests.helpers import (
 
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 5) for month in (1, 2, 3))
 
-THROUGH_FEBRUARY = "through-2024-02-05T00_00_00.000000"
-THROUGH_MARCH = "through-2024-03-05T00_00_00.000000"
-
 either_moment = pytest.mark.parametrize("after_commit", [False, True], ids=["during", "after"])
 
 
@@ -77,9 +76,10 @@ def test_word_counts_take_an_update_once(spark, tmp_path, text, updates, after_c
     assert bag(stored) == bag([("red", 1), ("fox", 3)])
 
 
-def test_a_stopped_index_merge_leaves_the_old_index(spark, tmp_path, text, updates):
+@pytest.mark.parametrize("dies_at", ["rows", "revisions"])
+def test_a_stopped_index_merge_leaves_the_old_index(spark, tmp_path, text, updates, dies_at):
     path = str(tmp_path / "index")
-    with stopped_at("index", "run"):
+    with stopped_at(dies_at, "run"):
         index.update_index(spark, text, updates, path, "run")
     old = [("red", "D1", 2), ("fox", "D1", 1), ("gone", "D1", 1)]
     assert bag(index.StoredIndex(spark, path).read()) == bag(old)
@@ -87,48 +87,112 @@ def test_a_stopped_index_merge_leaves_the_old_index(spark, tmp_path, text, updat
     assert bag(merged) == bag([("red", "D1", 1), ("fox", "D1", 1), ("fox", "D2", 2)])
 
 
-@either_moment
-def test_sorted_output_takes_new_values_once(spark, tmp_path, after_commit):
-    rows = line_rows(["5", "1"], "/n/1", JANUARY) + line_rows(["1", "3"], "/n/2", MARCH)
-    arguments = (spark, write_parquet(tmp_path / "numbers.parquet", rows), tmp_path / "sorted")
-    old = integers.merge_sorted_integers(*arguments, "old", before="2024-03-01").report["current"]
-    with stopped_at("sorted", "new", after_commit):
-        integers.merge_sorted_integers(*arguments, "new", since="2024-03-01")
-    assert written_lines(old) == ["1\t1", "5\t2"]
-    merged = integers.merge_sorted_integers(*arguments, "new", since="2024-03-01")
-    assert written_lines(merged.report["current"]) == ["1\t1", "1\t2", "3\t3", "5\t4"]
-    assert merged.rows.collect() == [(1, 1, 1), (1, 2, None), (3, 3, None), (5, 4, 2)]
-
-
-def test_the_visit_load_resumes_at_the_unfinished_month(spark, tmp_path, logs):
-    with stopped_at("visits", THROUGH_FEBRUARY):
+def test_updates_may_be_resent_and_spread_over_runs(spark, tmp_path, text):
+    counts, current = str(tmp_path / "counts"), str(tmp_path / "current")
+    first = (2, "/t/old/D1", "red fox", FEBRUARY, MARCH)
+    runs = {
+        "first": [first],
+        "resent": [first, (3, "/t/D1", None, MARCH, MARCH)],
+        "older": [(4, "/t/D1", "revived", JANUARY, MARCH), (1, "/t/old/D1", "fox\n", MARCH, MARCH)],
+    }
+    for run_id, rows in runs.items():
+        path = write_parquet(tmp_path / f"{run_id}.parquet", rows, schemas.TEXT_UPDATES)
+        if run_id == "first":
+            with stopped_at("counts", run_id):
+                words.update_word_counts(spark, text, path, counts, run_id)
+        else:
+            words.update_word_counts(spark, text, path, counts, run_id)
+        text_files.update_text(spark, text, path, current, run_id)
+        stored_text(spark, current).compact(min_commits=3)
+    assert VersionedTable.open(spark, counts).read().collect() == [("fox", 1)]
+    assert words.count_words(spark, current, tmp_path / "fresh").rows.collect() == [("fox", 1)]
+
+
+@pytest.fixture
+def sorted_output(spark, tmp_path):
+    integers.sort_integers(spark, write_files(tmp_path / "old", {"1": [5, 1]}), tmp_path / "sorted")
+    return spark, write_files(tmp_path / "new", {"2": [3, 1]}), tmp_path / "sorted", "new"
+
+
+@pytest.mark.parametrize(
+    "label, after_commit", [("new", False), ("new", True), ("new.published", False)]
+)
+def test_a_sorted_output_takes_new_values_once(tmp_path, sorted_output, label, after_commit):
+    with stopped_at("sorted_recovery", label, after_commit):
+        integers.merge_sorted_integers(*sorted_output)
+    if label == "new":
+        assert written_lines(tmp_path / "sorted") == ["1\t1", "5\t2"]
+    else:
+        (tmp_path / "sorted" / "_SUCCESS").unlink()
+    for _ in range(2):
+        merged = integers.merge_sorted_integers(*sorted_output)
+        assert written_lines(tmp_path / "sorted") == ["1\t1", "1\t2", "3\t3", "5\t4"]
+        assert merged.rows.collect() == [(1, 1, 1), (1, 2, None), (3, 3, None), (5, 4, 2)]
+
+
+def test_nothing_is_merged_into_an_unfinished_sort(tmp_path, sorted_output):
+    (tmp_path / "sorted" / "_SUCCESS").unlink()
+    with pytest.raises(LinemillError, match="unfinished"):
+        integers.merge_sorted_integers(*sorted_output)
+
+
+@pytest.mark.parametrize("dies_at", ["loaded", "visits"])
+def test_the_visit_load_resumes_at_the_unfinished_month(spark, tmp_path, logs, dies_at):
+    with stopped_at(dies_at, "2024-02.1"):
         visits.load_visits(spark, logs, tmp_path / "visits")
     result = visits.load_visits(spark, logs, tmp_path / "visits")
-    assert result.report["rows_upserted"] == {THROUGH_FEBRUARY: 2, THROUGH_MARCH: 1}
+    assert result.report["rows_upserted"] == {"2024-02.1": 2, "2024-03.1": 1}
     expected = [(date(2024, 1, 2), "a", 3, JANUARY), (date(2024, 2, 1), "b", 1, FEBRUARY)]
     assert bag(result.rows) == bag(expected)
     rejected = VersionedTable.open(spark, str(tmp_path / "visits_quarantine")).read()
     assert rejected.collect() == [("/l/2", 200, "nonsense", "wrong_token_count")]
 
 
-def test_a_month_that_was_loaded_early_is_continued(spark, tmp_path):
-    for day in (5, 20):
-        rows = line_rows(["2024-1-2 a"], f"/l/{day}", datetime(2024, 1, day))
-        write_parquet(tmp_path / "logs" / f"{day}.parquet", rows)
-        result = visits.load_visits(spark, tmp_path / "logs", tmp_path / "visits")
-    assert result.rows.collect() == [(date(2024, 1, 2), "a", 2, JANUARY)]
+def test_later_files_are_loaded_whatever_their_arrival_time(spark, tmp_path):
+    for number, day in enumerate([9, 9, 5, 20]):
+        rows = line_rows(["2024-1-2 a", f"line {number}"], f"/l/{number}", datetime(2024, 1, day))
+        write_parquet(tmp_path / "logs" / f"{number}.parquet", rows)
+        loaded = visits.load_visits(spark, tmp_path / "logs", tmp_path / "visits")
+        seen = dedup.deduplicate_deliveries(spark, tmp_path / "logs", tmp_path / "seen")
+    assert loaded.rows.collect() == [(date(2024, 1, 2), "a", 4, JANUARY)]
+    assert seen.rows.count() == 5
+
+
+def test_appending_to_a_raw_log_counts_only_the_new_line(spark, tmp_path):
+    lines = ["2024-1-2 a", "2024-1-2 b"]
+    for written in (1, 2):
+        logs = write_files(tmp_path / "logs", {"gate.log": lines[:written]})
+        os.utime(f"{logs}/gate.log", (0, written * 10**8))
+        loaded = visits.load_visits(spark, logs, tmp_path / "visits").rows
+    assert bag(loaded.select("address", "hits")) == bag([("a", 1), ("b", 1)])
 
 
 def test_deliveries_are_deduplicated_once(spark, tmp_path, logs):
     arguments = (spark, logs, tmp_path / "seen")
-    with stopped_at("seen", THROUGH_FEBRUARY):
+    with stopped_at("seen", "2024-02.1"):
         dedup.deduplicate_deliveries(*arguments)
     resumed = dedup.deduplicate_deliveries(*arguments)
-    assert resumed.report["rows_appended"] == {THROUGH_FEBRUARY: 3, THROUGH_MARCH: 0}
+    assert resumed.report["rows_appended"] == {"2024-02.1": 3}
     again = dedup.deduplicate_deliveries(*arguments)
     assert (again.report["rows_appended"], again.rows.count()) == ({}, 4)
 
 
+def test_a_delete_also_covers_the_puts_of_later_runs(spark, tmp_path, stored_cells):
+    rows, table = stored_cells
+    cell = ("s1", "result", "average")
+    runs = {
+        "delete": [(1, "delete", *cell, 9, None, NEW_YEAR)],
+        "puts": [(n, "put", *cell, version, "x", NEW_YEAR) for n, version in [(2, 5), (3, 10)]],
+    }
+    for run_id, edits in runs.items():
+        path = write_parquet(tmp_path / f"{run_id}.parquet", edits, schemas.CELL_EDITS)
+        cells.merge_cell_edits(spark, path, table.log.path, run_id)
+    assert bag(table.read()) == bag([rows[0], (*cell, 10, "x")])
+
+    cells.import_cells(spark, tmp_path / "cells.parquet", table.log.path)
+    assert cells.merge_cell_edits(spark, path, table.log.path, "afresh").rows.count() == 5
+
+
 def test_cell_edits_are_merged_in_one_step(spark, tmp_path, stored_cells):
     rows, table = stored_cells
     edits = [

@@ -83,17 +83,19 @@ def test_mean_scores_quarantine_each_bad_line_once(spark, interrupted, awkward_d
     assert bag(VersionedTable.open(spark, f"{output}/quarantine").read()) == bag(bad)
 
 
-def test_the_index_ignores_the_order_of_updates(interrupted, awkward_dir):
-    postings = interrupted(stream_index, "text_updates", "index", initial="text_lines")
+@pytest.mark.parametrize("dies_at", ["rows", "revisions"])
+def test_the_index_ignores_the_order_of_updates(interrupted, awkward_dir, dies_at):
+    postings = interrupted(stream_index, "text_updates", dies_at, initial="text_lines")
     assert_matches_sql(postings, index.UPDATED_TERM_FREQUENCIES_SQL, awkward_dir)
 
 
-@pytest.mark.parametrize("dies_at", ["visitors", "days"])
+@pytest.mark.parametrize("dies_at", ["counted", "visitors", "days"])
 def test_daily_visitors_set_late_visits_aside(spark, interrupted, awkward_dir, output, dies_at):
     days = interrupted(stream_visitors, "visit_lines", dies_at, after_commit=True)
     assert_matches_sql(days, visits.ON_TIME_VISITORS_SQL, awkward_dir)
     late = VersionedTable.open(spark, f"{output}/late").read()
     assert late.count() == sum(day.late_hits for day in days.collect()) > 0
+    assert not list(Path(output).glob("checkpoints/*/state"))
 
 
 @pytest.mark.parametrize("dies_at", ["cells", "totals"])

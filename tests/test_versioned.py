@@ -1,7 +1,10 @@
+from pathlib import Path
+
 import pytest
 
+from linemill.sources.layouts import Buckets, Folders, Plain
 from linemill.sources.versioned import VersionedTable
-from tests.helpers import bag, frame, stopped_at
+from tests.helpers import bag, frame, plan_of, stopped_at
 
 SCHEMA = "key string, value int"
 
@@ -11,9 +14,10 @@ def rows(spark):
     return lambda *pairs: frame(spark, pairs, SCHEMA)
 
 
-@pytest.fixture
-def table(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path / "table"), SCHEMA, key=["key"])
+@pytest.fixture(params=[Plain(), Folders("key"), Buckets("key", 3)], ids=lambda x: type(x).__name__)
+def table(spark, tmp_path, request):
+    path = str(tmp_path / "it's 100% odd" / "table")
+    return VersionedTable(spark, path, SCHEMA, key=["key"], layout=request.param)
 
 
 def test_a_new_table_is_empty_but_typed(table):
@@ -61,3 +65,53 @@ def test_a_stopped_commit_is_invisible_until_it_is_redone(table, rows):
 def test_a_label_cannot_leave_the_table(table, rows):
     with pytest.raises(ValueError, match="label"):
         table.append(rows(), "../elsewhere")
+
+
+def test_only_the_wanted_folders_are_opened(spark, tmp_path, rows):
+    keys = ["info", "Info", "", None, "a/b=c", "漢" * 200]
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], Folders("key"))
+    table.replace(rows(*((key, 1) for key in [*keys, "other"])))
+    table.upsert(rows(("info", 2), ("other", 2)))
+    # Made-up damage for the test: opening any of these files would fail.
+    for file in tmp_path.glob("*/part=other_*/*.parquet"):
+        file.write_bytes(b"not Parquet")
+    for key in keys:
+        wanted = VersionedTable.open(spark, str(tmp_path)).read(only=rows((key, 0)))
+        assert wanted.collect() == [(key, 2 if key == "info" else 1)]
+
+
+@pytest.mark.parametrize("touched", [1, 2000])
+def test_a_batch_meets_a_bucketed_table_without_shuffling_it(spark, tmp_path, as_if_large, touched):
+    numbers = spark.range(3000).selectExpr("string(id) AS key", "1 AS value")
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, layout=Buckets("key", 4))
+    for half in numbers.randomSplit([1.0, 1.0], seed=1):
+        table.append(half)
+    batch = spark.range(touched).selectExpr("string(id) AS key")
+    matched = batch.join(table.read(only=batch), "key")
+    assert len(matched.collect()) == touched
+    final = plan_of(matched).partition("== Initial Plan")[0].splitlines()
+    above, depth = [], None
+    for line in reversed(final):
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if "FileScan" in line or depth is not None and indent < depth:
+            above, depth = [*above, line], indent
+    assert "Bucketed: true" in above[0] and not [line for line in above if "Exchange" in line]
+    assert ("SelectedBucketsCount: 1 out of 4" in above[0]) == (touched == 1)
+
+
+def test_a_published_name_follows_every_writer(spark, table, rows):
+    table.replace(rows(("old", 1)))
+    table.publish("published")
+    VersionedTable.open(spark, table.log.path).replace(rows(("new", 2)))
+    assert spark.sql("SELECT * FROM published").collect() == [("new", 2)]
+
+
+def test_a_run_frees_only_its_own_replaced_commits(spark, table, rows):
+    table.replace(rows(("earlier run", 1)), "foreign")
+    own = VersionedTable.open(spark, table.log.path)
+    own.replace(rows(("replaced", 1)), "first")
+    own.replace(rows(("current", 1)), "second")
+    assert own.log.free_replaced() > 0 and own.log.free_replaced() == 0
+    assert [path.name for path in Path(own.log.find("first").path).glob("[!.]*")] == ["_SUCCESS"]
+    assert [own.written_by(label).count() for label in own.log.labels()] == [1, 0, 1]
+    assert own.read().collect() == [("current", 1)]
