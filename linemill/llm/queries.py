@@ -1,10 +1,13 @@
 """Each corpus operator as a ready-made query on a data folder, with its usual settings.
 
-The queries report digests in place of texts and token lists, so that two runs can be compared.
+The queries report digests in place of texts and token lists, so that two runs can be compared. Where
+plain SQL can state a result, a constant beside the query does so in DuckDB's dialect, for the tests.
 """
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +56,13 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.mark_duplicates(load_documents(spark, folder))
 
 
+EXACT_DUPLICATES_SQL = """
+SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
+       doc_id = keep_id AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW equal AS (PARTITION BY coalesce(text, ''))
+"""
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 20-word passages that started earlier."""
     cleaned = substring_dedup.remove_repeated_passages(load_documents(spark, folder))
@@ -61,6 +71,28 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
+KEPT_WORDS_SQL = r"""
+WITH docs AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS w FROM documents
+),
+words AS (SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM docs),
+windows AS (
+    SELECT doc_id, i, string_agg(word, ' ') OVER ahead AS passage FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 20
+),
+repeats AS (FROM windows QUALIFY row_number() OVER (PARTITION BY passage ORDER BY doc_id, i) > 1),
+kept AS (
+    SELECT doc_id, count(*) AS n, string_agg(word, ' ' ORDER BY i) AS text FROM words
+    ANTI JOIN (SELECT doc_id, unnest(range(i, i + 20)) AS i FROM repeats) USING (doc_id, i)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(w) AS n_words, len(w) - coalesce(n, 0) AS n_removed,
+       sha256(coalesce(text, '')) AS kept_sha256
+FROM docs LEFT JOIN kept USING (doc_id)
+"""
+
+
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 50-byte strings of earlier documents."""
     return suffix_dedup.remove_repeated_bytes(load_documents(spark, folder)).select(
@@ -85,6 +117,39 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+_WORDS = rf"""regexp_extract_all(
+    translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+)"""
+
+BENCHMARK_HITS_SQL = f"""
+WITH docs AS (SELECT doc_id, {_WORDS} AS w FROM documents),
+items AS (SELECT item_id::VARCHAR AS item, {_WORDS} AS w, least(len(w), 10) AS n FROM benchmark),
+windows AS (
+    SELECT item, array_to_string(w[i:i + n - 1], ' ') AS phrase
+    FROM (SELECT *, unnest(range(1, len(w) - n + 2)) AS i FROM items WHERE n > 0)
+),
+ahead AS (
+    SELECT doc_id, i,
+           list(word) OVER (PARTITION BY doc_id ORDER BY i ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING)
+               AS w
+    FROM (SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM docs)
+),
+stretches AS (
+    SELECT doc_id, i, n, array_to_string(w[:n], ' ') AS phrase
+    FROM ahead JOIN (SELECT DISTINCT n FROM items) ON n <= len(w)
+),
+hits AS (
+    SELECT doc_id, count(DISTINCT place) AS n, list_sort(list(DISTINCT item)) AS found
+    FROM (SELECT *, unnest(range(i, i + n)) AS place FROM stretches JOIN windows USING (phrase))
+    GROUP BY doc_id
+)
+SELECT doc_id, len(w) AS n_words, coalesce(n, 0) AS n_hit, coalesce(len(found), 0) AS n_items,
+       sha256(coalesce(array_to_string(found, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id)
+"""
+
+
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that every document names (`base_labels`) or names or declares (`labels`)."""
     named = F.sort_array(F.array_distinct("mentions.label"))

@@ -20,7 +20,8 @@ def documents(spark, rows, partitions=3):
 
 
 def with_clashing_columns(docs):
-    return docs.selectExpr("*", *(f"'extra' AS `{name}`" for name in CLASHING_COLUMNS))
+    extra = [name for name in CLASHING_COLUMNS if name not in docs.columns]
+    return docs.selectExpr("*", *(f"'extra' AS `{name}`" for name in extra))
 
 
 def letter_words(text):

@@ -1,13 +1,15 @@
 """Passage and byte-string removal, against brute force."""
 
 import re
+from hashlib import sha256
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linemill.llm import repeats
+from linemill.llm import queries, repeats
 from linemill.llm.substring_dedup import remove_repeated_passages, rolling_hashes
 from linemill.llm.suffix_array import common_prefixes, merge_order, suffix_array
 from linemill.llm.suffix_dedup import remove_repeated_bytes
@@ -115,6 +117,15 @@ def test_byte_strings_match_brute_force(spark, length, shard_bytes):
     assert found_bytes(result) == bytes_by_brute_force(rows, length)
 
 
+def test_the_byte_query_on_the_sample(spark, data_dir):
+    table = pq.read_table(data_dir / "sf0.001" / "documents.parquet").to_pydict()
+    expected = bytes_by_brute_force(zip(table["doc_id"], table["text"]), 50).items()
+    assert bag(queries.repeated_bytes(spark, str(data_dir / "sf0.001"))) == bag(
+        (doc_id, size, removed, len(spans), sha256(kept).hexdigest())
+        for doc_id, (size, removed, spans, kept) in expected
+    )
+
+
 def test_a_string_repeated_within_one_document_goes_only_if_an_earlier_one_has_it(spark):
     own, copied = prose(1, 30), prose(2, 30)
     rows = [(1, copied), (2, f"{own}|{own}|{copied}/{copied}")]
