@@ -76,6 +76,7 @@ COMMANDS = (
     query,
     compact_table,
     text_files.ingest_text,
+    text_files.update_text,
     text_files.sort_text_lines,
     validation.validate_inputs,
     words.count_words,
@@ -93,6 +94,7 @@ COMMANDS = (
     scores.load_scores,
     integers.sort_integers,
     integers.merge_sorted_integers,
+    integers.check_sort_order,
     pairs.sort_pairs_as_text,
     pairs.report_pairs,
     dedup.deduplicate_lines,
@@ -102,8 +104,10 @@ COMMANDS = (
     visits.load_visits,
     visits.sketch_visitors,
     code.count_identifiers,
+    code.recount_identifiers_monthly,
     code.store_identifier_mentions,
     cells.import_cells,
+    cells.load_sorted_cells,
     cells.merge_cell_edits,
     cells.trim_cell_versions,
     cells.export_cells,

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linemill.jobs import cells
-from linemill.jobs.students import INFO_FAMILY
+from linemill.jobs.code import COUNT_TABLE, count_identifiers
+from linemill.jobs.students import INFO_FAMILY, MEAN_AGE_TABLE, STUDENT_TABLE, average_student_age
 from linemill.operators.cells import scan_cells
 from linemill.plans.workspace import scratch_path
 from linemill.queries import sql
 from linemill.sources.inputs import load_table, table_path
+from linemill.sources.versioned import cell_table
 
 # 1 July 2023, in milliseconds since 1970.
 LAST_EXPORT = 1_688_169_600_000
@@ -109,6 +111,45 @@ FROM marked GROUP BY family, qualifier
 """
 
 
+def cell_table_bulk_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cells as they are loaded into a table in key order, with each family stored apart."""
+    source, output = table_path(sf_dir, "student_cells"), scratch_path(spark, "students")
+    return cells.load_sorted_cells(spark, source, output).rows
+
+
+CELLS_IN_KEY_ORDER_SQL = """
+SELECT family,
+       row_number() OVER (PARTITION BY family ORDER BY row_key, qualifier, version DESC) AS position,
+       row_key, qualifier, version, value
+FROM student_cells
+"""
+
+
+def cell_table_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the student table and both result tables hold, once they are published under names."""
+    counts, mean_age = scratch_path(spark, COUNT_TABLE), scratch_path(spark, MEAN_AGE_TABLE)
+    paths = {STUDENT_TABLE: _stored_copy(spark, sf_dir), COUNT_TABLE: counts, MEAN_AGE_TABLE: mean_age}
+    for name, path in paths.items():
+        cell_table(spark, path).publish(name)
+    count_identifiers(spark, table_path(sf_dir, "source_lines"), counts)
+    average_student_age(spark, STUDENT_TABLE, mean_age)
+    return cells.list_tables(spark, list(paths))
+
+
+PUBLISHED_FAMILIES_SQL = f"""
+WITH {sql.IDENTIFIERS}, {sql.student_rows()},
+published AS (
+    SELECT 'Student' AS table_name, {_CELL} FROM student_cells
+    UNION ALL SELECT DISTINCT 'wordcount', word, 'result', '' FROM identifiers
+    UNION ALL SELECT DISTINCT 'StudentAge', 'student_avgage', 'avg_age', '' FROM students
+)
+SELECT table_name, family, count(DISTINCT row_key) AS row_keys,
+       count(DISTINCT (row_key, qualifier)) AS cells, count(*) AS versions,
+       min(row_key) AS first_key, max(row_key) AS last_key
+FROM published GROUP BY table_name, family
+"""
+
+
 def _stored_copy(spark: SparkSession, sf_dir: str) -> str:
     path = scratch_path(spark, "students")
     cells.import_cells(spark, table_path(sf_dir, "student_cells"), path)

@@ -204,3 +204,19 @@ SELECT * FROM reached WHERE distance > 0
 
 def _class_graph(spark: SparkSession, sf_dir: str) -> Graph:
     return code.class_graph(load_lines(spark, sf_dir, "source_lines"))
+
+
+def table_storage_reclaim(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The monthly rebuilds of the identifier counts, and how much of each is still stored."""
+    source, output = table_path(sf_dir, "source_lines"), scratch_path(spark, code.COUNT_TABLE)
+    return code.recount_identifiers_monthly(spark, source, output).rows
+
+
+MONTHLY_LOADS_SQL = f"""
+WITH {sql.IDENTIFIERS},
+months AS (SELECT DISTINCT date_trunc('month', arrived_at)::DATE AS load_month FROM source_lines)
+SELECT load_month, count(DISTINCT word) AS cells_written, count(word) AS mentions,
+       if(load_month = max(load_month) OVER (), count(DISTINCT word), 0) AS cells_left
+FROM months LEFT JOIN identifiers ON date_trunc('month', arrived_at) <= load_month
+GROUP BY load_month
+"""

@@ -80,3 +80,23 @@ FROM (
 def approx_sort_boundaries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated cut values that split the integers into 64 ranges of nearly equal size."""
     return integers.estimate_boundaries(parsed_integers(spark, sf_dir))
+
+
+def sort_order_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each file's count and sum, and where its integers fall below the one before."""
+    output = scratch_path(spark, "order")
+    return integers.check_sort_order(spark, table_path(sf_dir, "number_lines"), output).rows
+
+
+DESCENTS_SQL = f"""
+WITH {sql.INTEGERS},
+steps AS (
+    SELECT *, value < lag(value) OVER w AS falls, file_path = lag(file_path) OVER w AS within
+    FROM integers WINDOW w AS (ORDER BY file_path, byte_offset)
+)
+SELECT file_path, count(value) AS value_count, coalesce(sum(value), 0)::BIGINT AS value_sum,
+       count(*) FILTER (falls) AS descents, min(byte_offset) FILTER (falls) AS first_descent,
+       count(*) FILTER (falls AND within) = 0 AS sorted_within
+FROM (SELECT DISTINCT file_path FROM number_lines) LEFT JOIN steps USING (file_path)
+GROUP BY file_path
+"""

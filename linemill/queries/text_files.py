@@ -31,6 +31,24 @@ FROM lines
 """
 
 
+def corpus_current_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lines of the corpus after the file updates have been applied to a stored copy."""
+    text, updates = table_path(sf_dir, "text_lines"), table_path(sf_dir, "text_updates")
+    current = text_files.update_text(spark, text, updates, scratch_path(spark, "text"), "updates")
+    return current.rows.drop("arrived_at")
+
+
+CURRENT_LINES_SQL = f"""
+WITH latest AS (
+    FROM text_updates
+    QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY changed_at DESC, update_id DESC) = 1
+)
+SELECT file_path, byte_offset, line, update_id FROM latest JOIN ({INGESTED_LINES_SQL}) USING (update_id)
+UNION ALL
+SELECT file_path, byte_offset, line, NULL FROM text_lines ANTI JOIN text_updates USING (file_path)
+"""
+
+
 def text_line_sort(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All lines of the corpus, numbered in the order of their text."""
     output = scratch_path(spark, "sorted_lines")

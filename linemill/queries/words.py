@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linemill.jobs import words
-from linemill.operators.tokens import tokenize
+from linemill.operators.tokens import tokenize, word_count
 from linemill.plans.workspace import scratch_path
 from linemill.queries import sql
 from linemill.sources.inputs import load_lines, table_path
@@ -111,3 +111,28 @@ RUNNING_COUNTS_SQL = f"""
 WITH {sql.WORDS}
 SELECT word, count(*) AS count, max(arrived_at) AS last_seen FROM words GROUP BY word
 """
+
+
+def spelling_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each word, the commonest more frequent word that is one edit away."""
+    return words.suggest_spellings(word_count(load_lines(spark, sf_dir, "text_lines")))
+
+
+SUGGESTIONS_SQL = f"""
+WITH {sql.WORDS},
+counts AS (SELECT word, count(*) AS count FROM words GROUP BY word),
+shortened AS (
+    SELECT word, place, word[:place - 1] || word[place + 1:] AS rest
+    FROM (SELECT word, unnest(range(1, length(word) + 1)) AS place FROM counts)
+),
+neighbours AS (
+    SELECT a.word, b.word AS suggestion FROM shortened a JOIN shortened b USING (place, rest)
+    UNION ALL SELECT word, rest FROM shortened
+    UNION ALL SELECT rest, word FROM shortened
+)
+SELECT n.word, own.count, suggestion, other.count AS suggestion_count
+FROM neighbours n
+JOIN counts own ON own.word = n.word JOIN counts other ON other.word = n.suggestion
+WHERE other.count > own.count
+QUALIFY row_number() OVER (PARTITION BY n.word ORDER BY other.count DESC, suggestion) = 1
+"""

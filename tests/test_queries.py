@@ -3,6 +3,7 @@
 import pytest
 
 from linemill.cli import available_queries
+from linemill.plans.materialize import materialize
 from linemill.queries import (
     cells,
     code,
@@ -17,7 +18,7 @@ from linemill.queries import (
     visits,
     words,
 )
-from tests.helpers import assert_matches_sql, plan_of, settings
+from tests.helpers import assert_matches_sql, plans_run, settings
 
 QUERIES_WITH_SQL = [
     (words.word_tokens, words.WORD_TOKENS_SQL),
@@ -27,6 +28,7 @@ QUERIES_WITH_SQL = [
     (words.next_word_frequencies, words.NEXT_WORDS_SQL),
     (words.word_cooccurrence, words.COOCCURRING_WORDS_SQL),
     (words.approx_frequent_words, words.FREQUENT_WORDS_SQL),
+    (words.spelling_suggestions, words.SUGGESTIONS_SQL),
     (words.stream_word_count, words.RUNNING_COUNTS_SQL),
     (index.inverted_index_job, index.POSTING_LISTS_SQL),
     (index.term_frequency_table, index.TERM_FREQUENCIES_SQL),
@@ -41,6 +43,7 @@ QUERIES_WITH_SQL = [
     (search.document_keywords, search.KEYWORDS_SQL),
     (search.related_documents, search.RELATED_DOCUMENTS_SQL),
     (text_files.text_folder_ingest, text_files.INGESTED_LINES_SQL),
+    (text_files.corpus_current_text, text_files.CURRENT_LINES_SQL),
     (text_files.text_line_sort, text_files.SORTED_LINES_SQL),
     (text_files.rejected_lines_report, text_files.REJECTED_LINES_SQL),
     (scores.score_average_job, scores.MEAN_SCORES_SQL),
@@ -54,6 +57,7 @@ QUERIES_WITH_SQL = [
     (integers.integer_sort_job, integers.SORTED_INTEGERS_SQL),
     (integers.integer_percentiles, integers.PERCENTILES_SQL),
     (integers.integer_runs, integers.CONSECUTIVE_RUNS_SQL),
+    (integers.sort_order_validation, integers.DESCENTS_SQL),
     (integers.sorted_output_merge, integers.MERGED_INTEGERS_SQL),
     (pairs.parsed_first_pairs, pairs.FIRST_PAIRS_SQL),
     (pairs.parsed_last_pairs, pairs.LAST_PAIRS_SQL),
@@ -78,6 +82,8 @@ QUERIES_WITH_SQL = [
     (cells.cell_value_history, cells.VALUE_HISTORY_SQL),
     (cells.cell_version_retention, cells.RETAINED_VERSIONS_SQL),
     (cells.cell_text_export, cells.EXPORTED_LINES_SQL),
+    (cells.cell_table_bulk_load, cells.CELLS_IN_KEY_ORDER_SQL),
+    (cells.cell_table_catalog, cells.PUBLISHED_FAMILIES_SQL),
     (cells.cell_column_profile, cells.COLUMN_PROFILE_SQL),
     (students.student_rows, students.STUDENT_ROWS_SQL),
     (students.complete_students, students.COMPLETE_STUDENTS_SQL),
@@ -90,6 +96,7 @@ QUERIES_WITH_SQL = [
     (code.code_tokens, code.CODE_TOKENS_SQL),
     (code.capitalised_tokens, code.CAPITALISED_TOKENS_SQL),
     (code.identifier_count_job, code.IDENTIFIER_CELLS_SQL),
+    (code.table_storage_reclaim, code.MONTHLY_LOADS_SQL),
     (code.stream_identifier_cells, code.IDENTIFIER_CELLS_SQL),
     (code.identifier_cross_reference, code.IDENTIFIER_MENTIONS_SQL),
     (code.top_identifiers_per_folder, code.TOP_IDENTIFIERS_SQL),
@@ -121,6 +128,10 @@ every_query = pytest.mark.parametrize(
 )
 
 
+def unwanted_in(plans):
+    return [name for name in UNWANTED_OPERATORS if any(name in plan for plan in plans)]
+
+
 def test_no_query_goes_untested():
     with_sql = {query.__name__ for query, _ in QUERIES_WITH_SQL}
     assert with_sql | QUERIES_WITHOUT_SQL == set(available_queries())
@@ -129,9 +140,15 @@ def test_no_query_goes_untested():
 @every_query
 def test_sample_data(spark, data_dir, query, sql):
     folder = str(data_dir / "sf0.001")
-    result = query(spark, folder)
-    assert_matches_sql(result, sql, folder)
-    assert not [name for name in UNWANTED_OPERATORS if name in plan_of(result)]
+    with plans_run(spark) as plans:
+        assert_matches_sql(query(spark, folder), sql, folder)
+    assert not unwanted_in(plans)
+
+
+def test_the_plan_check_sees_what_ran_before_a_checkpoint(spark):
+    with plans_run(spark) as plans:
+        materialize(spark.range(3).crossJoin(spark.range(2).toDF("other"))).collect()
+    assert unwanted_in(plans) == ["BroadcastNestedLoopJoin"]
 
 
 @every_query
