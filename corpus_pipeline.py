@@ -1,9 +1,10 @@
 """From raw documents to token ids: drop abuse, copies, near copies and benchmark text, then encode.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder with the labels and the
-benchmark. The first four return the rows that they keep, unchanged and with all their columns. A null
-text counts as empty, so of all null, empty and blank texts one reaches the end. Repeated rows are
-copies like any other, a row without an id loses against its copies, and no documents give no rows.
+benchmark. The first four return the rows that they keep, unchanged and with all their columns. A
+null text counts as empty, so of all null, empty and blank texts one reaches the end. Repeated rows
+are copies like any other, a row without an id loses against its copies, and no documents give no
+rows.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that has 10 words in a row of a benchmark item, or a whole shorter one."""
+    """Drop every document with 10 words in a row of a benchmark item, or a whole shorter one."""
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
@@ -55,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents; each result is stored as Parquet and read again."""
+    """Apply all stages to the folder's documents, storing each result as Parquet for the next."""
     path = table_path(sf_dir, "documents")
     docs = spread_small_scan(spark.read.parquet(path), path)
     for _, stage in STAGES:

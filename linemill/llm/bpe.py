@@ -1,8 +1,8 @@
 """Encode texts as byte-level BPE token ids, and decode them again. Neither needs a shuffle.
 
-A pattern cuts each text into pieces, which are encoded separately by a `PrefixTable`. A task encodes
-each distinct piece once. It takes new pieces in sorted order, so that each is an append to a prefix
-of the one before and the table's entries for that prefix are used again.
+A pattern cuts each text into pieces, which are encoded separately by a `PrefixTable`. A task
+encodes each distinct piece once. It takes new pieces in sorted order, so that each is an append to
+a prefix of the one before and the table's entries for that prefix are used again.
 """
 
 from __future__ import annotations

@@ -61,7 +61,8 @@ def join_by_number(rows: DataFrame, findings: Measured, how: str) -> DataFrame:
 
 def rows_except(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """The input rows behind `numbered` rows, without those whose number is in `dropped`."""
-    return join_by_number(rows, store_measured(dropped.select("number")), "left_anti").select("row.*")
+    numbers = store_measured(dropped.select("number"))
+    return join_by_number(rows, numbers, "left_anti").select("row.*")
 
 
 def store(df: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def store_measured(df: DataFrame, **figures: Column) -> Measured:
 
 @contextmanager
 def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a write's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark free a write's shuffle files when it ends, not at a later garbage collection."""
     before = spark.conf.get(_FREE_SHUFFLE_FILES)
     spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:

@@ -163,7 +163,7 @@ def drop_contaminated(
 
 @dataclass(frozen=True)
 class _Windows:
-    """Window `i` belongs to `item_ids[i]` and is `lengths[i]` of the `words` from `starts[i]` on."""
+    """Window `i` is part of item `item_ids[i]`: `lengths[i]` of the `words`, from `starts[i]`."""
 
     item_ids: pa.Array
     starts: np.ndarray

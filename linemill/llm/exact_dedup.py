@@ -100,10 +100,11 @@ def grow_directory(loads: Sequence[int], capacity: float) -> list[Bucket]:
 
 
 def build_index(rows: DataFrame, keys: Measured, bucket_bytes: int = BUCKET_BYTES) -> HashIndex:
-    """Index `(number, doc_id, text, key)`. `keys` is their `(key, size)`, with the figure `size`."""
+    """Index `(number, doc_id, text, key)`. `keys` has their `key` and `size`, and its total."""
     total = keys.figures["size"] or 1
     fair_share = total / (_BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession))
-    depth, directory, any_crowded = _store_directory(keys.frame, total, min(bucket_bytes, fair_share))
+    capacity = min(bucket_bytes, fair_share)
+    depth, directory, any_crowded = _store_directory(keys.frame, total, capacity)
 
     routed = rows.join(F.broadcast(directory), _slot(depth) == F.col("slot")).select(
         "crowded",
@@ -145,7 +146,8 @@ def _look_up(rows: DataFrame, bucket_bytes: int, key: Callable[[Column], Column]
     found = lookup_join(keys.frame, copied.select("key", "keeper", group_size), ["key"], "left")
     if entries.figures["chained"]:
         links = entries.frame.where(chained).withColumnRenamed("chained_text", "text")
-        compared = lookup_join(rows, links, ["key", "text"]).select(*described, "keeper", group_size)
+        matched = lookup_join(rows, links, ["key", "text"])
+        compared = matched.select(*described, "keeper", group_size)
         unchained = lookup_join(found, links.select("key").distinct(), ["key"], "left_anti")
         found = unchained.drop("size").unionByName(compared)
 

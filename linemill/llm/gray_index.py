@@ -1,9 +1,10 @@
 """A tree over 64-bit fingerprints in Gray order, which finds those that differ in few bits.
 
 After Tang et al., "Efficient processing of Hamming-distance-based similarity-search queries over
-MapReduce", 2015. Neighbours in Gray order agree in most of their leading bits. A node holds the bits
-on which all fingerprints below it agree, less those that a node above already holds. On the way down
-each bit is therefore compared once, and a whole group is skipped when the differences add up.
+MapReduce", 2015. Neighbours in Gray order agree in most of their leading bits. A node holds the
+bits on which all fingerprints below it agree, less those that a node above already holds. On the
+way down each bit is therefore compared once, and a whole group is skipped when the differences add
+up.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ def gray_rank(codes: np.ndarray) -> np.ndarray:
 
 
 class GrayIndex:
-    """`fingerprints` in Gray order; `levels` has the nodes' masks and patterns, from the root on."""
+    """`fingerprints` in Gray order; `levels` has the nodes' masks and patterns, root first."""
 
     def __init__(self, fingerprints: np.ndarray) -> None:
         self.fingerprints = fingerprints[np.argsort(gray_rank(fingerprints))]

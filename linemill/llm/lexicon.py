@@ -1,9 +1,10 @@
 """Look words up in a list of terms, allowing for misspellings.
 
 The terms form a trie. A state of the Levenshtein automaton over that trie says which trie nodes the
-letters read so far can reach, and with how many edits (Schulz and Mihov, "Fast string correction with
-Levenshtein automata", 2002). States are worked out when first needed and then remembered, so a word
-costs one lookup per letter, however many terms there are, and most words fail after a few letters.
+letters read so far can reach, and with how many edits (Schulz and Mihov, "Fast string correction
+with Levenshtein automata", 2002). States are worked out when first needed and then remembered, so a
+word costs one lookup per letter, however many terms there are, and most words fail after a few
+letters.
 """
 
 from __future__ import annotations

@@ -50,8 +50,15 @@ TEMPLATES = (
     ),
     *(
         Template(label, "gnu", f"{opening} the GNU {name} Public License")
-        for label, name in [("gpl", "General"), ("lgpl", "Lesser General"), ("agpl", "Affero General")]
-        for opening in ["Licensed under", "You can redistribute it and/or modify it under the terms of"]
+        for label, name in [
+            ("gpl", "General"),
+            ("lgpl", "Lesser General"),
+            ("agpl", "Affero General"),
+        ]
+        for opening in [
+            "Licensed under",
+            "You can redistribute it and/or modify it under the terms of",
+        ]
     ),
     *(
         Template(f"cc-{short.lower()}", "cc", text)

@@ -160,7 +160,7 @@ def _keep_known_words(
 def _find_phrases(
     words: Words, tokens: np.ndarray, phrases: Sequence[Sequence[int]]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The words at which a phrase starts and ends within the same text, in order, and the phrase."""
+    """The words at which a phrase starts that ends in the same text, in order, and the phrase."""
     places = [np.empty(0, np.int64)]
     for number, phrase in enumerate(phrases):
         starts = np.flatnonzero(tokens == phrase[0])

@@ -2,9 +2,9 @@
 
 Byte-pair encoding merges the neighbours whose joined bytes have the lowest rank, until none can be
 merged. A token sequence is the outcome exactly if each two neighbours, encoded on their own, come
-out as those two tokens (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). So of the
-tokens that a prefix ends in, just one may follow the last token of what precedes it. With that token
-stored for every prefix, an encoding is read off backwards, in time linear in the length.
+out as those two tokens (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). So of
+the tokens that a prefix ends in, just one may follow the last token of what precedes it. With that
+token stored for every prefix, an encoding is read off backwards, in time linear in the length.
 """
 
 from __future__ import annotations
@@ -50,7 +50,8 @@ class PrefixTable:
         """Add bytes at the end. No entry that is already there changes."""
         data = self.data = self.data + more
         last, vocabulary = self.last, self.vocabulary
-        ranks, beginnings, may_follow = vocabulary.ranks, vocabulary.beginnings, vocabulary.may_follow
+        ranks, beginnings = vocabulary.ranks, vocabulary.beginnings
+        may_follow = vocabulary.may_follow
         earliest = max(0, len(last) - vocabulary.longest)
         for end in range(len(last), len(data) + 1):
             while data[earliest:end] not in beginnings:

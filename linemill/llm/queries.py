@@ -1,7 +1,8 @@
 """Each corpus operator as a ready-made query on a data folder, with its usual settings.
 
-The queries report digests in place of texts and token lists, so that two runs can be compared. Where
-plain SQL can state a result, a constant beside the query does so in DuckDB's dialect, for the tests.
+The queries report digests in place of texts and token lists, so that two runs can be compared.
+Where plain SQL can state a result, a constant beside the query does so in DuckDB's dialect, for the
+tests.
 """
 
 from __future__ import annotations

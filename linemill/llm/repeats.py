@@ -90,11 +90,15 @@ def with_repeats(
 
 
 def as_repeats(
-    numbers: np.ndarray, starts: np.ndarray, counts: np.ndarray | int, distances: np.ndarray | int = 0
+    numbers: np.ndarray,
+    starts: np.ndarray,
+    counts: np.ndarray | int,
+    distances: np.ndarray | int = 0,
 ) -> np.ndarray:
     """`REPEAT` records in document order, with runs that continue each other joined."""
     runs = np.empty(len(numbers), REPEAT)
-    runs["number"], runs["start"], runs["count"], runs["distance"] = numbers, starts, counts, distances
+    runs["number"], runs["start"] = numbers, starts
+    runs["count"], runs["distance"] = counts, distances
     runs = runs.take(np.lexsort([runs["start"], runs["number"]]))
     ends = np.cumsum(runs["count"], dtype=np.int64)
     edges = run_offsets(runs["number"], runs["distance"], runs["start"] + runs["count"] - ends)
@@ -203,7 +207,7 @@ def _unpack(batches: Batches, window: np.dtype) -> Iterator[np.ndarray]:
 
 
 def _home_bucket(numbers: np.ndarray, buckets: int) -> np.ndarray:
-    """Where the repeats of each document meet. They are fewer than windows, and so are the homes."""
+    """Where each document's repeats meet. They are fewer than windows, and so are the homes."""
     hashes = numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 32
     return hashes % buckets // _BUCKETS_PER_TASK * _BUCKETS_PER_TASK
 
@@ -212,4 +216,5 @@ def _by_document(found: np.ndarray) -> pa.RecordBatch:
     runs = as_repeats(*(found[name] for name in REPEAT.names))
     edges = run_offsets(runs["number"])
     listed = structs_of(start=runs["start"], count=runs["count"], distance=runs["distance"])
-    return pa.record_batch([runs["number"][edges[:-1]], lists_of(listed, edges)], ["number", "repeats"])
+    numbers = runs["number"][edges[:-1]]
+    return pa.record_batch({"number": numbers, "repeats": lists_of(listed, edges)})

@@ -68,7 +68,9 @@ def write_shards(docs: DataFrame, path: str, shards: int) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def greedy_cuts(ends: Sequence[int], atomic: Sequence[bool], capacity: int, shards: int) -> list[int]:
+def greedy_cuts(
+    ends: Sequence[int], atomic: Sequence[bool], capacity: int, shards: int
+) -> list[int]:
     """The offset at which each shard ends if all are filled in turn up to `capacity`."""
     cuts, cut = [], 0
     for _ in range(shards):
@@ -84,7 +86,7 @@ def least_capacity(ends: Sequence[int], atomic: Sequence[bool], shards: int) ->
     """The smallest capacity at which greedy filling places everything."""
     total = ends[-1]
     return bisect_left(
-        range(total + 1), total, key=lambda capacity: greedy_cuts(ends, atomic, capacity, shards)[-1]
+        range(total + 1), total, key=lambda limit: greedy_cuts(ends, atomic, limit, shards)[-1]
     )
 
 
@@ -108,7 +110,7 @@ def _first_rows(keyed: DataFrame, shards: int) -> list[int]:
 def _use_spare_shards(
     cuts: list[int], ends: Sequence[int], atomic: Sequence[bool], shards: int
 ) -> list[int]:
-    """Halve the largest divisible shards until none is left over, as some are beside a huge group."""
+    """Halve the largest divisible shards while any are left over, as beside a huge group."""
 
     def middle(low: int, high: int) -> int:
         half = (low + high) // 2
@@ -149,6 +151,8 @@ def _locate(row: Column, starts: Sequence[int]) -> tuple[Column, Column]:
     firsts = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")
     steps = F.array(*(F.lit(2**bit) for bit in reversed(range(len(starts).bit_length()))))
     shard = F.aggregate(
-        steps, F.lit(0), lambda at, step: F.when(F.get(firsts, at + step) <= row, at + step).otherwise(at)
+        steps,
+        F.lit(0),
+        lambda at, step: F.when(F.get(firsts, at + step) <= row, at + step).otherwise(at),
     )
     return shard, row - F.get(firsts, shard)

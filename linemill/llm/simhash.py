@@ -42,7 +42,7 @@ MAX_DISTANCE = 3
 CELL_SIZE = 2**15
 
 _SEED = 42
-_FINGERPRINTS_PER_INDEX = 2**11
+_FINGERPRINTS_PER_INDEX = 2**10
 _BITS_OF_BYTE = np.arange(256)[:, None] >> np.arange(8) & 1
 
 
@@ -85,8 +85,9 @@ def link_fingerprints(
         return pa.table(list(ends[:, ends[0] != ends[1]]), names=["src", "dst"])
 
     members, rows = _deal_into_cells(distinct, max_distance + 1, cell_size)
-    indexes = max(math.ceil(rows / _FINGERPRINTS_PER_INDEX), shuffle_partitions(members.sparkSession))
-    placed = members.select("fingerprint", F.pmod("cell", F.lit(2 * indexes)).alias("index"))
+    tasks = shuffle_partitions(members.sparkSession)
+    indexes = max(math.ceil(rows / _FINGERPRINTS_PER_INDEX), 2 * tasks)
+    placed = members.select("fingerprint", F.pmod("cell", F.lit(indexes)).alias("index"))
     return placed.groupBy("index").applyInArrow(link, "src bigint, dst bigint").distinct()
 
 

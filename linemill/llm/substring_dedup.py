@@ -16,7 +16,15 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from linemill.llm.batches import NOT_WHITE_SPACE, Batches, Words, bytes_of, map_texts, run_offsets, spread
+from linemill.llm.batches import (
+    NOT_WHITE_SPACE,
+    Batches,
+    Words,
+    bytes_of,
+    map_texts,
+    run_offsets,
+    spread,
+)
 from linemill.llm.corpus import numbered
 from linemill.llm.repeats import (
     SPANS,

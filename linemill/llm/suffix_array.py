@@ -50,7 +50,9 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
-def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def common_prefixes(
+    data: np.ndarray, order: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """For each position: the suffix before it in `order`, and the bytes they share, up to `depth`.
 
     The first suffix gets the end of the data and 0. Kasai's walk through the text, in which each

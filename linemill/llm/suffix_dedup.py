@@ -149,7 +149,8 @@ class Layout:
     def around(self, data: np.ndarray, anchors: np.ndarray) -> np.ndarray:
         """The `bytes` of all windows that could have these anchors."""
         padded = np.pad(data, (self.reach, self.length))
-        return np.roll(sliding_window_view(padded, len(self._offsets))[anchors], -self.reach, axis=1)
+        in_text_order = sliding_window_view(padded, len(self._offsets))[anchors]
+        return np.roll(in_text_order, -self.reach, axis=1)
 
     def choose_anchors(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each position: the anchor of the window there, and the hash of the anchor there."""
@@ -169,7 +170,7 @@ class Layout:
 
 
 def _shards(batches: Batches, length: int, shard_bytes: int) -> Iterator[Shard]:
-    """Fill shards with texts. One that does not fit goes on in the next, overlapping by a window."""
+    """Fill shards with texts. One that does not fit goes on in the next, with an overlap."""
     pieces: list[tuple[int, int, bytes]] = []
     room = shard_bytes
     for batch in batches:
@@ -202,7 +203,9 @@ def _join_pieces(pieces: list[tuple[int, int, bytes]], length: int) -> Shard:
     )
 
 
-def _search_shard(shard: Shard, layout: Layout, buckets: int, hot: np.ndarray) -> Iterator[np.ndarray]:
+def _search_shard(
+    shard: Shard, layout: Layout, buckets: int, hot: np.ndarray
+) -> Iterator[np.ndarray]:
     """The repeats within a shard, and its other windows as fragments in suffix order."""
     order = suffix_array(shard.data, layout.length)
     before, shared = common_prefixes(shard.data, order, layout.length)
@@ -231,13 +234,16 @@ def _search_shard(shard: Shard, layout: Layout, buckets: int, hot: np.ndarray) -
     fragments = np.empty(len(firsts), layout.fragment)
     fragments["number"], fragments["start"] = shard.locate(firsts)
     fragments["bucket"] = routes[by_suffix] % buckets
-    fragments["slot"], fragments["count"] = layout.reach - anchors[firsts] + firsts, counts[by_suffix]
+    fragments["slot"] = layout.reach - anchors[firsts] + firsts
+    fragments["count"] = counts[by_suffix]
     covered = layout.covered(fragments["slot"], fragments["count"])
     fragments["bytes"] = layout.around(shard.data, anchors[firsts]) * covered
     yield fragments
 
 
-def _runs_with_one_anchor(positions: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _runs_with_one_anchor(
+    positions: np.ndarray, anchors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The first position and the number of windows of each run of neighbours with one anchor."""
     edges = run_offsets(anchors[positions], positions - np.arange(len(positions)))
     return positions[edges[:-1]], np.diff(edges)
@@ -254,7 +260,9 @@ def _is_in_sorted(values: np.ndarray, members: np.ndarray) -> np.ndarray:
     return np.searchsorted(members, values, "right") > np.searchsorted(members, values, "left")
 
 
-def _hot_anchors(rows: DataFrame, layout: Layout, shard_bytes: int, hot_fragments: int) -> np.ndarray:
+def _hot_anchors(
+    rows: DataFrame, layout: Layout, shard_bytes: int, hot_fragments: int
+) -> np.ndarray:
     """The sorted hashes of the anchors that a sample shows to be hot. They only decide routes."""
 
     def anchor_hashes(batches: Batches) -> Batches:
@@ -306,7 +314,8 @@ def _beaten_windows(fragments: np.ndarray, numbers: np.ndarray, layout: Layout)
     end = first + fragments["count"][rivals]
     for slot in range(layout.reach + 1) if len(rivals) else ():
         rows = np.flatnonzero((first <= slot) & (slot < end))
-        windows = _as_strings(contents.take(rows, 0) * layout.covered(np.array([slot]), np.array([1])))
+        in_window = layout.covered(np.array([slot]), np.array([1]))
+        windows = _as_strings(contents.take(rows, 0) * in_window)
         order = np.argsort(windows, kind="stable")
         edges, rows = run_offsets(windows.take(order)), rivals[rows[order]]
         least = np.repeat(np.minimum.reduceat(numbers[rows], edges[:-1]), np.diff(edges))

@@ -123,7 +123,8 @@ def assess(texts: pa.Array, model: ToxicityModel, lexicon: Lexicon) -> pa.Struct
 
     cited = _is_quoted(words, hits, owners) | has_cue(REPORTING, 0)
     addressed = has_cue(ADDRESSING, CONTEXT_WORDS)
-    counted = weights[codes[hits]] * np.select([cited, addressed], [CITED_FACTOR, ADDRESSED_FACTOR], 1)
+    context = np.select([cited, addressed], [CITED_FACTOR, ADDRESSED_FACTOR], 1)
+    counted = weights[codes[hits]] * context
     evidence = np.bincount(owners, counted, len(texts)).astype(np.float64)
     found = {
         "word": hits - words.first[owners],
@@ -155,7 +156,7 @@ def _assessment(docs: DataFrame, model: ToxicityModel) -> Column:
 def _match(
     spellings: np.ndarray, model: ToxicityModel, lexicon: Lexicon
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each spelling its term, the edits to it and its weight; the weight is 0 without a term."""
+    """For each spelling its term, the edits to it and its weight, which is 0 without a term."""
     terms = np.empty(len(spellings), object)
     edits, weights = np.zeros(len(spellings), np.int32), np.zeros(len(spellings))
     for at, match in enumerate(map(lexicon.closest, spellings)):

@@ -73,7 +73,8 @@ def train_toxicity(
     counts = _count_words(training)
     strengths, weights = _candidates(counts, seed_terms)
     terms = _strongest_of_any_document(training.where("toxic"), strengths) | set(seed_terms)
-    model = _with_ordinary_words({term: weights[term] for term in terms & set(weights)}, counts.frame)
+    lexicon = {term: weight for term, weight in weights.items() if term in terms}
+    model = _with_ordinary_words(lexicon, counts.frame)
     return replace(model, curve=_fit_curve(training, model))
 
 
@@ -145,7 +146,8 @@ def _strongest_of_any_document(toxic: DataFrame, strengths: Mapping[str, float])
                 chosen.update((certain if len(certain) >= 2 else best).tolist())
         yield pa.record_batch({"rank": pa.array(list(chosen), pa.int32())})
 
-    return {ranked[rank] for (rank,) in map_texts(toxic, strongest, "rank int").distinct().collect()}
+    found = map_texts(toxic, strongest, "rank int").distinct()
+    return {ranked[rank] for (rank,) in found.collect()}
 
 
 def _with_ordinary_words(weights: dict[str, float], counts: DataFrame) -> ToxicityModel:
@@ -170,7 +172,7 @@ def _with_ordinary_words(weights: dict[str, float], counts: DataFrame) -> Toxici
 
 
 def _fit_curve(training: DataFrame, model: ToxicityModel) -> tuple[float, float, float]:
-    """Logistic regression, drawn toward the default curve, on a histogram of evidence and length."""
+    """Logistic regression on a histogram of evidence and length, drawn to the default curve."""
     scored = score_toxicity(training.select(F.col("toxic").alias("doc_id"), "text"), model)
     evidence = F.expm1(F.round(F.log1p("evidence") * 20) / 20)
     length = F.expm1(F.round(F.log1p("n_words") * 2) / 2)

@@ -46,7 +46,9 @@ def rule_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
     return spark.range(0, 1, numPartitions=1).select(F.inline(F.from_json(listed, kind)))
 
 
-def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def judge_pages(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
     """`(page_id, url, host, path, rule, verdict, alias_rule)` for every row of `pages`.
 
     `pages` is `(page_id, url, html)`; its canonical links and refresh redirects are read from the

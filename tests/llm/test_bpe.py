@@ -15,7 +15,8 @@ SNIPPETS = st.sampled_from([" ", "  ", "\n", "'s", "'ll", "the", "ing", "aaa", "
 
 
 def library_encoding(ranks):
-    return tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    pattern = bpe.SPLIT_PATTERN
+    return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def table_of(vocabulary, data):

@@ -71,7 +71,8 @@ def test_license_mentions_in_the_sample(spark, data_dir):
         text = b" %s " % b" ".join(letter_words(doc["text"]))
         found = re.finditer(rb" (?=(mit|apache|general public) license )", text)
         starts = [text.count(b" ", 0, match.start()) for match in found]
-        expected[doc["doc_id"]] = (len(starts), min(starts, default=None), max(starts, default=None))
+        ends = (starts[0], starts[-1]) if starts else (None, None)
+        expected[doc["doc_id"]] = (len(starts), *ends)
     rows = queries.license_labels(spark, str(data_dir / "sf0.01")).collect()
     assert {row.doc_id: (row.n_base, row.first_word, row.last_word) for row in rows} == expected
     assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} for row in rows)

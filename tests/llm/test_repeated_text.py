@@ -66,7 +66,10 @@ def found_bytes(result):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"b", b"\xff", b"ab" * 20]), min_size=1), st.integers(1, 70))
+@given(
+    parts=st.lists(st.sampled_from([b"\0", b"a", b"b", b"\xff", b"ab" * 20]), min_size=1),
+    depth=st.integers(1, 70),
+)
 def test_suffix_array_and_common_prefixes(parts, depth):
     text = b"".join(parts)
     data = np.frombuffer(text, np.uint8)
@@ -91,7 +94,7 @@ def test_merging_is_a_stable_sort(runs):
 @given(st.lists(st.integers(0, 2**64 - 1), max_size=30), st.integers(1, 8))
 def test_rolling_hashes_are_the_polynomial(values, window):
     expected = [
-        sum(value * 31**power for power, value in enumerate(reversed(values[at : at + window]))) % 2**64
+        sum(value * 31**n for n, value in enumerate(reversed(values[at : at + window]))) % 2**64
         for at in range(len(values) - window + 1)
     ]
     assert rolling_hashes(np.array(values, np.uint64), window, 31).tolist() == expected

@@ -53,7 +53,9 @@ def test_gray_rank_undoes_the_gray_code():
     assert gray_rank(ranks ^ ranks >> 1).tolist() == ranks.tolist()
 
 
-@pytest.mark.parametrize("count, distance", [(0, 3), (1, 3), (17, 64), (900, 1), (900, 3), (900, 6)])
+@pytest.mark.parametrize(
+    "count, distance", [(0, 3), (1, 3), (17, 64), (900, 1), (900, 3), (900, 6)]
+)
 def test_the_index_finds_exactly_the_close_pairs(count, distance):
     index = GrayIndex(clustered_fingerprints(count, distance)[:count])
     values = index.fingerprints.tolist()

@@ -113,7 +113,8 @@ def test_accuracy_on_held_out_labels(spark, data_dir):
     labels = pq.read_table(data_dir / "sf0.1" / "labels.parquet").to_pydict()
     truth = dict(zip(labels["doc_id"], labels["toxic"]))
     scores = toxicity_scores(spark, str(data_dir / "sf0.1")).collect()
-    outcomes = bag((truth[r.doc_id], r.predicted) for r in scores if r.held_out and r.doc_id in truth)
+    tested = (row for row in scores if row.held_out and row.doc_id in truth)
+    outcomes = bag((truth[row.doc_id], row.predicted) for row in tested)
     # Some documents are labelled toxic without a trace of it in their text.
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[1, 0]) >= 0.9
     assert outcomes[1, 1] / (outcomes[1, 1] + outcomes[0, 1]) >= 0.95

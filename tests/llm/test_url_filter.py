@@ -70,14 +70,16 @@ def test_blocks_reach_aliases_unless_one_is_allowed(spark):
 
 
 def test_a_hub_of_many_aliases_and_repeated_rows(spark, as_if_large):
-    rows = [(n % 50 or None, f"http://a.org/{n % 90}", canonical("//hub.net/es/")) for n in range(99)]
+    html = canonical("//hub.net/es/")
+    rows = [(n % 50 or None, f"http://a.org/{n % 90}", html) for n in range(99)]
     result = judge_pages(frame(spark, rows, PAGES), rule_table(spark, URL_RULES))
     assert bag(result.select("page_id", "url", "verdict")) == bag((*row[:2], BLOCK) for row in rows)
 
 
 def test_references_resolve_as_in_a_browser(spark):
     base = "http://a.org/b/c/d?q"
-    references = "g ./g g/ /g //h.org/g ?y g?y#s #s . .. ../g ../../../g g/../h https://x.org/y".split()
+    relative = "g ./g g/ /g //h.org/g ?y g?y#s #s . .. ../g ../../../g g/../h"
+    references = [*relative.split(), "https://x.org/y"]
     table = frame(spark, [(reference,) for reference in references], "reference string")
     whole = table.select("*", urls.resolved(F.lit(base), F.col("reference")).alias("url"))
     assert dict(whole.select("reference", urls.normalised(F.col("url"))).collect()) == {
