@@ -34,12 +34,14 @@ def split_edits(edits: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def delete_marks(edits: DataFrame, earlier: DataFrame) -> Measured:
-    """`(*cell, deleted_through)`: each cell's highest delete, of valid `edits` and earlier marks."""
+    """`(*cell, deleted_through)`: each cell's highest delete, in valid `edits` or `earlier`."""
     deletes = earlier.union(edits.where(F.col("op") == DELETE).select(*CELL_VERSION))
     return measure(deletes.groupBy(*CELL).agg(F.max("deleted_through").alias("deleted_through")))
 
 
-def resolve_edits(cells: DataFrame, edits: DataFrame, marks: Measured) -> tuple[DataFrame, DataFrame]:
+def resolve_edits(
+    cells: DataFrame, edits: DataFrame, marks: Measured
+) -> tuple[DataFrame, DataFrame]:
     """The versions that valid `edits` put, and the stored versions that their `marks` delete.
 
     Of several puts to one version the highest `edit_id` wins. A delete removes all versions of its

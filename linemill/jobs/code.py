@@ -128,7 +128,9 @@ def count_identifiers(
 
 
 @job
-def recount_identifiers_monthly(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
+def recount_identifiers_monthly(
+    spark: SparkSession, input_path: str, output_path: str
+) -> JobResult:
     """Rebuild the identifier counts as of each month of arrival, freeing each load after the next.
 
     Returns a row per load; `cells_left` counts its rows that are still stored at the end. Only this
@@ -144,7 +146,8 @@ def recount_identifiers_monthly(spark: SparkSession, input_path: str, output_pat
         so_far = by_month.where(F.col("word").isNotNull() & (F.col("month") <= month))
         counts = so_far.groupBy("word").agg(F.sum("count").alias("count"))
         label = f"{month}-{uuid.uuid4().hex}"
-        cells = table.replace(to_cells(counts, "word", "count", COUNT_FAMILY, COUNT_QUALIFIER), label)
+        loaded = to_cells(counts, "word", "count", COUNT_FAMILY, COUNT_QUALIFIER)
+        cells = table.replace(loaded, label)
         loads[label] = (month, cells, so_far.agg(F.sum("count")).first()[0] or 0)
         table.log.free_replaced()
     rows = [(*load, table.written_by(label).count()) for label, load in loads.items()]

@@ -97,7 +97,8 @@ def deduplicate_deliveries(spark: SparkSession, input_path: str, output_path: st
     first_month = F.min(month_of("arrived_at")).alias(MONTH)
     delivered = _readable_lines(spark, input_path).groupBy("line").agg(first_month)
     unseen = delivered.join(store.read(), "line", "left_anti")
-    appended = {label: store.append(lines, label) for label, lines in monthly_batches(unseen, store)}
+    batches = monthly_batches(unseen, store)
+    appended = {label: store.append(lines, label) for label, lines in batches}
     store.compact(COMMITS_BEFORE_COMPACTION)
     return JobResult(store.read(), {"rows_appended": appended})
 

@@ -1,7 +1,7 @@
 """Cut what a load has not stored yet into monthly batches.
 
-What is still to do is decided by the rows' identity, never by their time, so a delivery may be late,
-repeated or appended to, and a stopped load finds its unfinished months by itself.
+What is still to do is decided by the rows' identity, never by their time, so a delivery may be
+late, repeated or appended to, and a stopped load finds its unfinished months by itself.
 """
 
 from __future__ import annotations

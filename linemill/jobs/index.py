@@ -108,7 +108,8 @@ class StoredIndex:
 
     def apply(self, updates: DataFrame, label: str) -> int:
         """Merge the updates that are newer than the index, all at once."""
-        return self.files.apply(updates, label, partial(term_frequency, doc="file_path", text="body"))
+        count_words = partial(term_frequency, doc="file_path", text="body")
+        return self.files.apply(updates, label, count_words)
 
     def read(self) -> DataFrame:
         """The flat index `(word, doc, tf)`."""

@@ -70,6 +70,7 @@ def find_descents(lines: DataFrame) -> DataFrame:
     """
     before = {"before": previous_row("file_path", "value")}
     falls = F.col("value") < F.col("before.value")
+    same_file = F.col("file_path") == F.col("before.file_path")
     return (
         over_groups(integer_values(lines), [], PLACE, before)
         .unionByName(lines.select("file_path").distinct(), allowMissingColumns=True)
@@ -79,7 +80,7 @@ def find_descents(lines: DataFrame) -> DataFrame:
             F.coalesce(exact_sum("value"), F.lit(0)).cast("bigint").alias("value_sum"),
             F.count_if(falls).alias("descents"),
             F.min(F.when(falls, F.col("byte_offset"))).alias("first_descent"),
-            (F.count_if(falls & F.expr("file_path = before.file_path")) == 0).alias("sorted_within"),
+            (F.count_if(falls & same_file) == 0).alias("sorted_within"),
         )
     )
 
@@ -133,7 +134,7 @@ def merge_sorted_integers(
     before: str | None = None,
     recovery_path: str | None = None,
 ) -> JobResult:
-    """Merge the integers that arrived from `since` until `before` into an output of `sort_integers`.
+    """Merge the integers that arrived from `since` until `before` into a `sort_integers` output.
 
     The merge is first stored under the recovery path, once per `run_id`, and then replaces the
     output. If a run stops in between, the next one starts by writing the output from that copy.

@@ -103,9 +103,9 @@ def load_visits(
 ) -> JobResult:
     """Load logs by month of arrival into a table with one row per day and address.
 
-    Late lines are merged into their earlier days. A line is known by its file and offset, and counts
-    once, whenever and however often it is delivered. Each batch is entered in the ledger `loaded`
-    and counted from there, so a restart finishes the batch at which a run has stopped.
+    Late lines are merged into their earlier days. A line is known by its file and offset, and
+    counts once, whenever and however often it is delivered. Each batch is entered in the ledger
+    `loaded` and counted from there, so a restart finishes the batch at which a run has stopped.
     """
     table = VersionedTable(spark, output_path, VISITS, VISIT_KEY, BY_DAY)
     ledger = visit_ledger(spark, f"{output_path}/loaded")
@@ -117,7 +117,7 @@ def load_visits(
         visits = ledger.written_by(label)
         added = visits.select(*VISIT_KEY, F.lit(1), "arrived_at")
         totals = table.read(only=visits).union(added).groupBy(*VISIT_KEY)
-        merged = totals.agg(F.sum("hits").alias("hits"), F.min("first_arrived").alias("first_arrived"))
+        merged = totals.agg(F.sum("hits"), F.min("first_arrived")).toDF(*table.schema.names)
         return table.upsert(merged.join(visits.select(*VISIT_KEY).distinct(), [*VISIT_KEY]), label)
 
     entered = [commit.label for commit in ledger.log.live()[-1:] if commit.kind == APPEND]

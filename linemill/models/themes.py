@@ -1,7 +1,7 @@
 """The themes of a corpus, by probabilistic latent semantic analysis (Hofmann, 1999).
 
-A theme is a distribution of words, and a document is a mixture of themes. Both are fitted in turn by
-expectation-maximisation over all words of all documents. It starts from the document clusters,
+A theme is a distribution of words, and a document is a mixture of themes. Both are fitted in turn
+by expectation-maximisation over all words of all documents. It starts from the document clusters,
 because from a random start it would take dozens of passes.
 """
 
@@ -84,7 +84,7 @@ def _smoothed(name: str) -> Column:
 
 
 def _expected_counts(matrix: TermMatrix, words: Measured, documents: Measured, by: str) -> Measured:
-    """Share out every count among the themes, as they explain it, and add up by word or document."""
+    """Share out every count among the themes, as they explain it, and add up the shares."""
     names = list(words.figures)
     totals = constants([words.figures[name] + words.rows * PSEUDO_COUNT for name in names])
     mixtures = documents.select("doc", *(_smoothed(name).alias(f"own_{name}") for name in names))

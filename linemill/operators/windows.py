@@ -127,7 +127,8 @@ def concatenate_groups(
         )
         entries = ordinary.unionByName(pieces, allowMissingColumns=True)
         place.append(SLICE)
-    return entries.repartitionByRange(key).groupBy(key).agg(*joined(*place)).sortWithinPartitions(key)
+    in_ranges = entries.repartitionByRange(key)
+    return in_ranges.groupBy(key).agg(*joined(*place)).sortWithinPartitions(key)
 
 
 def collect_values(df: DataFrame, key: str, value: str, separator: str = ":") -> DataFrame:

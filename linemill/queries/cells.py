@@ -119,7 +119,8 @@ def cell_table_bulk_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 CELLS_IN_KEY_ORDER_SQL = """
 SELECT family,
-       row_number() OVER (PARTITION BY family ORDER BY row_key, qualifier, version DESC) AS position,
+       row_number() OVER (PARTITION BY family ORDER BY row_key, qualifier, version DESC)
+           AS position,
        row_key, qualifier, version, value
 FROM student_cells
 """
@@ -128,7 +129,8 @@ FROM student_cells
 def cell_table_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What the student table and both result tables hold, once they are published under names."""
     counts, mean_age = scratch_path(spark, COUNT_TABLE), scratch_path(spark, MEAN_AGE_TABLE)
-    paths = {STUDENT_TABLE: _stored_copy(spark, sf_dir), COUNT_TABLE: counts, MEAN_AGE_TABLE: mean_age}
+    students = _stored_copy(spark, sf_dir)
+    paths = {STUDENT_TABLE: students, COUNT_TABLE: counts, MEAN_AGE_TABLE: mean_age}
     for name, path in paths.items():
         cell_table(spark, path).publish(name)
     count_identifiers(spark, table_path(sf_dir, "source_lines"), counts)

@@ -43,7 +43,8 @@ WITH latest AS (
     FROM text_updates
     QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY changed_at DESC, update_id DESC) = 1
 )
-SELECT file_path, byte_offset, line, update_id FROM latest JOIN ({INGESTED_LINES_SQL}) USING (update_id)
+SELECT file_path, byte_offset, line, update_id
+FROM latest JOIN ({INGESTED_LINES_SQL}) USING (update_id)
 UNION ALL
 SELECT file_path, byte_offset, line, NULL FROM text_lines ANTI JOIN text_updates USING (file_path)
 """

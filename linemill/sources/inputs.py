@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linemill.sources import schemas
 from linemill.sources.filesystem import exists, size_in_bytes
-from linemill.sources.revised import stored_text
+from linemill.sources.revised import holds_revised_files, stored_text
 from linemill.sources.text import read_lines, read_located_lines
 from linemill.sources.versioned import cell_table
 
@@ -57,8 +57,8 @@ def open_lines(
     cores would get no split is shuffled first, which pays off if its lines are to be taken apart.
     `exact_bytes` is passed on to `read_lines`.
     """
-    if (text := stored_text(spark, path)).rows.exists():
-        return text.read().drop("update_id")
+    if holds_revised_files(spark, path):
+        return stored_text(spark, path).read().drop("update_id")
     if is_parquet(spark, path):
         scan = read_table(spark, path, schemas.LINES)
     elif located:

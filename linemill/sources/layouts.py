@@ -40,8 +40,8 @@ class Plain:
 class Folders:
     """A subfolder for each value of a column that has few, such as a day or a column family.
 
-    Without an `order`, the rows of a value are gathered first, to keep the files few. With one, each
-    task sorts and writes the rows that it has; `-name` stands for a descending column.
+    Without an `order`, the rows of a value are gathered first, to keep the files few. With one,
+    each task sorts and writes the rows that it has; `-name` stands for a descending column.
     """
 
     column: str
@@ -64,7 +64,7 @@ class Folders:
         return reader.option("ignoreInvalidPartitionPaths", True).parquet(*paths)
 
     def restriction(self, wanted: DataFrame) -> Restriction:
-        """What limits a scan to the values that `wanted` has. One name per subfolder is collected."""
+        """What limits a scan to the values that `wanted` has. Their folder names are collected."""
         folders = [name for (name,) in wanted.select(self._folder()).distinct().collect()]
         return lambda stored: stored.where(F.col(_FOLDER).isin(folders))
 
@@ -77,7 +77,7 @@ class Folders:
 
 @dataclass(frozen=True)
 class Buckets:
-    """Spark's sorted hash buckets of a column with many values; a join on it moves no stored row."""
+    """Sorted hash buckets of a column with many values; a join on it moves no stored row."""
 
     column: str
     count: int

@@ -13,7 +13,7 @@ from linemill.plans.limits import shuffle_partitions
 from linemill.plans.materialize import materialize
 from linemill.sources import schemas
 from linemill.sources.layouts import Buckets
-from linemill.sources.versioned import APPEND, VersionedTable
+from linemill.sources.versioned import APPEND, CommitLog, VersionedTable
 
 _TAGS = "_label string, _revision struct<changed_at: timestamp_ntz, update_id: bigint>"
 
@@ -42,7 +42,9 @@ class RevisedFiles:
             layout=Buckets("file_path", shuffle_partitions(spark)),
         )
 
-    def apply(self, updates: DataFrame, label: str, derive: Callable[[DataFrame], DataFrame]) -> int:
+    def apply(
+        self, updates: DataFrame, label: str, derive: Callable[[DataFrame], DataFrame]
+    ) -> int:
         """Take in the updates that are newer than their files; `derive` gives their rows."""
         self._finish()
         if self.rows.has(label):
@@ -52,7 +54,8 @@ class RevisedFiles:
             latest_updates(updates).withColumn("_revision", F.struct("changed_at", "update_id"))
         )
         known = self.revisions.read(only=offered).select("file_path", revision.alias("applied"))
-        newer = offered.join(known, "file_path", "left").where(applied.isNull() | (revision > applied))
+        is_newer = applied.isNull() | (revision > applied)
+        newer = offered.join(known, "file_path", "left").where(is_newer)
         # The revisions travel with the rows, so that a stopped run can be finished from them alone.
         written = newer.select("file_path", revision).unionByName(
             derive(newer.select(*updates.columns)), allowMissingColumns=True
@@ -98,6 +101,11 @@ class RevisedFiles:
                 self.revisions.upsert(marks, label)
 
 
+def holds_revised_files(spark: SparkSession, path: str) -> bool:
+    """Whether `RevisedFiles` have been stored at this path."""
+    return bool(CommitLog(spark, f"{path}/rows").live())
+
+
 def stored_text(spark: SparkSession, path: str) -> RevisedFiles:
     """A line table that follows updates. `update_id` is null for the files that had none."""
     return RevisedFiles(spark, path, f"{schemas.LINES}, update_id bigint")

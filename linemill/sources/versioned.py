@@ -147,7 +147,7 @@ class VersionedTable:
         return cls(spark, path, declared["schema"], declared["key"])
 
     def publish(self, name: str) -> None:
-        """Make the current rows a view of the session. Whoever changes the table renews the view."""
+        """Make the current rows a view of the session, which every writer of the table renews."""
         self.read().createOrReplaceTempView(name)
         write_small_file(self.spark, f"{self.log.path}/{_NAME}", name)
 
@@ -170,7 +170,8 @@ class VersionedTable:
         rows = self._stored(commits, restriction).where(F.col("_action") != "delete")
         merges = [commit for commit in commits[1:] if commit.kind == MERGE]
         if merges:
-            later = self._stored(merges, restriction).where(F.col("_action") != "add").alias("later")
+            changes = self._stored(merges, restriction)
+            later = changes.where(F.col("_action") != "add").alias("later")
             outdated = [F.col(f"row.{k}").eqNullSafe(F.col(f"later.{k}")) for k in self.key]
             outdated.append(F.col("row._commit") < F.col("later._commit"))
             rows = rows.alias("row").join(later, outdated, "left_anti")
@@ -191,19 +192,15 @@ class VersionedTable:
         return self._commit(label, APPEND, add=rows)
 
     def upsert(
-        self,
-        rows: DataFrame,
-        label: str | None = None,
-        delete: DataFrame | None = None,
-        add: DataFrame | None = None,
+        self, rows: DataFrame, label: str | None = None, delete: DataFrame | None = None
     ) -> int:
         """Replace the stored rows that have the keys of `rows`.
 
-        In the same step, drop those with the keys in `delete`, and append the rows in `add`.
+        In the same step, drop those with the keys in `delete`.
         """
         if not self.key:
             raise ValueError("an upsert needs a table with a key")
-        return self._commit(label, MERGE, put=rows, delete=delete, add=add)
+        return self._commit(label, MERGE, put=rows, delete=delete)
 
     def compact(self, min_commits: int = 2) -> None:
         """Write the current rows as one full commit, if reading takes that many commits.

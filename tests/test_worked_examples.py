@@ -43,7 +43,8 @@ def test_phrases_overlap_but_never_span_lines(answer):
 
 
 def test_keywords(answer):
-    found = answer(search.document_keywords, text_lines={"/A": ["z z f e d c b all"], "/B": ["all"]})
+    text = {"/A": ["z z f e d c b all"], "/B": ["all"]}
+    found = answer(search.document_keywords, text_lines=text)
     assert [row[2] for row in found] == ["z", "b", "c", "d", "e", "all"]
     assert found[0] == ("A", 1, "z", 2, 1, pytest.approx(2 * log(2)))
     assert found[-1] == ("B", 1, "all", 1, 2, 0)
@@ -91,7 +92,8 @@ def test_positions_run_on_across_lines_and_files(answer):
 
 
 def test_blocks_hold_128_documents_in_text_order(answer):
-    first, second = answer(index.index_posting_blocks, text_lines={f"/{n}": ["w w"] for n in range(130)})
+    text = {f"/{n}": ["w w"] for n in range(130)}
+    first, second = answer(index.index_posting_blocks, text_lines=text)
     assert first[:5] == ("w", 1, 128, "0", "97") and first[5].startswith("0:2;1:2;10:2;100:2;")
     assert second == ("w", 2, 2, "98", "99", "98:2;99:2;")
 
@@ -136,8 +138,8 @@ def test_a_sort_keeps_count_and_sum_and_leaves_no_descent(spark, tmp_path):
 
 
 def test_only_the_last_monthly_load_stays_stored(answer):
-    months = {1: [None], 2: ["Foo Foo bar"], 4: ["Foo Bar"]}
-    rows = [row for n, text in months.items() for row in line_rows(text, f"/{n}", datetime(2024, n, 9))]
+    months = {1: None, 2: "Foo Foo bar", 4: "Foo Bar"}
+    rows = [(f"/{n}", 0, line, datetime(2024, n, 9)) for n, line in months.items()]
     assert answer(code.table_storage_reclaim, source_lines=rows) == [
         (date(2024, 1, 1), 0, 0, 0),
         (date(2024, 2, 1), 1, 2, 0),
