@@ -53,8 +53,8 @@ def encode_texts(
     """`(doc_id, ids)` for every row. `pattern` must have no capturing group.
 
     A piece that is a token itself becomes that token. There are no special tokens: their spellings
-    are ordinary text. A null or empty text has no ids. Rows are independent, so ids may be null or
-    repeated.
+    are ordinary text. A null or empty text has no ids. Rows are independent, so a `doc_id` may be
+    null or repeated. Long texts are read whole, other columns are ignored, and no rows give none.
     """
     _check(ranks)
 

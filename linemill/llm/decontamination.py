@@ -134,7 +134,9 @@ def report_contamination(
 
     A word is hit if it lies within any occurrence of a window; see `PositionalIndex.search`.
     `item_ids` are the items with an occurring window, distinct and sorted as strings. An item
-    without an id hits words but is not listed. A null text has no words, on either side.
+    without an id hits words but is not listed. A null text has no words, on either side. Repeated
+    rows get the same result each. Long texts are read whole, other columns are ignored, no
+    documents give no rows, and no items give no hits.
     """
     index = PositionalIndex.build(docs)
     spans = F.collect_set(F.struct("start", "end"))

@@ -64,7 +64,8 @@ def mark_duplicates(
 
     Texts are equal if their bytes are; null equals empty. Of equal texts exactly one row is `kept`,
     the one with the largest id, even if that row is repeated. A null id is the smallest. `key`
-    turns a text into 64 bits; how well it does so affects only the speed.
+    turns a text into 64 bits; how well it does so affects only the speed. Long texts are compared
+    whole, other columns are ignored, and no rows give no rows.
     """
     marked = _look_up(numbered(docs.select("doc_id", "text"), nulls_first=True), bucket_bytes, key)
     keep_id = F.col("keeper.doc_id").alias("keep_id")

@@ -79,7 +79,7 @@ def scan_licenses(
     `notices` are the `(start, label, containment)` of the matching blocks, each with the closest
     template of every family. `labels` holds the labels of both, distinct and sorted. `score` is the
     highest containment, or 0 without a notice. A null text has no words. Repeated rows get the same
-    result each.
+    result each. Long texts are read whole, other columns are ignored, and no rows give no rows.
     """
     sets, vocabulary = _word_sets(templates)
     reduced = _keep_known_words(docs, vocabulary, list(phrases))

@@ -48,7 +48,9 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("bytes").alias("law"),
         F.sha2("text", 256).alias("text_sha256"),
     )
-    sharded = sharding.assign_shards(described, SHARDS, F.col("text_sha256"), F.col("size"))
+    sharded = sharding.assign_shards(
+        described, SHARDS, group=F.col("text_sha256"), size=F.col("size"), order=F.col("doc_id")
+    )
     return sharded.drop("text_sha256").withColumn("grown_shard", F.lit(None).cast("int"))
 
 

@@ -37,12 +37,15 @@ class Stretch(NamedTuple):
     atomic: bool
 
 
-def assign_shards(rows: DataFrame, shards: int, group: Column, size: Column) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, shards: int, group: Column, size: Column, order: Column | None = None
+) -> DataFrame:
     """Add `shard`, from 0, and `slot`, the row's place in its shard, gapless from 0.
 
-    Rows with the same `group` share a shard; null is the same group as the empty string. A `size`
-    that is null or below 1 counts as 1. Repeated rows take consecutive slots. Shards stay empty
-    only if there are fewer groups than shards. Input columns named `shard` or `slot` are replaced.
+    Rows with the same `group` share a shard and take consecutive slots, by `order` if it is given
+    and in any order where it ties. Null is the same group as the empty string. A `size` that is
+    null or below 1 counts as 1. Shards stay empty only if there are fewer groups than shards. Input
+    columns named `shard` or `slot` are replaced, and all others kept. No rows give no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -51,11 +54,12 @@ def assign_shards(rows: DataFrame, shards: int, group: Column, size: Column) ->
             F.struct("*").alias("row"),
             F.sha2(F.coalesce(group.cast("string"), F.lit("")), 256).alias("digest"),
             F.greatest(size.cast("bigint"), F.lit(1)).alias("size"),
+            (F.lit(0) if order is None else order).alias("order"),
             F.monotonically_increasing_id().alias("tag"),
         )
     )
     starts = _first_rows(keyed, shards)
-    placed = global_position(keyed.drop("size"), ["digest"], spread_by=["tag"])
+    placed = global_position(keyed.drop("size"), ["digest", "order"], spread_by=["tag"])
     shard, slot = _locate(F.col("position") - 1, starts)
     located = F.col("row").withField("shard", shard).withField("slot", slot)
     return placed.select(located.alias("row")).select("row.*")
@@ -64,7 +68,7 @@ def assign_shards(rows: DataFrame, shards: int, group: Column, size: Column) ->
 def write_shards(docs: DataFrame, path: str, shards: int) -> None:
     """Write documents to a new folder with a subfolder per shard; equal texts stay together."""
     text = text_or_empty()
-    sharded = assign_shards(docs, shards, group=text, size=F.octet_length(text) + 1)
+    sharded = assign_shards(docs, shards, text, F.octet_length(text) + 1, F.col("doc_id"))
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

@@ -57,7 +57,8 @@ def group_near_duplicates(
     `max_distance` bits differ; `component_id` is the smallest id that links lead to.
 
     A null or wordless text has the fingerprint 0, which links like any other. A row without an id
-    joins its group, whose `component_id` is null only if no member has one.
+    joins its group, whose `component_id` is null only if no member has one. Repeated rows share a
+    group. Long texts are read whole, other columns are ignored, and no rows give no rows.
     """
     grouped = _group(numbered(docs.select("doc_id", "text")), shingle_words, max_distance)
     return grouped.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))

@@ -57,7 +57,8 @@ def remove_repeated_passages(
     words from 0, without their ends. The white space after a removed range goes with it.
 
     A text with fewer words than a window stays as it is, and a null text becomes empty. Of repeated
-    rows one is the earlier. A row without an id comes after all others.
+    rows one is the earlier. A row without an id comes after all others. Long texts are read whole,
+    other columns are ignored, and no rows give no rows.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

@@ -74,7 +74,8 @@ def remove_repeated_bytes(
     how the work is divided.
 
     A text shorter than `length` stays as it is, and a null text is empty. Of repeated rows one is
-    the earlier. A row without an id comes after all others.
+    the earlier. A row without an id comes after all others. Long texts are read whole, other
+    columns are ignored, and no rows give no rows.
     """
     if not 1 <= length <= MAX_MATCH_BYTES:
         raise ValueError(f"length must be from 1 to {MAX_MATCH_BYTES}")

@@ -72,7 +72,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Each hit has its word's number from 0, the term, the edits to it, whether it is only cited, and
     what it adds to the evidence. Only the text is scored, so ids may be null or repeated. A null or
-    empty text has no evidence and gets the curve's score for that.
+    empty text has no evidence and gets the curve's score for that. Long texts are read whole, other
+    columns are ignored, and no rows give no rows.
     """
     assessed = docs.select("doc_id", _assessment(docs, model).alias("assessment"))
     return assessed.select("doc_id", "assessment.*")

@@ -57,7 +57,8 @@ def judge_pages(
     wins. If none fits, `alias_rule` is the rule of an alias that decided, if any.
 
     A URL that is null or lacks `://` has an empty host and path, no rule and no aliases, and is
-    allowed. Null HTML has no links. Ids are only passed on, so they may be null or repeated.
+    allowed. Null HTML has no links. Ids are only passed on, so they may be null or repeated. Long
+    pages are read whole, other columns are ignored, and no pages give no rows.
     """
     checked = _store_rules(rules)
     url = F.col("url").cast("string")

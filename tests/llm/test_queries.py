@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from linemill.llm import queries
+from linemill.llm.__main__ import QUERIES, main
 from linemill.llm.tables import COLUMNS
 from tests.helpers import assert_matches_sql, bag, frame, plans_run
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, letter_words, prose, with_clashing_columns
@@ -20,16 +21,7 @@ SCHEMAS = {
 }
 
 WITHOUT_PYTHON = [queries.balanced_shards, queries.exact_duplicates, queries.url_verdicts]
-REPORTS = [
-    *WITHOUT_PYTHON,
-    queries.repeated_passages,
-    queries.repeated_bytes,
-    queries.benchmark_contamination,
-    queries.license_labels,
-    queries.near_duplicates,
-    queries.token_round_trip,
-    queries.toxicity_scores,
-]
+REPORTS = list(QUERIES.values())
 WITH_SQL = {
     queries.exact_duplicates: queries.EXACT_DUPLICATES_SQL,
     queries.repeated_passages: queries.KEPT_WORDS_SQL,
@@ -91,6 +83,12 @@ def test_rows_of_nulls_with_clashing_columns_are_reported(spark, nulls_dir, quer
     assert not re.findall(unwanted, "\n".join(plans))
 
 
+def test_the_command_line_writes_a_table(spark, nulls_dir, tmp_path, capsys):
+    main(["url_verdicts", nulls_dir, str(tmp_path / "out")])
+    assert capsys.readouterr().out == '{"rows_written": 3}\n'
+    assert pq.read_table(tmp_path / "out")["verdict"].to_pylist() == ["allow"] * 3
+
+
 def test_each_stage_drops_what_it_should_and_keeps_all_columns(spark, tmp_path):
     item, long = prose("item", 30), prose("near", 5000)
     clean = [(1, prose(1, 50)), (1, prose(2, 50)), (None, prose(3, 50)), (5, long), ODD_TEXTS[1]]

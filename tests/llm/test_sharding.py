@@ -89,3 +89,12 @@ def test_the_query_reports_sizes_and_checksums(spark, tmp_path):
     result = balanced_shards(spark, str(tmp_path)).drop("shard", "slot")
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in ODD_TEXTS]
     assert bag(result) == bag((n, len(b) + 1, zlib.crc32(b), "bytes", None) for n, b in encoded)
+
+
+def test_slots_do_not_depend_on_how_the_input_is_divided(spark):
+    rows = [(n, prose(n % 7, 3)) for n in range(50)]
+    first, second = (
+        assign_shards(documents(spark, rows, parts), 3, F.col("text"), F.lit(1), F.col("doc_id"))
+        for parts in (1, 4)
+    )
+    assert bag(first) == bag(second)
