@@ -1,3 +1,3 @@
 """Counting, indexing, sorting and de-duplicating line files and cell tables on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
