@@ -41,7 +41,7 @@ URL_RULES = (
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and slot. Shards are near equal in bytes; equal texts share one."""
-    described = texts_of(load_documents(spark, folder)).select(
+    described = texts_of(load(spark, folder, "documents")).select(
         "doc_id",
         (F.octet_length("text").cast("bigint") + 1).alias("size"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
@@ -56,7 +56,7 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of all with its text."""
-    return exact_dedup.mark_duplicates(load_documents(spark, folder))
+    return exact_dedup.mark_duplicates(load(spark, folder, "documents"))
 
 
 EXACT_DUPLICATES_SQL = """

@@ -16,6 +16,7 @@ import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -108,11 +109,14 @@ def _candidates(
     toxic, clean = (counts.figures[kind] or 0 for kind in ("toxic", "clean"))
     usual_share = min((toxic + 1) / (toxic + clean + 10), _ABUSIVE_SHARE)
     prior = math.log(_EXPECTED_TERMS / max(counts.rows, 100 * _EXPECTED_TERMS))
-    evidence = _log_likelihood_ratio(usual_share)
+    weigh = partial(_log_likelihood_ratio, usual_share)
+    evidence = weigh(F.col("toxic"), F.col("clean"))
     stemmed = counts.frame.withColumn("stem", F.left("word", F.lit(_STEM_LETTERS)))
-    stems = stemmed.groupBy("stem").agg(F.sum(evidence).alias("family"))
-    related = lookup_join(stemmed, stems.where(F.col("family") > 0), ["stem"], "left")
-    with_family = F.least(prior + F.greatest(F.col("family") - evidence, F.lit(0)), F.lit(0))
+    stems = stemmed.groupBy("stem").sum("toxic", "clean").toDF("stem", "toxic", "clean")
+    families = stems.where(evidence > 0).toDF("stem", "all_toxic", "all_clean")
+    related = lookup_join(stemmed, families, ["stem"], "left")
+    of_relatives = weigh(F.col("all_toxic") - F.col("toxic"), F.col("all_clean") - F.col("clean"))
+    with_family = F.least(prior + F.greatest(of_relatives, F.lit(0)), F.lit(0))
     is_seed = F.col("word").isin(list(seed_terms))
     log_odds = F.when(is_seed, _SURE_LOG_ODDS).otherwise(with_family) + evidence
     is_likely = (log_odds >= _LEAST_LOG_ODDS) & (F.octet_length("word") <= _LONGEST_TERM_BYTES)
@@ -123,11 +127,11 @@ def _candidates(
     return strengths, {word: float(logistic(rated[word][0])) * rated[word][1] for word in strengths}
 
 
-def _log_likelihood_ratio(usual_share: float) -> Column:
-    """How much better a word's counts fit an abusive word than one with the usual toxic share."""
+def _log_likelihood_ratio(usual_share: float, toxic: Column, clean: Column) -> Column:
+    """How much better these counts fit an abusive word than one with the usual toxic share."""
     for_toxic = math.log(_ABUSIVE_SHARE / usual_share)
     for_clean = math.log((1 - _ABUSIVE_SHARE) / (1 - usual_share))
-    return F.col("toxic") * for_toxic + F.col("clean") * for_clean
+    return toxic * for_toxic + clean * for_clean
 
 
 def _strongest_of_any_document(toxic: DataFrame, strengths: Mapping[str, float]) -> set[str]:
