@@ -28,6 +28,7 @@ from linemill.sources.filesystem import (
     is_complete,
     read_small_file,
     remove_data_files,
+    size_in_bytes,
     write_small_file,
 )
 from linemill.sources.layouts import LAYOUTS, Folders, Layout, Plain, Restriction
@@ -36,6 +37,7 @@ FULL = "full"
 APPEND = "append"
 MERGE = "merge"
 
+_UPDATES_PER_BASE = 4
 _DEFINITION = "_table.json"
 _NAME = "_name"
 _LABEL = r"[A-Za-z0-9_.-]+"
@@ -205,12 +207,20 @@ class VersionedTable:
     def compact(self, min_commits: int = 2) -> None:
         """Write the current rows as one full commit, if reading takes that many commits.
 
-        The data files of earlier commits are not read again after this.
+        Fewer will do if their updates outweigh the rest of the table several times, since a reader
+        would then mostly merge rows away. The data files of earlier commits are not read again.
         """
         commits = self.log.live()
-        if len(commits) >= max(2, min_commits):
+        if len(commits) >= max(2, min_commits) or self._is_mostly_updates(commits):
             self.replace(self.read(), f"compacted-{commits[-1].number}")
 
+    def _is_mostly_updates(self, commits: Sequence[Commit]) -> bool:
+        updates = [commit for commit in commits[1:] if commit.kind == MERGE]
+        if len(updates) <= _UPDATES_PER_BASE:
+            return False
+        base, *sizes = (size_in_bytes(self.spark, c.path) for c in [commits[0], *updates])
+        return sum(sizes) > _UPDATES_PER_BASE * base
+
     def _commit(self, label: str | None, kind: str, **actions: DataFrame | None) -> int:
         def write(commit: Commit) -> int:
             parts = (

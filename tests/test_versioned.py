@@ -42,6 +42,16 @@ def test_later_commits_put_delete_and_revive_keys(table, rows):
     assert table.has("first")
 
 
+def test_updates_that_outweigh_the_table_are_compacted_early(spark, tmp_path, rows):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, key=["key"])
+    live = []
+    for value in range(6):
+        table.upsert(rows(("a", value)))
+        table.compact(min_commits=100)
+        live.append(len(table.log.live()))
+    assert live == [1, 2, 3, 4, 5, 1] and table.read().collect() == [("a", 5)]
+
+
 def test_replacing_leaves_no_old_row(table, rows):
     table.replace(rows(("old", 1)))
     table.replace(rows())
