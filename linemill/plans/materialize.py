@@ -7,7 +7,15 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    DataType,
+    MapType,
+    StringType,
+    StructType,
+)
 
 from linemill.plans.workspace import scratch_path, shared_folder
 
@@ -79,20 +87,27 @@ def measure(df: DataFrame, *, as_table: bool = False, **figures: Column) -> Meas
 
 def _row_bytes(schema: StructType) -> str:
     """SQL for about how much memory a row takes, uncompressed."""
-    fields = (_value_bytes(f"`{column.name}`", column.dataType) for column in schema)
+    fields = (_value_bytes(_quoted(column.name), column.dataType) for column in schema)
     return " + ".join([_FIELD_BYTES, *fields])
 
 
 def _value_bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
-        content = [_value_bytes(f"{value}.`{part.name}`", part.dataType) for part in kind]
+        content = [_value_bytes(f"{value}.{_quoted(part.name)}", part.dataType) for part in kind]
     elif isinstance(kind, (StringType, BinaryType)):
         content = [f"coalesce(octet_length({value}), 0)"]
     elif isinstance(kind, ArrayType):
         add_item = f"(total, item) -> total + {_value_bytes('item', kind.elementType)}"
         content = [f"coalesce(aggregate({value}, 0L, {add_item}), 0)"]
+    elif isinstance(kind, MapType):
+        sides = {"map_keys": kind.keyType, "map_values": kind.valueType}
+        content = [_value_bytes(f"{side}({value})", ArrayType(of)) for side, of in sides.items()]
     elif isinstance(kind, AtomicType):
         content = []
     else:
-        raise TypeError(f"cannot tell the size of a {kind.simpleString()} column")
+        content = [_value_bytes(f"cast({value} AS string)", StringType())]
     return " + ".join([_FIELD_BYTES, *content])
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
