@@ -34,6 +34,7 @@ from linemill.jobs import (
 from linemill.jobs.base import JobResult, job, publish_table
 from linemill.models import classifier, clusters, score_levels, themes
 from linemill.session import get_session
+from linemill.sources.revised import RevisedFiles, holds_revised_files
 from linemill.sources.versioned import VersionedTable
 from linemill.streaming.counts import stream_identifier_counts, stream_word_counts
 from linemill.streaming.index import stream_index
@@ -65,10 +66,12 @@ def query(spark: SparkSession, name: str, input_path: str, output_path: str) ->
 
 @job
 def compact_table(spark: SparkSession, table_path: str) -> JobResult:
-    """Fold the changes to a versioned table into one full copy, which is faster to read."""
-    table = VersionedTable.open(spark, table_path)
+    """Fold the changes to a table, index or stored text into one copy, which is faster to read."""
+    revised = holds_revised_files(spark, table_path)
+    table = (RevisedFiles if revised else VersionedTable).open(spark, table_path)
     table.compact()
-    return JobResult(table.read(), {"current": [commit.path for commit in table.log.live()]})
+    commits = (table.rows if revised else table).log.live()
+    return JobResult(table.read(), {"current": [commit.path for commit in commits]})
 
 
 COMMANDS = (

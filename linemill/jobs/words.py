@@ -20,7 +20,7 @@ from linemill.sources import schemas
 from linemill.sources.inputs import open_lines, read_table
 from linemill.sources.outputs import ERROR_IF_EXISTS, OVERWRITE, check_writable, write_key_values
 from linemill.sources.revised import RevisedFiles
-from linemill.sources.versioned import VersionedTable
+from linemill.sources.versioned import MERGE, VersionedTable
 
 WORD_COUNTS = "word string, count bigint"
 WORD_RANKING = f"{WORD_COUNTS}, position bigint, coverage double"
@@ -139,7 +139,7 @@ def update_word_counts(
     index.apply(read_table(spark, updates_path, schemas.TEXT_UPDATES), run_id)
     # An earlier run may have stopped between the two tables.
     done = set(table.log.labels()) - {run_id}
-    pending = (label for label in index.files.revisions.log.labels() if label not in done)
+    pending = (label for label in index.files.revisions.log.labels(MERGE) if label not in done)
     return {label: _correct_counts(table, index.files, label) for label in pending}[run_id]
 
 

@@ -44,7 +44,7 @@ def size_in_bytes(spark: SparkSession, pattern: str) -> int:
 
 
 def read_small_file(spark: SparkSession, path: str) -> str | None:
-    """The line that `write_small_file` has left at `path`, if any."""
+    """The text that `write_small_file` has left at `path`, if any."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return None

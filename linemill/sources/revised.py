@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linemill.operators.aggregates import top_per_group
 from linemill.operators.skew import lookup_join
@@ -42,6 +43,12 @@ class RevisedFiles:
             layout=Buckets("file_path", shuffle_partitions(spark)),
         )
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> RevisedFiles:
+        """An existing table, with the schema that its writer declared."""
+        *columns, _, _ = VersionedTable.open(spark, f"{path}/rows").schema
+        return cls(spark, path, StructType(columns).toDDL())
+
     def apply(
         self, updates: DataFrame, label: str, derive: Callable[[DataFrame], DataFrame]
     ) -> int:

@@ -2,7 +2,7 @@
 
 LF, CRLF and a lone CR each end a line. Folders are read with their subfolders, except for files
 whose names start with `_` or `.`. A byte order mark is dropped, and bytes that are not UTF-8 become
-U+FFFD. Large files are read by many tasks.
+U+FFFD unless exact bytes are asked for. Large files are read by many tasks.
 """
 
 from __future__ import annotations

@@ -67,9 +67,10 @@ class CommitLog:
         attempts = (commit for commit in self._attempts() if commit.label == label)
         return next((commit for commit in attempts if is_complete(self.spark, commit.path)), None)
 
-    def labels(self) -> list[str]:
-        """The labels of all finished commits, including those since replaced."""
-        return [c.label for c in self._attempts() if is_complete(self.spark, c.path)]
+    def labels(self, kind: str | None = None) -> list[str]:
+        """The labels of the finished commits, of one kind or all, including replaced ones."""
+        commits = (commit for commit in self._attempts() if kind in (None, commit.kind))
+        return [commit.label for commit in commits if is_complete(self.spark, commit.path)]
 
     def live(self, before: str | None = None) -> list[Commit]:
         """The finished commits from the last full one on, oldest first.

@@ -6,10 +6,10 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
+from linemill.cli import compact_table
 from linemill.errors import LinemillError
 from linemill.jobs import cells, dedup, index, integers, students, text_files, visits, words
 from linemill.sources import schemas
-from linemill.sources.revised import stored_text
 from linemill.sources.versioned import VersionedTable, cell_table
 from tests.helpers import (
     NEW_YEAR,
@@ -103,7 +103,8 @@ def test_updates_may_be_resent_and_spread_over_runs(spark, tmp_path, text):
         else:
             words.update_word_counts(spark, text, path, counts, run_id)
         text_files.update_text(spark, text, path, current, run_id)
-        stored_text(spark, current).compact(min_commits=3)
+        if run_id == "resent":
+            assert len(compact_table(spark, current).report["current"]) == 1
     assert VersionedTable.open(spark, counts).read().collect() == [("fox", 1)]
     assert words.count_words(spark, current, tmp_path / "fresh").rows.collect() == [("fox", 1)]
 
