@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.llm.corpus import numbered, rows_except, store, store_measured
+from linemill.llm.corpus import numbered, store, store_measured
 from linemill.operators.skew import lookup_join
 from linemill.plans.limits import shuffle_partitions
 from linemill.plans.materialize import Measured
@@ -49,7 +49,8 @@ class HashIndex:
     """`directory` is `(slot, bucket, local_depth, crowded)` and has `2**depth` rows.
 
     `entries` has a row per distinct text: `(bucket, key, link, keeper, group_size, chained_text)`.
-    `link` is its place in its key's chain. The text itself is kept only if the chain has others.
+    `link` is its place in its key's chain, and `keeper` describes the row that stays.
+    `chained_text` is null unless the chain has other texts, from which a lookup must tell this one.
     """
 
     depth: int
@@ -67,15 +68,39 @@ def mark_duplicates(
     turns a text into 64 bits; how well it does so affects only the speed. Long texts are compared
     whole, other columns are ignored, and no rows give no rows.
     """
-    marked = _look_up(numbered(docs.select("doc_id", "text"), nulls_first=True), bucket_bytes, key)
-    keep_id = F.col("keeper.doc_id").alias("keep_id")
-    return marked.select("doc_id", keep_id, "group_size", "kept", "text_sha256")
+    rows = _keyed(docs.select("doc_id", "text"), key)
+    described = ["number", "doc_id", "key", F.sha2("text", 256).alias("text_sha256")]
+    keys = _store_keys(rows, described)
+    entries = build_index(rows, keys, bucket_bytes).entries
+    chained, group_size = F.col("chained_text").isNotNull(), F.col("group_size")
+
+    # Where a chain has one link, the owner has already found all texts with its key to be equal.
+    copied = entries.where(~chained & (group_size > 1), entries.figures["copied"])
+    found = lookup_join(keys.frame, copied.select("key", "keeper", group_size), ["key"], "left")
+    if entries.figures["chained"]:
+        links = entries.frame.where(chained).withColumnRenamed("chained_text", "text")
+        matched = lookup_join(rows, links, ["key", "text"])
+        unchained = lookup_join(found, links.select("key").distinct(), ["key"], "left_anti")
+        found = unchained.drop("size").unionByName(matched.select(*described, "keeper", group_size))
+
+    keeper = F.coalesce("keeper", F.struct("number", "doc_id"))
+    return found.select(
+        "doc_id",
+        keeper["doc_id"].alias("keep_id"),
+        F.coalesce(group_size, F.lit(1)).alias("group_size"),
+        (keeper["number"] == F.col("number")).alias("kept"),
+        "text_sha256",
+    )
 
 
 def drop_duplicates(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """The rows that `mark_duplicates` keeps, with all their columns."""
-    rows = numbered(docs, nulls_first=True)
-    return rows_except(rows, _look_up(rows, bucket_bytes, F.xxhash64).where(~F.col("kept")))
+    """The rows that `mark_duplicates` keeps, with all their columns.
+
+    The owners put these rows into the index, so the texts are shuffled only once.
+    """
+    rows = _keyed(docs, F.xxhash64)
+    index = build_index(rows, _store_keys(rows, ["key"]), bucket_bytes, with_rows=True)
+    return index.entries.frame.select("keeper.row.*")
 
 
 def grow_directory(loads: Sequence[int], capacity: float) -> list[Bucket]:
@@ -100,8 +125,16 @@ def grow_directory(loads: Sequence[int], capacity: float) -> list[Bucket]:
     return directory
 
 
-def build_index(rows: DataFrame, keys: Measured, bucket_bytes: int = BUCKET_BYTES) -> HashIndex:
-    """Index `(number, doc_id, text, key)`. `keys` has their `key` and `size`, and its total."""
+def build_index(
+    rows: DataFrame, keys: Measured, bucket_bytes: int = BUCKET_BYTES, with_rows: bool = False
+) -> HashIndex:
+    """Index `numbered` rows that have a `key`. `keys` has their `key` and `size`, and its total.
+
+    A `keeper` has the `number` and `doc_id` of its row and, `with_rows`, the whole `row`.
+    """
+    keeper = F.struct("number", "doc_id")
+    if with_rows:
+        keeper = keeper.withField("row", _with_text(F.col("row"), F.lit("")))
     total = keys.figures["size"] or 1
     fair_share = total / (_BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession))
     capacity = min(bucket_bytes, fair_share)
@@ -112,7 +145,7 @@ def build_index(rows: DataFrame, keys: Measured, bucket_bytes: int = BUCKET_BYTE
         "bucket",
         "key",
         "text",
-        F.struct("number", "doc_id").alias("keeper"),
+        keeper.alias("keeper"),
         F.lit(1).cast("bigint").alias("group_size"),
     )
     arriving = routed.where(~F.col("crowded")).drop("crowded")
@@ -120,12 +153,15 @@ def build_index(rows: DataFrame, keys: Measured, bucket_bytes: int = BUCKET_BYTE
         # No split can part copies of one text, so they are folded before they reach their owner.
         arriving = arriving.unionByName(_fold_equal_texts(routed.where("crowded")))
 
+    kept = F.col("keeper")
+    if with_rows:
+        kept = kept.withField("row", _with_text(kept["row"], F.col("text")))
     chain = Window.partitionBy("bucket", "key")
     entries = _fold_equal_texts(arriving.repartition("bucket")).select(
         "bucket",
         "key",
         F.row_number().over(chain.orderBy("text")).alias("link"),
-        "keeper",
+        kept.alias("keeper"),
         "group_size",
         F.when(F.count("*").over(chain) > 1, F.col("text")).alias("chained_text"),
     )
@@ -133,30 +169,18 @@ def build_index(rows: DataFrame, keys: Measured, bucket_bytes: int = BUCKET_BYTE
     return HashIndex(depth, directory, store_measured(entries, **figures))
 
 
-def _look_up(rows: DataFrame, bucket_bytes: int, key: Callable[[Column], Column]) -> DataFrame:
-    """Index `numbered` rows and give each its entry's `keeper` and `group_size`, and `kept`."""
-    rows = rows.select("number", "doc_id", "text", key(F.col("text")).cast("bigint").alias("key"))
-    described = ["number", "doc_id", "key", F.sha2("text", 256).alias("text_sha256")]
-    sized = rows.select(*described, (F.octet_length("text") + 1).alias("size"))
-    keys = store_measured(sized, size=F.sum("size"))
-    entries = build_index(rows, keys, bucket_bytes).entries
-    chained, group_size = F.col("chained_text").isNotNull(), F.col("group_size")
+def _keyed(docs: DataFrame, key: Callable[[Column], Column]) -> DataFrame:
+    return numbered(docs, nulls_first=True).withColumn("key", key(F.col("text")).cast("bigint"))
 
-    # Where a chain has one link, the owner has already found all texts with its key to be equal.
-    copied = entries.where(~chained & (group_size > 1), entries.figures["copied"])
-    found = lookup_join(keys.frame, copied.select("key", "keeper", group_size), ["key"], "left")
-    if entries.figures["chained"]:
-        links = entries.frame.where(chained).withColumnRenamed("chained_text", "text")
-        matched = lookup_join(rows, links, ["key", "text"])
-        compared = matched.select(*described, "keeper", group_size)
-        unchained = lookup_join(found, links.select("key").distinct(), ["key"], "left_anti")
-        found = unchained.drop("size").unionByName(compared)
 
-    keeper = F.coalesce("keeper", F.struct("number", "doc_id"))
-    kept = keeper["number"] == F.col("number")
-    return found.withColumns(
-        {"keeper": keeper, "group_size": F.coalesce(group_size, F.lit(1)), "kept": kept}
-    )
+def _store_keys(rows: DataFrame, columns: Sequence[Column | str]) -> Measured:
+    sized = rows.select(*columns, (F.octet_length("text") + 1).alias("size"))
+    return store_measured(sized, size=F.sum("size"))
+
+
+def _with_text(row: Column, text: Column) -> Column:
+    """The row with another text, unless its own is null; a text travels beside its row, once."""
+    return row.withField("text", F.when(row["text"].isNotNull(), text))
 
 
 def _store_directory(keys: DataFrame, total: int, capacity: float) -> tuple[int, DataFrame, bool]:
@@ -192,5 +216,5 @@ def _slot(depth: int) -> Column:
 
 def _fold_equal_texts(entries: DataFrame) -> DataFrame:
     return entries.groupBy("bucket", "key", "text").agg(
-        F.max("keeper").alias("keeper"), F.sum("group_size").alias("group_size")
+        F.max_by("keeper", "keeper.number").alias("keeper"), F.sum("group_size").alias("group_size")
     )

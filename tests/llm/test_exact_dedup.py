@@ -61,3 +61,12 @@ def test_one_row_stays_of_repeated_rows_and_null_ids_lose(spark):
         ]
     )
     assert bag(drop_duplicates(docs)) == bag([(1, "a"), (1, "b"), (None, "c")])
+
+
+def test_kept_rows_are_whole_whatever_their_columns(spark):
+    extra = ["map('id', doc_id) AS tags", "array(named_struct('a', doc_id)) AS `a``b`"]
+    docs = documents(spark, [(1, "a"), (2, "a"), (3, ""), (4, None)]).selectExpr("*", *extra)
+    assert sorted(drop_duplicates(docs).collect()) == [
+        (2, "a", {"id": 2}, [(2,)]),
+        (4, None, {"id": 4}, [(4,)]),
+    ]
