@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import pairwise
 
 _REMEMBERED_PAIRS = 2**18
@@ -25,17 +25,38 @@ class Vocabulary:
         self.longest = max(map(len, ranks))
         self.beginnings = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
         self.may_follow = lru_cache(_REMEMBERED_PAIRS)(self._may_follow)
+        self._history = cache(self._merge_alone)
 
     def _may_follow(self, previous: bytes, token: bytes) -> bool:
-        """Whether merging the bytes of both gives just these; `previous` is empty at the start."""
-        parts = [bytes([byte]) for byte in previous + token]
-        while len(parts) > 1:
+        """Whether merging the bytes of both gives just these; `previous` is empty at the start.
+
+        Each side merges as it would alone, unless a merge across the border gets its turn first.
+        """
+        left, right = self._history(previous), self._history(token)
+        done_left = done_right = 0
+        while True:
+            (next_left, _, tail), (next_right, head, _) = left[done_left], right[done_right]
+            across = self.ranks.get(tail + head, math.inf) if tail else math.inf
+            if across < next_left and across <= next_right:
+                return False
+            if next_right < next_left:
+                done_right += 1
+            elif next_left < math.inf:
+                done_left += 1
+            else:
+                return head == token
+
+    def _merge_alone(self, token: bytes) -> list[tuple[float, bytes, bytes]]:
+        """Before each merge of these bytes and after the last: its rank, and the outer parts."""
+        parts, steps = [bytes([byte]) for byte in token] or [b""], []
+        while True:
             ranks = [self.ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
-            if (lowest := min(ranks)) == math.inf:
-                break
+            lowest = min(ranks, default=math.inf)
+            steps.append((lowest, parts[0], parts[-1]))
+            if lowest == math.inf:
+                return steps
             at = ranks.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([previous, token] if previous else [token])
 
 
 class PrefixTable:
