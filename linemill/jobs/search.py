@@ -32,7 +32,8 @@ def document_lengths(index: DataFrame) -> DataFrame:
 
 def index_for_searches(lines: DataFrame, searches: DataFrame) -> DataFrame:
     """A flat index in which all words that are not searched count as one, the null word."""
-    wanted = _search_words(searches).frame.select("word", F.col("word").alias("kept")).distinct()
+    searched = tokenize(searches.select("terms"), "terms").distinct()
+    wanted = searched.withColumn("kept", F.col("word"))
     found = lookup_join(tokenize(documents(lines).select("doc", "line")), wanted, ["word"], "left")
     counts = found.groupBy(F.col("kept").alias("word"), "doc").agg(F.count("*").alias("tf"))
     return materialize(counts)
