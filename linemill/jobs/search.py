@@ -12,7 +12,7 @@ from linemill.jobs.text_files import documents
 from linemill.operators.aggregates import top_per_group
 from linemill.operators.pairs import pairs_within
 from linemill.operators.skew import lookup_join
-from linemill.operators.tokens import tokenize, tokenize_in_context
+from linemill.operators.tokens import tokenize_in_context
 from linemill.plans.materialize import Measured, materialize, measure
 from linemill.sources.inputs import read_table
 from linemill.sources.schemas import SEARCHES
@@ -25,20 +25,6 @@ LENGTH_WEIGHT = 0.75
 SCORE_DECIMALS = 6
 
 
-def document_lengths(index: DataFrame) -> DataFrame:
-    """`(doc, length)`: the number of words of each document that has any."""
-    return index.groupBy("doc").agg(F.sum("tf").alias("length"))
-
-
-def index_for_searches(lines: DataFrame, searches: DataFrame) -> DataFrame:
-    """A flat index in which all words that are not searched count as one, the null word."""
-    searched = tokenize(searches.select("terms"), "terms").distinct()
-    wanted = searched.withColumn("kept", F.col("word"))
-    found = lookup_join(tokenize(documents(lines).select("doc", "line")), wanted, ["word"], "left")
-    counts = found.groupBy(F.col("kept").alias("word"), "doc").agg(F.count("*").alias("tf"))
-    return materialize(counts)
-
-
 def match_all_words(index: DataFrame, searches: DataFrame) -> DataFrame:
     """`(search_id, doc, weight)` for the documents that hold every word of a search.
 
@@ -54,13 +40,20 @@ def match_all_words(index: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
-def rank_documents(
-    index: DataFrame, lengths: DataFrame, searches: DataFrame, top: int = 10
-) -> DataFrame:
-    """`(search_id, position, doc, score)`: each search's best documents by BM25."""
-    corpus = measure(lengths, mean_length=F.avg("length"))
+def rank_documents(counts: DataFrame, searches: DataFrame, top: int = 10) -> DataFrame:
+    """`(search_id, position, doc, score)`: each search's best documents by BM25.
+
+    `counts` is `(word, doc, tf)` and need not be added up yet. It is read once: the words that are
+    not searched only add to their document's length, and are counted together as the null word.
+    """
     terms = _search_words(searches)
-    postings = materialize(_postings_of(index, terms))
+    searched = terms.frame.select("word", F.col("word").alias("searched")).distinct()
+    marked = lookup_join(counts, terms.updated(searched), ["word"], "left")
+    by_word = marked.groupBy(F.col("searched").alias("word"), "doc")
+    index = materialize(by_word.agg(F.sum("tf").alias("tf")))
+    lengths = index.groupBy("doc").agg(F.sum("tf").alias("length"))
+    corpus = measure(lengths, mean_length=F.avg("length"))
+    postings = index.where(F.col("word").isNotNull())
     df = F.count("*")
     rarity = postings.groupBy("word").agg(
         F.log(1 + (corpus.rows - df + 0.5) / (df + 0.5)).alias("rarity")
@@ -142,10 +135,7 @@ def search_index(
     """
     index = read_table(spark, index_path, TERM_FREQUENCIES)
     searches = read_table(spark, searches_path, SEARCHES)
-    if ranked:
-        matches = rank_documents(index, document_lengths(index), searches, top)
-    else:
-        matches = match_all_words(index, searches)
+    matches = rank_documents(index, searches, top) if ranked else match_all_words(index, searches)
     return publish_table(matches, output_path)
 
 

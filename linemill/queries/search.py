@@ -1,9 +1,12 @@
 """Queries that search the corpus and describe its documents."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linemill.jobs import search
 from linemill.jobs.index import index_documents
+from linemill.jobs.text_files import documents
+from linemill.operators.tokens import tokenize
 from linemill.queries import sql
 from linemill.sources.inputs import load_lines, load_table
 
@@ -28,9 +31,9 @@ GROUP BY search_id, doc, wanted HAVING count(*) = wanted
 
 def search_ranked(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each saved search, the ten best documents by BM25."""
-    searches = load_table(spark, sf_dir, "saved_searches")
-    index = search.index_for_searches(load_lines(spark, sf_dir, "text_lines"), searches)
-    return search.rank_documents(index, search.document_lengths(index), searches)
+    lines = documents(load_lines(spark, sf_dir, "text_lines")).select("doc", "line")
+    occurrences = tokenize(lines).withColumn("tf", F.lit(1))
+    return search.rank_documents(occurrences, load_table(spark, sf_dir, "saved_searches"))
 
 
 RANKED_MATCHES_SQL = f"""
