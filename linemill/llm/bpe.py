@@ -13,7 +13,7 @@ import re
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import chain, count, islice
 
 import numpy as np
@@ -35,6 +35,8 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 # The vocabulary goes to every task, so its ids are limited.
 MAX_IDS = 2**21
 
+_ENCODED = "doc_id bigint, ids array<int>"
+_DECODED = f"{_ENCODED}, decoded binary"
 _REMEMBERED_IDS = 2**21
 _BEYOND_CYRILLIC = re.compile("[^\0-\u052f]")
 _PRIVATE_USE = "\ue000"
@@ -57,14 +59,7 @@ def encode_texts(
     null or repeated. Long texts are read whole, other columns are ignored, and no rows give none.
     """
     _check(ranks)
-
-    def encode(batches: Batches) -> Batches:
-        encoder = Encoder(ranks, pattern)
-        for batch in batches:
-            ids = encoder.encode(batch["text"].to_numpy(zero_copy_only=False))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
-
-    return map_texts(texts_of(docs), encode, "doc_id bigint, ids array<int>")
+    return map_texts(texts_of(docs), partial(_encode, ranks=ranks, pattern=pattern), _ENCODED)
 
 
 def decode_ids(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -73,18 +68,20 @@ def decode_ids(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     `decoded` is null if `ids` is null or holds a null or an id that no token has.
     """
     _check(ranks)
-    known = pa.array(list(ranks.values()), pa.int32())
-    tokens = pa.array(list(ranks), pa.binary())
+    rows = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
+    return map_batches(rows, partial(_decode, ranks=ranks), _DECODED)
 
-    def decode(batches: Batches) -> Batches:
-        for batch in batches:
-            ids = batch["ids"]
-            spelled = tokens.take(pc.index_in(ids.values, known))
-            lists = pa.ListArray.from_arrays(ids.offsets, spelled, mask=ids.is_null())
-            yield batch.append_column("decoded", pc.binary_join(lists, b""))
 
-    rows = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
-    return map_batches(rows, decode, "doc_id bigint, ids array<int>, decoded binary")
+def round_trip(
+    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """`decode_ids` of `encode_texts`, with one Python worker for each task instead of two."""
+    _check(ranks)
+
+    def there_and_back(batches: Batches) -> Batches:
+        return _decode(_encode(batches, ranks, pattern), ranks)
+
+    return map_texts(texts_of(docs), there_and_back, _DECODED)
 
 
 class Encoder:
@@ -142,6 +139,23 @@ class Encoder:
         return lists_of(ids, offsets_of(map(len, lists)))
 
 
+def _encode(batches: Batches, ranks: Mapping[bytes, int], pattern: str) -> Batches:
+    encoder = Encoder(ranks, pattern)
+    for batch in batches:
+        ids = encoder.encode(batch["text"].to_numpy(zero_copy_only=False))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+
+
+def _decode(batches: Batches, ranks: Mapping[bytes, int]) -> Batches:
+    known = pa.array(list(ranks.values()), pa.int32())
+    tokens = pa.array(list(ranks), pa.binary())
+    for batch in batches:
+        ids = batch["ids"]
+        spelled = tokens.take(pc.index_in(ids.values, known))
+        lists = pa.ListArray.from_arrays(ids.offsets, spelled, mask=ids.is_null())
+        yield batch.append_column("decoded", pc.binary_join(lists, b""))
+
+
 def _common_length(first: bytes, second: bytes) -> int:
     length = min(len(first), len(second))
     differences = int.from_bytes(first[:length], "big") ^ int.from_bytes(second[:length], "big")

@@ -199,8 +199,7 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
 
 def encode_and_decode(docs: DataFrame) -> DataFrame:
     """`(doc_id, n_tokens, ids_sha256, decoded_sha256, ids)` under the multilingual vocabulary."""
-    ranks = bpe.read_ranks()
-    return bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks).select(
+    return bpe.round_trip(docs, bpe.read_ranks()).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -1,11 +1,13 @@
 import sys
+from hashlib import sha256
 
+import pyarrow.parquet as pq
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linemill.llm import bpe
+from linemill.llm import bpe, queries
 from linemill.llm.prefix_table import PrefixTable, Vocabulary
 from tests.helpers import bag
 from tests.llm.corpora import ODD_TEXTS, documents
@@ -98,6 +100,15 @@ def test_the_round_trip_in_spark(spark, ranks, library, monkeypatch):
     )
 
 
+def test_the_query_on_the_sample(spark, data_dir, library):
+    expected = []
+    for doc in pq.read_table(data_dir / "sf0.01" / "documents.parquet").to_pylist():
+        ids = library.encode_ordinary(doc["text"])
+        texts = [",".join(map(str, ids)), doc["text"]]
+        expected.append((doc["doc_id"], len(ids), *(sha256(t.encode()).hexdigest() for t in texts)))
+    assert bag(queries.token_round_trip(spark, str(data_dir / "sf0.01"))) == bag(expected)
+
+
 def test_ids_that_name_no_token_decode_to_null(spark):
     rows = [(1, [104, 105]), (2, None), (3, [104, 999]), (4, [None]), (5, []), (6, [0xC3])]
     encoded = spark.createDataFrame(rows, "doc_id bigint, ids array<int>").coalesce(1)
