@@ -1,8 +1,9 @@
 """Encode texts as byte-level BPE token ids, and decode them again. Neither needs a shuffle.
 
-A pattern cuts each text into pieces, which are encoded separately by a `PrefixTable`. A task
-encodes each distinct piece once. It takes new pieces in sorted order, so that each is an append to
-a prefix of the one before and the table's entries for that prefix are used again.
+A pattern cuts each text into pieces, which are encoded separately by a `PrefixTable`. A Python
+worker remembers the pieces that it has encoded, also from one task to the next. It takes new pieces
+in sorted order, so that each is an append to a prefix of the one before and the table's entries for
+that prefix are used again.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import re
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from functools import cached_property, partial
+from functools import cached_property, lru_cache, partial
 from itertools import chain, count, islice
 
 import numpy as np
@@ -139,8 +140,14 @@ class Encoder:
         return lists_of(ids, offsets_of(map(len, lists)))
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(ranks: tuple[tuple[bytes, int], ...], pattern: str) -> Encoder:
+    """The encoder of this process. A new one takes megabytes of text to reach its full speed."""
+    return Encoder(dict(ranks), pattern)
+
+
 def _encode(batches: Batches, ranks: Mapping[bytes, int], pattern: str) -> Batches:
-    encoder = Encoder(ranks, pattern)
+    encoder = _worker_encoder(tuple(ranks.items()), pattern)
     for batch in batches:
         ids = encoder.encode(batch["text"].to_numpy(zero_copy_only=False))
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})

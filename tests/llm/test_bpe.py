@@ -100,6 +100,17 @@ def test_the_round_trip_in_spark(spark, ranks, library, monkeypatch):
     )
 
 
+def test_a_worker_never_mixes_up_vocabularies_or_patterns(spark):
+    docs = documents(spark, [(n, "abc") for n in range(8)], partitions=8)
+    for token, pattern, expected in [
+        (b"ab", r"\w+", (256, 99)),
+        (b"bc", r"\w+", (97, 256)),
+        (b"bc", r"\w", (97, 98, 99)),
+    ]:
+        encoded = bpe.encode_texts(docs, SINGLE_BYTES | {token: 256}, pattern).collect()
+        assert {tuple(row.ids) for row in encoded} == {expected}
+
+
 def test_the_query_on_the_sample(spark, data_dir, library):
     expected = []
     for doc in pq.read_table(data_dir / "sf0.01" / "documents.parquet").to_pylist():
