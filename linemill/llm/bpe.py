@@ -1,4 +1,4 @@
-"""Encode texts as byte-level BPE token ids, and decode them again. Neither needs a shuffle.
+"""Encode texts as byte-level BPE token ids, edit them and decode them, all without a shuffle.
 
 A pattern cuts each text into pieces, which are encoded separately by a `PrefixTable`. A Python
 worker remembers the pieces that it has encoded, also from one task to the next. It takes new pieces
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.llm.batches import Batches, lists_of, map_batches, map_texts, offsets_of
-from linemill.llm.corpus import texts_of
+from linemill.llm.corpus import text_or_empty, texts_of
 from linemill.llm.prefix_table import PrefixTable, Vocabulary
 
 # The usual pieces of byte-level BPE: contractions, words, numbers, symbols and white space.
@@ -36,6 +36,10 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 # The vocabulary goes to every task, so its ids are limited.
 MAX_IDS = 2**21
 
+# Where white space follows anything else a piece ends, whatever stands further left or right.
+_NEXT_BORDER = regex.compile(r"\S\s")
+_PREVIOUS_BORDER = regex.compile(r"\S\s", regex.REVERSE)
+
 _ENCODED = "doc_id bigint, ids array<int>"
 _DECODED = f"{_ENCODED}, decoded binary"
 _REMEMBERED_IDS = 2**21
@@ -85,6 +89,27 @@ def round_trip(
     return map_texts(texts_of(docs), there_and_back, _DECODED)
 
 
+def edit_encoded(edits: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """`(doc_id, ids)` after each row's edit, just as `encode_texts` gives them for the new text.
+
+    `edits` is `(doc_id, ids, start, end, replacement)`, with ids made under `SPLIT_PATTERN`. The
+    characters from `start` up to `end`, counted from 0, give way to `replacement`. Only the words
+    around them are encoded again; all other ids are kept.
+
+    A null `start` appends, a null `end` or one before `start` inserts, and a null `replacement`
+    deletes. An offset outside the text stands for its nearest end. The new `ids` are null if the
+    old ones are null or spell no UTF-8 text. Rows are independent, so a `doc_id` may be null or
+    repeated. Other columns are ignored, and no rows give none.
+    """
+    _check(ranks)
+    rows = edits.select(
+        *(F.col(name).cast("bigint") for name in ("doc_id", "start", "end")),
+        F.col("ids").cast("array<int>"),
+        text_or_empty("replacement"),
+    )
+    return map_texts(rows, partial(_edit, ranks=ranks), _ENCODED)
+
+
 class Encoder:
     """Encodes batches of texts, and remembers the ids of a bounded amount of pieces."""
 
@@ -163,6 +188,42 @@ def _decode(batches: Batches, ranks: Mapping[bytes, int]) -> Batches:
         yield batch.append_column("decoded", pc.binary_join(lists, b""))
 
 
+def _edit(batches: Batches, ranks: Mapping[bytes, int]) -> Batches:
+    encoder = _worker_encoder(tuple(ranks.items()), SPLIT_PATTERN)
+    token_bytes = np.zeros(MAX_IDS, np.int32)
+    token_bytes[list(ranks.values())] = list(map(len, ranks))
+    for batch in _decode(batches, ranks):
+        columns = (batch[name].to_pylist() for name in ("decoded", "start", "end", "text"))
+        changes = {row: change for row, change in enumerate(map(_widen_edit, *columns)) if change}
+        middles = encoder.encode(text for _, _, text in changes.values())
+        edited: list[np.ndarray | None] = [None] * len(batch)
+        for (row, (low, high, _)), middle in zip(changes.items(), middles):
+            old = batch["ids"][row].values.to_numpy()
+            first, after = np.searchsorted(offsets_of(token_bytes[old]), [low, high])
+            edited[row] = np.concatenate([old[:first], middle.values.to_numpy(), old[after:]])
+        ids = pa.array(edited, pa.list_(pa.int32()))
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+
+
+def _widen_edit(
+    data: bytes | None, start: int | None, end: int | None, replacement: str
+) -> tuple[int, int, str] | None:
+    """The bytes of the whole pieces that an edit can change, as a range, and their new text."""
+    if data is None:
+        return None
+    try:
+        text = data.decode()
+    except UnicodeDecodeError:
+        return None
+    start = len(text) if start is None else min(max(start, 0), len(text))
+    end = min(max(end or 0, start), len(text))
+    before, after = _PREVIOUS_BORDER.search(text, 0, start), _NEXT_BORDER.search(text, end)
+    low = before.start() + 1 if before else 0
+    high = after.start() + 1 if after else len(text)
+    changed = text[low:start] + replacement + text[end:high]
+    return len(text[:low].encode()), len(text[:high].encode()), changed
+
+
 def _common_length(first: bytes, second: bytes) -> int:
     length = min(len(first), len(second))
     differences = int.from_bytes(first[:length], "big") ^ int.from_bytes(second[:length], "big")

@@ -1,3 +1,4 @@
+import random
 import sys
 from hashlib import sha256
 
@@ -10,9 +11,10 @@ from hypothesis import strategies as st
 from linemill.llm import bpe, queries
 from linemill.llm.prefix_table import PrefixTable, Vocabulary
 from tests.helpers import bag
-from tests.llm.corpora import ODD_TEXTS, documents
+from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
+EDITS = "doc_id bigint, ids array<int>, start bigint, end bigint, replacement string"
 SNIPPETS = st.sampled_from([" ", "  ", "\n", "'s", "'ll", "the", "ing", "aaa", "12", "漢", "!"])
 
 
@@ -125,3 +127,41 @@ def test_ids_that_name_no_token_decode_to_null(spark):
     encoded = spark.createDataFrame(rows, "doc_id bigint, ids array<int>").coalesce(1)
     decoded = sorted(bpe.decode_ids(encoded, SINGLE_BYTES).collect())
     assert [row.decoded for row in decoded] == [b"hi", None, None, None, b"", b"\xc3"]
+
+
+def test_edited_ids_are_those_of_the_edited_text(spark, ranks, library):
+    chance = random.Random(7)
+    snippets = [" ", " ", "  ", "\n", "\u00a0", "\x1c", "'", "s", "ll", "the", "é", "12", "漢", "😀"]
+
+    def some(most):
+        return "".join(chance.choices(snippets, k=chance.randrange(most)))
+
+    parts = [(some(12), some(4), some(4), some(12)) for _ in range(3000)]
+    parts.append((prose(1, 30_000), " old", "new ", prose(2, 30_000)))
+    rows = [
+        (n, library.encode_ordinary(head + old + tail), len(head), len(head + old), new)
+        for n, (head, old, new, tail) in enumerate(parts)
+    ]
+    edited = dict(bpe.edit_encoded(spark.createDataFrame(rows, EDITS), ranks).collect())
+    texts = (head + new + tail for head, _, new, tail in parts)
+    assert edited == dict(enumerate(map(library.encode_ordinary, texts)))
+
+
+def test_odd_edits_have_defined_results_and_far_ids_stay(spark):
+    cases = [
+        (b"xa", None, 0, "b", [120, 256]),
+        (b"xb", 1, None, "a", [120, 256]),
+        (b"xb", 1, 0, "a", [120, 256]),
+        (b"axb", 1, 2, None, [256]),
+        (b"xyz", -5, 2**40, "", []),
+        (b"", 0, 0, "ab", [256]),
+        (b"ab x ab ab", 3, 4, "ab", [97, 98, 32, 256, 32, 256, 32, 97, 98]),
+        (b"\xc3", 0, 0, "a", None),
+    ]
+    rows = [(n, list(ids), *edit) for n, (ids, *edit, _) in enumerate(cases)]
+    rows += [(None, None, 0, 0, "a"), (-1, [999], 0, 0, "a"), (-2, [None], 0, 0, "a")]
+    edits = with_clashing_columns(spark.createDataFrame(rows, EDITS).coalesce(1))
+    ranks = SINGLE_BYTES | {b"ab": 256}
+    expected = dict.fromkeys([None, -1, -2]) | {n: case[-1] for n, case in enumerate(cases)}
+    assert dict(bpe.edit_encoded(edits, ranks).collect()) == expected
+    assert bpe.edit_encoded(edits.limit(0), ranks).collect() == []
