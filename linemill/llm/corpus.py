@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.operators.ordering import global_position
-from linemill.plans.limits import broadcast_bytes
+from linemill.plans.limits import broadcast_bytes, shuffle_partitions
 from linemill.plans.materialize import Measured, materialize_as_table, measure
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -65,6 +65,16 @@ def rows_except(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     return join_by_number(rows, numbers, "left_anti").select("row.*")
 
 
+def shuffled(df: DataFrame, tasks: int, *keys: Column | str) -> DataFrame:
+    """Partition by `keys`, into so many `tasks` if the session's shuffle partitions are fewer.
+
+    With `tasks` taken from the size of the data, what a task reads and sorts does not grow with it.
+    """
+    if tasks > shuffle_partitions(df.sparkSession):
+        return df.repartition(tasks, *keys)
+    return df.repartition(*keys)
+
+
 def store(df: DataFrame) -> DataFrame:
     """Write `df` to the shared folder, where it outlives any executor, and read it back."""
     with _freeing_shuffle_files(df.sparkSession):

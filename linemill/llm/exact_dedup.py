@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.llm.corpus import numbered, store, store_measured
+from linemill.llm.corpus import numbered, shuffled, store, store_measured
 from linemill.operators.skew import lookup_join
 from linemill.plans.limits import shuffle_partitions
 from linemill.plans.materialize import Measured
@@ -157,7 +157,8 @@ def build_index(
     if with_rows:
         kept = kept.withField("row", _with_text(kept["row"], F.col("text")))
     chain = Window.partitionBy("bucket", "key")
-    entries = _fold_equal_texts(arriving.repartition("bucket")).select(
+    owned = shuffled(arriving, min(math.ceil(total / bucket_bytes), 2**depth), "bucket")
+    entries = _fold_equal_texts(owned).select(
         "bucket",
         "key",
         F.row_number().over(chain.orderBy("text")).alias("link"),

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from linemill.llm.batches import Batches, bytes_of, lists_of, map_texts, run_offsets, structs_of
-from linemill.llm.corpus import join_by_number, store_measured
+from linemill.llm.corpus import join_by_number, shuffled, store_measured
 from linemill.plans.limits import shuffle_partitions
 
 # The `count` windows from `start` on in document `number` are repeats. With a `distance` above 0
@@ -40,6 +40,7 @@ FAN_OUT = 1024
 
 _HELD_BYTES = 32 * 2**20
 _BUCKETS_PER_TASK = 3
+_MOST_BUCKETS_PER_TASK = 32
 _BLOCKS = "key bigint, settled boolean, count int, fields array<binary>"
 _REPEATS = "number bigint, repeats array<struct<start: int, count: int, distance: int>>"
 
@@ -59,6 +60,7 @@ def with_repeats(
     `extract` turns batches of `(number, text)` into arrays of the type `window` or `REPEAT`.
     """
     unpack = partial(_unpack, window=window)
+    tasks = math.ceil(buckets / _MOST_BUCKETS_PER_TASK)
     widths = [1]
     while widths[0] * FAN_OUT < buckets:
         widths.insert(0, widths[0] * FAN_OUT)
@@ -70,10 +72,10 @@ def with_repeats(
     def delivered(blocks: DataFrame) -> GroupedData:
         checksum = F.xxhash64("fields")
         for wide, narrow in pairwise(widths):
-            dealt = blocks.repartition("key", F.pmod(checksum, F.lit(wide)))
+            dealt = shuffled(blocks, tasks, "key", F.pmod(checksum, F.lit(wide)))
             relay = partial(send, read=unpack, width=narrow)
             blocks = dealt.sortWithinPartitions("key", checksum).mapInArrow(relay, _BLOCKS)
-        return blocks.groupBy("key")
+        return shuffled(blocks, tasks, "key").groupBy("key")
 
     def settle(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return send(bucket, unpack, widths[0], last_stop=True)
