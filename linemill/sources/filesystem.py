@@ -5,11 +5,13 @@ from __future__ import annotations
 from contextlib import closing
 from fnmatch import fnmatchcase
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_BETWEEN_PATHS = "\0"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
@@ -33,7 +35,10 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _resolve(spark, path)
     if not file_system.isDirectory(location):
         return []
-    return [child.getPath().getName() for child in file_system.listStatus(location)]
+    # Every call into the JVM is a round trip, so all paths come over in one string.
+    paths = _hadoop(spark, "fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listed = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString(_BETWEEN_PATHS)
+    return [child.rpartition("/")[2] for child in listed.split(_BETWEEN_PATHS) if child]
 
 
 def size_in_bytes(spark: SparkSession, pattern: str) -> int:
@@ -79,5 +84,9 @@ def _levels(spark: SparkSession, path: str) -> list[str]:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _hadoop(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")

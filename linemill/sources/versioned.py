@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -62,15 +62,19 @@ class CommitLog:
         self.path = path.rstrip("/")
         self._own: list[Commit] = []
 
+    def latest(self) -> Commit | None:
+        """The newest finished commit, if any."""
+        return next(self._finished(reversed(self._attempts())), None)
+
     def find(self, label: str) -> Commit | None:
         """The finished commit with this label, if any."""
         attempts = (commit for commit in self._attempts() if commit.label == label)
-        return next((commit for commit in attempts if is_complete(self.spark, commit.path)), None)
+        return next(self._finished(attempts), None)
 
     def labels(self, kind: str | None = None) -> list[str]:
         """The labels of the finished commits, of one kind or all, including replaced ones."""
         commits = (commit for commit in self._attempts() if kind in (None, commit.kind))
-        return [commit.label for commit in commits if is_complete(self.spark, commit.path)]
+        return [commit.label for commit in self._finished(commits)]
 
     def live(self, before: str | None = None) -> list[Commit]:
         """The finished commits from the last full one on, oldest first.
@@ -90,9 +94,10 @@ class CommitLog:
         """Have `write` fill a new folder, unless `label` is done. Returns the rows written."""
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label takes only letters, digits, '_', '.' and '-': {label!r}")
-        if self.find(label):
+        attempts = self._attempts()
+        if any(self._finished(attempt for attempt in attempts if attempt.label == label)):
             return 0
-        number = 1 + max((attempt.number for attempt in self._attempts()), default=0)
+        number = 1 + max((attempt.number for attempt in attempts), default=0)
         commit = Commit(number, kind, label, f"{self.path}/{number:08d}-{kind}-{label}")
         written = write(commit)
         self._own.append(commit)
@@ -108,6 +113,9 @@ class CommitLog:
         replaced = [commit for commit in self._own if needed and commit < needed[0]]
         return sum(remove_data_files(self.spark, commit.path) for commit in replaced)
 
+    def _finished(self, attempts: Iterable[Commit]) -> Iterator[Commit]:
+        return (commit for commit in attempts if is_complete(self.spark, commit.path))
+
     def _attempts(self) -> list[Commit]:
         matches = filter(None, map(_COMMIT_FOLDER.fullmatch, child_names(self.spark, self.path)))
         return sorted(Commit(int(m[1]), m[2], m[3], f"{self.path}/{m[0]}") for m in matches)
@@ -144,7 +152,7 @@ class VersionedTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> VersionedTable:
         """An existing table, with the schema and key that its writer declared."""
-        if not CommitLog(spark, path).live():
+        if not CommitLog(spark, path).latest():
             raise LinemillError(f"no versioned table at {path}")
         declared = json.loads(read_small_file(spark, f"{path}/{_DEFINITION}"))
         return cls(spark, path, declared["schema"], declared["key"])
@@ -156,7 +164,7 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self.log.live())
+        return self.log.latest() is not None
 
     def has(self, label: str) -> bool:
         """Whether the change with this label has been committed."""
