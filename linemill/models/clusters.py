@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,14 @@ from linemill.jobs.base import JobResult, job, publish_table
 from linemill.jobs.index import index_documents
 from linemill.models.term_matrix import (
     TermMatrix,
-    add_up,
+    add_up_words,
+    arrays_of,
     constants,
     factor_names,
     telling_words,
     term_matrix,
 )
+from linemill.operators.blocks import Block
 from linemill.plans.materialize import Measured, materialize, measure
 from linemill.sources.inputs import open_lines
 
@@ -39,31 +42,40 @@ SPARE_DIRECTIONS = 8
 # equal documents get the same point.
 _SCALE = 2**30
 
+_POINTS_PER_TASK = 50_000
+
 
 def find_clusters(matrix: TermMatrix, clusters: int = 8, seed: int = 1) -> Measured:
-    """`(doc, cluster_no)` for a matrix with documents. Those with equal counts share a cluster."""
-    names = factor_names(clusters)
-    sums = (F.sum((F.col("weight") * F.col(name) * _SCALE).cast("bigint")) for name in names)
-    projected = matrix.by_word.join(_main_directions(matrix, clusters, seed)).groupBy("doc")
-    length = F.sqrt(F.aggregate("point", F.lit(0.0), lambda total, x: total + x * x))
-    points = materialize(
-        projected.agg(F.array(*sums).cast("array<double>").alias("point"))
-        .withColumn("length", F.greatest(length, F.lit(1.0)))
-        .select("doc", F.transform("point", lambda x: x / F.col("length")).alias("point"))
+    """`(doc, cluster_no, block)` for a matrix with documents. Equal counts share a cluster."""
+    projected = matrix.multiply(
+        _main_directions(matrix, clusters, seed),
+        F.array(*factor_names(clusters)),
+        _project,
+        "doc string, block bigint, point array<double>",
     )
+    # K-means draws its first centres by position, which must not depend on how blocks were cut.
+    tasks = matrix.documents // _POINTS_PER_TASK + 1
+    points = materialize(projected.repartition(tasks, "doc").sortWithinPartitions("doc"))
     squares = (
         F.zip_with("point", constants(centre), lambda x, y: (x - y) ** 2)
         for centre in _find_centres(points, clusters, seed)
     )
     distances = F.array(*(F.aggregate(s, F.lit(0.0), lambda total, x: total + x) for s in squares))
     nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return measure(points.select("doc", nearest.cast("int").alias("cluster_no")))
+    return measure(points.select("doc", nearest.cast("int").alias("cluster_no"), "block"))
 
 
 def count_by_cluster(matrix: TermMatrix, assignments: Measured, clusters: int) -> Measured:
     """The factor with each word's count in each cluster."""
-    counts = [F.when(F.col("cluster_no") == n, F.col("tf")).otherwise(0) for n in range(clusters)]
-    return add_up(matrix.by_doc.join(assignments), "word", counts)
+
+    def count(block: Block, assigned: pa.Table) -> pa.Table:
+        cluster = assigned["cluster_no"].take(pc.index_in(block.docs, assigned["doc"])).to_numpy()
+        cell = block.slot * clusters + cluster[block.row]
+        counts = np.bincount(cell, block.tf, len(block.words) * clusters).astype(np.int64)
+        return pa.table({"word": block.words, "numbers": arrays_of(counts.reshape(-1, clusters).T)})
+
+    parts = matrix.blocks.apply(count, assignments.frame, "word string, numbers array<bigint>")
+    return add_up_words(parts, clusters)
 
 
 @job
@@ -92,18 +104,34 @@ def _find_centres(points: DataFrame, clusters: int, seed: int) -> list[list[floa
 
 def _main_directions(matrix: TermMatrix, wanted: int, seed: int) -> Measured:
     """The word factor of the leading right singular vectors, with documents scaled to length 1."""
-    names, weight = factor_names(wanted + SPARE_DIRECTIONS), F.col("weight")
-    at_random = {name: F.xxhash64("word", F.lit(seed), F.lit(name)) / 2.0**63 for name in names}
-    products = [weight * F.col(name) for name in names]
-    scaled = [(F.sum(x) / F.sum(weight * weight)).alias(name) for name, x in zip(names, products)]
-    basis = None
+    names = factor_names(wanted + SPARE_DIRECTIONS)
+    at_random = [F.xxhash64("word", F.lit(seed), F.lit(name)) / 2.0**63 for name in names]
+    basis, schema = None, "word string, numbers array<float>"
     for _ in range(SUBSPACE_PASSES):
-        joined = matrix.by_word.join(basis) if basis else matrix.entries.withColumns(at_random)
-        documents = measure(joined.groupBy("doc").agg(*scaled))
-        basis = _orthonormal(add_up(matrix.by_doc.join(documents), "word", products))
+        # Single precision halves what is shuffled, and is far finer than a few passes converge.
+        numbers = F.array(*(names if basis else at_random)).cast("array<float>")
+        parts = matrix.multiply(basis, numbers, _there_and_back, schema)
+        basis = _orthonormal(add_up_words(parts, len(names)))
     return basis.select("word", *names[:wanted])
 
 
+def _there_and_back(block: Block, weight: np.ndarray, basis: np.ndarray) -> pa.Table:
+    """Multiply each direction by the block, and the result by the block's transpose."""
+    squares = block.sum_by_doc(weight * weight)
+    turned = np.empty(basis.shape, np.float32)
+    for number, direction in enumerate(basis):
+        documents = block.sum_by_doc(weight * direction[block.slot]) / squares
+        turned[number] = block.sum_by_word(weight * documents[block.row])
+    return pa.table({"word": block.words, "numbers": arrays_of(turned)})
+
+
+def _project(block: Block, weight: np.ndarray, basis: np.ndarray) -> pa.Table:
+    """Each document's `point` along the directions, scaled to length 1."""
+    sums = np.array([block.sum_by_doc(np.trunc(weight * x[block.slot] * _SCALE)) for x in basis])
+    points = arrays_of(sums / np.maximum(np.sqrt(sum(sums * sums)), 1.0))
+    return pa.table({"doc": block.docs, "block": np.full(len(points), block.key), "point": points})
+
+
 def _orthonormal(factor: Measured) -> Measured:
     """A word factor's left singular vectors, largest first. Only its Gram matrix is collected."""
     names = list(factor.figures)

@@ -1,52 +1,88 @@
 """The flat index as a sparse matrix of documents by words, with every word that occurs.
 
-A *factor* is a table with a `doc` or a `word` and the numbers `x0`, `x1`, … Multiplying by one is a
-join and an aggregation, so nothing the size of the vocabulary or the corpus is ever collected.
+A *factor* is a table with a `doc` or a `word` and the numbers `x0`, `x1`, … The matrix lies in
+stored blocks of documents. To multiply by a factor, each block is sent the rows of its own words,
+and the blocks' results are added up. So no entry is shuffled again, and nothing the size of the
+vocabulary or the corpus is ever collected.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.operators.aggregates import top_per_group
+from linemill.operators.blocks import ENTRIES_PER_ROW, Block, IndexBlocks
 from linemill.operators.skew import FactTable, lookup_join
-from linemill.plans.materialize import Measured, materialize, measure
+from linemill.plans.materialize import Measured, materialize_as_table, measure
 
 TELLING_WORDS = 10
 
 
 @dataclass(frozen=True)
 class TermMatrix:
-    """`entries` is `(doc, word, tf, weight)`, ready to be joined `by_word` or `by_doc`."""
+    """`vocabulary` is `(block, slot, word, rarity)`, ready to be joined `by_word`."""
 
-    entries: DataFrame
+    blocks: IndexBlocks
     documents: int
+    vocabulary: DataFrame
     by_word: FactTable
-    by_doc: FactTable
+
+    def multiply(
+        self,
+        factor: Measured | None,
+        numbers: Column,
+        function: Callable[[Block, np.ndarray, np.ndarray], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Call `function` with each block, its entries' weights and the `columns_of` its words.
+
+        `numbers` is a word's array, from its row in `factor` or from the word alone.
+        """
+
+        def call(block: Block, received: pa.Table) -> pa.Table:
+            words = received.sort_by("slot")
+            weight = (1 + np.log(block.tf)) * words["rarity"].to_numpy()[block.slot]
+            return function(block, weight, columns_of(words["numbers"]))
+
+        rows = self.by_word.join(factor) if factor else self.vocabulary
+        sent = rows.select("block", "slot", "rarity", numbers.alias("numbers"))
+        return self.blocks.apply(call, sent, schema)
 
 
 @contextmanager
 def term_matrix(index: DataFrame) -> Iterator[TermMatrix]:
-    """The matrix of a flat index, weighted by TF-IDF. Within the block it is shuffled only once.
+    """The matrix of a flat index, weighted by TF-IDF. Its entries are shuffled only once.
 
     Words of nearly all documents separate nothing and those of very few link nothing, so both weigh
     little, but none is left out.
     """
-    index = materialize(index)
-    documents = index.select("doc").distinct().count()
-    spread = F.count("*")
-    rarity = F.log((documents + 1) / spread) * spread / (spread + 2)
-    rated = lookup_join(index, index.groupBy("word").agg(rarity.alias("rarity")), ["word"])
-    weight = ((1 + F.log("tf")) * F.col("rarity")).alias("weight")
-    entries = materialize(rated.select("doc", "word", "tf", weight))
-    with FactTable(entries, ["word"]) as by_word, FactTable(entries, ["doc"]) as by_doc:
-        yield TermMatrix(entries, documents, by_word, by_doc)
+    # Larger blocks share more of their words, which every pass would send again.
+    blocks, spread = IndexBlocks(index, 2 * ENTRIES_PER_ROW), F.col("spread")
+    rarity = F.log((blocks.documents + 1) / spread) * spread / (spread + 2)
+    rarities = blocks.spreads().select("word", rarity.alias("rarity"))
+    rated = materialize_as_table(lookup_join(blocks.vocabulary.drop("spread"), rarities, ["word"]))
+    with FactTable(rated, ["word"]) as by_word:
+        yield TermMatrix(blocks, blocks.documents, rated, by_word)
+
+
+def columns_of(arrays: pa.ChunkedArray) -> np.ndarray:
+    """Equally long arrays as a matrix whose row `n` has the number `n` of each."""
+    numbers = arrays.combine_chunks().flatten().to_numpy()
+    return np.ascontiguousarray(numbers.reshape(len(arrays), -1).T, np.float64)
+
+
+def arrays_of(columns: np.ndarray) -> pa.ListArray:
+    """The inverse of `columns_of`."""
+    offsets = np.arange(0, columns.size + 1, len(columns))
+    return pa.ListArray.from_arrays(offsets, columns.T.ravel())
 
 
 def factor_names(width: int) -> list[str]:
@@ -61,6 +97,13 @@ def add_up(rows: DataFrame, key: str, values: Sequence[Column]) -> Measured:
     return measure(sums, **{name: F.sum(name) for name in names})
 
 
+def add_up_words(parts: DataFrame, width: int) -> Measured:
+    """The factor of the `(word, numbers)` that the blocks have returned."""
+    # A block names each word once, so there is nothing to add up before the shuffle.
+    placed = parts.select("word", "numbers").repartition("word")
+    return add_up(placed, "word", [F.col("numbers")[n] for n in range(width)])
+
+
 def constants(values: Sequence[float]) -> Column:
     """Numbers as an array. Unlike literals, they can change without Spark compiling new code."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<double>")

@@ -7,7 +7,10 @@ because from a random start it would take dozens of passes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.jobs.base import JobResult, job, publish_table
@@ -15,14 +18,15 @@ from linemill.jobs.index import index_documents
 from linemill.models.clusters import count_by_cluster, find_clusters
 from linemill.models.term_matrix import (
     TermMatrix,
-    add_up,
-    constants,
-    factor_names,
+    add_up_words,
+    arrays_of,
+    columns_of,
     telling_words,
     term_matrix,
 )
+from linemill.operators.blocks import Block
 from linemill.operators.skew import lookup_join
-from linemill.plans.materialize import Measured
+from linemill.plans.materialize import Measured, materialize_as_table
 from linemill.sources.inputs import open_lines
 
 THEMES = "theme_no int, main_words string"
@@ -36,24 +40,24 @@ def discover_themes(
     matrix: TermMatrix, themes: int = 8, iterations: int = 3, seed: int = 1
 ) -> tuple[DataFrame, DataFrame]:
     """Each theme's main words as `THEMES`, and each document's shares of them as `MIXTURES`."""
-    spark, names = matrix.entries.sparkSession, factor_names(themes)
+    spark = matrix.vocabulary.sparkSession
     if not matrix.documents:
         return spark.createDataFrame([], THEMES), spark.createDataFrame([], MIXTURES)
     assignments = find_clusters(matrix, themes, seed)
     words = count_by_cluster(matrix, assignments, themes)
     half_own = [(F.col("cluster_no") == n).cast("int") + 1 / themes for n in range(themes)]
-    documents = add_up(assignments.frame, "doc", half_own)
+    documents = assignments.frame.select("doc", "block", F.array(*half_own).alias("numbers"))
     for _ in range(iterations):
-        documents = _expected_counts(matrix, words, documents, "doc")
-        words = _expected_counts(matrix, words, documents, "word")
+        words, documents = _expected_counts(matrix, words, documents)
 
     numbers = spark.range(themes).select(F.col("id").cast("int").alias("number"))
     described = numbers.join(telling_words(words), "number", "left")
-    total = F.expr(" + ".join(names)) + themes * PSEUDO_COUNT
-    shares = F.array(*(_smoothed(name) / total for name in names))
+    counts = [F.col("numbers")[n] for n in range(themes)]
+    total = sum(counts) + themes * PSEUDO_COUNT
+    shares = F.array(*((count + PSEUDO_COUNT) / total for count in counts))
     return (
         described.select("number", F.concat_ws(" ", "words")).toDF("theme_no", "main_words"),
-        documents.frame.select("doc", F.posexplode(shares).alias("theme_no", "share")),
+        documents.select("doc", F.posexplode(shares).alias("theme_no", "share")),
     )
 
 
@@ -79,19 +83,46 @@ def model_themes(
     return JobResult(named.select("doc", "theme_no", "share", "main_words"), mixtures.report)
 
 
-def _smoothed(name: str) -> Column:
-    return F.col(name) + PSEUDO_COUNT
+def _expected_counts(
+    matrix: TermMatrix, words: Measured, documents: DataFrame
+) -> tuple[Measured, DataFrame]:
+    """Share out every count among the themes, as they explain it, and add up the shares.
 
-
-def _expected_counts(matrix: TermMatrix, words: Measured, documents: Measured, by: str) -> Measured:
-    """Share out every count among the themes, as they explain it, and add up the shares."""
-    names = list(words.figures)
-    totals = constants([words.figures[name] + words.rows * PSEUDO_COUNT for name in names])
-    mixtures = documents.select("doc", *(_smoothed(name).alias(f"own_{name}") for name in names))
-    joined = lookup_join(matrix.by_word.join(words), mixtures, ["doc"], skewed_like=matrix.entries)
-    likelihoods = {
-        name: F.col(f"own_{name}") * _smoothed(name) / totals[n] for n, name in enumerate(names)
-    }
-    scale = F.col("tf") / F.expr(" + ".join(names))
-    shared = joined.withColumns(likelihoods).withColumn("scale", scale)
-    return add_up(shared, by, [F.col(name) * F.col("scale") for name in names])
+    One pass does so for the `(doc, block, numbers)` of the documents and, with the new ones, for
+    the words.
+    """
+    totals = np.array([[total + words.rows * PSEUDO_COUNT] for total in words.figures.values()])
+
+    def refit(block: Block, received: pa.Table) -> pa.Table:
+        rows = received.sort_by("slot")
+        of_words, of_docs = rows[: len(block.words)], rows[len(block.words) :]
+        chances = (columns_of(of_words["numbers"]) + PSEUDO_COUNT) / totals
+        mixtures = columns_of(of_docs["numbers"].take(pc.index_in(block.docs, of_docs["doc"])))
+
+        def scale_for(own: np.ndarray) -> np.ndarray:
+            return block.tf / sum(x[block.row] * y[block.slot] for x, y in zip(own, chances))
+
+        own = mixtures + PSEUDO_COUNT
+        scale = scale_for(own)
+        mixtures = own * [block.sum_by_doc(scale * theme[block.slot]) for theme in chances]
+        own = mixtures + PSEUDO_COUNT
+        scale = scale_for(own)
+        counts = chances * [block.sum_by_word(scale * theme[block.row]) for theme in own]
+        key = np.full(len(block.docs), block.key)
+        both = [
+            pa.table({"doc": block.docs, "block": key, "numbers": arrays_of(mixtures)}),
+            pa.table({"numbers": arrays_of(counts), "word": block.words}),
+        ]
+        return pa.concat_tables(both, promote_options="default")
+
+    numbers = F.array(*words.figures).cast("array<double>").alias("numbers")
+    sent = matrix.by_word.join(words).select("block", "slot", numbers)
+    refitted = materialize_as_table(
+        matrix.blocks.apply(
+            refit,
+            sent.unionByName(documents, allowMissingColumns=True),
+            "doc string, block bigint, numbers array<double>, word string",
+        )
+    )
+    is_word = F.col("word").isNotNull()
+    return add_up_words(refitted.where(is_word), len(totals)), refitted.where(~is_word).drop("word")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.plans.limits import broadcast_bytes, hot_key_rows, shuffle_partitions
+from linemill.plans.limits import broadcast_bytes, hot_key_rows, shuffle_partitions, tasks_for
 from linemill.plans.materialize import Measured, measure
 
 _KEY_ROWS = "_key_rows"
@@ -29,7 +29,8 @@ class HotKeys:
     keeping only the heaviest keys, never fewer than the second limit would.
 
     Finding them reads the table once and counts a sample of it. They only decide which way a row
-    takes, never what comes of it, so a key near a limit may fall on either side.
+    takes, never what comes of it, so a key near a limit may fall on either side. `total_rows` is
+    the size of the table, estimated from the same sample; it is 0 for one below the first limit.
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str], in_memory: bool = False) -> None:
@@ -52,7 +53,8 @@ class HotKeys:
             total=F.max(rows),
             largest=F.max(F.when(is_key, rows)),
         )
-        fair_piece = 0 if in_memory else (heaviest.figures["total"] or 0) / pieces
+        self.total_rows = heaviest.figures["total"] or 0
+        fair_piece = 0 if in_memory else self.total_rows / pieces
         self._piece_rows = max(floor, fair_piece)
         self._found = (heaviest.figures["largest"] or 0) > self._piece_rows
         self._table = heaviest.frame.where(is_key & (rows > self._piece_rows)).drop("_is_key")
@@ -140,7 +142,7 @@ class FactTable:
             return self._cached
         salted = self._hot.scatter(self._facts) if self._hot else self._facts
         if not self._reused:
-            return salted
+            return share_out(salted, self._salted_keys, self._hot.total_rows)
         placed = salted.repartition(shuffle_partitions(salted.sparkSession), *self._salted_keys)
         self._cached = placed.sortWithinPartitions(*self._salted_keys).persist()
         # The planner only trusts the partitioning of a cache that has been filled.
@@ -159,6 +161,19 @@ def lookup_join(
     return FactTable(facts, keys, skewed_like).join(lookup, how)
 
 
+def share_out(df: DataFrame, keys: Sequence[str], rows: float) -> DataFrame:
+    """Shuffle by `keys` into more tasks if the session's would get too many of these `rows`."""
+    tasks = tasks_for(df.sparkSession, rows)
+    return df.repartition(tasks, *keys) if tasks > shuffle_partitions(df.sparkSession) else df
+
+
+def task_keys(spark: SparkSession, tasks: int) -> list[int]:
+    """Numbers that a shuffle by key gives to one task each; 0, 1, 2, … would often share a task."""
+    tried = spark.range(0, 32 * tasks, numPartitions=1)
+    found = tried.groupBy(F.pmod(F.hash("id"), F.lit(tasks))).agg(F.min("id"))
+    return sorted(key for _, key in found.collect())
+
+
 def join_matching_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 ) -> DataFrame:

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.functions.text import identifiers, matches_fully, words
+from linemill.operators.skew import join_matching_nulls, share_out
+from linemill.plans.limits import task_rows, tasks_for
+from linemill.plans.materialize import measure
+
+# About how much text yields one row of counts.
+_BYTES_PER_COUNT = 8
+
+# Hashing puts several documents into some tasks, so each must be well below a task's share.
+_DOCUMENTS_PER_TASK = 4
 
 
 def tokenize(df: DataFrame, text: str = "line") -> DataFrame:
@@ -53,8 +62,43 @@ def identifier_count(df: DataFrame, text: str = "line", pattern: str | None = No
 
 
 def term_frequency(df: DataFrame, doc: str = "doc", text: str = "line") -> DataFrame:
-    """`(word, doc, tf)`: how often each word occurs in each document that holds it."""
-    return tokenize(df.select(doc, text), text).groupBy("word", doc).agg(F.count("*").alias("tf"))
+    """`(word, doc, tf)`: how often each word occurs in each document that holds it.
+
+    The texts are first read for their size. They are then shuffled by document into tasks of a few
+    megabytes, whose counts are final. Only documents too large for that are counted in parts.
+    """
+    spark, texts = df.sparkSession, df.select(doc, text)
+    at_once = tokenize(texts, text).groupBy("word", doc).agg(F.count("*").alias("tf"))
+    if df.isStreaming:
+        return at_once
+    size, is_doc = F.col("_size"), F.col("_is_doc")
+    part_size = task_rows(spark) / _DOCUMENTS_PER_TASK
+    sizes = measure(
+        texts.select(doc, (F.octet_length(text) / _BYTES_PER_COUNT).alias("_size"))
+        .groupingSets([[doc], []], doc)
+        .agg(F.sum(size).alias("_size"), (F.grouping_id() == 0).alias("_is_doc"))
+        .where(size > part_size),
+        total=F.max(size),
+        large=F.sum(F.when(is_doc, size)),
+    )
+    total, in_large = (sizes.figures[name] or 0 for name in ("total", "large"))
+    if total <= task_rows(spark):
+        return at_once
+
+    def count(rows: DataFrame, keys: list[str | Column], expected: float) -> DataFrame:
+        tasks = tasks_for(spark, expected)
+        task = F.pmod(F.xxhash64(*keys), F.lit(tasks)).cast("int").alias("_task")
+        found = tokenize(rows.select(doc, text, task).repartitionById(tasks, "_task"), text)
+        return found.groupBy("_task", "word", doc).agg(F.count("*").alias("tf")).drop("_task")
+
+    if not in_large:
+        return count(texts, [doc], total)
+    large = F.broadcast(sizes.frame.where(is_doc))
+    ordinary = count(join_matching_nulls(texts, large, [doc], "left_anti"), [doc], total - in_large)
+    part = F.pmod(F.xxhash64(text), F.ceil(size / part_size))
+    parts = count(join_matching_nulls(texts, large, [doc], "inner"), [doc, part], in_large)
+    whole = share_out(parts, ["word", doc], in_large).groupBy("word", doc)
+    return ordinary.union(whole.agg(F.sum("tf")))
 
 
 def _other_columns(df: DataFrame, column: str) -> list[str]:

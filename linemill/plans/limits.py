@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.linemill.hotKeyRows"
+TASK_ROWS = "spark.linemill.taskRows"
 BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
 
 _DEFAULT_HOT_KEY_ROWS = 25_000
+_DEFAULT_TASK_ROWS = 1_000_000
 _BYTES_PER_UNIT = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
@@ -28,3 +31,13 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that read a shuffle before Spark coalesces small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows one task should sort or group."""
+    return int(spark.conf.get(TASK_ROWS, str(_DEFAULT_TASK_ROWS)))
+
+
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """The tasks that should share this many rows: the shuffle partitions, or more if needed."""
+    return max(shuffle_partitions(spark), math.ceil(rows / task_rows(spark)))

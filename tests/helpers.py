@@ -1,5 +1,6 @@
 """Small inputs for tests, and ways to look at outputs."""
 
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -99,6 +100,22 @@ def plans_run(spark):
     plans += [found.get().physicalPlanDescription() for found in executions if found.isDefined()]
 
 
+@contextmanager
+def stages_run(spark):
+    """Yields a list that, after the block, holds the figures of every stage run in it."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = {number for job in jobs for number in job.stageIds if tracker.getStageInfo(number)}
+    stages += map(store.lastStageAttempt, numbers)
+
+
 def assert_matches_sql(df, sql, folder, tables=schemas.TABLES):
     """Names, types and rows must agree; doubles may differ in their last digits."""
     with duckdb.connect() as connection:
