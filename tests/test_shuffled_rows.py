@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from linemill.models import themes
+from linemill.models import clusters, themes
 from linemill.plans.limits import BROADCAST_BYTES, TASK_ROWS
 from tests.helpers import line_rows, settings, stages_run, write_parquet
 
@@ -57,3 +57,11 @@ def test_themes_are_fitted_without_shuffling_the_entries(spark, tmp_path, corpus
     own = [row.share for row in rows if row.main_words[:3] == row.doc[:3]]
     assert len(own) == len(corpus.texts) and min(own) > 0.99
     assert most_shuffled(stages) < corpus.entries / 10
+
+
+def test_clusters_are_found_without_shuffling_the_entries(spark, tmp_path, corpus):
+    with stages_run(spark) as stages:
+        result = clusters.cluster_documents(spark, corpus.path, tmp_path / "out", clusters=2)
+    assert len({(doc[:3], number) for doc, number in result.rows.collect()}) == 2
+    assert [cluster["size"] for cluster in result.report["clusters"]] == [200, 200]
+    assert most_shuffled(stages) < corpus.entries / 10
