@@ -8,16 +8,21 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window, Column
 
 from linemill.functions.numbers import quotient
 from linemill.functions.text import number_of_words, words
 from linemill.jobs.base import JobResult, job, publish_table
 from linemill.jobs.text_files import documents
+from linemill.operators.blocks import ENTRIES_PER_ROW, Block, IndexBlocks
+from linemill.operators.skew import share_out
 from linemill.operators.tokens import term_frequency
-from linemill.operators.windows import concatenate_groups, over_groups, row_position, running_total
-from linemill.plans.materialize import materialize
+from linemill.operators.windows import concatenate_groups, over_groups, running_total, row_position
+from linemill.plans.limits import broadcast_bytes, tasks_for
+from linemill.plans.materialize import Measured, materialize, measure
 from linemill.sources import schemas
 from linemill.sources.inputs import open_lines, read_table
 from linemill.sources.outputs import write_key_values
@@ -26,6 +31,10 @@ from linemill.sources.text import read_key_values
 
 TERM_FREQUENCIES = "word string, doc string, tf bigint"
 
+_POSTINGS_AT_ONCE = 250_000
+
+_RUNS = "word string, block_no int, docs int, first_doc string, last_doc string, postings string"
+
 
 def index_documents(lines: DataFrame) -> DataFrame:
     """The flat index `(word, doc, tf)` of lines that carry their `file_path`."""
@@ -37,7 +46,10 @@ def posting_lists(index: DataFrame) -> DataFrame:
 
     Use `posting_blocks` for a corpus in which one list could approach 2 GB.
     """
-    lists = concatenate_groups(materialize(index), "word", "doc", _posting())
+    stored = IndexBlocks(index)
+    runs = materialize(stored.map(_posting_runs, _RUNS).select("word", "first_doc", "postings"))
+    tasks = tasks_for(index.sparkSession, stored.entries / ENTRIES_PER_ROW)
+    lists = concatenate_groups(runs, "word", "first_doc", F.col("postings"), tasks=tasks)
     return lists.select("word", F.col("text").alias("postings"))
 
 
@@ -112,8 +124,25 @@ class StoredIndex:
         return self.files.apply(updates, label, count_words)
 
     def read(self) -> DataFrame:
-        """The flat index `(word, doc, tf)`."""
-        return documents(self.files.read()).groupBy("word", "doc").agg(F.sum("tf").alias("tf"))
+        """The flat index `(word, doc, tf)`.
+
+        Only the counts of files that share their name need adding up, if those files are few.
+        """
+        stored = documents(self.files.rows.read().groupBy("file_path").count())
+        is_shared = F.count("*").over(Window.partitionBy("doc")) > 1
+        files = measure(stored.withColumn("is_shared", is_shared), total=F.sum("count"))
+        shared = measure(files.frame.where("is_shared").drop("doc"), total=F.sum("count"))
+        counts = self.files.read()
+
+        def add_up(rows: DataFrame, of: Measured) -> DataFrame:
+            placed = share_out(documents(rows), ["word", "doc"], of.figures["total"] or 0)
+            return placed.groupBy("word", "doc").agg(F.sum("tf").alias("tf"))
+
+        if shared.size_in_bytes > broadcast_bytes(self._spark):
+            return add_up(counts, files)
+        listed = F.broadcast(shared.frame.select("file_path"))
+        alone = documents(counts.join(listed, "file_path", "left_anti")).drop("file_path")
+        return add_up(counts.join(listed, "file_path", "left_semi"), shared).unionByName(alone)
 
 
 @job
@@ -176,5 +205,37 @@ def _write_posting_lists(index: DataFrame, path: str) -> JobResult:
     return JobResult(lists, {"rows_written": written})
 
 
+def _posting_runs(block: Block, before: np.ndarray | int = 0, block_size: int = 2**62) -> pa.Table:
+    """Spell a stored block's share of each posting list, as `_RUNS` of neighbouring documents.
+
+    No run passes a multiple of `block_size` in its list, which has `before` earlier documents.
+    """
+    rank = np.argsort(pc.sort_indices(block.docs.fill_null("")).to_numpy())
+    order = np.argsort(block.slot * len(rank) + rank[block.row])
+    spread = np.bincount(block.slot)
+    shift = before - np.cumsum(spread) + spread
+
+    def spell(start: int) -> pa.RecordBatch:
+        chosen = order[start : start + _POSTINGS_AT_ONCE]
+        docs, slot = block.docs.take(block.row[chosen]), block.slot[chosen]
+        number = (start + np.arange(len(slot)) + shift[slot]) // block_size + 1
+        first = np.flatnonzero(np.diff(slot, prepend=-1) | np.diff(number, prepend=0))
+        borders = np.append(first, len(slot)).astype(np.int32)
+        tf = pa.array(block.tf[chosen]).cast(pa.string())
+        postings = pc.binary_join_element_wise(docs, ":", tf, ";", "").fill_null("")
+        return pa.record_batch(
+            {
+                "word": block.words.take(slot[first]),
+                "block_no": number[first].astype(np.int32),
+                "docs": np.diff(borders),
+                "first_doc": docs.take(first),
+                "last_doc": docs.take(borders[1:] - 1),
+                "postings": pc.binary_join(pa.ListArray.from_arrays(borders, postings), ""),
+            }
+        )
+
+    return pa.Table.from_batches(map(spell, range(0, len(order), _POSTINGS_AT_ONCE)))
+
+
 def _posting() -> Column:
     return F.concat("doc", F.lit(":"), F.col("tf").cast("string"), F.lit(";"))

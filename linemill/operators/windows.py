@@ -17,6 +17,7 @@ from linemill.functions.columns import ColumnOrName
 from linemill.functions.numbers import quotient
 from linemill.operators.ordering import ROW, SLICE, sorted_slices
 from linemill.operators.skew import HotKeys, join_matching_nulls
+from linemill.plans.limits import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -99,13 +100,14 @@ def over_groups(
 
 
 def concatenate_groups(
-    df: DataFrame, key: str, order: ColumnOrName, text: Column, separator: str = ""
+    df: DataFrame, key: str, order: ColumnOrName, text: Column, separator: str = "", tasks: int = 0
 ) -> DataFrame:
     """`(key, items, text)`: the number of a group's texts, and all of them joined in `order`.
 
     The slices of a hot group are sorted and joined by many tasks, so the task that makes its row
     only appends a few finished pieces. The row itself cannot pass Spark's limit of 2 GB. The result
-    is sorted by key, so that the long rows need not be shuffled again to be written.
+    is sorted by key, so that the long rows need not be shuffled again to be written. For much text,
+    ask for more `tasks` than the session's shuffle partitions.
     """
 
     def joined(*place: str) -> list[Column]:
@@ -127,7 +129,10 @@ def concatenate_groups(
         )
         entries = ordinary.unionByName(pieces, allowMissingColumns=True)
         place.append(SLICE)
-    in_ranges = entries.repartitionByRange(key)
+    if tasks > shuffle_partitions(df.sparkSession):
+        in_ranges = entries.repartitionByRange(tasks, key)
+    else:
+        in_ranges = entries.repartitionByRange(key)
     return in_ranges.groupBy(key).agg(*joined(*place)).sortWithinPartitions(key)
 
 

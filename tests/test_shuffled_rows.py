@@ -5,9 +5,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from linemill.jobs import index
 from linemill.models import clusters, themes
 from linemill.plans.limits import BROADCAST_BYTES, TASK_ROWS
-from tests.helpers import line_rows, settings, stages_run, write_parquet
+from linemill.sources import schemas
+from tests.helpers import NEW_YEAR, line_rows, settings, stages_run, write_parquet
 
 ROWS_PER_TASK = 4_000
 
@@ -65,3 +67,14 @@ def test_clusters_are_found_without_shuffling_the_entries(spark, tmp_path, corpu
     assert len({(doc[:3], number) for doc, number in result.rows.collect()}) == 2
     assert [cluster["size"] for cluster in result.report["clusters"]] == [200, 200]
     assert most_shuffled(stages) < corpus.entries / 10
+
+
+def test_an_updated_index_adds_up_only_the_files_that_share_a_name(spark, tmp_path, corpus):
+    update = (1, "/other/sea0", f"new {corpus.texts['sea0'][0]}", NEW_YEAR, NEW_YEAR)
+    updates = write_parquet(tmp_path / "updates.parquet", [update], schemas.TEXT_UPDATES)
+    with stages_run(spark) as stages:
+        merged = index.update_index(spark, corpus.path, updates, tmp_path / "out", "first")
+        lists = dict(index.posting_lists(merged.rows).collect())
+    corpus.counts[corpus.texts["sea0"][0], "sea0"] += 1
+    assert lists == corpus.posting_lists() | {"new": "sea0:1;"}
+    assert most_shuffled(stages) < corpus.entries / 10
