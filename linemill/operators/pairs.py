@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.operators.skew import lookup_join
-from linemill.plans.limits import shuffle_partitions
-from linemill.plans.materialize import materialize, measure
+from linemill.operators.ordering import global_position
+from linemill.operators.packing import gather, pack, unpack
+from linemill.operators.skew import lookup_join, task_keys
+from linemill.plans.limits import shuffle_partitions, task_rows, tasks_for
+from linemill.plans.materialize import Measured, materialize, materialize_as_table, measure
 
 # The most items whose pairs are formed from one row.
 TILE = 128
 
+# In a task's memory, a set weighs more than an ordinary row, and a pair, as one number, less.
+_ROWS_PER_SET = 3
+_PAIRS_PER_ROW = 4
+
+_ITEMS_AT_ONCE = 16_384
+_ID_BITS = 32
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def pairs_within(sets: DataFrame) -> DataFrame:
     """Replace `items` by one row `(a, b)` for every two of them, in their order in the array.
@@ -29,23 +44,7 @@ def tiled_pairs(sets: DataFrame) -> DataFrame:
 
     A set's pairs are cut into tiles of `TILE` by `TILE` items, which are spread over all tasks.
     """
-    others = [name for name in sets.columns if name != "items"]
-
-    def tile_starts(first: Column) -> Column:
-        return F.explode(F.sequence(first, F.array_size("items"), F.lit(TILE)))
-
-    tiles = (
-        sets.where(F.array_size("items") > 1)
-        .withColumn("_row", tile_starts(F.lit(1)))
-        .withColumn("_column", tile_starts(F.col("_row")))
-        .select(
-            *others,
-            F.slice("items", F.col("_row"), TILE).alias("a"),
-            F.slice("items", F.col("_column"), TILE).alias("b"),
-        )
-        .repartition(shuffle_partitions(sets.sparkSession))
-    )
-    pairs = tiles.withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
+    pairs = _tiles(sets).withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
     return pairs.where(F.col("a") < F.col("b"))
 
 
@@ -56,36 +55,47 @@ def frequent_pairs(df: DataFrame, items: Column, min_count: int) -> DataFrame:
     and with any item. All are exact, yet most pairs of a long array are never formed:
 
     - equal sets are expanded once, and items in fewer than `min_count` sets not at all;
-    - sets of more than `TILE` items are only expanded among the items that occur in `min_count`
-      such sets. Any other frequent pair also occurs in a short set, so it is found there and its
-      remaining count is looked up.
+    - if the sets of more than `TILE` items hold most of the pairs, they are only expanded among the
+      items that occur in `min_count` such sets. Any other frequent pair also occurs in a short set,
+      so it is found there and its remaining count is looked up.
     """
+    spark, size, long = df.sparkSession, F.array_size("items"), F.col("long")
+    tasks = tasks_for(spark, _ROWS_PER_SET * df.count())
+    parts = F.from_json(F.lit(str(task_keys(spark, tasks))), "array<bigint>")
+    set_pairs = size.cast("double") * (size - 1) / 2
     # Ids are handed out as the rows are stored, so each set and item has one id for good.
     sets = measure(
-        df.groupBy(F.sort_array(F.array_distinct(items)).alias("items"))
+        df.select(F.sort_array(F.array_distinct(items)).alias("items"))
+        .repartition(tasks, "items")
+        .groupBy("items")
         .agg(F.count("*").alias("weight"))
         .withColumn("set_id", F.monotonically_increasing_id())
-        .withColumn("long", F.array_size("items") > TILE),
-        filled=F.sum(F.when(F.array_size("items") > 0, F.col("weight"))),
+        .withColumn("part", parts[F.spark_partition_id() % F.array_size(parts)])
+        .withColumn("long", size > TILE),
+        filled=F.sum(F.when(size > 0, F.col("weight"))),
+        short_pairs=F.coalesce(F.sum(F.when(~long, set_pairs)), F.lit(0.0)),
+        long_pairs=F.coalesce(F.sum(F.when(long, set_pairs)), F.lit(0.0)),
     )
-    members = sets.frame.select("set_id", "weight", "long", F.explode("items").alias("item"))
-    catalogue = measure(
-        members.groupBy("item")
+    in_parts = materialize_as_table(
+        sets.frame.select("part", "weight", "long", F.explode("items").alias("item"))
+        .groupBy("part", "item")
         .agg(
             F.sum("weight").alias("count"),
-            F.sum(F.when(F.col("long"), F.col("weight")).otherwise(0)).alias("in_long"),
+            F.sum(F.when(long, F.col("weight")).otherwise(0)).alias("in_long"),
         )
-        .where(F.col("count") >= min_count)
-        .withColumn("id", F.monotonically_increasing_id())
     )
-    coded = materialize(
-        lookup_join(members, catalogue, ["item"])
-        .select("set_id", "weight", "long", F.struct("in_long", "id").alias("code"))
-        .repartition(shuffle_partitions(df.sparkSession), "set_id")
-        .groupBy("set_id", "weight", "long")
-        .agg(F.sort_array(F.collect_list("code")).alias("items"))
+    # How much the long sets could add to an item's pairs without being expanded.
+    spare_long = sets.figures["long_pairs"] > sets.figures["short_pairs"]
+    in_long = F.sum("in_long")
+    unseen = F.when(F.lit(spare_long) & (in_long < min_count), in_long).otherwise(0)
+    frequent = materialize(
+        in_parts.groupBy("item")
+        .agg(F.sum("count").alias("count"), in_long.alias("in_long"), unseen.alias("unseen"))
+        .where(F.col("count") >= min_count)
     )
-    pairs = counted = _count_coded_pairs(coded, min_count)
+    catalogue = measure(global_position(frequent, ["in_long", "item"], name="id"))
+    codes = lookup_join(in_parts.select("part", "item"), catalogue, ["item"])
+    pairs = counted = _count_coded_pairs(_encode(sets.frame, codes, tasks), catalogue, min_count)
     for end in ("a", "b"):
         entry = F.struct("item", "count").alias(f"{end}_entry")
         names = catalogue.select(F.col("id").alias(end), entry)
@@ -101,25 +111,81 @@ def frequent_pairs(df: DataFrame, items: Column, min_count: int) -> DataFrame:
     )
 
 
-def _count_coded_pairs(coded: DataFrame, min_count: int) -> DataFrame:
-    """`(a, b, together)` by item id. Items are `(in_long, id)`, so `a` is in fewer long sets."""
-    long_sets = coded.where("long")
-    common = long_sets.withColumn("items", F.filter("items", lambda c: c["in_long"] >= min_count))
-    formed = pairs_within(coded.where(~F.col("long")).select("weight", "items")).union(
-        tiled_pairs(common.select("weight", "items"))
+def _tiles(sets: DataFrame) -> DataFrame:
+    """Replace `items` by one row for every two of their slices, `a` and a same or later `b`."""
+    others = [name for name in sets.columns if name != "items"]
+
+    def tile_starts(first: Column) -> Column:
+        return F.explode(F.sequence(first, F.array_size("items"), F.lit(TILE)))
+
+    return (
+        sets.where(F.array_size("items") > 1)
+        .withColumn("_row", tile_starts(F.lit(1)))
+        .withColumn("_column", tile_starts(F.col("_row")))
+        .select(
+            *others,
+            F.slice("items", F.col("_row"), TILE).alias("a"),
+            F.slice("items", F.col("_column"), TILE).alias("b"),
+        )
+        .repartition(shuffle_partitions(sets.sparkSession))
+    )
+
+
+def _encode(sets: DataFrame, codes: DataFrame, tasks: int) -> DataFrame:
+    """Replace `items` by their sorted ids. Each `part` of the sets is sent the ids it needs."""
+
+    def translate(part: pa.Table, known: pa.Table) -> pa.Table:
+        items = part["items"].combine_chunks()
+        found = pc.index_in(items.flatten(), known["item"])
+        ids = known["id"].take(found.drop_null()).to_numpy()
+        ends = np.append(0, np.cumsum(items.value_lengths().fill_null(0)))
+        kept = np.append(0, np.cumsum(found.is_valid()))[ends]
+        row = np.repeat(np.arange(len(items)), np.diff(kept)) << _ID_BITS
+        coded = pa.ListArray.from_arrays(kept, pa.array(np.sort(row + ids) - row, pa.int32()))
+        return part.select(["set_id", "weight", "long"]).append_column("items", coded)
+
+    parts, known = (
+        side.repartition(tasks, "part").groupBy("part")
+        for side in (sets, codes.select("part", "item", "id"))
+    )
+    schema = "set_id bigint, weight bigint, long boolean, items array<int>"
+    return materialize(parts.cogroup(known).applyInArrow(translate, schema))
+
+
+def _count_coded_pairs(coded: DataFrame, catalogue: Measured, min_count: int) -> DataFrame:
+    """`(a, b, together)` by item id. Ids rise with `in_long`, so `a` is in fewer long sets."""
+    # The items with the same `unseen` have a range of ids, and it is below `min_count`.
+    spared = catalogue.frame.where(F.col("unseen") > 0).groupBy("unseen")
+    ranges = sorted(spared.agg(F.min("id"), F.max("id")).collect())
+    first, last = (ranges[0][1], ranges[-1][2]) if ranges else (1, 0)
+    starts = np.array([start for _, start, _ in ranges] + [last + 1])
+    needed = min_count - np.array([0, *(unseen for unseen, _, _ in ranges), 0])
+
+    long_sets, size = coded.where("long"), F.array_size("items")
+    common = long_sets.select("weight", F.filter("items", lambda item: item > last).alias("items"))
+    short = coded.where(~F.col("long")).select("weight", "items")
+    expected = short.union(common).agg(F.sum(size.cast("double") * (size - 1) / 2)).first()[0]
+    apart = F.col("a")[0] != F.col("b")[0]
+    tiles = _tiles(common).select(
+        "weight",
+        F.when(apart, F.concat("a", "b")).otherwise(F.col("a")),
+        F.when(apart, F.array_size("a")).otherwise(0),
     )
-    # How much the long sets that were not expanded could still add to a pair.
-    unseen = F.when(F.col("a.in_long") < min_count, F.col("a.in_long")).otherwise(0)
-    candidates = materialize(
-        formed.groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-        .agg(F.sum("weight").alias("weight"), F.max(unseen).alias("unseen"))
-        .where(F.col("weight") + F.col("unseen") >= min_count)
+    candidates = materialize_as_table(
+        _add_up_pairs(
+            short.withColumn("split", F.lit(0)).union(tiles),
+            expected or 0,
+            lambda a: needed[np.searchsorted(starts, a, "right")],
+        )
     )
-    members = long_sets.select("set_id", "weight", F.inline("items"))
-    rare_members = members.where(F.col("in_long") < min_count).withColumnRenamed("id", "a")
-    open_pairs = candidates.where(F.col("unseen") > 0).drop("unseen")
-    sets_of_a = lookup_join(open_pairs.select("a", "b"), rare_members, ["a"])
-    with_b = members.select("set_id", F.col("id").alias("b"))
+    is_open = F.col("a").between(first, last)
+    settled = candidates.where(~is_open).withColumnRenamed("weight", "together")
+    if not ranges:
+        return settled
+    members = long_sets.select("set_id", "weight", F.explode("items").alias("a"))
+    open_pairs = candidates.where(is_open)
+    sets_of_a = lookup_join(open_pairs.select("a", "b"), members.where(is_open), ["a"])
+    with_b = members.select("set_id", F.col("a").alias("b"))
     rest = lookup_join(sets_of_a, with_b, ["set_id", "b"], "left_semi")
     looked_up = materialize(
         open_pairs.union(rest.select("a", "b", "weight"))
@@ -127,4 +193,73 @@ def _count_coded_pairs(coded: DataFrame, min_count: int) -> DataFrame:
         .agg(F.sum("weight").alias("together"))
         .where(F.col("together") >= min_count)
     )
-    return looked_up.union(candidates.where(F.col("unseen") == 0).drop("unseen"))
+    return looked_up.union(settled)
+
+
+def _add_up_pairs(
+    tiles: DataFrame, expected: float, needed: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """The sums `(a, b, weight)` of the `_pairs_of` all tiles that reach what their `a` needs.
+
+    Most pairs occur once, so adding up before the shuffle saves few rows. They therefore travel as
+    sorted, packed numbers, in buckets whose number follows the `expected` number of pairs.
+    """
+    spark = tiles.sparkSession
+    at_once = _PAIRS_PER_ROW * task_rows(spark)
+    tasks = tasks_for(spark, expected / _PAIRS_PER_ROW)
+    buckets = task_keys(spark, tasks)
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        formed = (pairs for batch in batches for pairs in _pairs_of(batch))
+        for batch in gather(formed, at_once):
+            pair, weight = _sum_equal(batch["pair"].to_numpy(), batch["weight"].to_numpy())
+            mixed = (pair.view(np.uint64) * _MIXER >> np.uint64(_ID_BITS)).astype(np.uint32)
+            bucket = (mixed % len(buckets)).astype(np.min_scalar_type(len(buckets)))
+            order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket)
+            packed = {
+                key: pack(
+                    pa.record_batch({"step": np.diff(pair[own], prepend=0), "weight": weight[own]})
+                )
+                for key, own in zip(buckets, np.split(order, np.cumsum(sizes)))
+                if len(own)
+            }
+            yield pa.record_batch({"bucket": list(packed), "packed": list(packed.values())})
+
+    def receive(bucket: pa.Table) -> pa.Table:
+        parts = [unpack(packed) for packed in bucket["packed"]]
+        pair, weight = _sum_equal(
+            np.concatenate([np.cumsum(part["step"].to_numpy()) for part in parts]),
+            np.concatenate([part["weight"].to_numpy() for part in parts]),
+        )
+        kept = weight >= needed(pair >> _ID_BITS)
+        a, b = np.divmod(pair[kept], 2**_ID_BITS)
+        return pa.table({"a": a, "b": b, "weight": weight[kept]})
+
+    sent = tiles.mapInArrow(send, "bucket bigint, packed binary").repartition(tasks, "bucket")
+    return sent.groupBy("bucket").applyInArrow(receive, "a bigint, b bigint, weight bigint")
+
+
+def _pairs_of(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """`(pair, weight)` for every two of a tile's `items`; with a `split`, one from either side."""
+    ids = tiles["items"].flatten().to_numpy().astype(np.int64)
+    sizes = tiles["items"].value_lengths().to_numpy()
+    tile, place = np.repeat(np.arange(len(tiles)), sizes), np.arange(len(ids))
+    end = np.cumsum(sizes)[tile]
+    split, weight = (tiles[name].to_numpy()[tile] for name in ("split", "weight"))
+    border = end - sizes[tile] + split
+    partners = np.where(split == 0, end - place - 1, np.where(place < border, end - border, 0))
+    for start in range(0, len(ids), _ITEMS_AT_ONCE):
+        some = slice(start, start + _ITEMS_AT_ONCE)
+        times = partners[some]
+        other = np.arange(times.sum()) + np.repeat(end[some] - np.cumsum(times), times)
+        pair = np.repeat(ids[some] << _ID_BITS, times) + ids[other]
+        yield pa.record_batch({"pair": pair, "weight": np.repeat(weight[some], times)})
+
+
+def _sum_equal(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's weights."""
+    distinct, sums = np.unique(keys, return_counts=True)
+    heavier = np.flatnonzero(weights > 1)
+    heavier = heavier[np.argsort(keys[heavier])]
+    np.add.at(sums, np.searchsorted(distinct, keys[heavier]), weights[heavier] - 1)
+    return distinct, sums

@@ -2,13 +2,15 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
-from linemill.jobs import index
+from linemill.jobs import index, words
 from linemill.models import clusters, themes
 from linemill.plans.limits import BROADCAST_BYTES, TASK_ROWS
 from linemill.sources import schemas
+from linemill.sources.inputs import open_lines
 from tests.helpers import NEW_YEAR, line_rows, settings, stages_run, write_parquet
 
 ROWS_PER_TASK = 4_000
@@ -78,3 +80,14 @@ def test_an_updated_index_adds_up_only_the_files_that_share_a_name(spark, tmp_pa
     corpus.counts[corpus.texts["sea0"][0], "sea0"] += 1
     assert lists == corpus.posting_lists() | {"new": "sea0:1;"}
     assert most_shuffled(stages) < corpus.entries / 10
+
+
+def test_pairs_are_not_shuffled_one_by_one(spark, corpus):
+    sets = map(set, corpus.texts.values())
+    together = Counter(pair for items in sets for pair in combinations(sorted(items), 2))
+    with settings(spark, {TASK_ROWS: "50000"}), stages_run(spark) as stages:
+        found = words.cooccurring_words(open_lines(spark, corpus.path), min_lines=105).collect()
+    assert {row[:2]: row.line_count for row in found} == {
+        pair: count for pair, count in together.items() if count >= 105
+    }
+    assert found and most_shuffled(stages) < len(together) / 10
