@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from linemill.jobs.base import JobResult, job, publish_table
 from linemill.jobs.index import TERM_FREQUENCIES
 from linemill.jobs.text_files import documents
 from linemill.operators.aggregates import top_per_group
+from linemill.operators.blocks import Block, IndexBlocks
 from linemill.operators.pairs import pairs_within
 from linemill.operators.skew import lookup_join
 from linemill.operators.tokens import tokenize_in_context
@@ -92,13 +95,25 @@ def match_phrases(lines: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def keywords(index: DataFrame, top: int = 5) -> DataFrame:
-    """`(doc, position, word, tf, df, weight)`: each document's best words by TF-IDF."""
-    index = materialize(index)
-    corpus_size = index.select("doc").distinct().count()
-    spread = index.groupBy("word").agg(F.count("*").alias("df"))
-    weighted = lookup_join(index, spread, ["word"]).withColumn(
-        "weight", F.col("tf") * F.log(corpus_size / F.col("df"))
-    )
+    """`(doc, position, word, tf, df, weight)`: each document's best words by TF-IDF.
+
+    Words that `top` others of their document outweigh, even after rounding, are never shuffled.
+    """
+    blocks = IndexBlocks(index)
+    corpus_size = blocks.documents
+
+    def contenders(block: Block, spreads: pa.Table) -> pa.Table:
+        df = spreads.sort_by("slot")["spread"].to_numpy()
+        weight = block.tf * np.log(corpus_size / df)[block.slot]
+        bar = _nth_highest(block, weight, top) - 2 * 10.0**-SCORE_DECIMALS
+        kept = np.flatnonzero(weight >= bar[block.row])
+        row, slot = block.row[kept], block.slot[kept]
+        columns = [block.docs.take(row), block.words.take(slot), block.tf[kept], df[slot]]
+        return pa.table(columns, ["doc", "word", "tf", "df"])
+
+    spreads = blocks.address(blocks.spreads())
+    found = blocks.apply(contenders, spreads, "doc string, word string, tf bigint, df bigint")
+    weighted = found.withColumn("weight", F.col("tf") * F.log(corpus_size / F.col("df")))
     best = top_per_group(weighted, ["doc"], [_highest("weight"), "word"], top)
     return best.select("doc", "position", "word", "tf", "df", "weight")
 
@@ -154,5 +169,13 @@ def _postings_of(index: DataFrame, terms: Measured) -> DataFrame:
     return lookup_join(index, terms.select("word"), ["word"], "left_semi")
 
 
+def _nth_highest(block: Block, weight: np.ndarray, n: int) -> np.ndarray:
+    """For each document, the `n`th highest weight of its entries, or the lowest if it has fewer."""
+    sizes = np.bincount(block.row)
+    # Complex numbers sort by their real part first, in one sort instead of two.
+    falling = -np.sort(block.row - 1j * weight).imag
+    return falling[np.cumsum(sizes) - sizes + np.clip(n, 1, sizes) - 1]
+
+
 def _highest(score: str) -> Column:
     return F.round(score, SCORE_DECIMALS).desc()

@@ -1,17 +1,18 @@
 """Work on the index moves rows by word and by document, not one for each of their meetings."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
-from linemill.jobs import index, words
+from linemill.jobs import index, search, words
 from linemill.models import clusters, themes
 from linemill.plans.limits import BROADCAST_BYTES, TASK_ROWS
 from linemill.sources import schemas
 from linemill.sources.inputs import open_lines
-from tests.helpers import NEW_YEAR, line_rows, settings, stages_run, write_parquet
+from tests.helpers import NEW_YEAR, bag, line_rows, settings, stages_run, write_parquet
 
 ROWS_PER_TASK = 4_000
 
@@ -91,3 +92,18 @@ def test_pairs_are_not_shuffled_one_by_one(spark, corpus):
         pair: count for pair, count in together.items() if count >= 105
     }
     assert found and most_shuffled(stages) < len(together) / 10
+
+
+def test_only_contenders_for_keywords_are_shuffled(spark, corpus):
+    with stages_run(spark) as stages:
+        found = search.keywords(index.index_documents(open_lines(spark, corpus.path))).collect()
+    ranked = defaultdict(list)
+    for (word, doc), tf in corpus.counts.items():
+        df = len(corpus.holders[word])
+        ranked[doc].append((-round(tf * math.log(len(corpus.texts) / df), 6), word, tf, df))
+    assert bag(row[:5] for row in found) == bag(
+        (doc, position, *entry[1:])
+        for doc, entries in ranked.items()
+        for position, entry in enumerate(sorted(entries)[:5], 1)
+    )
+    assert most_shuffled(stages) < corpus.entries / 10
