@@ -7,15 +7,19 @@ word and topic that occur together, so it takes any number of both.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linemill.jobs.base import JobResult, job, publish_table
 from linemill.jobs.index import index_documents
 from linemill.jobs.text_files import documents
+from linemill.operators.blocks import Block, IndexBlocks
 from linemill.operators.skew import lookup_join
-from linemill.plans.materialize import materialize, measure
+from linemill.plans.materialize import materialize_as_table, measure
 from linemill.sources import schemas
 from linemill.sources.inputs import open_lines, read_table
 from linemill.sources.outputs import write_table
@@ -73,11 +77,12 @@ class TopicClassifier:
         """`(doc, predicted_topic)` for every document; no rows if no topic was learned."""
         # Of the topics that use none of a document's words, only the likeliest can win.
         likeliest = self.topics.agg(F.max_by("topic", F.struct("prior", "topic"))).first()[0]
-        default = index.select("doc", F.lit(likeliest).cast("string"), F.lit(0))
-        votes = lookup_join(index.select("doc", "word", "tf"), self.weights, ["word"]).select(
-            "doc", "topic", (F.col("tf") * F.col("evidence")).alias("evidence")
+        blocks = IndexBlocks(index)
+        sums = blocks.apply(
+            partial(_add_evidence, default=likeliest),
+            blocks.address(self.weights),
+            "doc string, topic string, evidence bigint",
         )
-        sums = votes.union(default).groupBy("doc", "topic").agg(F.sum("evidence").alias("evidence"))
         best = F.max_by("topic", F.struct(F.col("evidence") + F.col("prior"), "topic"))
         scored = lookup_join(sums, self.topics, ["topic"])
         return scored.groupBy("doc").agg(best.alias("predicted_topic"))
@@ -94,7 +99,7 @@ def train_topic_classifier(
     lines = open_lines(spark, input_path)
     labels = read_table(spark, labels_path, schemas.TOPIC_LABELS)
     training = labels.where(~F.col("held_out")).select("doc", "topic")
-    index = materialize(
+    index = materialize_as_table(
         lookup_join(index_documents(lines), training, ["doc"], "left", skewed_like=documents(lines))
     )
     TopicClassifier.fit(index.where(F.col("topic").isNotNull())).save(model_path)
@@ -113,5 +118,28 @@ def classify_documents(
     spark: SparkSession, input_path: str, model_path: str, output_path: str
 ) -> JobResult:
     """Write `(doc, predicted_topic)` for new documents, using a saved classifier."""
-    index = materialize(index_documents(open_lines(spark, input_path)))
+    index = index_documents(open_lines(spark, input_path))
     return publish_table(TopicClassifier.load(spark, model_path).predict(index), output_path)
+
+
+def _add_evidence(block: Block, weights: pa.Table, default: str | None) -> pa.Table:
+    """Each document's evidence for the topics that use any of its words, and for `default`."""
+    by_word, spread = np.argsort(block.slot), np.bincount(block.slot)
+    row, tf, first = block.row[by_word], block.tf[by_word], np.cumsum(spread) - spread
+
+    def rows_for(topic: str | None, docs: np.ndarray, sums: np.ndarray) -> pa.Table:
+        named = pa.repeat(pa.scalar(topic, weights["topic"].type), len(docs))
+        return pa.table({"doc": block.docs.take(docs), "topic": named, "evidence": sums})
+
+    everyone = np.arange(len(block.docs))
+    found = [rows_for(default, everyone, np.zeros_like(everyone))]
+    topics = weights.group_by("topic").aggregate([("slot", "list"), ("evidence", "list")])
+    for topic, *lists in zip(topics["topic"], topics["slot_list"], topics["evidence_list"]):
+        slot, evidence = (listed.values.to_numpy() for listed in lists)
+        sizes = spread[slot]
+        entries = np.arange(sizes.sum()) + np.repeat(first[slot] - np.cumsum(sizes) + sizes, sizes)
+        sums = np.zeros_like(everyone)
+        np.add.at(sums, row[entries], tf[entries] * np.repeat(evidence, sizes))
+        docs = np.flatnonzero(sums)
+        found.append(rows_for(topic.as_py(), docs, sums[docs]))
+    return pa.concat_tables(found)

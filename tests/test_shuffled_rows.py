@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from linemill.jobs import index, search, words
-from linemill.models import clusters, themes
+from linemill.models import classifier, clusters, themes
 from linemill.plans.limits import BROADCAST_BYTES, TASK_ROWS
 from linemill.sources import schemas
 from linemill.sources.inputs import open_lines
@@ -107,3 +107,14 @@ def test_only_contenders_for_keywords_are_shuffled(spark, corpus):
         for position, entry in enumerate(sorted(entries)[:5], 1)
     )
     assert most_shuffled(stages) < corpus.entries / 10
+
+
+def test_a_classifier_scores_documents_where_they_are_stored(spark, tmp_path, corpus):
+    known = [(doc, doc[:3], doc.endswith("0")) for doc in corpus.texts]
+    labels = write_parquet(tmp_path / "labels.parquet", known, schemas.TOPIC_LABELS)
+    model = tmp_path / "model"
+    classifier.train_topic_classifier(spark, corpus.path, labels, model)
+    with stages_run(spark) as stages:
+        found = classifier.classify_documents(spark, corpus.path, model, tmp_path / "out")
+    assert dict(found.rows.collect()) == {doc: doc[:3] for doc in corpus.texts}
+    assert most_shuffled(stages) < corpus.entries / 10
