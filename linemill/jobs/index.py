@@ -11,16 +11,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window, Column
+from pyspark.sql import DataFrame, SparkSession, Window
 
-from linemill.functions.numbers import quotient
 from linemill.functions.text import number_of_words, words
 from linemill.jobs.base import JobResult, job, publish_table
 from linemill.jobs.text_files import documents
 from linemill.operators.blocks import ENTRIES_PER_ROW, Block, IndexBlocks
 from linemill.operators.skew import share_out
 from linemill.operators.tokens import term_frequency
-from linemill.operators.windows import concatenate_groups, over_groups, running_total, row_position
+from linemill.operators.windows import concatenate_groups, over_groups, running_total
 from linemill.plans.limits import broadcast_bytes, tasks_for
 from linemill.plans.materialize import Measured, materialize, measure
 from linemill.sources import schemas
@@ -65,17 +64,23 @@ def parse_posting_lists(lists: DataFrame) -> DataFrame:
 
 def posting_blocks(index: DataFrame, block_size: int = 128) -> DataFrame:
     """Cut each word's posting list into numbered blocks of `block_size` documents."""
-    numbered = over_groups(materialize(index), ["word"], ["doc"], {"place": row_position()})
-    block_no = (quotient(F.col("place") - 1, block_size) + 1).cast("int").alias("block_no")
-    entries = F.sort_array(F.collect_list(F.struct("doc", _posting().alias("posting"))))
-    blocks = numbered.groupBy("word", block_no).agg(entries.alias("entries"))
-    return blocks.select(
-        "word",
-        "block_no",
-        F.array_size("entries").alias("docs"),
-        F.element_at("entries", 1)["doc"].alias("first_doc"),
-        F.element_at("entries", -1)["doc"].alias("last_doc"),
-        F.array_join("entries.posting", "").alias("postings"),
+    if block_size < 1:
+        raise ValueError(f"a block needs at least one document, not {block_size}")
+    stored = IndexBlocks(index)
+    counted = over_groups(stored.vocabulary, ["word"], ["block"], {"sum": running_total("spread")})
+    earlier = counted.select("block", "slot", (F.col("sum") - F.col("spread")).alias("before"))
+
+    def cut(block: Block, received: pa.Table) -> pa.Table:
+        return _posting_runs(block, received.sort_by("slot")["before"].to_numpy(), block_size)
+
+    keys = ["word", "block_no"]
+    runs = share_out(stored.apply(cut, earlier, _RUNS), keys, stored.entries / ENTRIES_PER_ROW)
+    in_order = F.sort_array(F.collect_list(F.struct("first_doc", "postings")))
+    return runs.groupBy(keys).agg(
+        F.sum("docs").cast("int").alias("docs"),
+        F.min("first_doc").alias("first_doc"),
+        F.max("last_doc").alias("last_doc"),
+        F.array_join(in_order["postings"], "").alias("postings"),
     )
 
 
@@ -235,7 +240,3 @@ def _posting_runs(block: Block, before: np.ndarray | int = 0, block_size: int =
         )
 
     return pa.Table.from_batches(map(spell, range(0, len(order), _POSTINGS_AT_ONCE)))
-
-
-def _posting() -> Column:
-    return F.concat("doc", F.lit(":"), F.col("tf").cast("string"), F.lit(";"))

@@ -118,3 +118,15 @@ def test_a_classifier_scores_documents_where_they_are_stored(spark, tmp_path, co
         found = classifier.classify_documents(spark, corpus.path, model, tmp_path / "out")
     assert dict(found.rows.collect()) == {doc: doc[:3] for doc in corpus.texts}
     assert most_shuffled(stages) < corpus.entries / 10
+
+
+def test_posting_blocks_are_cut_across_stored_blocks(spark, tmp_path, corpus):
+    with stages_run(spark) as stages:
+        found = index.store_posting_blocks(spark, corpus.path, tmp_path / "out", block_size=50)
+    assert bag(found.rows) == bag(
+        (word, start // 50 + 1, len(part), part[0], part[-1], corpus.postings(word, part))
+        for word, docs in corpus.holders.items()
+        for start in range(0, len(docs), 50)
+        for part in [docs[start : start + 50]]
+    )
+    assert most_shuffled(stages) < corpus.entries / 10
