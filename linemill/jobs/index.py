@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from linemill.functions.text import number_of_words, words
 from linemill.jobs.base import JobResult, job, publish_table
@@ -23,6 +24,7 @@ from linemill.operators.windows import concatenate_groups, over_groups, running_
 from linemill.plans.limits import broadcast_bytes, tasks_for
 from linemill.plans.materialize import Measured, materialize, measure
 from linemill.sources import schemas
+from linemill.sources.filesystem import size_in_bytes
 from linemill.sources.inputs import open_lines, read_table
 from linemill.sources.outputs import write_key_values
 from linemill.sources.revised import RevisedFiles
@@ -30,8 +32,10 @@ from linemill.sources.text import read_key_values
 
 TERM_FREQUENCIES = "word string, doc string, tf bigint"
 
-_POSTINGS_AT_ONCE = 250_000
+# About the length of one entry of a posting list.
+_BYTES_PER_POSTING = 16
 
+_POSTINGS_AT_ONCE = 250_000
 _RUNS = "word string, block_no int, docs int, first_doc string, last_doc string, postings string"
 
 
@@ -187,7 +191,8 @@ def export_and_reload_index(spark: SparkSession, input_path: str, output_path: s
     index = index_documents(open_lines(spark, input_path)).where(~F.col("doc").rlike("[;\t\n\r]"))
     report = _write_posting_lists(index, output_path).report
     reloaded = parse_posting_lists(read_key_values(spark, output_path).toDF("word", "postings"))
-    return JobResult(summarise_documents(reloaded), report)
+    entries = size_in_bytes(spark, output_path) / _BYTES_PER_POSTING
+    return JobResult(summarise_documents(share_out(reloaded, ["doc"], entries)), report)
 
 
 @job

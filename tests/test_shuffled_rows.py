@@ -130,3 +130,13 @@ def test_posting_blocks_are_cut_across_stored_blocks(spark, tmp_path, corpus):
         for part in [docs[start : start + 50]]
     )
     assert most_shuffled(stages) < corpus.entries / 10
+
+
+def test_a_reloaded_index_is_summarised_by_tasks_of_bounded_size(spark, tmp_path, corpus):
+    found = index.export_and_reload_index(spark, corpus.path, tmp_path / "out").rows
+    assert bag(found) == bag(
+        (doc, len(set(text)), len(text), max(sorted(text), key=text.count))
+        for doc, text in corpus.texts.items()
+    )
+    tasks = found.rdd.glom().collect()
+    assert max(sum(row.distinct_words for row in task) for task in tasks) < 2.5 * ROWS_PER_TASK
