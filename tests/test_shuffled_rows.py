@@ -12,7 +12,15 @@ from linemill.models import classifier, clusters, themes
 from linemill.plans.limits import BROADCAST_BYTES, TASK_ROWS
 from linemill.sources import schemas
 from linemill.sources.inputs import open_lines
-from tests.helpers import NEW_YEAR, bag, line_rows, settings, stages_run, write_parquet
+from tests.helpers import (
+    NEW_YEAR,
+    bag,
+    line_rows,
+    settings,
+    stages_run,
+    write_parquet,
+    written_lines,
+)
 
 ROWS_PER_TASK = 4_000
 
@@ -140,3 +148,10 @@ def test_a_reloaded_index_is_summarised_by_tasks_of_bounded_size(spark, tmp_path
     )
     tasks = found.rdd.glom().collect()
     assert max(sum(row.distinct_words for row in task) for task in tasks) < 2.5 * ROWS_PER_TASK
+
+
+def test_posting_lists_are_shuffled_as_finished_runs(spark, tmp_path, corpus):
+    with stages_run(spark) as stages:
+        index.build_index(spark, corpus.path, tmp_path / "out")
+    assert written_lines(tmp_path / "out") == corpus.index_lines()
+    assert most_shuffled(stages) < corpus.entries / 10
