@@ -155,3 +155,13 @@ def test_posting_lists_are_shuffled_as_finished_runs(spark, tmp_path, corpus):
         index.build_index(spark, corpus.path, tmp_path / "out")
     assert written_lines(tmp_path / "out") == corpus.index_lines()
     assert most_shuffled(stages) < corpus.entries / 10
+
+
+def test_no_task_counts_much_more_than_its_share(spark, tmp_path, corpus):
+    journal = [" ".join(["day", *(f"{day:03d}-{n:03d}" for n in range(40))]) for day in range(500)]
+    extra = write_parquet(tmp_path / "journal.parquet", line_rows([*journal, None], "/t/journal"))
+    counts = index.index_documents(open_lines(spark, corpus.path).union(open_lines(spark, extra)))
+    tasks = counts.rdd.glom().collect()
+    expected = corpus.counts + Counter((word, "journal") for word in " ".join(journal).split())
+    assert bag(row for task in tasks for row in task) == bag((*k, n) for k, n in expected.items())
+    assert max(map(len, tasks)) < 1.5 * ROWS_PER_TASK
