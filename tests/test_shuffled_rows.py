@@ -165,3 +165,14 @@ def test_no_task_counts_much_more_than_its_share(spark, tmp_path, corpus):
     expected = corpus.counts + Counter((word, "journal") for word in " ".join(journal).split())
     assert bag(row for task in tasks for row in task) == bag((*k, n) for k, n in expected.items())
     assert max(map(len, tasks)) < 1.5 * ROWS_PER_TASK
+
+
+def test_word_counts_are_corrected_without_shuffling_the_entries(spark, tmp_path, corpus):
+    removal = (1, "/t/sea0", None, NEW_YEAR, NEW_YEAR)
+    updates = write_parquet(tmp_path / "updates.parquet", [removal], schemas.TEXT_UPDATES)
+    with stages_run(spark) as stages:
+        found = words.update_word_counts(spark, corpus.path, updates, tmp_path / "out", "first")
+    old = Counter(word for text in corpus.texts.values() for word in text)
+    gone = Counter(corpus.texts["sea0"])
+    assert bag(found.rows) == bag((word, old[word], old[word] - n) for word, n in gone.items())
+    assert most_shuffled(stages) < corpus.entries / 10
