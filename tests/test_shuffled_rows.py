@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from linemill.jobs import index, search, words
+from linemill.jobs.run_all import run_all
 from linemill.models import classifier, clusters, themes
 from linemill.plans.limits import BROADCAST_BYTES, TASK_ROWS
 from linemill.sources import schemas
@@ -18,6 +19,7 @@ from tests.helpers import (
     line_rows,
     settings,
     stages_run,
+    write_files,
     write_parquet,
     written_lines,
 )
@@ -176,3 +178,19 @@ def test_word_counts_are_corrected_without_shuffling_the_entries(spark, tmp_path
     gone = Counter(corpus.texts["sea0"])
     assert bag(found.rows) == bag((word, old[word], old[word] - n) for word, n in gone.items())
     assert most_shuffled(stages) < corpus.entries / 10
+
+
+def test_a_run_of_all_jobs_does_not_shuffle_the_entries(spark, tmp_path, corpus):
+    others = {
+        "score_lines/art.txt": ["ann 80"],
+        "visit_lines/a.log": ["2024-1-3 x"],
+        "number_lines/a.txt": ["2"],
+        "pair_lines/a.txt": ["1 2"],
+        "source_lines/A.java": ["class A"],
+    }
+    student = [("s", "info", "Name", 1, "Ann"), ("s", "info", "Age", 1, "20")]
+    write_parquet(corpus.folder / "student_cells.parquet", student, schemas.CELLS)
+    with stages_run(spark) as stages:
+        run_all(spark, write_files(corpus.folder, others), tmp_path / "out", "first")
+    assert written_lines(tmp_path / "out" / "index") == corpus.index_lines()
+    assert most_shuffled(stages) < corpus.entries / 10
