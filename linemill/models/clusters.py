@@ -90,7 +90,8 @@ def cluster_documents(
         words = telling_words(count_by_cluster(matrix, assignments, clusters))
     sizes = assignments.frame.groupBy("cluster_no").agg(F.count("*").alias("size"))
     described = sorted(sizes.join(words.toDF("cluster_no", "words"), "cluster_no").collect())
-    return publish_table(assignments.frame, output_path, clusters=[c.asDict() for c in described])
+    assigned = assignments.frame.drop("block")
+    return publish_table(assigned, output_path, clusters=[c.asDict() for c in described])
 
 
 def _find_centres(points: DataFrame, clusters: int, seed: int) -> list[list[float]]:
