@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -28,13 +28,15 @@ def short_rows(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_BATCH_BYTES)
 
 
-def gather(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """Join a task's batches into larger ones, each closed once it has `rows` rows."""
+def gather(
+    batches: Iterable[pa.RecordBatch], limit: int, size_of: Callable[[pa.RecordBatch], int] = len
+) -> Iterator[pa.RecordBatch]:
+    """Join a task's batches into larger ones, each closed at `limit` rows, or another size."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
-        size += len(batch)
-        if size >= rows:
+        size += size_of(batch)
+        if size >= limit:
             joined, held, size = pa.concat_batches(held), [], 0
             yield joined
     if size:

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from operator import attrgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from linemill.functions.text import identifiers, matches_fully, words
+from linemill.functions.text import OTHER_SEPARATORS, identifiers, matches_fully, words
+from linemill.operators.packing import gather
 from linemill.operators.skew import join_matching_nulls, share_out
 from linemill.plans.limits import task_rows, tasks_for
 from linemill.plans.materialize import measure
@@ -16,6 +24,9 @@ _BYTES_PER_COUNT = 8
 # Hashing puts several documents into some tasks, so each must be well below a task's share.
 _DOCUMENTS_PER_TASK = 4
 
+_COUNTS_PER_BATCH = 50_000
+_TO_SPACES = bytes.maketrans(OTHER_SEPARATORS.encode(), b" " * len(OTHER_SEPARATORS))
+
 
 def tokenize(df: DataFrame, text: str = "line") -> DataFrame:
     """Replace `text` by `word`, one row per white-space-separated word."""
@@ -48,8 +59,21 @@ def filter_matching(df: DataFrame, column: str = "word", pattern: str = r"[A-Z]\
 
 
 def word_count(df: DataFrame, text: str = "line") -> DataFrame:
-    """`(word, count)` over all rows."""
-    return tokenize(df.select(text), text).groupBy("word").count()
+    """`(word, count)` over all rows.
+
+    A batch is counted a few megabytes at a time, so that only those counts become rows.
+    """
+    if df.isStreaming:
+        return tokenize(df.select(text), text).groupBy("word").count()
+    at_once = _bytes_at_once(df)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in gather(batches, at_once, attrgetter("nbytes")):
+            found, counts = _split(rows["text"]).flatten().value_counts().flatten()
+            yield pa.record_batch({"word": found, "count": counts}).filter(pc.not_equal(found, ""))
+
+    partial = df.select(_valid_text(text)).mapInArrow(count, "word string, count bigint")
+    return partial.groupBy("word").agg(F.coalesce(F.sum("count"), F.lit(0)).alias("count"))
 
 
 def identifier_count(df: DataFrame, text: str = "line", pattern: str | None = None) -> DataFrame:
@@ -88,8 +112,8 @@ def term_frequency(df: DataFrame, doc: str = "doc", text: str = "line") -> DataF
     def count(rows: DataFrame, keys: list[str | Column], expected: float) -> DataFrame:
         tasks = tasks_for(spark, expected)
         task = F.pmod(F.xxhash64(*keys), F.lit(tasks)).cast("int").alias("_task")
-        found = tokenize(rows.select(doc, text, task).repartitionById(tasks, "_task"), text)
-        return found.groupBy("_task", "word", doc).agg(F.count("*").alias("tf")).drop("_task")
+        placed = rows.select(doc, text, task).repartitionById(tasks, "_task")
+        return _count_within_tasks(placed, doc, text)
 
     if not in_large:
         return count(texts, [doc], total)
@@ -101,5 +125,63 @@ def term_frequency(df: DataFrame, doc: str = "doc", text: str = "line") -> DataF
     return ordinary.union(whole.agg(F.sum("tf")))
 
 
+def _count_within_tasks(df: DataFrame, doc: str, text: str) -> DataFrame:
+    """`(word, doc, tf)` for each task's own rows, without making a row of every word.
+
+    A task splits a few megabytes of text at a time, and keeps only their counts.
+    """
+    at_once = _bytes_at_once(df)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs = vocabulary = None
+        pairs = tf = np.empty(0, np.int64)
+        for rows in gather(batches, at_once, attrgetter("nbytes")):
+            pieces = _split(rows["text"])
+            docs, row = _number(rows["doc"], docs)
+            vocabulary, slot = _number(pieces.flatten(), vocabulary)
+            met = row[pc.list_parent_indices(pieces).to_numpy()] * 2**32 + slot
+            found, counts = np.unique(met, return_counts=True)
+            if len(pairs):
+                found, place = np.unique(np.append(pairs, found), return_inverse=True)
+                counts = np.bincount(place, np.append(tf, counts)).astype(np.int64)
+            pairs, tf = found, counts
+        for start in range(0, len(pairs), _COUNTS_PER_BATCH):
+            part = slice(start, start + _COUNTS_PER_BATCH)
+            row, slot = np.divmod(pairs[part], 2**32)
+            columns = {"word": vocabulary.take(slot), doc: docs.take(row), "tf": tf[part]}
+            yield pa.record_batch(columns).filter(pc.not_equal(columns["word"], ""))
+
+    texts = df.select(F.col(doc).alias("doc"), _valid_text(text))
+    schema = StructType().add("word", "string").add(doc, texts.schema["doc"].dataType)
+    return texts.mapInArrow(count, schema.add("tf", "long"))
+
+
+def _bytes_at_once(df: DataFrame) -> int:
+    """How much text is split in one go: enough that a task of whole documents seldom needs two."""
+    return 2 * _BYTES_PER_COUNT * task_rows(df.sparkSession)
+
+
+def _valid_text(text: str) -> Column:
+    """The text as the column `text`, with any bytes that are not UTF-8 replaced as by `words`."""
+    given, repaired = F.col(text).cast("string"), F.array_join(words(text), " ")
+    return F.when(F.is_valid_utf8(given), given).otherwise(repaired).alias("text")
+
+
+def _split(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, and an empty piece wherever a separator has no word beside it."""
+    # The separators are ASCII, so none of their bytes is part of another character.
+    nulls, offsets, content = texts.buffers()
+    buffers = [nulls, offsets, pa.py_buffer(content.to_pybytes().translate(_TO_SPACES))]
+    spaced = pa.Array.from_buffers(texts.type, len(texts), buffers, offset=texts.offset)
+    return pc.split_pattern(spaced, " ")
+
+
+def _number(values: pa.Array, known: pa.Array | None) -> tuple[pa.Array, np.ndarray]:
+    """The `known` distinct values followed by the new ones, and each value's place among them."""
+    known = values[:0] if known is None else known
+    encoded = pa.concat_arrays([known, values]).dictionary_encode("encode")
+    return encoded.dictionary, encoded.indices.to_numpy()[len(known) :].astype(np.int64)
+
+
 def _other_columns(df: DataFrame, column: str) -> list[str]:
     return [name for name in df.columns if name != column]
