@@ -35,6 +35,9 @@ TERM_FREQUENCIES = "word string, doc string, tf bigint"
 # About the length of one entry of a posting list.
 _BYTES_PER_POSTING = 16
 
+# Tasks get equal numbers of runs to join, so a long list must weigh in as many runs.
+_POSTINGS_PER_RUN = 128
+
 _POSTINGS_AT_ONCE = 250_000
 _RUNS = "word string, block_no int, docs int, first_doc string, last_doc string, postings string"
 
@@ -50,7 +53,8 @@ def posting_lists(index: DataFrame) -> DataFrame:
     Use `posting_blocks` for a corpus in which one list could approach 2 GB.
     """
     stored = IndexBlocks(index)
-    runs = materialize(stored.map(_posting_runs, _RUNS).select("word", "first_doc", "postings"))
+    spelled = stored.map(partial(_posting_runs, block_size=_POSTINGS_PER_RUN), _RUNS)
+    runs = materialize(spelled.select("word", "first_doc", "postings"))
     tasks = tasks_for(index.sparkSession, stored.entries / ENTRIES_PER_ROW)
     lists = concatenate_groups(runs, "word", "first_doc", F.col("postings"), tasks=tasks)
     return lists.select("word", F.col("text").alias("postings"))

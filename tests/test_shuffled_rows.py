@@ -159,6 +159,21 @@ def test_posting_lists_are_shuffled_as_finished_runs(spark, tmp_path, corpus):
     assert most_shuffled(stages) < corpus.entries / 10
 
 
+def test_long_lists_of_neighbouring_words_are_joined_by_several_tasks(spark, tmp_path):
+    common, docs = [f"all{n}" for n in range(8)], [f"d{n:05d}" for n in range(16_000)]
+    rows = [line_rows([" ".join(common)], f"/t/{doc}")[0] for doc in docs]
+    rows += [line_rows([f"only-{doc}"], f"/u/{doc}")[0] for doc in docs[::16]]
+    with settings(spark, {TASK_ROWS: str(ROWS_PER_TASK)}):
+        index.build_index(spark, write_parquet(tmp_path / "text.parquet", rows), tmp_path / "out")
+    everywhere = "".join(f"{doc}:1;" for doc in docs)
+    assert written_lines(tmp_path / "out") == [
+        *(f"{word}\t{everywhere}" for word in common),
+        *(f"only-{doc}\t{doc}:1;" for doc in docs[::16]),
+    ]
+    sizes = [part.stat().st_size for part in (tmp_path / "out").glob("part-*")]
+    assert max(sizes) < sum(sizes) / 2
+
+
 def test_no_task_counts_much_more_than_its_share(spark, tmp_path, corpus):
     journal = [" ".join(["day", *(f"{day:03d}-{n:03d}" for n in range(40))]) for day in range(500)]
     extra = write_parquet(tmp_path / "journal.parquet", line_rows([*journal, None], "/t/journal"))
