@@ -162,10 +162,7 @@ def _search_words(searches: DataFrame) -> Measured:
 
 
 def _postings_of(index: DataFrame, terms: Measured) -> DataFrame:
-    """The index rows of the searched words.
-
-    If the index is computed on the fly, Spark moves this filter ahead of the counting.
-    """
+    """The index rows of the searched words."""
     return lookup_join(index, terms.select("word"), ["word"], "left_semi")
 
 
