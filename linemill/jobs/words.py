Shuffle the lines of word_cooccurrence once, as text

Symptom: word_cooccurrence wrote and read 614 MB of shuffle for 0.06 GB of input.
Evidence: Each line's word array was shuffled twice, to fold copies (186 MB) and to meet its word ids (193 MB), because the checkpoint in between forgot its partitioning.
Fix: Shuffle the plain lines by part, fold and split them there, and keep that partitioning through the checkpoint, so that counting and encoding words moves no line again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1342 -> 1333 s, shuffle 6.84 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.27 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 236 -> 236 MB; at 6 GB of input CPU 4981 -> 5034 s, shuffle 39.03 -> 20.69 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 5.88 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 575 -> 608 MB; with hot keys, at 1 GB of input CPU 1316 -> 1195 s, shuffle 6.84 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.27 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 236 -> 236 MB.

@@ -77,7 +77,7 @@ def cooccurring_words(lines: DataFrame, min_lines: int = 5) -> DataFrame:
     `lift` says how many times more often they do so than independent words would.
     """
     expected = F.col("a_count").cast("double") * F.col("b_count")
-    return frequent_pairs(lines, words("line"), min_lines).select(
+    return frequent_pairs(lines.select("line"), words("line"), min_lines).select(
         F.col("a").alias("word_a"),
         F.col("b").alias("word_b"),
         F.col("together").alias("line_count"),

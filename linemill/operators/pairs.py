@@ -14,7 +14,13 @@ from linemill.operators.ordering import global_position
 from linemill.operators.packing import gather, pack, unpack
 from linemill.operators.skew import lookup_join, task_keys
 from linemill.plans.limits import shuffle_partitions, task_rows, tasks_for
-from linemill.plans.materialize import Measured, materialize, materialize_as_table, measure
+from linemill.plans.materialize import (
+    Measured,
+    known_partitioning,
+    materialize,
+    materialize_as_table,
+    measure,
+)
 
 # The most items whose pairs are formed from one row.
 TILE = 128
@@ -54,28 +60,36 @@ def frequent_pairs(df: DataFrame, items: Column, min_count: int) -> DataFrame:
     Returns `(a, b, together, a_count, b_count, sets)`: the numbers of rows with both, with each,
     and with any item. All are exact, yet most pairs of a long array are never formed:
 
-    - equal sets are expanded once, and items in fewer than `min_count` sets not at all;
+    - equal rows are expanded once, and items in fewer than `min_count` sets not at all;
     - if the sets of more than `TILE` items hold most of the pairs, they are only expanded among the
       items that occur in `min_count` such sets. Any other frequent pair also occurs in a short set,
       so it is found there and its remaining count is looked up.
+
+    The rows are shuffled whole, so `df` should have only the columns that `items` needs.
     """
     spark, size, long = df.sparkSession, F.array_size("items"), F.col("long")
     tasks = tasks_for(spark, _ROWS_PER_SET * df.count())
     parts = F.from_json(F.lit(str(task_keys(spark, tasks))), "array<bigint>")
     set_pairs = size.cast("double") * (size - 1) / 2
-    # Ids are handed out as the rows are stored, so each set and item has one id for good.
-    sets = measure(
-        df.select(F.sort_array(F.array_distinct(items)).alias("items"))
-        .repartition(tasks, "items")
-        .groupBy("items")
-        .agg(F.count("*").alias("weight"))
-        .withColumn("set_id", F.monotonically_increasing_id())
-        .withColumn("part", parts[F.spark_partition_id() % F.array_size(parts)])
-        .withColumn("long", size > TILE),
-        filled=F.sum(F.when(size > 0, F.col("weight"))),
-        short_pairs=F.coalesce(F.sum(F.when(~long, set_pairs)), F.lit(0.0)),
-        long_pairs=F.coalesce(F.sum(F.when(long, set_pairs)), F.lit(0.0)),
+    part = parts[F.pmod(F.xxhash64("*"), F.array_size(parts))]
+    # Rows are smaller than their arrays, so they move first. The sets then stay in their `part`.
+    rows = (
+        df.withColumn("_part", part)
+        .repartition(tasks, "_part")
+        .groupBy("_part", *df.columns)
+        .agg(F.count("*").alias("_weight"))
     )
+    # Ids are handed out as the rows are stored, so each set and item has one id for good.
+    with known_partitioning(spark):
+        sets = measure(
+            rows.select("_part", "_weight", F.array_distinct(items))
+            .toDF("part", "weight", "items")
+            .withColumn("set_id", F.monotonically_increasing_id())
+            .withColumn("long", size > TILE),
+            filled=F.sum(F.when(size > 0, F.col("weight"))),
+            short_pairs=F.coalesce(F.sum(F.when(~long, set_pairs)), F.lit(0.0)),
+            long_pairs=F.coalesce(F.sum(F.when(long, set_pairs)), F.lit(0.0)),
+        )
     in_parts = materialize_as_table(
         sets.frame.select("part", "weight", "long", F.explode("items").alias("item"))
         .groupBy("part", "item")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -19,6 +21,7 @@ from pyspark.sql.types import (
 
 from linemill.plans.workspace import scratch_path, shared_folder
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _FIELD_BYTES = "8L"
 
 # As in Spark's own coalescing of shuffles, less than this is not worth a second task.
@@ -54,6 +57,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def known_partitioning(spark: SparkSession) -> Iterator[None]:
+    """Checkpoints made within the block need no new shuffle on the key of their last one.
+
+    Spark forgets that key if the plan is adaptive, so adaptive planning is off meanwhile. Use it
+    for plans whose shuffles name their number of tasks, which leaves nothing to adapt.
+    """
+    before = spark.conf.get(_ADAPTIVE)
+    spark.conf.set(_ADAPTIVE, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_ADAPTIVE, before)
+
+
 def materialize_as_table(df: DataFrame) -> DataFrame:
     """Write `df` as Parquet and read it back. The order of the rows is not kept.
 

@@ -5,8 +5,9 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from linemill.jobs.words import cooccurring_words
 from linemill.operators import pairs
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, lines_frame, stages_run
 
 
 def brute_force(baskets, min_count):
@@ -47,3 +48,21 @@ def test_tiles_cover_every_pair_once(spark):
     items = [f"i{number:03d}" for number in range(2 * pairs.TILE + 1)]
     sets = frame(spark, [(items,), (["only"],), ([],)], "items array<string>")
     assert bag(pairs.tiled_pairs(sets)) == bag(combinations(items, 2))
+
+
+def test_the_sets_are_shuffled_once(spark):
+    rng = random.Random(7)
+    items = [f"i{number}" for number in range(30)]
+    baskets = [rng.sample(items, 8) for _ in range(12_000)]
+    with stages_run(spark) as stages:
+        found = bag(frequent_pairs(spark, baskets, min_count=5))
+    assert found == brute_force(baskets, min_count=5)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.2 * len(baskets)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+@pytest.mark.parametrize("worded", [[], ["red fox", "fox red", " red\tfox red", "red", "a b"]])
+def test_repeated_and_reworded_lines_count_and_wordless_ones_do_not(spark, worded):
+    lines = lines_frame(spark, [*worded, None, "", " \t"])
+    expected = [("fox", "red", 6, 6 * 10 / (6 * 8))] if worded else []
+    assert cooccurring_words(lines.union(lines)).collect() == expected
