@@ -18,7 +18,7 @@ from linemill.functions.text import number_of_words, words
 from linemill.jobs.base import JobResult, job, publish_table
 from linemill.jobs.text_files import documents
 from linemill.operators.blocks import ENTRIES_PER_ROW, Block, IndexBlocks
-from linemill.operators.skew import share_out
+from linemill.operators.skew import ROW_COUNT, share_out
 from linemill.operators.tokens import term_frequency
 from linemill.operators.windows import concatenate_groups, over_groups, running_total
 from linemill.plans.limits import broadcast_bytes, tasks_for
@@ -52,7 +52,7 @@ def posting_lists(index: DataFrame) -> DataFrame:
 
     Use `posting_blocks` for a corpus in which one list could approach 2 GB.
     """
-    stored = IndexBlocks(index)
+    stored = IndexBlocks(index, read_once=True)
     spelled = stored.map(partial(_posting_runs, block_size=_POSTINGS_PER_RUN), _RUNS)
     runs = materialize(spelled.select("word", "first_doc", "postings"))
     tasks = tasks_for(index.sparkSession, stored.entries / ENTRIES_PER_ROW)
@@ -129,7 +129,9 @@ class StoredIndex:
         """Index the text at this path, unless there is an index already."""
         if not self.files.rows.exists():
             lines = open_lines(self._spark, text_path)
-            self.files.rows.replace(term_frequency(lines, doc="file_path"))
+            lengths = lines.groupBy("file_path").agg(F.sum(F.octet_length("line")).alias("bytes"))
+            files = measure(lengths, total=F.sum("bytes"))
+            self.files.fill(term_frequency(lines, doc="file_path", lengths=files.frame), files)
 
     def apply(self, updates: DataFrame, label: str) -> int:
         """Merge the updates that are newer than the index, all at once."""
@@ -141,11 +143,11 @@ class StoredIndex:
 
         Only the counts of files that share their name need adding up, if those files are few.
         """
-        stored = documents(self.files.rows.read().groupBy("file_path").count())
+        stored = documents(self.files.sizes())
         is_shared = F.count("*").over(Window.partitionBy("doc")) > 1
-        files = measure(stored.withColumn("is_shared", is_shared), total=F.sum("count"))
-        shared = measure(files.frame.where("is_shared").drop("doc"), total=F.sum("count"))
-        counts = self.files.read()
+        files = measure(stored.withColumn("is_shared", is_shared), total=F.sum(ROW_COUNT))
+        shared = measure(files.frame.where("is_shared").drop("doc"), total=F.sum(ROW_COUNT))
+        counts = self.files.read(sizes=files.frame)
 
         def add_up(rows: DataFrame, of: Measured) -> DataFrame:
             placed = share_out(documents(rows), ["word", "doc"], of.figures["total"] or 0)
@@ -155,13 +157,14 @@ class StoredIndex:
             return add_up(counts, files)
         listed = F.broadcast(shared.frame.select("file_path"))
         alone = documents(counts.join(listed, "file_path", "left_anti")).drop("file_path")
-        return add_up(counts.join(listed, "file_path", "left_semi"), shared).unionByName(alone)
+        return add_up(self.files.read(only=listed, sizes=shared.frame), shared).unionByName(alone)
 
 
 @job
 def build_index(spark: SparkSession, input_path: str, output_path: str) -> JobResult:
     """Write the inverted index as `word TAB postings` lines sorted by word."""
-    return _write_posting_lists(index_documents(open_lines(spark, input_path)), output_path)
+    lists = materialize(posting_lists(index_documents(open_lines(spark, input_path))))
+    return _write_posting_lists(lists, output_path)
 
 
 @job
@@ -193,7 +196,7 @@ def export_and_reload_index(spark: SparkSession, input_path: str, output_path: s
     Documents whose names hold a semicolon, tab or line break would be ambiguous and are left out.
     """
     index = index_documents(open_lines(spark, input_path)).where(~F.col("doc").rlike("[;\t\n\r]"))
-    report = _write_posting_lists(index, output_path).report
+    report = _write_posting_lists(posting_lists(index), output_path).report
     reloaded = parse_posting_lists(read_key_values(spark, output_path).toDF("word", "postings"))
     entries = size_in_bytes(spark, output_path) / _BYTES_PER_POSTING
     return JobResult(summarise_documents(share_out(reloaded, ["doc"], entries)), report)
@@ -213,8 +216,7 @@ def update_index(
     return JobResult(index.read(), {"rows_written": written})
 
 
-def _write_posting_lists(index: DataFrame, path: str) -> JobResult:
-    lists = materialize(posting_lists(index))
+def _write_posting_lists(lists: DataFrame, path: str) -> JobResult:
     written = write_key_values(lists, path, "word", "postings")
     return JobResult(lists, {"rows_written": written})
 

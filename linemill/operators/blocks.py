@@ -54,9 +54,13 @@ class IndexBlocks:
     """A flat index `(word, doc, tf)`, stored in blocks whose number follows that of its `entries`.
 
     A block holds a range of document names, and the keys of the blocks rise with the names.
+    Its parts are merged before it is stored, which takes a second shuffle. Blocks that will be
+    `read_once` are stored in parts instead, and merged by their reader.
     """
 
-    def __init__(self, index: DataFrame, entries_per_row: int = ENTRIES_PER_ROW) -> None:
+    def __init__(
+        self, index: DataFrame, entries_per_row: int = ENTRIES_PER_ROW, *, read_once: bool = False
+    ) -> None:
         spark = index.sparkSession
         pieces = _pack_pieces(index)
         self.entries = pieces.figures["entries"] or 0
@@ -64,6 +68,8 @@ class IndexBlocks:
         self._count = max(busy, self.entries // (entries_per_row * task_rows(spark)) + 1)
         keys = task_keys(spark, self._count)
         blocks = _regroup(pieces.frame, keys, _borders(pieces, len(keys)))
+        if not read_once:
+            blocks = _merge_parts(blocks, len(keys))
         layout, path = Buckets("block", self._count), scratch_path(spark, "blocks")
         layout.write(blocks, path)
         self._stored = layout.scan(spark, blocks.schema, [path])
@@ -146,7 +152,7 @@ def _as_bytes(names: pa.Array) -> np.ndarray:
 
 
 def _regroup(pieces: DataFrame, keys: list[int], borders: np.ndarray) -> DataFrame:
-    """`(block, packed)`: for each key, the entries of the documents between its borders."""
+    """`(block, packed)`: for each key, each piece's entries that lie between its borders."""
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (unpack(packed) for batch in batches for packed in batch["packed"]):
@@ -161,14 +167,22 @@ def _regroup(pieces: DataFrame, keys: list[int], borders: np.ndarray) -> DataFra
                     packed = pack(pa.record_batch({**names, "tf": part["tf"]}))
                     yield pa.record_batch({"block": [key], "packed": [packed]})
 
-    def merge(parts: pa.Table) -> pa.Table:
-        entries = pa.Table.from_batches(map(unpack, parts["packed"])).unify_dictionaries()
-        (whole,) = entries.combine_chunks().to_batches()
-        return pa.table({"block": parts["block"][:1], "packed": [pack(whole)]})
+    return pieces.select("packed").mapInArrow(split, "block bigint, packed binary")
 
-    schema = "block bigint, packed binary"
-    parts = pieces.select("packed").mapInArrow(split, schema).repartition(len(keys), "block")
-    return parts.groupBy("block").applyInArrow(merge, schema)
+
+def _merge_parts(parts: DataFrame, tasks: int) -> DataFrame:
+    """`(block, packed)` with one row for each block."""
+
+    def merge(own: pa.Table) -> pa.Table:
+        return pa.table({"block": own["block"][:1], "packed": [pack(_entries_of(own))]})
+
+    return parts.repartition(tasks, "block").groupBy("block").applyInArrow(merge, parts.schema)
+
+
+def _entries_of(parts: pa.Table) -> pa.RecordBatch:
+    entries = pa.Table.from_batches(map(unpack, parts["packed"])).unify_dictionaries()
+    (whole,) = entries.combine_chunks().to_batches()
+    return whole
 
 
 def _without_unused(names: pa.DictionaryArray) -> pa.DictionaryArray:
@@ -177,7 +191,7 @@ def _without_unused(names: pa.DictionaryArray) -> pa.DictionaryArray:
 
 
 def _open_block(stored: pa.Table) -> Block:
-    docs, words, tf = unpack(stored["packed"][0]).columns
+    docs, words, tf = _entries_of(stored).columns
     numbers = (column.to_numpy().astype(np.int64) for column in (docs.indices, words.indices, tf))
     return Block(stored["block"][0].as_py(), docs.dictionary, words.dictionary, *numbers)
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from linemill.plans.limits import broadcast_bytes, hot_key_rows, shuffle_partitions, tasks_for
 from linemill.plans.materialize import Measured, measure
 
+ROW_COUNT = "_row_count"
+
 _KEY_ROWS = "_key_rows"
 _SALT = "_salt"
 _MIN_TRACKED_KEYS = 10_000
@@ -31,22 +33,22 @@ class HotKeys:
     Finding them reads the table once and counts a sample of it. They only decide which way a row
     takes, never what comes of it, so a key near a limit may fall on either side. `total_rows` is
     the size of the table, estimated from the same sample; it is 0 for one below the first limit.
+    If the rows of each key are known, pass the keys with that `ROW_COUNT` in place of the table.
     """
 
     def __init__(self, df: DataFrame, keys: Sequence[str], in_memory: bool = False) -> None:
         self.keys = list(keys)
         floor = hot_key_rows(df.sparkSession)
         pieces = _PIECES_PER_TASK * shuffle_partitions(df.sparkSession)
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / floor)
+        if ROW_COUNT in df.columns:
+            seen, estimate = df, F.sum(ROW_COUNT)
+        else:
+            fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / floor)
+            seen, estimate = df.select(*keys).sample(fraction, seed=0), F.count("*") / fraction
         rows, is_key = F.col(_KEY_ROWS), F.col("_is_key")
         heaviest = measure(
-            df.select(*keys)
-            .sample(fraction, seed=0)
-            .groupingSets([self.keys, []], *keys)
-            .agg(
-                (F.count("*") / fraction).alias(_KEY_ROWS),
-                (F.grouping_id() == 0).alias("_is_key"),
-            )
+            seen.groupingSets([self.keys, []], *keys)
+            .agg(estimate.alias(_KEY_ROWS), (F.grouping_id() == 0).alias("_is_key"))
             .where(rows > floor)
             .orderBy(rows.desc())
             .limit(1 + max(_MIN_TRACKED_KEYS, pieces)),

@@ -85,20 +85,25 @@ def identifier_count(df: DataFrame, text: str = "line", pattern: str | None = No
     return found.groupBy("word").count()
 
 
-def term_frequency(df: DataFrame, doc: str = "doc", text: str = "line") -> DataFrame:
+def term_frequency(
+    df: DataFrame, doc: str = "doc", text: str = "line", lengths: DataFrame | None = None
+) -> DataFrame:
     """`(word, doc, tf)`: how often each word occurs in each document that holds it.
 
     The texts are first read for their size. They are then shuffled by document into tasks of a few
     megabytes, whose counts are final. Only documents too large for that are counted in parts.
+    A caller that has the documents' `lengths`, as `(doc, bytes)`, saves the first reading.
     """
     spark, texts = df.sparkSession, df.select(doc, text)
     at_once = tokenize(texts, text).groupBy("word", doc).agg(F.count("*").alias("tf"))
     if df.isStreaming:
         return at_once
+    if lengths is None:
+        lengths = texts.select(doc, F.octet_length(text).alias("bytes"))
     size, is_doc = F.col("_size"), F.col("_is_doc")
     part_size = task_rows(spark) / _DOCUMENTS_PER_TASK
     sizes = measure(
-        texts.select(doc, (F.octet_length(text) / _BYTES_PER_COUNT).alias("_size"))
+        lengths.select(doc, (F.col("bytes") / _BYTES_PER_COUNT).alias("_size"))
         .groupingSets([[doc], []], doc)
         .agg(F.sum(size).alias("_size"), (F.grouping_id() == 0).alias("_is_doc"))
         .where(size > part_size),

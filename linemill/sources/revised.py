@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linemill.operators.aggregates import top_per_group
-from linemill.operators.skew import lookup_join
+from linemill.operators.skew import ROW_COUNT, lookup_join
 from linemill.plans.limits import shuffle_partitions
-from linemill.plans.materialize import materialize
+from linemill.plans.materialize import Measured, materialize
 from linemill.sources import schemas
 from linemill.sources.layouts import Buckets
 from linemill.sources.versioned import APPEND, CommitLog, VersionedTable
@@ -42,6 +43,9 @@ class RevisedFiles:
             key=["file_path"],
             layout=Buckets("file_path", shuffle_partitions(spark)),
         )
+        self._first_files = VersionedTable(
+            spark, f"{path}/first_files", f"file_path string, {ROW_COUNT} bigint"
+        )
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> RevisedFiles:
@@ -49,6 +53,24 @@ class RevisedFiles:
         *columns, _, _ = VersionedTable.open(spark, f"{path}/rows").schema
         return cls(spark, path, StructType(columns).toDDL())
 
+    def fill(self, rows: DataFrame, files: Measured) -> None:
+        """Store the first rows, and list their `files`, which have `bytes` and a `total` of them.
+
+        The list spares `sizes` a scan. It shares the rows' label, and so holds only for them.
+        """
+        label = uuid.uuid4().hex
+        rows_per_byte = self.rows.replace(rows, label) / (files.figures["total"] or 1)
+        share = F.ceil(F.col("bytes") * rows_per_byte)
+        self._first_files.replace(files.frame.withColumn(ROW_COUNT, share), label)
+
+    def sizes(self) -> DataFrame:
+        """`(file_path, ROW_COUNT)`: about how many rows each file has, replaced ones included."""
+        counted, live = self.rows.read().withColumn(ROW_COUNT, F.lit(1)), self.rows.log.live()
+        if live and self._first_files.has(live[0].label):
+            appended = counted.where(F.col("_label").isNotNull()).select("file_path", ROW_COUNT)
+            counted = appended.union(self._first_files.written_by(live[0].label))
+        return counted.groupBy("file_path").agg(F.sum(ROW_COUNT).alias(ROW_COUNT))
+
     def apply(
         self, updates: DataFrame, label: str, derive: Callable[[DataFrame], DataFrame]
     ) -> int:
@@ -71,14 +93,28 @@ class RevisedFiles:
         self._finish()
         return count
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows or, with `before`, the rows to which that label's updates applied."""
-        rows = self.rows.read(before).where(F.col("_revision").isNull())
+    def read(
+        self,
+        before: str | None = None,
+        only: DataFrame | None = None,
+        sizes: DataFrame | None = None,
+    ) -> DataFrame:
+        """The current rows or, with `before`, the rows to which that label's updates applied.
+
+        `only` limits them to its files, before they meet their revisions. Given the files' `sizes`,
+        that join need not read the rows once more to find the large files.
+        """
+
+        def wanted(table: VersionedTable) -> DataFrame:
+            stored = table.read(before)
+            return stored if only is None else stored.join(only, "file_path", "left_semi")
+
+        rows = wanted(self.rows).where(F.col("_revision").isNull())
         if recent := self._appended(before):
             label, current = F.col("_label"), F.col("_current")
-            revised = self.revisions.read(before).where(label.isin(recent))
+            revised = wanted(self.revisions).where(label.isin(recent))
             lookup = revised.select("file_path", label.alias("_current"))
-            rows = lookup_join(rows, lookup, ["file_path"], "left").where(
+            rows = lookup_join(rows, lookup, ["file_path"], "left", skewed_like=sizes).where(
                 current.eqNullSafe(F.when(label.isin(recent), label))
             )
         return rows.drop("_label", "_revision", "_current")
